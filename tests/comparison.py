@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from wattledger.plans import sql
 from wattledger.sources.schemas import SCHEMAS
 
 # Columns that are rounded from a quotient or a product, which can land exactly on a half. The two
@@ -29,6 +30,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(folder: str | Path, name: str) -> pa.Table:
+    """The result of the named SQL statement over a folder's tables."""
+    return connect(folder).sql(sql.statement(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order, allowing for floating-point error."""
     actual, expected = _in_order(actual), _in_order(expected)

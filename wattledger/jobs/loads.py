@@ -54,21 +54,24 @@ def seed_tables(
     """Replace all five stored tables, keeping the hours from `history_start` that ended by `now`.
 
     Targets are rebuilt from the stored readings, with the first year of history as the baseline.
-    `inputs` must not be the stored tables themselves.
     """
+    for table in CONTROL_COLUMNS:
+        own_files = f"{namespace.folder(table).uri_path()}/"
+        if any(own_files in file for file in inputs.table(table).inputFiles()):
+            raise ValueError(f"{namespace.name}.{table} can't be seeded from itself")
     for table in ("facilities", "emission_factors"):
         namespace.table(table).overwrite(inputs.table(table))
     for feed in FEEDS:
         hours = _ended_since(inputs.table(feed.table), feed.ts, history_start, now)
         feed.stored_in(namespace).overwrite(hours)
     stored = Portfolio.load(namespace.spark, namespace.name).replacing(targets=inputs.targets)
-    rebuild_targets(stored, namespace, Goal(baseline_year=history_start.year))
+    namespace.table("targets").overwrite(baseline_targets(stored, Goal(history_start.year)))
 
 
 def rebuild_targets(portfolio: Portfolio, namespace: Namespace, goal: Goal = Goal()) -> DataFrame:
     """Replace the stored targets by ones with measured baselines, and return them."""
     table = namespace.table("targets")
-    table.overwrite(baseline_targets(portfolio, goal))
+    table.rewrite(baseline_targets(portfolio, goal))
     return table.read()
 
 

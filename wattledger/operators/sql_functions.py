@@ -15,7 +15,6 @@ _SITE_AND_DATES = (
     "start_date DATE COMMENT 'The first UTC day to include: a date or YYYY-MM-DD text.', "
     "end_date DATE COMMENT 'The last UTC day to include: a date or YYYY-MM-DD text.'"
 )
-_REQUESTED_DAYS = "facility_id = facility AND day >= start_date AND day <= end_date"
 
 
 def register_sql_functions(portfolio: Portfolio) -> None:
@@ -61,7 +60,7 @@ def register_sql_functions(portfolio: Portfolio) -> None:
         f"compute_emissions({_SITE_AND_DATES})",
         "Tonnes of CO2e by scope and the kWh behind them, as a JSON object. Zeros mean no data.",
         f"SELECT to_json(struct({_aliased(lookups.EMISSIONS_FIELDS)})) "
-        f"FROM wattledger_site_days WHERE {_REQUESTED_DAYS}",
+        f"FROM {_requested('wattledger_site_days')}",
     )
     define(
         f"target_progress({_SITE})",
@@ -84,6 +83,16 @@ def _progress_payloads(portfolio: Portfolio) -> DataFrame:
     return lookups.json_payloads(progress, ["facility_id"], lookups.PROGRESS_FIELDS)
 
 
+def _requested(days: str) -> str:
+    """A view's rows for the site and days asked for.
+
+    The arguments are joined as a row of their own. Called on a column of sites, a function then
+    becomes an equi-join with the distinct calls, where a plain filter would become a cross join.
+    """
+    call = "(SELECT facility AS facility_id, start_date AS first_day, end_date AS last_day)"
+    return f"{call} JOIN {days} USING (facility_id) WHERE day BETWEEN first_day AND last_day"
+
+
 def _aliased(fields: Mapping[str, str]) -> str:
     return ", ".join(f"{aggregate} AS {name}" for name, aggregate in fields.items())
 
@@ -95,6 +104,6 @@ def _array_query(columns: Sequence[str], relation: str) -> str:
 def _monthly_query(fields: Mapping[str, str], days: str) -> str:
     months = (
         f"(SELECT trunc(day, 'month') AS month, {_aliased(fields)} "
-        f"FROM {days} WHERE {_REQUESTED_DAYS} GROUP BY trunc(day, 'month'))"
+        f"FROM {_requested(days)} GROUP BY trunc(day, 'month'))"
     )
     return _array_query(["month", *fields], months)

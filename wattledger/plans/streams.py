@@ -1,29 +1,24 @@
 """The streaming jobs, run until they have caught up with their source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.operators.deliveries import FEEDS, READINGS
+from wattledger.operators.deliveries import READINGS, WEATHER
 from wattledger.operators.totals import ENERGY
 from wattledger.portfolio import Portfolio
 from wattledger.sources.merges import BATCH_COLUMN
 from wattledger.sources.namespace import Namespace
-from wattledger.sources.readers import read_stream, read_table
 from wattledger.streaming import emissions, loads, monitors
+from wattledger.streaming.catalog import start_named_stream
 
 
 def stream_append(spark: SparkSession, source: str) -> DataFrame:
     """Load both feeds so that every meter-hour and city-hour lands once, and list what landed."""
-    namespace = Namespace.scratch(spark)
-    feeds = {feed: read_stream(spark, source, feed.name) for feed in FEEDS}
-    queries = [loads.stream_append(rows, feed, namespace) for feed, rows in feeds.items()]
-    for query in queries:
-        query.awaitTermination()
-    readings = namespace.read("energy_readings").selectExpr(
-        "'energy_readings'", "facility_id", "meter_id", "reading_ts", "electricity_kwh"
+    namespace = _catch_up(spark, source, READINGS.table, WEATHER.table)
+    readings = namespace.read(READINGS.table).selectExpr(
+        f"'{READINGS.table}'", "facility_id", "meter_id", "reading_ts", "electricity_kwh"
     )
-    weather = namespace.read("weather").selectExpr(
-        "'weather'", "city", "''", "weather_ts", "temp_c"
+    weather = namespace.read(WEATHER.table).selectExpr(
+        f"'{WEATHER.table}'", "city", "''", "weather_ts", "temp_c"
     )
     landed = readings.union(weather)
     return landed.toDF("table_name", "place", "meter_id", "hour_ts", "landed_value")
@@ -31,65 +26,46 @@ def stream_append(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_upsert_readings(spark: SparkSession, source: str) -> DataFrame:
     """The latest delivered value of every meter-hour."""
-    namespace = Namespace.scratch(spark)
-    query = loads.stream_upsert_readings(read_stream(spark, source, "reading_feed"), namespace)
-    latest = _caught_up(query, namespace, loads.LATEST_READINGS)
+    latest = _current(spark, source, loads.LATEST_READINGS)
     return latest.select(*READINGS.key, *ENERGY, "source", "delivery_id", "received_ts")
 
 
 def stream_energy_weather(spark: SparkSession, source: str) -> DataFrame:
     """Live meter deliveries paired with the live temperature of the same city and hour."""
-    namespace = Namespace.scratch(spark)
-    query = loads.stream_energy_weather(
-        read_stream(spark, source, "reading_feed"),
-        read_stream(spark, source, "weather_feed"),
-        read_table(spark, source, "facilities"),
-        namespace,
-    )
-    return _caught_up(query, namespace, loads.ENERGY_WEATHER_PAIRS)
+    return _current(spark, source, loads.ENERGY_WEATHER_PAIRS)
 
 
 def stream_emissions(spark: SparkSession, source: str) -> DataFrame:
     """Every site's daily emissions, kept current from a stream of readings."""
-    namespace = Namespace.scratch(spark)
-    readings = read_stream(spark, source, "energy_readings")
-    query = emissions.stream_emissions(readings, Portfolio.load(spark, source), namespace)
-    return _caught_up(query, namespace, emissions.DAILY_EMISSIONS)
+    return _current(spark, source, emissions.DAILY_EMISSIONS)
 
 
 def stream_target_progress(spark: SparkSession, source: str) -> DataFrame:
     """Each site's progress, with its trailing year moved on by the live feed."""
-    namespace = Namespace.scratch(spark)
-    deliveries = read_stream(spark, source, "reading_feed")
-    query = emissions.stream_target_progress(deliveries, Portfolio.load(spark, source), namespace)
-    return _caught_up(query, namespace, emissions.LIVE_PROGRESS)
+    return _current(spark, source, emissions.LIVE_PROGRESS)
 
 
 def stream_feed_status(spark: SparkSession, source: str) -> DataFrame:
     """The sites whose live feed is silent, stale or late."""
-    namespace = Namespace.scratch(spark)
-    deliveries = read_stream(spark, source, "reading_feed")
-    facilities = read_table(spark, source, "facilities")
-    query = monitors.stream_feed_status(deliveries, facilities, namespace)
-    return _caught_up(query, namespace, monitors.LIVE_FEED_STATUS)
+    return _current(spark, source, monitors.LIVE_FEED_STATUS)
 
 
 def stream_spike_alerts(spark: SparkSession, source: str) -> DataFrame:
     """The standing alerts: live site-days well above the same weekday a year earlier."""
-    namespace = Namespace.scratch(spark)
-    deliveries = read_stream(spark, source, "reading_feed")
-    history = read_table(spark, source, "energy_readings")
-    query = monitors.stream_spike_alerts(deliveries, history, namespace)
-    return _caught_up(query, namespace, monitors.SPIKE_ALERTS)
+    return _current(spark, source, monitors.SPIKE_ALERTS)
 
 
 def stream_guard_counts(spark: SparkSession, source: str) -> DataFrame:
     """Per day and function, the live calls whose result silently meant no data."""
-    namespace = Namespace.scratch(spark)
-    query = monitors.stream_guard_counts(read_stream(spark, source, "tool_calls"), namespace)
-    return _caught_up(query, namespace, monitors.GUARD_COUNTS)
+    return _current(spark, source, monitors.GUARD_COUNTS)
+
+
+def _catch_up(spark: SparkSession, source: str, *tables: str) -> Namespace:
+    portfolio, namespace = Portfolio.load(spark, source), Namespace.scratch(spark)
+    for query in [start_named_stream(table, source, portfolio, namespace) for table in tables]:
+        query.awaitTermination()
+    return namespace
 
 
-def _caught_up(query: StreamingQuery, namespace: Namespace, table: str) -> DataFrame:
-    query.awaitTermination()
-    return namespace.read(table).drop(BATCH_COLUMN)
+def _current(spark: SparkSession, source: str, table: str) -> DataFrame:
+    return _catch_up(spark, source, table).read(table).drop(BATCH_COLUMN)

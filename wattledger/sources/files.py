@@ -23,6 +23,10 @@ class ClusterPath:
     def __truediv__(self, name: str) -> ClusterPath:
         return ClusterPath(self._spark, f"{self}/{name}")
 
+    def uri_path(self) -> str:
+        """The path as it is spelt inside a URI, such as those that Spark gives for its files."""
+        return self._path.toUri().getRawPath()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)

@@ -9,6 +9,7 @@ import datetime as dt
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,12 @@ class Namespace:
             raise ValueError(f"Not a valid namespace: {name!r}")
         self.spark = spark
         self.name = name
-        clause = f"LOCATION {str(ClusterPath(spark, location))!r}" if location else ""
+        wanted = location and str(ClusterPath(spark, location))
+        clause = f"LOCATION {wanted!r}" if wanted else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {clause}")
-        self.location = ClusterPath(spark, location or spark.catalog.getDatabase(name).locationUri)
+        self.location = ClusterPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+        if wanted and wanted != str(self.location):
+            raise ValueError(f"Namespace {name} already exists at {self.location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
@@ -45,17 +49,15 @@ class Namespace:
         self, name: str, partition: Column | None = None, sort_by: Sequence[str] = ()
     ) -> StoredTable:
         """Open a table for writing, first finishing a rewrite that an earlier run left undone."""
-        table = StoredTable(
-            self.spark,
-            f"{self.name}.{name}",
-            self.location / f"{name}.parquet",
-            self.location / f"_staging/{name}",
-            partition,
-            sort_by,
-        )
+        folders = self.folder(name), self.location / f"_staging/{name}"
+        table = StoredTable(self.spark, f"{self.name}.{name}", *folders, partition, sort_by)
         table.recover()
         return table
 
+    def folder(self, table: str) -> ClusterPath:
+        """Where a table's files are."""
+        return self.location / f"{table}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The rows that a table holds now, without its partition column."""
         self.spark.catalog.refreshTable(f"{self.name}.{name}")
