@@ -1,5 +1,6 @@
 import itertools
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,6 +16,8 @@ from wattledger.sources.namespace import StoredTable
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Small jobs end long before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -65,6 +68,25 @@ def stopping(monkeypatch):
     return stopped_at
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start some work for each query `name` that this module's selected tests take.
+
+    Small queries mostly wait for planning, so running a few at a time is much faster.
+    """
+    names = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "name" in item.fixturenames
+    )
+
+    def run(work):
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            return {name: pool.submit(work, name) for name in names}
+
+    return run
+
+
 @pytest.fixture
 def namespace(spark):
     return Namespace.scratch(spark)
@@ -90,7 +112,7 @@ def odd_folder(odd_tables, tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("odd"), odd_tables)
 
 
-@pytest.fixture(params=["sample_folder", "odd_folder"])
+@pytest.fixture(scope="module", params=["sample_folder", "odd_folder"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

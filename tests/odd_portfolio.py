@@ -187,7 +187,8 @@ def _feed(rng, size, values):
         hour = at("2026-03-27") + HOUR * rng.choice([*range(20, 32), *range(112, 124), 200, 201])
         delay = rng.choice([0, 7, 67, 67, 67, 120, 121, 48 * 60, 48 * 60 + 67, 4000, -1])
         received = hour + dt.timedelta(minutes=delay)
-        odd_times = [None, hour + dt.timedelta(microseconds=1), hour - 9000 * HOUR, at("2023-05-01")]
+        off_the_hour = hour + dt.timedelta(microseconds=1)
+        odd_times = [None, off_the_hour, hour - 9000 * HOUR, at("2023-05-01")]
         ts = rng.choice(odd_times) if rng.random() < 0.2 else hour
         rows += [(delivery_id, received, *values(rng, ts))] * rng.choice([1, 1, 1, 1, 3])
     rng.shuffle(rows)
@@ -229,14 +230,14 @@ def _questions(rng):
     places = [None, "", " the ", "?!", "HQ", "depot", "the NORTH depot.", "depot\tnorth north"]
     places += ["server hall 2", "écluse ÉTÉ", "ecluse", "東京", "annex b", "no gas", "town office"]
     places += ["faulty", "old annex", "unmetered too", "Frostby " * 300, "atlantis"]
-    periods = [None, None, "", " \t", "2025", "0999", "9999", "March  2025", "\nq1 2026 ", "Q5 2025"]
+    periods = [None, None, "", " \t", "2025", "0999", "9999", "March  2025", "\nq1 2026 "]
     periods += ["LAST month", "this month", "last year", "this year", "mar 2025", "２０２５", "2025."]
-    periods += ["february 2024", "may 2025", "september\x0b2024"]
+    periods += ["february 2024", "may 2025", "september\x0b2024", "Q5 2025"]
     times = [at("2025-12-31 23:59:59"), at("2026-01-01"), at("2026-03-31 12:00")]
-    intents = ["emissions", "emissions", "report", "Report", "energy", None]
+    intents = ["emissions", "emissions", "report", "Report", "energy", "target", "diagnose", None]
     return [
         (question_id, rng.choice([0, rng.randrange(80)]), *map(rng.choice, choices))
-        for question_id in rng.sample(range(10**5), 700)
+        for question_id in rng.sample(range(10**5), 1000)
         for choices in [(times, intents, places, periods)]
     ]
 
@@ -258,7 +259,8 @@ def _calls(rng):
     envelopes = [json.dumps({"columns": ["output"], "rows": [[cell]]}) for cell in cells]
     responses = [*envelopes, *(json.dumps([{"type": "text", "text": e}]) for e in envelopes)]
     responses += [None, "", "error: timed out", envelopes[0][:-3], envelopes[0] + " and more"]
-    responses += [f"[{envelopes[0]}]", f"\n{envelopes[0]}\t", "total_tco2e: 0 ,electricity_kwh:0.00"]
+    responses += [f"[{envelopes[0]}]", f"\n{envelopes[0]}\t"]
+    responses += ["total_tco2e: 0 ,electricity_kwh:0.00"]
     dates = [None, "", "2026-01-01", "2026-01-02", "2026-02-30", "2027-1-1", "2027-01-01\n", "soon"]
     rows = []
     for call_id in range(900):

@@ -9,11 +9,16 @@ from wattledger.plans.catalog import ready_made_queries
 QUERIES = ready_made_queries()
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, side_by_side):
+    return side_by_side(lambda name: QUERIES[name](spark, folder).toArrow())
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_query_returns_what_its_sql_states(spark, folder, name):
+def test_query_returns_what_its_sql_states(results, folder, name):
     expected = stated_result(folder, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_facility_report_has_the_figures_that_its_sql_states(spark, folder):

@@ -153,10 +153,11 @@ def test_every_kind_of_window_is_explained_and_answered(spark):
         ("A", "2025-01-01", "2025-03-10", "ok", "ok"),
         ("IDLE", "2025-01-01", "2025-01-31", "no_data", "no_data"),
     ]
+    span = "2025-01-01", "2025-03-10 23:00"
     portfolio = portfolio_of(
         spark,
         facilities=[facility("A"), facility("IDLE")],
-        energy_readings=[reading(ts, "A", 2000.0, 0.0) for ts in ("2025-01-01", "2025-03-10 23:00")],
+        energy_readings=[reading(ts, "A", 2000.0, 0.0) for ts in span],
         window_requests=[(n, None, w[0], on(w[1]), on(w[2])) for n, w in enumerate(windows)],
     )
     requests = portfolio.table("window_requests")

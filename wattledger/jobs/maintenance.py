@@ -1,15 +1,13 @@
 """Keeping the stored tables right: screening deliveries, late corrections and repairs."""
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.operators.deliveries import ARRIVAL_ORDER, READINGS, WEATHER, judge_deliveries
 from wattledger.operators.totals import ENERGY, energy_totals
 from wattledger.operators.weather import collapse_repeated_hours
-from wattledger.sources.merges import one_per_key, replace_keys, without_keys
+from wattledger.sources.merges import one_per_key, replace_keys, shared_keys, without_keys
 from wattledger.sources.namespace import Namespace
 from wattledger.sources.schemas import SCHEMAS
 from wattledger.sources.workspace import materialize
@@ -40,7 +38,7 @@ def merge_late_readings(deliveries: DataFrame, namespace: Namespace) -> DataFram
     """
     table = READINGS.stored_in(namespace)
     winners = materialize(READINGS.latest_rows(READINGS.usable(deliveries)))
-    replaced = _stored_keys(table.read(table.partitions_of(winners)), winners)
+    replaced = shared_keys(table.neighbours_of(winners), winners, READINGS.key)
     month = utc.month_of("reading_ts")
     changes = materialize(
         winners.join(replaced.withColumn("is_stored", F.lit(True)), READINGS.key, "left")
@@ -76,45 +74,37 @@ def refresh_monthly_totals(
     """Keep the table `monthly_energy` current, one day of arrivals after another, and return it.
 
     It starts as the totals of `history`, which must be the same in every run. A meter-hour that
-    history lacks is added by its first usable delivery. Each day replaces only the months that it
-    touches, and is then noted in a ledger. A day that the ledger lacks is simply applied again.
+    history lacks is added by its first usable delivery, and noted in a ledger when the run ends.
+    Each day replaces only the months that it touches. It does so from history, the ledger and the
+    days so far, never from the table itself, so applying a day twice can't count it twice.
     """
     base = namespace.table("monthly_energy_history")
     totals = namespace.table("monthly_energy", F.col("month"), ["facility_id"])
-    ledger = namespace.table("monthly_energy_additions", utc.day_of("received_ts"), ["reading_ts"])
+    ledger = READINGS.stored_in(namespace, "monthly_energy_additions")
     if not base.exists():
-        base.rewrite(_monthly_energy(history).withColumn("n_added", F.lit(0).cast("bigint")))
+        base.rewrite(_monthly_energy(history, is_added=False))
     if not totals.exists():
         totals.rewrite(base.read())
-
-    firsts = one_per_key(READINGS.usable(deliveries), READINGS.key, ARRIVAL_ORDER, F.min_by)
-    if ledger.exists():
-        firsts = without_keys(firsts, ledger.read().select(*READINGS.key))
-    firsts = materialize(firsts)
-    pending = materialize(without_keys(firsts, _stored_keys(history, firsts)))
-
-    measures = [F.sum(column).alias(column) for column in (*ENERGY, "n_readings", "n_added")]
-    for day, months in _months_by_arrival(pending):
-        arrivals = pending.where(utc.day_of("received_ts") == day)
-        added = arrivals.unionByName(ledger.read()) if ledger.exists() else arrivals
-        additions = _monthly_energy(added).withColumn("n_added", F.col("n_readings"))
-        touched = base.read().unionByName(additions).where(F.col("month").isin(months))
-        totals.overwrite_partitions(touched.groupBy(*_SITE_MONTH).agg(*measures))
-        ledger.append(arrivals)
+    known, applied = history.select(*READINGS.key), base.read()
+    if ledger.has_files():
+        known = known.unionByName(ledger.read().select(*READINGS.key))
+        applied = materialize(applied.unionByName(_monthly_energy(ledger.read())))
+
+    usable = READINGS.usable(deliveries)
+    firsts = materialize(one_per_key(usable, READINGS.key, ARRIVAL_ORDER, F.min_by))
+    pending = materialize(without_keys(firsts, shared_keys(known, firsts, READINGS.key)))
+    arrivals = materialize(_monthly_energy(pending, arrival=utc.day_of("received_ts")))
+    sums = [F.sum(column).alias(column) for column in (*ENERGY, "n_readings", "n_added")]
+    # One row per day of arrivals is collected.
+    for day, months in sorted(arrivals.groupBy("arrival").agg(F.collect_set("month")).collect()):
+        so_far = arrivals.where(F.col("arrival") <= day).drop("arrival")
+        touched = applied.unionByName(so_far).where(F.col("month").isin(months))
+        totals.overwrite_partitions(touched.groupBy(*_SITE_MONTH).agg(*sums))
+    ledger.append(pending)
     return totals.read()
 
 
-def _stored_keys(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The delivered keys that are stored. The large side is only filtered, never gathered."""
-    return stored.select(*READINGS.key).join(deliveries, READINGS.key, "left_semi").distinct()
-
-
-def _monthly_energy(readings: DataFrame) -> DataFrame:
-    totals = energy_totals(readings, month=utc.month_of("reading_ts"))
-    return totals.select(*_SITE_MONTH, *ENERGY, "n_readings")
-
-
-def _months_by_arrival(deliveries: DataFrame) -> list[tuple[dt.date, list[dt.date]]]:
-    """Each day of arrivals, in order, with the months it touches. The calendar bounds both."""
-    days = deliveries.groupBy(utc.day_of("received_ts"))
-    return sorted(days.agg(F.collect_set(utc.month_of("reading_ts"))).collect())
+def _monthly_energy(readings: DataFrame, is_added: bool = True, **keys: Column) -> DataFrame:
+    totals = energy_totals(readings, month=utc.month_of("reading_ts"), **keys)
+    n_added = F.col("n_readings") * int(is_added)
+    return totals.select(*_SITE_MONTH, *keys, *ENERGY, "n_readings", n_added.alias("n_added"))

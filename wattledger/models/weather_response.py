@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import utc
 from wattledger.functions.energy import by_fuel, degrees_beyond, ratio
 from wattledger.operators.hourly import with_hourly_weather
-from wattledger.operators.totals import ENERGY, filter_period
-from wattledger.operators.weather import DEGREE_HOURS
+from wattledger.operators.totals import DEGREE_HOURS, ENERGY, filter_period
 
 # The degree-hours that each fuel follows.
 WEATHER_BEHIND = {"electricity_kwh": "cooling_degree_hours", "gas_kwh": "heating_degree_hours"}

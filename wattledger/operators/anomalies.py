@@ -5,6 +5,7 @@ full months take part, so that a feed that starts or stops mid-month isn't taken
 `months` is the result of `totals.site_months`, or a portfolio's `months`.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -154,6 +155,15 @@ def diagnose_anomalies(
     )
 
 
+def lead_episodes(episodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of diagnosed episodes: `n_episodes`, and the one with the most excess energy."""
+    # A spike and a drift over the same months tie, whatever the last bits of their sums.
+    precedence = F.expr("struct(-round(excess_kwh, 6), first_month, fuel, shape)")
+    lead = F.min_by(F.struct(*(c for c in episodes.columns if c not in by)), precedence)
+    groups = episodes.groupBy(*by).agg(F.count("*").alias("n_episodes"), lead.alias("lead"))
+    return groups.select(*by, "n_episodes", "lead.*")
+
+
 def daily_loads(readings: DataFrame) -> DataFrame:
     """Per site and day: the `mean_kwh` of its electricity values, and their number."""
     return (

@@ -4,6 +4,7 @@ A site's span runs from its first reading to an hour after its last.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,7 @@ from wattledger.operators.emissions import each_grain
 from wattledger.operators.hourly import present_hours, resumptions
 from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
 from wattledger.operators.targets import TRAILING_DAYS
-from wattledger.operators.totals import (
-    energy_totals,
-    filter_period,
-    mark_full_months,
-    merged_measures,
-)
+from wattledger.operators.totals import energy_totals, filter_period, mark_full_months, merge_totals
 from wattledger.portfolio import Portfolio
 from wattledger.sources.workspace import materialize
 
@@ -54,16 +50,20 @@ def window_coverage(
     facilities: DataFrame,
     as_of: dt.datetime,
     stale_hours: int = STALE_HOURS,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each requested window a `status` that says whether readings cover it, and why not.
 
     `n_readings` and `n_hours` count what lies inside; they are null if the request makes no sense.
+    The energy columns named in `sums` are added up too, and are null without values.
     """
-    days = energy_totals(readings, day=utc.day_of("reading_ts")).selectExpr(
-        "facility_id", "day", "n_readings", "first_ts", "last_ts", "bit_count(hour_mask) AS n_hours"
+    counts = "n_readings", "n_hours"
+    days = (
+        energy_totals(readings, day=utc.day_of("reading_ts"))
+        .withColumn("n_hours", F.bit_count("hour_mask"))
+        .select("facility_id", "day", "first_ts", "last_ts", *counts, *sums)
     )
-    n_hours = F.sum("n_hours").alias("n_hours")
-    totals = PeriodTotals(days, "facility_id", [*merged_measures(days), n_hours])
+    totals = PeriodTotals(days, "facility_id")
     sites = _listed_sites(facilities, totals.months)
 
     is_stale = utc.hours_between("last_ts", utc.instant(as_of)) > stale_hours
@@ -81,15 +81,15 @@ def window_coverage(
     makes_sense = F.expr("is_listed AND start_date <= end_date")
 
     def answer(windows: DataFrame) -> DataFrame:
-        pieces = totals.pieces(windows)
-        inside = pieces.groupBy(*WINDOW).agg(F.sum("n_readings").alias("n_readings"), n_hours)
+        inside = merge_totals(totals.pieces(windows), *WINDOW).select(*WINDOW, *counts, *sums)
         return (
             windows.join(inside, list(WINDOW), "left")
             .join(sites, "facility_id", "left")
             .select(
                 *WINDOW,
                 status.alias("status"),
-                *(F.when(makes_sense, F.zeroifnull(n)).alias(n) for n in ("n_readings", "n_hours")),
+                *(F.when(makes_sense, F.zeroifnull(count)).alias(count) for count in counts),
+                *sums,
             )
         )
 
@@ -109,7 +109,7 @@ def emissions_with_fallback(requests: DataFrame, portfolio: Portfolio) -> DataFr
         .where("is_counted")
         .select("facility_id", "day", "total_tco2e", "first_ts", "last_ts")
     )
-    totals = PeriodTotals(days, "facility_id", merged_measures(days))
+    totals = PeriodTotals(days, "facility_id")
     sites = _listed_sites(
         portfolio.facilities,
         mark_full_months(totals.months),

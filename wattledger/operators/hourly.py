@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.operators.totals import ENERGY, hour_mask
-from wattledger.operators.weather import DEGREE_HOURS
+from wattledger.operators.totals import DEGREE_HOURS, ENERGY, hour_mask
 
 # Every row is tested against every slot, so blocks with several measures are kept short.
 _JOINED_BLOCK_HOURS = 8

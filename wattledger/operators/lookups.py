@@ -14,8 +14,8 @@ from wattledger.functions import utc
 from wattledger.operators import targets
 from wattledger.operators.emissions import REPORTED_PLACES
 from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
-from wattledger.operators.totals import ENERGY, merged_measures
-from wattledger.operators.weather import DEGREE_HOURS, WEATHER_SUMS, weather_totals
+from wattledger.operators.totals import DEGREE_HOURS, ENERGY
+from wattledger.operators.weather import weather_totals
 from wattledger.portfolio import Portfolio
 
 CALL = ("tool_name", *WINDOW)
@@ -62,9 +62,8 @@ def answer_function_calls(requests: DataFrame, portfolio: Portfolio) -> DataFram
 
     All three are null if `tool_name` isn't one of the four lookups that take a site.
     """
-    days = site_days(portfolio)
-    energy = PeriodTotals(days, "facility_id", merged_measures(days))
-    weather = PeriodTotals(city_days(portfolio), "city", [F.sum(c).alias(c) for c in WEATHER_SUMS])
+    energy = PeriodTotals(site_days(portfolio), "facility_id")
+    weather = PeriodTotals(city_days(portfolio), "city")
     cities = portfolio.facilities.select("facility_id", "city")
     progress = targets.target_progress(portfolio)
 

@@ -1,14 +1,20 @@
 """Turning typed questions into sites, dates and answers."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.text import labelled_period, tidy_label
-from wattledger.operators.coverage import emissions_with_fallback
+from wattledger.operators.anomalies import diagnose_anomalies, lead_episodes, yoy_energy
+from wattledger.operators.coverage import emissions_with_fallback, window_coverage
 from wattledger.operators.facilities import resolve_facilities
+from wattledger.operators.leaderboard import standings
 from wattledger.operators.ordering import carry_forward
-from wattledger.operators.requests import WINDOW
+from wattledger.operators.requests import WINDOW, answer_once
+from wattledger.operators.totals import ENERGY
 from wattledger.portfolio import Portfolio
 from wattledger.sources.workspace import materialize
 
@@ -64,16 +70,85 @@ def resolve_questions(questions: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def answer_emissions_questions(questions: DataFrame, portfolio: Portfolio) -> DataFrame:
-    """Answer the questions about emissions, or say whether to ask for the site or the period."""
-    asked = resolve_questions(questions, portfolio.facilities).where("intent = 'emissions'")
-    answered = emissions_with_fallback(materialize(asked), portfolio)
-    outcome = (
-        F.when(F.isnull("facility_id"), "ask_facility")
-        .when(F.isnull("start_date"), "ask_period")
-        .otherwise(F.col("outcome"))
+    """Answer "what did it emit?" as `emissions_with_fallback` does.
+
+    Here and in the other answers, the `outcome` is `ask_facility` or `ask_period`, without figures,
+    if the question leaves that open.
+    """
+    answered = emissions_with_fallback(_asked(questions, portfolio, "emissions"), portfolio)
+    return _unless_unclear(answered, ["total_tco2e", "fallback_month", "fallback_tco2e"])
+
+
+def answer_energy_questions(
+    questions: DataFrame, portfolio: Portfolio, as_of: dt.datetime
+) -> DataFrame:
+    """Answer "how much did it use?" in kWh, with the window's coverage as the `outcome`."""
+    asked = _asked(questions, portfolio, "energy")
+    covered = window_coverage(asked, portfolio.readings, portfolio.facilities, as_of, sums=ENERGY)
+    rounded = covered.withColumns({column: F.round(column, 1) for column in ENERGY})
+    return _unless_unclear(rounded.withColumnRenamed("status", "outcome"), ENERGY)
+
+
+def answer_target_questions(
+    questions: DataFrame, portfolio: Portfolio, as_of: dt.datetime
+) -> DataFrame:
+    """Answer "is it on track?" with `on_track`, `behind`, or the data gap that prevents a verdict.
+
+    Progress is always that of the trailing year, so a period in the question plays no part.
+    """
+    verdicts = standings(portfolio, as_of).selectExpr(
+        "facility_id",
+        "coalesce(data_gap, if(on_track, 'on_track', 'behind')) AS outcome",
+        "pct_reduction_so_far",
+        "required_reduction_by_now_pct",
+        "gap_pp",
     )
-    figures = (
-        F.when(F.isnotnull("start_date"), F.col(column)).alias(column)
-        for column in ("total_tco2e", "fallback_month", "fallback_tco2e")
+    asked = _asked(questions, portfolio, "target")
+    answered = asked.join(materialize(verdicts), "facility_id", "left")
+    return answered.select("question_id", *verdicts.columns).fillna({"outcome": "ask_facility"})
+
+
+def answer_diagnosis_questions(questions: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """Answer "why did it spike?" with the diagnosis of the leading episode in the period.
+
+    Without one the `outcome` is `clean`, or `insufficient_history` if no month can be compared.
+    """
+    episodes = materialize(
+        diagnose_anomalies(portfolio.months, portfolio.weather, portfolio.facilities)
+    )
+    compared = materialize(
+        yoy_energy(portfolio.months).where("ratio IS NOT NULL").select("facility_id", "month")
+    )
+    figures = ["fuel", "first_month", "last_month", "energy_change", "weather_change", "confidence"]
+
+    def answer(windows: DataFrame) -> DataFrame:
+        comparable = windows.join(compared, "facility_id").where(_overlaps("month", "month"))
+        within = windows.join(episodes, "facility_id").where(_overlaps("first_month", "last_month"))
+        return (
+            comparable.select(*WINDOW)
+            .distinct()
+            .join(lead_episodes(within, WINDOW), list(WINDOW), "left")
+            .select(*WINDOW, F.coalesce("diagnosis", F.lit("clean")).alias("outcome"), *figures)
+        )
+
+    answered = answer_once(_asked(questions, portfolio, "diagnose"), WINDOW, answer)
+    return _unless_unclear(answered.fillna({"outcome": "insufficient_history"}), figures)
+
+
+def _asked(questions: DataFrame, portfolio: Portfolio, intent: str) -> DataFrame:
+    resolved = resolve_questions(questions, portfolio.facilities)
+    return materialize(resolved.where(F.col("intent") == intent).drop("intent"))
+
+
+def _overlaps(first_month: str, last_month: str) -> Column:
+    return F.expr(f"{first_month} <= end_date AND last_day({last_month}) >= start_date")
+
+
+def _unless_unclear(answered: DataFrame, figures: Sequence[str]) -> DataFrame:
+    ask = F.when(F.isnull("facility_id"), "ask_facility").when(F.isnull("start_date"), "ask_period")
+    return answered.select(
+        "question_id",
+        *WINDOW,
+        F.coalesce(ask, "outcome").alias("outcome"),
+        *(F.when(ask.isNull(), F.col(figure)).alias(figure) for figure in figures),
     )
-    return answered.select("question_id", *WINDOW, outcome.alias("outcome"), *figures)

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import wording
-from wattledger.operators.anomalies import diagnose_anomalies, yoy_energy
+from wattledger.functions.energy import KG_PER_TONNE
+from wattledger.operators.anomalies import (
+    daily_fault_windows,
+    diagnose_anomalies,
+    lead_episodes,
+    yoy_energy,
+)
 from wattledger.operators.emissions import REPORTED_PLACES, reported_figures
 from wattledger.operators.leaderboard import (
     LEADERBOARD_FIGURES,
@@ -18,6 +24,7 @@ from wattledger.operators.leaderboard import (
     standings,
     target_leaderboard,
 )
+from wattledger.operators.ordering import with_position
 from wattledger.operators.totals import merged_measures
 from wattledger.periods import last_calendar_year, last_twelve_months
 from wattledger.portfolio import Portfolio
@@ -70,7 +77,7 @@ def energy_findings(
         .groupBy("facility_id")
         .agg(F.count_distinct("month").alias("months_compared"))
     )
-    leads = _lead_episodes(diagnose_anomalies(months, weather, facilities), period)
+    leads = _site_leads(diagnose_anomalies(months, weather, facilities), period)
     return (
         facilities.select("facility_id")
         .join(compared, "facility_id", "left")
@@ -132,7 +139,7 @@ def portfolio_review(portfolio: Portfolio, sites: DataFrame, as_of: dt.datetime)
     """
     episodes = diagnose_anomalies(portfolio.months, portfolio.weather, portfolio.facilities)
     unexplained = materialize(episodes).where("diagnosis != 'weather_driven'")
-    leads = _lead_episodes(unexplained, last_twelve_months(as_of))
+    leads = _site_leads(unexplained, last_twelve_months(as_of))
     on_track = sites.selectExpr("count_if(data_gap IS NULL AND on_track)")
     return (
         target_leaderboard(sites)
@@ -151,18 +158,46 @@ def portfolio_review(portfolio: Portfolio, sites: DataFrame, as_of: dt.datetime)
     )
 
 
-def _lead_episodes(episodes: DataFrame, period: Period) -> DataFrame:
-    """Per site: how many episodes overlap a period, and the one with the most excess energy."""
-    start, end = period
-    # A spike and a drift over the same months tie, whatever the last bits of their sums.
-    precedence = F.expr("struct(-round(excess_kwh, 6), first_month, fuel, shape)")
-    lead = F.min_by(F.struct(*_EPISODE, "diagnosis", "confidence"), precedence)
-    return (
-        episodes.where((F.col("first_month") <= end) & (F.last_day("last_month") >= start))
-        .groupBy("facility_id")
-        .agg(F.count("*").alias("n_episodes"), lead.alias("lead"))
-        .select("facility_id", "n_episodes", "lead.*")
+def maintenance_proposals(portfolio: Portfolio) -> DataFrame:
+    """Propose a check, for a person to approve, for each episode that looks like a fault.
+
+    `excess_tco2e` is what the fault has cost. A surge in electricity is dated to the day where the
+    daily loads allow it. `priority` 1 is the costliest of the faults not known to have ended.
+    """
+    episodes = diagnose_anomalies(portfolio.months, portfolio.weather, portfolio.facilities)
+    faults = materialize(episodes).where("diagnosis = 'likely_equipment_fault'")
+    days = daily_fault_windows(portfolio.readings).withColumn("fuel", F.lit("electricity"))
+    overlaps = "FILTER (WHERE first_day <= last_day(last_month) AND last_day >= first_month)"
+    dated = (
+        faults.join(days, ["facility_id", "fuel"], "left")
+        .groupBy(*faults.columns)
+        .agg(
+            F.expr(f"min(first_day) {overlaps} AS first_day"),
+            F.expr(f"max(last_day) {overlaps} AS last_day"),
+        )
+    )
+    factor = "if(fuel = 'gas', gas_factor, electricity_factor)"
+    proposals = portfolio.with_factors(dated).selectExpr(
+        "facility_id",
+        "fuel",
+        "first_month",
+        "last_month",
+        "first_day",
+        "last_day",
+        "shape = 'open_spike' AS is_open",
+        "confidence",
+        "round(excess_kwh, 1) AS excess_kwh",
+        f"round(excess_kwh * {factor} / {KG_PER_TONNE}, 3) AS excess_tco2e",
+        f"'{DRAFT}' AS status",
     )
+    order = [F.desc("is_open"), F.desc("excess_tco2e"), "facility_id", "fuel", "first_month"]
+    return with_position(proposals, order, "priority")
+
+
+def _site_leads(episodes: DataFrame, period: Period) -> DataFrame:
+    start, end = period
+    overlaps = (F.col("first_month") <= end) & (F.last_day("last_month") >= start)
+    return lead_episodes(episodes.where(overlaps), ["facility_id"])
 
 
 def _all_findings(portfolio: Portfolio, as_of: dt.datetime, period: Period | None) -> DataFrame:

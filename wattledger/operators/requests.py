@@ -7,10 +7,11 @@ more than one for the months that have data.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
+from wattledger.operators.totals import merge_totals
 from wattledger.sources.workspace import materialize
 
 WINDOW = ("facility_id", "start_date", "end_date")
@@ -35,23 +36,13 @@ def answer_once(
 class PeriodTotals:
     """Daily and monthly totals per place, from which any window of days can be put together.
 
-    `days` has a row per `place` and `day`; the aggregates in `merge` combine its measures.
+    `days` holds the totals of each `place` and `day`.
     """
 
-    def __init__(self, days: DataFrame, place: str, merge: Sequence[Column]):
+    def __init__(self, days: DataFrame, place: str):
         self._place = place
-        levels = [[place, "month", "day"], [place, "month"]]
-        totals = (
-            days.withColumn("month", F.trunc("day", "month"))
-            .groupingSets(levels, *levels[0])
-            .agg(*merge)
-        )
-        self._totals = materialize(totals.withColumn("is_month", F.isnull("day")))
-
-    @property
-    def months(self) -> DataFrame:
-        """The totals per place and `month`."""
-        return self._totals.where("is_month").drop("day", "is_month")
+        self._days = materialize(days).withColumn("month", F.trunc("day", "month"))
+        self.months = materialize(merge_totals(self._days, place, "month"))
 
     def pieces(self, windows: DataFrame) -> DataFrame:
         """Pair each window, `start_date` through `end_date`, with the totals that make it up.
@@ -64,12 +55,16 @@ class PeriodTotals:
         months = utc.months_through(
             F.greatest("start_date", "first_month"), F.least("end_date", "last_month")
         )
-        return (
+        wanted = materialize(
             windows.where("start_date <= end_date")
-            .join(reach, self._place)
+            .join(materialize(reach), self._place)
             .select(*windows.columns, F.explode(months).alias("month"))
-            .withColumn("is_month", F.expr("start_date <= month AND last_day(month) <= end_date"))
-            .join(self._totals, [self._place, "month", "is_month"])
-            .where("is_month OR day BETWEEN start_date AND end_date")
-            .drop("day", "is_month")
+        )
+        is_whole = F.expr("start_date <= month AND last_day(month) <= end_date")
+        key = [self._place, "month"]
+        edges = wanted.where(~is_whole).join(self._days, key)
+        return (
+            edges.where("day BETWEEN start_date AND end_date")
+            .drop("day")
+            .unionByName(wanted.where(is_whole).join(self.months, key))
         )

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.operators import lookups, targets
 from wattledger.operators.facilities import LISTED_COLUMNS
@@ -73,12 +72,8 @@ def register_sql_functions(portfolio: Portfolio) -> None:
 def _progress_payloads(portfolio: Portfolio) -> DataFrame:
     """Progress straight from the readings, so that a filter on the site reaches their scan."""
     readings = portfolio.readings
-    trailing_year = targets.trailing_readings(readings, targets.latest_readings(readings))
-    trailing = (
-        portfolio.emission_totals(trailing_year, as_of_ts=F.col("as_of_ts"))
-        .where("is_counted")
-        .selectExpr("facility_id", "as_of_ts", "total_tco2e AS trailing_tco2e")
-    )
+    months, ends = portfolio.monthly_totals(readings), targets.latest_readings(readings)
+    trailing = targets.sum_trailing_years(portfolio, readings, months, ends).where("is_counted")
     progress = targets.judge_progress(targets.attach_targets(trailing, portfolio.targets))
     return lookups.json_payloads(progress, ["facility_id"], lookups.PROGRESS_FIELDS)
 

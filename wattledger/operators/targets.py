@@ -8,7 +8,7 @@ from the baseline year to the target year and on beyond it.
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
@@ -93,33 +93,44 @@ def trailing_readings(readings: DataFrame, ends: DataFrame, days: int = TRAILING
 
 
 def trailing_emissions(portfolio: Portfolio, ends: DataFrame | None = None) -> DataFrame:
-    """Unrounded `trailing_tco2e` for each site and `as_of_ts` in `ends`.
+    """Unrounded `trailing_tco2e` for each site and `as_of_ts` in the materialized `ends`.
 
-    An end is the last reading of one of a site's months; by default, of its latest. A trailing year
-    is thus whole months, taken from the monthly totals, plus the rest of the month in which it
-    begins. Only that rest is summed from readings.
+    An end is the last reading of one of a site's months; by default, of its latest. Readings are
+    scanned only for the months in which some trailing year begins.
     """
     if ends is None:
         ends = portfolio.spans.selectExpr("facility_id", "last_ts AS as_of_ts")
-    cutoff = utc.plus_hours("as_of_ts", -TRAILING_DAYS * utc.HOURS_PER_DAY)
+    first_month = utc.month_of(_cutoff())
+    start, end = ends.agg(F.min(first_month), F.last_day(F.max(first_month))).first()
+    readings = portfolio.readings
+    if start is not None:
+        readings = filter_period(readings, "reading_ts", start, end)
+    return sum_trailing_years(portfolio, readings, portfolio.months, ends)
+
+
+def sum_trailing_years(
+    portfolio: Portfolio, readings: DataFrame, months: DataFrame, ends: DataFrame
+) -> DataFrame:
+    """The lazy core of `trailing_emissions`.
+
+    A trailing year is whole months, taken from the totals in `months`, plus the rest of the month
+    in which it begins. Only that rest is summed from `readings`.
+    """
+    cutoff = _cutoff()
     first_month = utc.month_of(cutoff)
+    # Spark estimates exploded rows at their size before, so it must not be left to broadcast them.
     whole_months = (
         ends.withColumn("month", F.explode(utc.months_through(first_month, utc.day_of("as_of_ts"))))
         .where(F.col("month") > first_month)
-        .join(portfolio.months, ["facility_id", "month"])
+        .hint("merge")
+        .join(months, ["facility_id", "month"])
     )
-
-    start, end = ends.agg(F.min(first_month), F.last_day(F.max(first_month))).first()
-    readings = portfolio.readings
-    if start is not None:
-        readings = filter_period(readings, "reading_ts", start, end)
     opening_hours = (
         readings.withColumn("month", utc.month_of("reading_ts"))
         .join(ends.withColumn("month", first_month), ["facility_id", "month"])
         .where(F.col("reading_ts") > cutoff)
     )
     openings = portfolio.emission_totals(opening_hours, as_of_ts=F.col("as_of_ts"))
-
     columns = "facility_id", "as_of_ts", "total_tco2e", "is_counted"
     return (
         whole_months.select(*columns)
@@ -232,3 +243,8 @@ def org_gap_contributors(portfolio: Portfolio) -> DataFrame:
         F.try_divide("excess_tco2e", total).alias("share"),
         F.try_divide("excess_so_far", total).alias("cumulative_share"),
     )
+
+
+def _cutoff() -> Column:
+    """The latest time that lies before the trailing year up to `as_of_ts`."""
+    return utc.plus_hours("as_of_ts", -TRAILING_DAYS * utc.HOURS_PER_DAY)

@@ -15,10 +15,12 @@ from wattledger.sources.schemas import PARTITION_COLUMN
 
 ENERGY = ("electricity_kwh", "gas_kwh")
 TONNES = ("scope1_tco2e", "scope2_tco2e", "total_tco2e")
+DEGREE_HOURS = ("heating_degree_hours", "cooling_degree_hours")
 
 # The aggregate that turns totals of short periods into totals of longer ones.
 _MERGE = {
-    **dict.fromkeys((*TONNES, *ENERGY, "n_readings"), "sum"),
+    **dict.fromkeys((*TONNES, *ENERGY, "n_readings", "n_hours"), "sum"),
+    **dict.fromkeys((*DEGREE_HOURS, "temp_sum", "n_temps"), "sum"),
     "first_ts": "min",
     "last_ts": "max",
     "hour_mask": "bit_or",

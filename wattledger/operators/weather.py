@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import COOLING_BASE_C, HEATING_BASE_C, degrees_beyond
-from wattledger.operators.totals import filter_period
+from wattledger.operators.totals import DEGREE_HOURS, filter_period
 from wattledger.sources.workspace import materialize
 
-DEGREE_HOURS = ("heating_degree_hours", "cooling_degree_hours")
-WEATHER_SUMS = ("temp_sum", "n_temps", *DEGREE_HOURS)
-
 
 def with_degree_hours(
     temperatures: DataFrame,

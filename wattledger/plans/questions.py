@@ -30,6 +30,28 @@ def answer_emissions_questions(spark: SparkSession, source: str) -> DataFrame:
     return questions.answer_emissions_questions(portfolio.table("questions"), portfolio)
 
 
+def answer_energy_questions(
+    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Typed energy questions answered in kWh, with how well readings cover the period."""
+    portfolio = Portfolio.load(spark, source)
+    return questions.answer_energy_questions(portfolio.table("questions"), portfolio, as_of)
+
+
+def answer_target_questions(
+    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Typed target questions answered with a verdict, or the data gap that prevents one."""
+    portfolio = Portfolio.load(spark, source)
+    return questions.answer_target_questions(portfolio.table("questions"), portfolio, as_of)
+
+
+def answer_diagnosis_questions(spark: SparkSession, source: str) -> DataFrame:
+    """Typed questions about unusual use answered with the period's leading episode."""
+    portfolio = Portfolio.load(spark, source)
+    return questions.answer_diagnosis_questions(portfolio.table("questions"), portfolio)
+
+
 def window_coverage(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Whether readings cover each requested window, and why not."""
     portfolio = Portfolio.load(spark, source)

@@ -50,6 +50,11 @@ def portfolio_review(spark: SparkSession, source: str, *, as_of: dt.datetime = A
     return reporting.write_portfolio_review(portfolio, Namespace.scratch(spark), as_of)
 
 
+def maintenance_proposals(spark: SparkSession, source: str) -> DataFrame:
+    """Likely equipment faults to check, dated, costed in tonnes and in order of priority."""
+    return reports.maintenance_proposals(Portfolio.load(spark, source))
+
+
 def quarterly_esg_summary(spark: SparkSession, source: str) -> DataFrame:
     """The organisation's quarterly tonnes by scope, last year's figure and the estimated part."""
     portfolio = Portfolio.load(spark, source)

@@ -16,7 +16,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording a Python call site for every column expression dominates the time to build a plan.
+    # Reports reuse the same steps many times over, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

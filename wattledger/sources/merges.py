@@ -1,7 +1,7 @@
 """Ways to fold new rows into a stored table such that doing it twice equals doing it once.
 
-Each reads and writes only the partitions that the new rows fall in, so rows with the same key
-must belong to the same partition.
+Each reads and writes only the partitions that the new rows fall in. Keys must have no nulls, and
+rows with the same key must belong to the same partition.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.sources.namespace import StoredTable
+from wattledger.sources.workspace import materialize
 
 BATCH_COLUMN = "batch_id"
 
@@ -29,17 +30,26 @@ def one_per_key(
     return picked.select(*key, "picked.*").select(*rows.columns)
 
 
+def shared_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys that a large table has in common with a few materialized rows.
+
+    An anti join of the few against the many would shuffle the whole table. This way round, the few
+    can be broadcast and the table is only filtered.
+    """
+    return materialize(stored.select(*key).join(rows, list(key), "left_semi")).distinct()
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of `keys` on its columns. Nulls match each other."""
-    renamed = keys.toDF(*(f"other_{column}" for column in keys.columns))
-    same = " AND ".join(f"{column} <=> other_{column}" for column in keys.columns)
-    return rows.join(renamed, F.expr(same), "left_anti")
+    """The rows that match no row of `keys` on its columns."""
+    return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
 
 def insert_missing(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, which have distinct keys, whose key isn't stored yet."""
-    stored = table.neighbours_of(rows)
-    table.append(rows if stored is None else without_keys(rows, stored.select(*key)))
+    if table.has_files():
+        rows = materialize(rows)
+        rows = without_keys(rows, shared_keys(table.neighbours_of(rows), rows, key))
+    table.append(rows)
 
 
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
@@ -47,20 +57,21 @@ def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
 
     In a table with partitions, `rows` must have a row in each partition that `keys` fall in.
     """
-    stored = table.neighbours_of(rows)
-    if stored is None:
-        table.append(rows)
+    if table.has_files():
+        table.rewrite(without_keys(table.neighbours_of(rows), keys).unionByName(rows))
     else:
-        table.rewrite(without_keys(stored, keys).unionByName(rows))
+        table.append(rows)
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
     """Keep, of each key's stored and new rows, the last in `order`."""
-    stored = table.neighbours_of(rows)
-    if stored is None:
-        table.append(one_per_key(rows, key, order))
-    else:
-        table.rewrite(one_per_key(stored.unionByName(rows), key, order))
+    latest = one_per_key(rows, key, order)
+    if table.has_files():
+        # Only the stored rows that have a rival are shuffled; the others are copied as they are.
+        new = materialize(latest)
+        rivals = table.neighbours_of(new).join(new, list(key), "left_semi")
+        latest = materialize(one_per_key(new.unionByName(rivals), key, order))
+    replace_keys(table, latest.select(*key), latest)
 
 
 def admit(table: StoredTable, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
@@ -69,8 +80,7 @@ def admit(table: StoredTable, rows: DataFrame, key: Sequence[str], batch_id: int
     Rows with one key must be copies. A replayed batch gets the same answer as it did at first.
     """
     insert_missing(table, rows.distinct().withColumn(BATCH_COLUMN, _batch(batch_id)), key)
-    recorded = table.read(table.partitions_of(rows))
-    return recorded.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+    return table.neighbours_of(rows).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
 
 def accumulate(
@@ -88,10 +98,11 @@ def accumulate(
     measures = {column: F.sum for column in totals.columns if column not in key}
     measures |= {**(combine or {}), BATCH_COLUMN: F.max}
     totals = totals.withColumn(BATCH_COLUMN, _batch(batch_id)).select(*key, *measures)
-    stored = table.neighbours_of(totals)
-    if stored is None:
+    if not table.has_files():
         table.append(totals)
         return
+    totals = materialize(totals)
+    stored = table.neighbours_of(totals)
     applied = stored.where(F.col(BATCH_COLUMN) >= batch_id)
     parts = stored.unionByName(without_keys(totals, applied.select(*key)))
     merged = (merge(column).alias(column) for column, merge in measures.items())

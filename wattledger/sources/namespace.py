@@ -87,6 +87,10 @@ class StoredTable:
         """Whether the table has been created."""
         return self.spark.catalog.tableExists(self.name)
 
+    def has_files(self) -> bool:
+        """Whether there may be any rows. Unlike a count, this runs no job."""
+        return self.folder.has_data()
+
     def read(self, partitions: Collection[dt.date] | None = None) -> DataFrame:
         """The rows stored now, without the partition column; only some partitions, if given."""
         self.spark.catalog.refreshTable(self.name)
@@ -103,14 +107,9 @@ class StoredTable:
         """The partitions that some rows fall in. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def neighbours_of(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows in the partitions that some rows fall in; None if there are none."""
-        if not self.folder.has_data():
-            return None
-        if self.partition is None:
-            return self.read()
-        shared = self.partitions() & self.partitions_of(rows)
-        return self.read(shared) if shared else None
+    def neighbours_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that some rows fall in."""
+        return self.read(None if self.partition is None else self.partitions_of(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table, schema included, by rows that don't come from it."""
@@ -147,7 +146,7 @@ class StoredTable:
             if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
                 self.overwrite_partitions(self.spark.read.parquet(str(staged)))
                 (staged / _PUBLISHED).touch()
-        if self.folder.has_data():
+        if self.has_files():
             stored = self.read() if self.exists() else self.spark.read.parquet(str(self.folder))
             self._register(stored.drop(PARTITION_COLUMN))
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Deliveries can come years late and still count, so no watermark could ever evict anything. These
-jobs therefore keep their state in partitioned tables instead of on the executors: a micro-batch
-reads and writes only the partitions that it touches, through merges that a replay can't double.
+Deliveries can come years late and still count, so a watermark could never evict their state. These
+jobs therefore keep it in partitioned tables instead of on the executors: a micro-batch reads and
+writes only the partitions that it touches, through merges that a replay can't double.
 
 Every job returns its started query. By default it works off what has arrived and stops; with
 `every`, an interval such as "5 minutes", it keeps running. Started again on the same namespace, it

@@ -53,8 +53,7 @@ def stream_target_progress(
             .select(*batch.columns)
         )
         upsert(readings, extending, READINGS.key, ARRIVAL_ORDER)
-        touched = readings.read(readings.partitions_of(extending))
-        months.overwrite_partitions(history.monthly_totals(touched))
+        months.overwrite_partitions(history.monthly_totals(readings.neighbours_of(extending)))
         ends = materialize(
             months.read()
             .join(extending, "facility_id", "left_semi")

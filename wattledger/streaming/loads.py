@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions import utc
 from wattledger.operators.deliveries import ARRIVAL_ORDER, READINGS, Feed
 from wattledger.operators.totals import ENERGY
-from wattledger.sources.merges import admit, insert_missing, upsert, without_keys
+from wattledger.sources.merges import BATCH_COLUMN, admit, insert_missing, upsert
 from wattledger.sources.namespace import Namespace
-from wattledger.sources.workspace import materialize
 from wattledger.streaming.runner import start_stream
 
 LATEST_READINGS = "latest_readings"
@@ -22,15 +21,26 @@ _PAIR = ("reading_delivery_id", "weather_delivery_id")
 
 
 def stream_append(
-    deliveries: DataFrame, feed: Feed, namespace: Namespace, every: str | None = None
+    deliveries: DataFrame,
+    feed: Feed,
+    namespace: Namespace,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each meter-hour or city-hour of a feed to its stored table once, however late."""
+    """Append each meter-hour or city-hour of a feed to its stored table once, however late.
+
+    With `lateness`, such as "2 hours", a watermark passes over hours that lag the newest by more.
+    A batch then never has to look into old months, and `merge_late_readings` can load those hours.
+    """
     table = feed.stored_in(namespace)
+    usable = feed.usable(deliveries)
+    if lateness:
+        usable = usable.withWatermark(feed.ts, lateness).dropDuplicates(feed.key)
 
     def fold(batch: DataFrame, _: int) -> None:
         insert_missing(table, feed.latest_rows(batch), feed.key)
 
-    return start_stream(feed.usable(deliveries), namespace, feed.table, fold, every)
+    return start_stream(usable, namespace, feed.table, fold, every)
 
 
 def stream_upsert_readings(
@@ -70,23 +80,23 @@ def stream_energy_weather(
     def paired(meters: DataFrame, temperatures: DataFrame) -> DataFrame:
         apart = F.abs(utc.hours_between("reading_received_ts", "weather_received_ts"))
         return (
-            meters.join(temperatures, ["city", "reading_ts"])
+            meters.join(cities, "facility_id")
+            .join(temperatures, ["city", "reading_ts"])
             .where(apart <= max_hours_apart)
             .select(*_PAIR, *READINGS.key, *ENERGY, "temp_c")
         )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        meters = batch.select("reading.*").dropna(subset="reading_ts").join(cities, "facility_id")
+        meters = batch.select("reading.*").dropna(subset="reading_ts")
         temperatures = batch.select("weather.*").dropna(subset="reading_ts")
-        new_readings = admit(readings, meters, _PAIR[:1], batch_id)
-        new_weather = admit(weather, temperatures, _PAIR[1:], batch_id)
+        new_readings = admit(readings, meters, ["reading_delivery_id"], batch_id)
+        new_weather = admit(weather, temperatures, ["weather_delivery_id"], batch_id)
         nearby_weather = weather.read(around(readings.partitions_of(new_readings)))
         nearby_readings = readings.read(around(weather.partitions_of(new_weather)))
-        earlier_readings = without_keys(nearby_readings, new_readings.select(_PAIR[0]))
         found = paired(new_readings, nearby_weather).unionByName(
-            paired(earlier_readings, new_weather)
+            paired(nearby_readings.where(F.col(BATCH_COLUMN) < batch_id), new_weather)
         )
-        insert_missing(pairs, materialize(found), _PAIR)
+        insert_missing(pairs, found, _PAIR)
 
     # One query reads both feeds, so that the three tables have a single writer.
     both = reading_deliveries.selectExpr(

@@ -61,7 +61,7 @@ def stream_spike_alerts(
     def fold(batch: DataFrame, _: int) -> None:
         upsert(latest, batch, READINGS.key, ARRIVAL_ORDER)
         touched = batch.select("facility_id", utc.day_of("reading_ts").alias("day")).distinct()
-        live = daily_loads(latest.read(latest.partitions_of(batch))).join(touched, site_day)
+        live = daily_loads(latest.neighbours_of(batch)).join(touched, site_day)
         replace_keys(alerts, touched, high_days(materialize(live).join(last_year, site_day)))
 
     needed = READINGS.usable(deliveries).select(*READINGS.key, *ARRIVAL_ORDER, "electricity_kwh")
@@ -91,9 +91,9 @@ def stream_guard_counts(
 
 def _delivery_tallies(deliveries: DataFrame) -> DataFrame:
     """Per site, over the deliveries whose hour had begun; any delivery moves the feed's clock."""
-    delay = delay_hours()
+    delay = F.when(F.isnotnull("facility_id"), delay_hours())
     counts = delay >= 0
-    return deliveries.groupBy("facility_id").agg(
+    return deliveries.groupBy(F.coalesce("facility_id", F.lit("")).alias("facility_id")).agg(
         F.count_if(counts).alias("n_deliveries"),
         F.count_if(delay > LATE_HOURS).alias("n_late"),
         F.max(F.when(counts, F.col("reading_ts"))).alias("last_ts"),
