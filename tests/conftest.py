@@ -8,8 +8,8 @@ import pytest
 
 from tests import odd_portfolio, steady_portfolio
 from tests.tables import write_folder
-from wattledger import Namespace, Portfolio, build_session
-from wattledger.sources.namespace import StoredTable
+from wattledger import Portfolio, build_session
+from wattledger.sources.namespace import StoredTable, scratch_namespace
 
 
 @pytest.fixture(scope="session")
@@ -89,7 +89,8 @@ def side_by_side(request):
 
 @pytest.fixture
 def namespace(spark):
-    return Namespace.scratch(spark)
+    with scratch_namespace(spark) as scratch:
+        yield scratch
 
 
 @pytest.fixture(scope="session")

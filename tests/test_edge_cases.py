@@ -97,6 +97,7 @@ def test_verdicts_use_unrounded_figures_and_survive_impossible_targets(spark):
         "no baseline": (2024, 0.0, 2030, 45.0),
         "no years": (2024, 1000.0, 2024, 45.0),
         "overdue": (2020, 1000.0, 2023, 40.0),
+        "on a half": (2025, 1000.0, 2031, 42.9),
     }
     portfolio = portfolio_of(
         spark,
@@ -110,6 +111,7 @@ def test_verdicts_use_unrounded_figures_and_survive_impossible_targets(spark):
         "no baseline": (None, 15.0, None),
         "no years": (15.0, None, None),
         "overdue": (15.0, 80.0, False),
+        "on a half": (15.0, 7.2, True),
     }
 
 

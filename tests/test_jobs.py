@@ -53,7 +53,8 @@ def test_an_unknown_mode_fails(inputs, namespace):
 def test_a_stopped_seed_reports_absent_tables_and_a_rerun_completes_them(
     spark, inputs, namespace, stopping
 ):
-    namespace.table("facilities").overwrite(spark.range(9))
+    for table in ("facilities", "weather"):
+        namespace.table(table).overwrite(spark.range(9))
     with stopping("energy_readings"):
         loads.run_load("seed", inputs, namespace, SEEDED)
     counts = keyed(loads.table_counts(spark, namespace.name), "table_name", "n_rows")
@@ -172,3 +173,12 @@ def test_a_day_of_arrivals_leaves_other_months_files_alone(inputs, namespace):
 
     before = refresh("false")
     assert {month for month, _ in before - refresh("delivery_id = 3")} == {on("2025-01-01")}
+
+
+def test_compacting_a_month_leaves_the_same_rows_in_fewer_files(inputs, seeded):
+    loads.append_feeds(inputs, seeded, NOW)
+    before = seeded.read("energy_readings")
+    rows, n_files = tuples(before), len(before.inputFiles())
+    maintenance.compact_month(seeded, on("2025-01-15"))
+    after = seeded.read("energy_readings")
+    assert (tuples(after), len(after.inputFiles())) == (rows, n_files - 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.tables import at, facility, frame, on, reading, tuples
 from wattledger import Namespace, Portfolio
 from wattledger.sources import merges
+from wattledger.sources.namespace import scratch_namespace
 from wattledger.sources.readers import read_stream, read_table
 from wattledger.sources.workspace import materialize, shared_folder, short_lived
 
@@ -71,6 +72,20 @@ def test_a_namespace_name_must_be_an_identifier(spark):
         Namespace(spark, "a; DROP b")
 
 
+def test_a_table_that_lives_elsewhere_is_not_appended_to_but_can_be_replaced(namespace, rows):
+    rows((JANUARY, "A", 1)).write.saveAsTable(f"{namespace.name}.monthly")
+    with pytest.raises(ValueError, match="is not stored in"):
+        monthly(namespace).append(rows((JANUARY, "B", 2)))
+    monthly(namespace).overwrite(rows((JANUARY, "B", 2)))
+    assert tuples(namespace.read("monthly")) == [(JANUARY, "B", 2)]
+
+
+def test_a_scratch_namespace_leaves_nothing_behind(spark, rows):
+    with scratch_namespace(spark) as namespace:
+        monthly(namespace).append(rows((JANUARY, "A", 1)))
+    assert not spark.catalog.databaseExists(namespace.name) and not namespace.location.exists()
+
+
 def test_overwriting_replaces_schema_and_all_partitions(namespace, rows, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     monthly(namespace).append(rows((JANUARY, "A", 1)))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, stated_result
-from tests.tables import arrow_table, at, on, portfolio_of, reading, tuples
+from tests.tables import arrow_table, at, factor, keyed, on, portfolio_of, reading, tuples
 from wattledger import Namespace, Portfolio
 from wattledger.operators.deliveries import READINGS
 from wattledger.sources.readers import read_stream
@@ -129,3 +129,13 @@ def test_with_a_lateness_old_hours_are_passed_over(spark, tmp_path, namespace):
         deliveries = read_stream(spark, str(tmp_path), "reading_feed")
         stream_append(deliveries, READINGS, namespace, lateness="2 hours").awaitTermination()
     assert [ts.hour for (ts,) in tuples(namespace.read("energy_readings"), "reading_ts")] == [8, 9]
+
+
+def test_dated_factors_reach_the_days_that_a_stream_brings(spark, tmp_path, namespace):
+    versions = [factor("R", "electricity", 0.5), factor("R", "electricity", 0.1, "2026-04-01")]
+    portfolio = portfolio_of(spark, True, factor_history=[*versions, factor("R", "gas", 0.2)])
+    harness = Harness("daily_emissions", tmp_path, portfolio, namespace)
+    for day in ("2026-03-31", "2026-04-01"):
+        harness.deliver("energy_readings", [reading(day, "A", 1000.0, 0.0)])
+        totals = harness.catch_up()
+    assert keyed(totals, "day", "total_tco2e") == {on("2026-03-31"): 0.5, on("2026-04-01"): 0.1}

@@ -82,6 +82,12 @@ def _repair_weather(spark: SparkSession, options: Options) -> DataFrame:
     return maintenance.repair_repeated_weather(namespace).where("n_rows > 1")
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that hourly loads have left in a month."""
+    _, namespace = _open(spark, options)
+    maintenance.compact_month(namespace, options.month)
+
+
 def _report(spark: SparkSession, options: Options) -> DataFrame:
     """Write the draft report of one site or of all."""
     portfolio, namespace = _open(spark, options)
@@ -219,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (stream, *(job(name, run) for name, run in fed.items())):
         sub.add_argument("--feeds", help="the folder in which deliveries arrive; default: --source")
 
+    job("compact", _compact).add_argument("month", type=date, help="any day of the month")
     job("repair-weather", _repair_weather)
     job("esg", _esg)
     reconcile = job("reconcile", _reconcile)

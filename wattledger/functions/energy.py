@@ -11,6 +11,8 @@ KG_PER_TONNE = 1000
 HEATING_BASE_C = 18.0
 COOLING_BASE_C = 22.0
 
+_GUARD_PLACES = 6
+
 
 def by_fuel(**pairs: tuple[str, str]) -> Column:
     """A generator of one row per `fuel`; each keyword names its (electricity, gas) columns.
@@ -32,6 +34,20 @@ def ratio(value: Column | str, base: Column | str) -> Column:
     return F.try_divide(value, F.greatest(base, F.lit(0.0)))
 
 
+def rounded(value: Column | str, places: int) -> Column:
+    """A figure as it is reported, with halves rounded away from zero.
+
+    Floating-point error is removed first. Otherwise the order in which a sum was added up would
+    decide a figure that lies exactly on a half, and two reports could disagree about it.
+    """
+    return F.round(F.round(value, places + _GUARD_PLACES), places)
+
+
+def rounded_sql(expression: str, places: int) -> str:
+    """`rounded`, as SQL text."""
+    return f"round(round({expression}, {places + _GUARD_PLACES}), {places})"
+
+
 def source_kind() -> Column:
     """A reading's `source`, without regard to case and surrounding spaces."""
     return F.lower(F.trim("source"))

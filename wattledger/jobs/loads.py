@@ -40,8 +40,7 @@ def run_load(
         seed_tables(inputs, namespace, now, history_start)
         return table_counts(namespace.spark, namespace.name)
     if mode == "append":
-        reports = [append_new(feed, inputs, namespace, now, history_start) for feed in FEEDS]
-        return reduce(DataFrame.unionByName, reports)
+        return append_feeds(inputs, namespace, now, history_start)
     raise ValueError(f"Unknown mode {mode!r}; expected one of {LOAD_MODES}")
 
 
@@ -75,6 +74,18 @@ def rebuild_targets(portfolio: Portfolio, namespace: Namespace, goal: Goal = Goa
     return table.read()
 
 
+def append_feeds(
+    inputs: Portfolio,
+    namespace: Namespace,
+    now: dt.datetime,
+    history_start: dt.date = HISTORY_START,
+    per_series: bool = False,
+) -> DataFrame:
+    """`append_new` for the weather and then the readings, with a row of report for each."""
+    reports = [append_new(f, inputs, namespace, now, history_start, per_series) for f in FEEDS]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def append_new(
     feed: Feed,
     inputs: Portfolio,

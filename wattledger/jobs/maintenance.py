@@ -1,10 +1,18 @@
 """Keeping the stored tables right: screening deliveries, late corrections and repairs."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.operators.deliveries import ARRIVAL_ORDER, READINGS, WEATHER, judge_deliveries
+from wattledger.operators.deliveries import (
+    ARRIVAL_ORDER,
+    FEEDS,
+    READINGS,
+    WEATHER,
+    judge_deliveries,
+)
 from wattledger.operators.totals import ENERGY, energy_totals
 from wattledger.operators.weather import collapse_repeated_hours
 from wattledger.sources.merges import one_per_key, replace_keys, shared_keys, without_keys
@@ -58,7 +66,7 @@ def merge_late_readings(deliveries: DataFrame, namespace: Namespace) -> DataFram
 
 
 def repair_repeated_weather(namespace: Namespace) -> DataFrame:
-    """Reduce the stored weather to one row per city and hour, and return those rows.
+    """Reduce the stored weather to one row per city and hour, and return a copy of those rows.
 
     A retried load writes hours twice, which inflates every sum of degree-hours.
     """
@@ -68,6 +76,16 @@ def repair_repeated_weather(namespace: Namespace) -> DataFrame:
     return repaired
 
 
+def compact_month(namespace: Namespace, month: dt.date) -> None:
+    """Merge the many small files that hourly loads leave in a month of readings and weather.
+
+    The rows also end up in order of meter or city, in which tasks can sum them far better.
+    """
+    for feed in FEEDS:
+        table = feed.stored_in(namespace)
+        table.rewrite(table.read([month.replace(day=1)]))
+
+
 def refresh_monthly_totals(
     history: DataFrame, deliveries: DataFrame, namespace: Namespace
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import has_both_values
+from wattledger.functions.energy import has_both_values, rounded
 from wattledger.operators.emissions import each_grain
 from wattledger.operators.hourly import present_hours, resumptions
 from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
@@ -103,16 +103,15 @@ def emissions_with_fallback(requests: DataFrame, portfolio: Portfolio) -> DataFr
     comes with the site's latest full month. An empty one gets only that month, as its `fallback`,
     or is `no_data`. Readings without tonnes are ignored throughout.
     """
-    complete = portfolio.readings.where(has_both_values())
     days = (
-        portfolio.emission_totals(complete, day=utc.day_of("reading_ts"))
+        portfolio.daily_totals(portfolio.readings.where(has_both_values()))
         .where("is_counted")
         .select("facility_id", "day", "total_tco2e", "first_ts", "last_ts")
     )
     totals = PeriodTotals(days, "facility_id")
     sites = _listed_sites(
         portfolio.facilities,
-        mark_full_months(totals.months),
+        mark_full_months(totals.months).withColumn("total_tco2e", rounded("total_tco2e", 3)),
         F.expr("max(month) FILTER (WHERE is_full) AS full_month"),
         F.expr("max_by(total_tco2e, month) FILTER (WHERE is_full) AS full_month_tco2e"),
     )
@@ -128,7 +127,7 @@ def emissions_with_fallback(requests: DataFrame, portfolio: Portfolio) -> DataFr
 
     def answer(windows: DataFrame) -> DataFrame:
         pieces = totals.pieces(windows)
-        inside = pieces.groupBy(*WINDOW).agg(F.expr("round(sum(total_tco2e), 3) AS total_tco2e"))
+        inside = pieces.groupBy(*WINDOW).agg(rounded(F.sum("total_tco2e"), 3).alias("total_tco2e"))
         return (
             windows.join(inside, list(WINDOW), "left")
             .join(sites, "facility_id", "left")
@@ -138,7 +137,7 @@ def emissions_with_fallback(requests: DataFrame, portfolio: Portfolio) -> DataFr
                 "outcome",
                 "total_tco2e",
                 "if(outcome = 'ok', NULL, full_month) AS fallback_month",
-                "if(outcome = 'ok', NULL, round(full_month_tco2e, 3)) AS fallback_tco2e",
+                "if(outcome = 'ok', NULL, full_month_tco2e) AS fallback_tco2e",
             )
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import KG_PER_TONNE, by_fuel, has_both_values, is_estimate
+from wattledger.functions.energy import KG_PER_TONNE, by_fuel, has_both_values, is_estimate, rounded
 from wattledger.operators.ordering import with_position
 from wattledger.operators.totals import ENERGY, TONNES, filter_period, merge_totals
 from wattledger.portfolio import Portfolio
@@ -35,7 +35,7 @@ _LEDGER_FIGURES = (
 
 def reported_figures() -> dict[str, Column]:
     """Tonnes by scope and the energy behind them, rounded, with 0 for a sum without values."""
-    return {name: F.round(F.zeroifnull(name), places) for name, places in REPORTED_PLACES.items()}
+    return {name: rounded(F.zeroifnull(name), places) for name, places in REPORTED_PLACES.items()}
 
 
 def each_grain(grains: Sequence[str] = GRAINS) -> Column:
@@ -61,7 +61,7 @@ def reading_emissions(portfolio: Portfolio) -> DataFrame:
 def reading_emissions_dated(portfolio: Portfolio) -> DataFrame:
     """Every reading with the factor versions valid on its date. One that lacks any is flagged."""
     dated = portfolio.readings.withColumn("factor_day", utc.day_of("reading_ts"))
-    return portfolio.with_dated_factors(dated).selectExpr(
+    return portfolio.with_dated_factors(dated, portfolio.readings).selectExpr(
         *_READING_KEY,
         *_LEDGER_FIGURES,
         "electricity_factor IS NULL OR gas_factor IS NULL AS missing_factor",
@@ -85,7 +85,7 @@ def period_emissions(portfolio: Portfolio, start: dt.date, end: dt.date) -> Data
 
 def emissions_by_period(portfolio: Portfolio, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Every site's emissions and energy for each calendar period with a counted reading."""
-    months = portfolio.emission_totals(portfolio.readings, month=utc.month_of("reading_ts"))
+    months = portfolio.monthly_totals(portfolio.readings)
     keys = "facility_id", "grain", "period_start"
     periods = merge_totals(months.where("is_counted").select("*", each_grain(grains)), *keys)
     return periods.withColumns(reported_figures()).select(*keys, *REPORTED_PLACES, "n_readings")
@@ -93,7 +93,7 @@ def emissions_by_period(portfolio: Portfolio, grains: Sequence[str] = GRAINS) ->
 
 def daily_emissions(portfolio: Portfolio, readings: DataFrame) -> DataFrame:
     """Emissions and energy of some readings per site and day, unrounded so that days add up."""
-    days = portfolio.emission_totals(readings, day=utc.day_of("reading_ts")).where("is_counted")
+    days = portfolio.daily_totals(readings).where("is_counted")
     return days.select("facility_id", "day", *TONNES, *ENERGY, "n_readings").fillna(0)
 
 
@@ -112,7 +112,7 @@ def restate_emissions(portfolio: Portfolio) -> DataFrame:
         kwh=ENERGY, n_values=("n_electricity", "n_gas"), factor=("electricity_factor", "gas_factor")
     )
     years = (
-        portfolio.with_dated_factors(days)
+        portfolio.with_dated_factors(days, portfolio.readings)
         .where("is_listed")
         .select("facility_id", "grid_region", F.year("factor_day").alias("year"), fuels)
         .where("n_values > 0")

@@ -10,25 +10,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import utc
+from wattledger.functions.energy import rounded_sql
 from wattledger.operators import targets
 from wattledger.operators.emissions import REPORTED_PLACES
 from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY
-from wattledger.operators.weather import weather_totals
+from wattledger.operators.weather import daily_weather
 from wattledger.portfolio import Portfolio
 
 CALL = ("tool_name", *WINDOW)
 PROGRESS_FIELDS = (*targets.TARGET_COLUMNS, *targets.VERDICT_COLUMNS)
 
 # The fields of each answer, as SQL aggregates over daily or monthly totals.
-ENERGY_FIELDS = {column: f"round(sum({column}), 1)" for column in ENERGY}
+ENERGY_FIELDS = {column: rounded_sql(f"sum({column})", 1) for column in ENERGY}
 WEATHER_FIELDS = {
-    "avg_temp_c": "round(try_divide(sum(temp_sum), sum(n_temps)), 1)",
-    **{column: f"round(sum({column}), 1)" for column in DEGREE_HOURS},
+    "avg_temp_c": rounded_sql("try_divide(sum(temp_sum), sum(n_temps))", 1),
+    **{column: rounded_sql(f"sum({column})", 1) for column in DEGREE_HOURS},
 }
 EMISSIONS_FIELDS = {
-    column: f"round(zeroifnull(sum(if(is_counted, {column}, NULL))), {places})"
+    column: rounded_sql(f"zeroifnull(sum(if(is_counted, {column}, NULL)))", places)
     for column, places in REPORTED_PLACES.items()
 }
 
@@ -46,37 +46,27 @@ def json_payloads(
     return rows.select(*by, F.to_json(F.struct(*fields)).alias("payload"))
 
 
-def site_days(portfolio: Portfolio) -> DataFrame:
-    """The daily totals that energy and emissions lookups add up."""
-    days = portfolio.emission_totals(portfolio.readings, day=utc.day_of("reading_ts"))
-    return days.select("facility_id", "day", *REPORTED_PLACES, "is_counted")
-
-
-def city_days(portfolio: Portfolio) -> DataFrame:
-    """The daily totals that weather lookups add up."""
-    return weather_totals(portfolio.weather, day=utc.day_of("weather_ts"))
-
-
 def answer_function_calls(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
     """Add to each requested call its JSON `payload`, its `n_entries` and one `headline` number.
 
     All three are null if `tool_name` isn't one of the four lookups that take a site.
     """
-    energy = PeriodTotals(site_days(portfolio), "facility_id")
-    weather = PeriodTotals(city_days(portfolio), "city")
+    energy = PeriodTotals(portfolio.daily_totals(portfolio.readings), "facility_id")
+    weather = PeriodTotals(daily_weather(portfolio.weather), "city")
     cities = portfolio.facilities.select("facility_id", "city")
-    progress = targets.target_progress(portfolio)
+    progress = targets.target_progress(portfolio.with_months(energy.months))
 
     def answer(calls: DataFrame) -> DataFrame:
-        def to(tool: str) -> DataFrame:
-            return calls.where(F.col("tool_name") == tool)
+        def to(*tools: str) -> Column:
+            return F.col("tool_name").isin(*tools)
 
-        weather_pieces = weather.pieces(to("query_weather").join(cities, "facility_id"))
-        emissions = _added_up(energy.pieces(to("compute_emissions")), CALL, EMISSIONS_FIELDS)
-        verdicts = to("target_progress").join(progress, "facility_id")
+        site_pieces = energy.pieces(calls.where(to("query_energy", "compute_emissions")))
+        city_pieces = weather.pieces(calls.where(to("query_weather")).join(cities, "facility_id"))
+        emissions = _added_up(site_pieces.where(to("compute_emissions")), CALL, EMISSIONS_FIELDS)
+        verdicts = calls.where(to("target_progress")).join(progress, "facility_id")
         answers = [
-            _series_answer(energy.pieces(to("query_energy")), ENERGY_FIELDS, "electricity_kwh"),
-            _series_answer(weather_pieces, WEATHER_FIELDS, "heating_degree_hours"),
+            _series_answer(site_pieces.where(to("query_energy")), ENERGY_FIELDS, "electricity_kwh"),
+            _series_answer(city_pieces, WEATHER_FIELDS, "heating_degree_hours"),
             _object_answer(emissions, list(EMISSIONS_FIELDS), "total_tco2e"),
             _object_answer(verdicts, PROGRESS_FIELDS, "current_12mo_tco2e"),
         ]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
+from wattledger.functions.energy import rounded
 from wattledger.functions.text import labelled_period, tidy_label
 from wattledger.operators.anomalies import diagnose_anomalies, lead_episodes, yoy_energy
 from wattledger.operators.coverage import emissions_with_fallback, window_coverage
@@ -85,8 +86,8 @@ def answer_energy_questions(
     """Answer "how much did it use?" in kWh, with the window's coverage as the `outcome`."""
     asked = _asked(questions, portfolio, "energy")
     covered = window_coverage(asked, portfolio.readings, portfolio.facilities, as_of, sums=ENERGY)
-    rounded = covered.withColumns({column: F.round(column, 1) for column in ENERGY})
-    return _unless_unclear(rounded.withColumnRenamed("status", "outcome"), ENERGY)
+    answered = covered.withColumns({column: rounded(column, 1) for column in ENERGY})
+    return _unless_unclear(answered.withColumnRenamed("status", "outcome"), ENERGY)
 
 
 def answer_target_questions(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import wording
-from wattledger.functions.energy import KG_PER_TONNE
+from wattledger.functions.energy import KG_PER_TONNE, rounded
 from wattledger.operators.anomalies import (
     daily_fault_windows,
     diagnose_anomalies,
@@ -176,19 +176,19 @@ def maintenance_proposals(portfolio: Portfolio) -> DataFrame:
             F.expr(f"max(last_day) {overlaps} AS last_day"),
         )
     )
-    factor = "if(fuel = 'gas', gas_factor, electricity_factor)"
-    proposals = portfolio.with_factors(dated).selectExpr(
+    excess_kg = F.expr("excess_kwh * if(fuel = 'gas', gas_factor, electricity_factor)")
+    proposals = portfolio.with_factors(dated).select(
         "facility_id",
         "fuel",
         "first_month",
         "last_month",
         "first_day",
         "last_day",
-        "shape = 'open_spike' AS is_open",
+        (F.col("shape") == "open_spike").alias("is_open"),
         "confidence",
-        "round(excess_kwh, 1) AS excess_kwh",
-        f"round(excess_kwh * {factor} / {KG_PER_TONNE}, 3) AS excess_tco2e",
-        f"'{DRAFT}' AS status",
+        rounded("excess_kwh", 1).alias("excess_kwh"),
+        rounded(excess_kg / KG_PER_TONNE, 3).alias("excess_tco2e"),
+        F.lit(DRAFT).alias("status"),
     )
     order = [F.desc("is_open"), F.desc("excess_tco2e"), "facility_id", "fuel", "first_month"]
     return with_position(proposals, order, "priority")

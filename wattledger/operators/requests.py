@@ -43,21 +43,20 @@ class PeriodTotals:
         self._place = place
         self._days = materialize(days).withColumn("month", F.trunc("day", "month"))
         self.months = materialize(merge_totals(self._days, place, "month"))
+        reach = F.min("month").alias("first_month"), F.max("month").alias("last_month")
+        self._reach = self.months.groupBy(place).agg(*reach)
 
     def pieces(self, windows: DataFrame) -> DataFrame:
         """Pair each window, `start_date` through `end_date`, with the totals that make it up.
 
         A window with null or reversed dates, or without data, gets no row.
         """
-        reach = self.months.groupBy(self._place).agg(
-            F.min("month").alias("first_month"), F.max("month").alias("last_month")
-        )
         months = utc.months_through(
             F.greatest("start_date", "first_month"), F.least("end_date", "last_month")
         )
         wanted = materialize(
             windows.where("start_date <= end_date")
-            .join(materialize(reach), self._place)
+            .join(materialize(self._reach), self._place)
             .select(*windows.columns, F.explode(months).alias("month"))
         )
         is_whole = F.expr("start_date <= month AND last_day(month) <= end_date")

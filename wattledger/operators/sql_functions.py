@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.operators import lookups, targets
 from wattledger.operators.facilities import LISTED_COLUMNS
+from wattledger.operators.weather import daily_weather
 from wattledger.portfolio import Portfolio
 
 _SITE = "facility STRING COMMENT 'The exact id of a site, as list_facilities gives it.'"
@@ -20,15 +21,15 @@ def register_sql_functions(portfolio: Portfolio) -> None:
     """Define the lookups over a portfolio for the rest of its session, replacing earlier ones.
 
     They are `list_facilities()`, `target_progress(facility)`, and `query_energy`, `query_weather`
-    and `compute_emissions`, each of `(facility, start_date, end_date)`. Nothing is computed until
-    one is called, and a call for one site reads only that site's readings.
+    and `compute_emissions`, each of `(facility, start_date, end_date)`. A call for one site reads
+    only that site's readings. Define them again after a load, for them to see its files.
     """
     spark = portfolio.facilities.sparkSession
     cities = portfolio.facilities.select("facility_id", "city")
     views = {
         "wattledger_sites": portfolio.facilities,
-        "wattledger_site_days": lookups.site_days(portfolio),
-        "wattledger_site_weather": cities.join(lookups.city_days(portfolio), "city"),
+        "wattledger_site_days": portfolio.daily_totals(portfolio.readings),
+        "wattledger_site_weather": cities.join(daily_weather(portfolio.weather), "city"),
         "wattledger_site_progress": _progress_payloads(portfolio),
     }
     for name, rows in views.items():

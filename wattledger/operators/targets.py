@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
+from wattledger.functions.energy import rounded
 from wattledger.operators.ordering import with_position, with_running_totals
 from wattledger.operators.totals import filter_period
 from wattledger.portfolio import Portfolio
@@ -64,7 +65,7 @@ def baseline_targets(portfolio: Portfolio, goal: Goal = Goal()) -> DataFrame:
     )
     figures = {
         "baseline_year": F.lit(goal.baseline_year),
-        "baseline_tco2e": F.round("baseline_tco2e", 3),
+        "baseline_tco2e": rounded("baseline_tco2e", 3),
         "target_year": F.lit(goal.target_year),
     }
     rows = sites.unionByName(org, allowMissingColumns=True)
@@ -151,12 +152,15 @@ def judge_progress(trailing: DataFrame) -> DataFrame:
     required = F.try_divide(
         F.col("target_reduction_pct") * years_gone, F.expr("target_year - baseline_year")
     )
-    return trailing.withColumns({"reduced_pct": reduced, "required_pct": required}).selectExpr(
-        "*",
-        "round(trailing_tco2e, 3) AS current_12mo_tco2e",
-        "round(reduced_pct, 1) AS pct_reduction_so_far",
-        "round(required_pct, 1) AS required_reduction_by_now_pct",
-        "reduced_pct >= required_pct AS on_track",
+    return trailing.withColumns(
+        {
+            "reduced_pct": reduced,
+            "required_pct": required,
+            "current_12mo_tco2e": rounded("trailing_tco2e", 3),
+            "pct_reduction_so_far": rounded(reduced, 1),
+            "required_reduction_by_now_pct": rounded(required, 1),
+            "on_track": reduced >= required,
+        }
     )
 
 
@@ -220,13 +224,11 @@ def above_baseline(portfolio: Portfolio) -> DataFrame:
 
 def org_gap_contributors(portfolio: Portfolio) -> DataFrame:
     """The sites above their target path, by tonnes of excess, with their share of all excess."""
+    excess = F.expr("trailing_tco2e - baseline_tco2e * (1 - required_pct / 100)")
     excesses = materialize(
         site_progress(portfolio)
         .where("baseline_tco2e > 0")
-        .selectExpr(
-            "facility_id",
-            "round(trailing_tco2e - baseline_tco2e * (1 - required_pct / 100), 3) AS excess_tco2e",
-        )
+        .select("facility_id", rounded(excess, 3).alias("excess_tco2e"))
         .where("excess_tco2e > 0")
     )
     ranked = with_running_totals(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
+from wattledger.functions.energy import rounded
 from wattledger.sources.schemas import PARTITION_COLUMN
 
 ENERGY = ("electricity_kwh", "gas_kwh")
@@ -118,5 +119,5 @@ def monthly_energy(
     """Each site's electricity and gas per month. Edge months hold only the days asked for."""
     within = filter_period(readings, "reading_ts", start, end, facility)
     return energy_totals(within, month=utc.month_of("reading_ts")).select(
-        "facility_id", "month", *(F.round(column, 1).alias(column) for column in ENERGY)
+        "facility_id", "month", *(rounded(column, 1).alias(column) for column in ENERGY)
     )

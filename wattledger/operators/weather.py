@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import COOLING_BASE_C, HEATING_BASE_C, degrees_beyond
+from wattledger.functions.energy import COOLING_BASE_C, HEATING_BASE_C, degrees_beyond, rounded
 from wattledger.operators.totals import DEGREE_HOURS, filter_period
 from wattledger.sources.workspace import materialize
 
@@ -24,7 +24,7 @@ def with_degree_hours(
     temp = F.col("temp_c")
     degrees = [degrees_beyond(heating_base - temp), degrees_beyond(temp - cooling_base)]
     if places is not None:
-        degrees = [F.round(value, places) for value in degrees]
+        degrees = [rounded(value, places) for value in degrees]
     return temperatures.withColumns(dict(zip(DEGREE_HOURS, degrees)))
 
 
@@ -37,6 +37,11 @@ def weather_totals(weather: DataFrame, **keys: Column) -> DataFrame:
     )
 
 
+def daily_weather(weather: DataFrame) -> DataFrame:
+    """`weather_totals` per city and day."""
+    return weather_totals(weather, day=utc.day_of("weather_ts"))
+
+
 def for_each_site(by_city: DataFrame, facilities: DataFrame) -> DataFrame:
     """Copy each city's summary rows to its sites, with `facility_id` in place of `city`."""
     sites = facilities.select("facility_id", "city")
@@ -66,8 +71,8 @@ def monthly_weather(
     months = weather_totals(within, month=utc.month_of("weather_ts")).select(
         "city",
         "month",
-        F.round(F.try_divide("temp_sum", "n_temps"), 1).alias("avg_temp_c"),
-        *(F.round(column, 1).alias(column) for column in DEGREE_HOURS),
+        rounded(F.try_divide("temp_sum", "n_temps"), 1).alias("avg_temp_c"),
+        *(rounded(column, 1).alias(column) for column in DEGREE_HOURS),
     )
     return for_each_site(months, facilities)
 

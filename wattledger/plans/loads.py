@@ -1,16 +1,16 @@
 """Loading and maintaining the stored tables."""
 
 import datetime as dt
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import loads, maintenance
 from wattledger.operators.deliveries import FEEDS, READINGS, WEATHER, Feed
 from wattledger.plans.defaults import APPEND_TIME, AS_OF
+from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
-from wattledger.sources.namespace import Namespace
-from wattledger.sources.readers import read_table
+from wattledger.sources.namespace import Namespace, scratch_namespace
 
 
 def table_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -20,62 +20,72 @@ def table_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def seed_load(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Build the five stored tables from full history, and report what each holds."""
-    return loads.run_load("seed", Portfolio.load(spark, source), Namespace.scratch(spark), as_of)
+    return trial_run(spark, source, partial(loads.run_load, "seed", now=as_of))
 
 
 def append_load(spark: SparkSession, source: str, *, as_of: dt.datetime = APPEND_TIME) -> DataFrame:
     """Append the feeds' new hours to copies of the readings and weather, and count them."""
-    inputs = Portfolio.load(spark, source)
-    return loads.run_load("append", inputs, _stored_copy(inputs, *FEEDS), as_of)
+
+    def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
+        _store_copies(inputs, namespace, *FEEDS)
+        return loads.run_load("append", inputs, namespace, as_of)
+
+    return trial_run(spark, source, job)
 
 
 def append_new(spark: SparkSession, source: str, *, as_of: dt.datetime = APPEND_TIME) -> DataFrame:
     """Like `append_load`, but each meter and city catches up from its own latest hour."""
-    inputs = Portfolio.load(spark, source)
-    namespace = _stored_copy(inputs, *FEEDS)
-    reports = [loads.append_new(feed, inputs, namespace, as_of, per_series=True) for feed in FEEDS]
-    return reduce(DataFrame.unionByName, reports)
+
+    def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
+        _store_copies(inputs, namespace, *FEEDS)
+        return loads.append_feeds(inputs, namespace, as_of, per_series=True)
+
+    return trial_run(spark, source, job)
 
 
 def baseline_targets(spark: SparkSession, source: str) -> DataFrame:
     """Store a targets table with measured baselines, for each site and the organisation."""
-    return loads.rebuild_targets(Portfolio.load(spark, source), Namespace.scratch(spark))
+    return trial_run(spark, source, loads.rebuild_targets)
 
 
 def validate_reading_feed(spark: SparkSession, source: str) -> DataFrame:
     """Accept each meter delivery or set it aside, and give the verdicts."""
-    judged = maintenance.validate_reading_feed(
-        read_table(spark, source, "reading_feed"),
-        read_table(spark, source, "facilities"),
-        Namespace.scratch(spark),
-    )
-    return judged.select("delivery_id", "verdict", "is_late", "n_copies")
+
+    def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
+        deliveries = inputs.table("reading_feed")
+        judged = maintenance.validate_reading_feed(deliveries, inputs.facilities, namespace)
+        return judged.select("delivery_id", "verdict", "is_late", "n_copies")
+
+    return trial_run(spark, source, job)
 
 
 def merge_late_readings(spark: SparkSession, source: str) -> DataFrame:
     """Upsert the meter feed into a copy of the readings, and total each site-month."""
-    inputs = Portfolio.load(spark, source)
-    namespace = _stored_copy(inputs, READINGS)
-    return maintenance.merge_late_readings(inputs.table("reading_feed"), namespace)
+
+    def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
+        _store_copies(inputs, namespace, READINGS)
+        return maintenance.merge_late_readings(inputs.table("reading_feed"), namespace)
+
+    return trial_run(spark, source, job)
 
 
 def refresh_monthly_totals(spark: SparkSession, source: str) -> DataFrame:
     """Store monthly energy totals, then apply the meter feed to them day by day."""
-    return maintenance.refresh_monthly_totals(
-        read_table(spark, source, "energy_readings"),
-        read_table(spark, source, "reading_feed"),
-        Namespace.scratch(spark),
-    )
+
+    def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
+        deliveries = inputs.table("reading_feed")
+        return maintenance.refresh_monthly_totals(inputs.readings, deliveries, namespace)
+
+    return trial_run(spark, source, job)
 
 
 def repair_repeated_weather(spark: SparkSession, source: str) -> DataFrame:
     """Reduce a copy of the weather to one row per city and hour."""
-    return maintenance.repair_repeated_weather(_stored_copy(Portfolio.load(spark, source), WEATHER))
+    with scratch_namespace(spark) as namespace:
+        _store_copies(Portfolio.load(spark, source), namespace, WEATHER)
+        return maintenance.repair_repeated_weather(namespace)
 
 
-def _stored_copy(inputs: Portfolio, *feeds: Feed) -> Namespace:
-    """A scratch namespace holding the tables of some feeds, for a job that changes them."""
-    namespace = Namespace.scratch(inputs.table(feeds[0].table).sparkSession)
+def _store_copies(inputs: Portfolio, namespace: Namespace, *feeds: Feed) -> None:
     for feed in feeds:
         feed.stored_in(namespace).overwrite(inputs.table(feed.table))
-    return namespace

@@ -10,8 +10,8 @@ from wattledger.operators import coverage, quality
 from wattledger.operators.totals import site_months, site_spans
 from wattledger.periods import last_full_day
 from wattledger.plans.defaults import AS_OF
+from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
-from wattledger.sources.namespace import Namespace
 from wattledger.sources.readers import read_table
 
 
@@ -39,7 +39,7 @@ def approx_meter_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def reconcile_emissions(spark: SparkSession, source: str) -> DataFrame:
     """Check each site's baseline year: nothing negative, scopes add up, the baseline agrees."""
-    return write_reconciliation(Portfolio.load(spark, source), Namespace.scratch(spark))
+    return trial_run(spark, source, write_reconciliation)
 
 
 def dropped_readings_audit(spark: SparkSession, source: str) -> DataFrame:

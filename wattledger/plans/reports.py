@@ -1,6 +1,7 @@
 """Findings and draft reports."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,8 @@ from wattledger.operators import reports
 from wattledger.operators.totals import site_months
 from wattledger.periods import last_calendar_year
 from wattledger.plans.defaults import AS_OF
+from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
-from wattledger.sources.namespace import Namespace
 from wattledger.sources.workspace import materialize
 
 
@@ -32,22 +33,21 @@ def facility_report(
     spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF, facility: str | None = None
 ) -> DataFrame:
     """Each site's draft report for the last calendar year."""
-    portfolio = Portfolio.load(spark, source)
-    return reporting.write_facility_reports(portfolio, Namespace.scratch(spark), as_of, facility)
+    job = partial(reporting.write_facility_reports, as_of=as_of, facility=facility)
+    return trial_run(spark, source, job)
 
 
 def narrative_report(
     spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF, facility: str | None = None
 ) -> DataFrame:
     """Each site's findings for the last calendar year, written up for sign-off."""
-    portfolio = Portfolio.load(spark, source)
-    return reporting.write_narratives(portfolio, Namespace.scratch(spark), as_of, facility)
+    job = partial(reporting.write_narratives, as_of=as_of, facility=facility)
+    return trial_run(spark, source, job)
 
 
 def portfolio_review(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The whole portfolio: ranking, worst offenders, anomalies and data gaps."""
-    portfolio = Portfolio.load(spark, source)
-    return reporting.write_portfolio_review(portfolio, Namespace.scratch(spark), as_of)
+    return trial_run(spark, source, partial(reporting.write_portfolio_review, as_of=as_of))
 
 
 def maintenance_proposals(spark: SparkSession, source: str) -> DataFrame:
@@ -57,5 +57,4 @@ def maintenance_proposals(spark: SparkSession, source: str) -> DataFrame:
 
 def quarterly_esg_summary(spark: SparkSession, source: str) -> DataFrame:
     """The organisation's quarterly tonnes by scope, last year's figure and the estimated part."""
-    portfolio = Portfolio.load(spark, source)
-    return reporting.write_esg_summary(portfolio, Namespace.scratch(spark)).drop("status")
+    return trial_run(spark, source, reporting.write_esg_summary).drop("status")

@@ -1,9 +1,12 @@
 """The streaming jobs, run until they have caught up with their source folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.deliveries import READINGS, WEATHER
 from wattledger.operators.totals import ENERGY
+from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
 from wattledger.sources.merges import BATCH_COLUMN
 from wattledger.sources.namespace import Namespace
@@ -13,15 +16,7 @@ from wattledger.streaming.catalog import start_named_stream
 
 def stream_append(spark: SparkSession, source: str) -> DataFrame:
     """Load both feeds so that every meter-hour and city-hour lands once, and list what landed."""
-    namespace = _catch_up(spark, source, READINGS.table, WEATHER.table)
-    readings = namespace.read(READINGS.table).selectExpr(
-        f"'{READINGS.table}'", "facility_id", "meter_id", "reading_ts", "electricity_kwh"
-    )
-    weather = namespace.read(WEATHER.table).selectExpr(
-        f"'{WEATHER.table}'", "city", "''", "weather_ts", "temp_c"
-    )
-    landed = readings.union(weather)
-    return landed.toDF("table_name", "place", "meter_id", "hour_ts", "landed_value")
+    return _caught_up(spark, source, [READINGS.table, WEATHER.table], _landed)
 
 
 def stream_upsert_readings(spark: SparkSession, source: str) -> DataFrame:
@@ -60,12 +55,28 @@ def stream_guard_counts(spark: SparkSession, source: str) -> DataFrame:
     return _current(spark, source, monitors.GUARD_COUNTS)
 
 
-def _catch_up(spark: SparkSession, source: str, *tables: str) -> Namespace:
-    portfolio, namespace = Portfolio.load(spark, source), Namespace.scratch(spark)
-    for query in [start_named_stream(table, source, portfolio, namespace) for table in tables]:
-        query.awaitTermination()
-    return namespace
+def _caught_up(
+    spark: SparkSession, source: str, tables: list[str], result: Callable[[Namespace], DataFrame]
+) -> DataFrame:
+    def job(portfolio: Portfolio, namespace: Namespace) -> DataFrame:
+        queries = [start_named_stream(table, source, portfolio, namespace) for table in tables]
+        for query in queries:
+            query.awaitTermination()
+        return result(namespace).drop(BATCH_COLUMN)
+
+    return trial_run(spark, source, job)
 
 
 def _current(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return _catch_up(spark, source, table).read(table).drop(BATCH_COLUMN)
+    return _caught_up(spark, source, [table], lambda namespace: namespace.read(table))
+
+
+def _landed(namespace: Namespace) -> DataFrame:
+    readings = namespace.read(READINGS.table).selectExpr(
+        f"'{READINGS.table}'", "facility_id", "meter_id", "reading_ts", "electricity_kwh"
+    )
+    weather = namespace.read(WEATHER.table).selectExpr(
+        f"'{WEATHER.table}'", "city", "''", "weather_ts", "temp_c"
+    )
+    columns = "table_name", "place", "meter_id", "hour_ts", "landed_value"
+    return readings.union(weather).toDF(*columns)

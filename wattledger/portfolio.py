@@ -14,6 +14,8 @@ from wattledger.sources.readers import read_table
 from wattledger.sources.schemas import PARTITION_COLUMN, conform
 from wattledger.sources.workspace import materialize
 
+_MEASURES = (*totals.TONNES, *totals.ENERGY, "n_readings", "first_ts", "last_ts", "is_counted")
+
 
 class Portfolio:
     """A snapshot of a portfolio's tables. Each is opened when it is first used.
@@ -57,11 +59,6 @@ class Portfolio:
         """The reduction goals of sites and of the organisation."""
         return self.table("targets")
 
-    @cached_property
-    def factor_calendar(self) -> DataFrame:
-        """The dated factors of each region and day."""
-        return materialize(factors.factor_calendar(self.table("factor_history"), self.readings))
-
     @cached_property
     def months(self) -> DataFrame:
         """Energy and tonnes per site and month. One scan of the readings serves every use."""
@@ -77,10 +74,13 @@ class Portfolio:
         located = factors.with_region(rows, self.facilities)
         return factors.with_factors(located, self.table("emission_factors"))
 
-    def with_dated_factors(self, rows: DataFrame) -> DataFrame:
-        """Add the region of each row's site and the two factors valid there on `factor_day`."""
-        located = factors.with_region(rows, self.facilities)
-        return factors.with_dated_factors(located, self.factor_calendar)
+    def with_dated_factors(self, rows: DataFrame, readings: DataFrame) -> DataFrame:
+        """Add the region of each row's site and the two factors valid there on its `factor_day`.
+
+        `readings` are those that the rows were made from; they tell which days are needed.
+        """
+        calendar = materialize(factors.factor_calendar(self.table("factor_history"), readings))
+        return factors.with_dated_factors(factors.with_region(rows, self.facilities), calendar)
 
     def emission_totals(self, readings: DataFrame, **keys: Column) -> DataFrame:
         """Unrounded energy and tonnes of some readings, by site and by the further `keys`.
@@ -90,14 +90,18 @@ class Portfolio:
         if not self.dated_factors:
             return factors.with_tonnes(self.with_factors(totals.energy_totals(readings, **keys)))
         days = totals.energy_totals(readings, factor_day=utc.day_of("reading_ts"), **keys)
-        priced = factors.with_tonnes(self.with_dated_factors(days))
+        priced = factors.with_tonnes(self.with_dated_factors(days, readings))
         return totals.merge_totals(priced, "facility_id", *keys)
 
+    def daily_totals(self, readings: DataFrame) -> DataFrame:
+        """`emission_totals` per site and day."""
+        days = self.emission_totals(readings, day=utc.day_of("reading_ts"))
+        return days.select("facility_id", "day", *_MEASURES)
+
     def monthly_totals(self, readings: DataFrame) -> DataFrame:
         """`emission_totals` per site and month."""
-        measures = *totals.TONNES, *totals.ENERGY, "n_readings", "first_ts", "last_ts", "is_counted"
-        monthly = self.emission_totals(readings, month=utc.month_of("reading_ts"))
-        return monthly.select("facility_id", "month", *measures)
+        months = self.emission_totals(readings, month=utc.month_of("reading_ts"))
+        return months.select("facility_id", "month", *_MEASURES)
 
     def only(self, facility: str | None) -> Portfolio:
         """The same portfolio narrowed to one site, or all of it for None."""
@@ -115,11 +119,16 @@ class Portfolio:
             energy_readings=self.readings.unionByName(added.select(*self.readings.columns))
         )
         parts = months.unionByName(self.months.select(*months.columns))
-        merged = totals.merge_totals(parts, "facility_id", "month")
-        longer.months = materialize(totals.mark_full_months(merged))
-        return longer
+        return longer.with_months(totals.merge_totals(parts, "facility_id", "month"))
+
+    def with_months(self, months: DataFrame) -> Portfolio:
+        """The same portfolio, spared a scan because its `monthly_totals` are already known."""
+        known = self.replacing()
+        known.months = materialize(totals.mark_full_months(months))
+        return known
 
     def replacing(self, **tables: DataFrame) -> Portfolio:
+        """The same portfolio with other rows in some of its tables."""
         return Portfolio(
             lambda name: tables[name] if name in tables else self.table(name), self.dated_factors
         )

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -40,11 +41,6 @@ class Namespace:
         if wanted and wanted != str(self.location):
             raise ValueError(f"Namespace {name} already exists at {self.location}")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Namespace:
-        """A new, empty namespace whose files last as long as the application."""
-        return cls(spark, f"wattledger_{uuid.uuid4().hex}", str(fresh_folder(spark)))
-
     def table(
         self, name: str, partition: Column | None = None, sort_by: Sequence[str] = ()
     ) -> StoredTable:
@@ -68,6 +64,16 @@ class Namespace:
         return f"{self.location}/_checkpoints/{stream}"
 
 
+@contextmanager
+def scratch_namespace(spark: SparkSession) -> Iterator[Namespace]:
+    """A new, empty namespace in the shared folder, dropped with its tables after the block."""
+    namespace = Namespace(spark, f"wattledger_{uuid.uuid4().hex}", str(fresh_folder(spark)))
+    try:
+        yield namespace
+    finally:
+        spark.sql(f"DROP NAMESPACE {namespace.name} CASCADE")
+
+
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """One table of a namespace.
@@ -101,7 +107,8 @@ class StoredTable:
 
     def partitions(self) -> set[dt.date]:
         """The partitions that hold rows."""
-        return {dt.date.fromisoformat(entry.split("=")[1]) for entry in self.folder.entries()}
+        names = (entry.partition("=") for entry in self.folder.entries())
+        return {dt.date.fromisoformat(day) for name, _, day in names if name == PARTITION_COLUMN}
 
     def partitions_of(self, rows: DataFrame) -> set[dt.date]:
         """The partitions that some rows fall in. The calendar bounds their number."""
@@ -151,6 +158,8 @@ class StoredTable:
             self._register(stored.drop(PARTITION_COLUMN))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        if not self.folder.exists() and not self.staging.exists() and self.exists():
+            raise ValueError(f"{self.name} is not stored in {self.folder}; overwrite it first")
         self._writer(rows).mode(mode).options(**options).parquet(str(self.folder))
         self._register(rows)
 
