@@ -1,4 +1,3 @@
-import itertools
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,13 +10,23 @@ from tests.tables import write_folder
 from wattledger import Portfolio, build_session
 from wattledger.sources.namespace import StoredTable, scratch_namespace
 
+# Settings for many small jobs, which end long before the optimising compiler would pay off.
+QUICK_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Small jobs end long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -48,29 +57,33 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def stopping(monkeypatch):
-    """A context in which a job is stopped just before it writes to a table for the nth time."""
-
-    @contextmanager
-    def stopped_at(table, nth=1):
-        write, calls = StoredTable._write, itertools.count(1)
+@pytest.fixture(scope="module")
+def stopping():
+    """A context in which a job is stopped just before it writes to the table of a given name."""
+    doomed, write = set(), StoredTable._write
 
-        def failing(self, *args, **kwargs):
-            if self.name.endswith(f".{table}") and next(calls) == nth:
-                raise RuntimeError("stopped for the test")
-            return write(self, *args, **kwargs)
+    def failing(table, *args, **kwargs):
+        if table.name.rpartition(".")[2] in doomed:
+            raise RuntimeError("stopped for the test")
+        write(table, *args, **kwargs)
 
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(StoredTable, "_write", failing)
-            yield
+    @contextmanager
+    def stopped_at(name):
+        doomed.add(name)
+        try:
+            with pytest.raises(Exception, match="stopped for the test"):
+                yield
+        finally:
+            doomed.remove(name)
 
-    return stopped_at
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", failing)
+        yield stopped_at
 
 
 @pytest.fixture(scope="module")
 def side_by_side(request):
-    """Start some work for each query `name` that this module's selected tests take.
+    """Start some work for each `name` that this module's selected tests take.
 
     Small queries mostly wait for planning, so running a few at a time is much faster.
     """

@@ -135,7 +135,7 @@ def test_a_feed_turns_stale_after_48_hours_and_fills_a_year_after_8760(spark):
         facilities=[facility(site) for site in ages],
         energy_readings=[reading(as_of - n * HOUR, site) for site in ages for n in ages[site]],
     )
-    status = coverage.feed_status(portfolio.spans, portfolio.facilities, as_of)
+    status = coverage.feed_status(portfolio.facilities, portfolio.spans, as_of)
     assert keyed(status, "facility_id", "status") == {
         "fresh": "ok",
         "stale": "stale",

@@ -107,6 +107,11 @@ def test_an_empty_table_takes_all_history(inputs, namespace):
     assert tuples(report, "rows_before", "rows_added", "added_sum") == [(0, 4, 101.0)]
 
 
+def test_the_start_of_history_does_not_limit_a_table_that_has_rows(inputs, seeded):
+    report = loads.append_new(READINGS, inputs, seeded, NOW, history_start=on("2026-01-01"))
+    assert tuples(report, "rows_added") == [(1,)]
+
+
 def test_a_lagging_meter_catches_up_only_per_series(inputs, seeded):
     report = loads.append_new(READINGS, inputs, seeded, NOW, per_series=True)
     assert tuples(report, "rows_added", "added_sum") == [(2, 68.0)]
@@ -175,6 +180,17 @@ def test_a_day_of_arrivals_leaves_other_months_files_alone(inputs, namespace):
     assert {month for month, _ in before - refresh("delivery_id = 3")} == {on("2025-01-01")}
 
 
+def test_monthly_totals_refuse_a_history_that_has_grown(inputs, seeded):
+    def refresh():
+        history = seeded.read("energy_readings")
+        maintenance.refresh_monthly_totals(history, inputs.table("reading_feed"), seeded)
+
+    refresh()
+    loads.append_new(READINGS, inputs, seeded, NOW)
+    with pytest.raises(ValueError, match="History has changed"):
+        refresh()
+
+
 def test_compacting_a_month_leaves_the_same_rows_in_fewer_files(inputs, seeded):
     loads.append_feeds(inputs, seeded, NOW)
     before = seeded.read("energy_readings")

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.comparison import stated_result
 from tests.steady_portfolio import AS_OF, BASELINE_TCO2E
 from tests.tables import at, keyed, on, records, tuples
+from wattledger import Portfolio
 from wattledger.jobs import reporting
 from wattledger.operators import anomalies, coverage, emissions, leaderboard, reports, targets
 
@@ -53,7 +55,7 @@ def test_one_site_alone_gets_the_figures_it_has_among_all(steady):
 
 
 def test_a_stale_feed_ends_with_its_last_full_month(steady):
-    status = coverage.feed_status(steady.spans, steady.facilities, AS_OF)
+    status = coverage.feed_status(steady.facilities, steady.spans, AS_OF)
     found = keyed(status, "facility_id", "status", "last_ts", "last_full_month", "last_full_year")
     assert found["STALE"] == ("stale", at("2026-02-14 23:00"), on("2026-01-01"), 2025)
     assert found["FLAT"] == ("ok", at("2026-05-31 23:00"), on("2026-05-01"), 2025)
@@ -130,6 +132,21 @@ def test_a_narrative_states_the_findings_and_no_other_figure(steady):
     assert texts["EMPTY"].count("Not produced") == 3
 
 
+def test_narratives_of_odd_sites_quote_only_their_findings(spark, odd_folder):
+    narratives = reports.narrative_report(Portfolio.load(spark, odd_folder), at("2026-03-28"))
+    texts = keyed(narratives, "facility_id", "narrative")
+    report, findings = (
+        stated_result(odd_folder, name).to_pandas().set_index("facility_id").select_dtypes(float)
+        for name in ("facility_report_figures", "energy_findings")
+    )
+    assert set(texts) == set(report.index)
+    for site, text in texts.items():
+        known = {*report.loc[site], *(100 * findings.loc[site]).round(1)}
+        assert {float(number) for number in re.findall(r"-?\d+\.\d+", text)} <= known
+        assert "null" not in text
+    assert "not in the total" in texts["CAMPUS"]
+
+
 def test_reconciliation_reports_every_check_although_one_fails(steady, namespace):
     reporting.write_reconciliation(steady, namespace)
     assert keyed(namespace.read("reconciliation_summary"), "check", "n_failed", "passed") == {

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows, stated_result
 from tests.tables import arrow_table, at, factor, keyed, on, portfolio_of, reading, tuples
 from wattledger import Namespace, Portfolio
 from wattledger.operators.deliveries import READINGS
+from wattledger.sources.namespace import scratch_namespace
 from wattledger.sources.readers import read_stream
 from wattledger.streaming.catalog import STREAMS, start_named_stream
 from wattledger.streaming.loads import stream_append
@@ -80,14 +81,21 @@ def run_roughly(harness, tables, stopping):
     return harness.catch_up()
 
 
-@pytest.mark.parametrize("table", STATEMENTS)
-def test_a_roughly_treated_stream_ends_as_its_sql_states(
-    spark, table, odd_tables, odd_folder, tmp_path, namespace, stopping
-):
-    harness = Harness(table, tmp_path, Portfolio.load(spark, odd_folder), namespace)
-    final = run_roughly(harness, odd_tables, stopping)
-    expected = stated_result(odd_folder, STATEMENTS[table])
-    assert_same_rows(final.select(*expected.column_names).toArrow(), expected)
+@pytest.fixture(scope="module")
+def final_tables(spark, odd_tables, odd_folder, tmp_path_factory, stopping, side_by_side):
+    def run(table):
+        portfolio, inbox = Portfolio.load(spark, odd_folder), tmp_path_factory.mktemp(table)
+        with scratch_namespace(spark) as namespace:
+            harness = Harness(table, inbox, portfolio, namespace)
+            return run_roughly(harness, odd_tables, stopping).toArrow()
+
+    return side_by_side(run)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_roughly_treated_stream_ends_as_its_sql_states(final_tables, odd_folder, name):
+    expected = stated_result(odd_folder, STATEMENTS[name])
+    assert_same_rows(final_tables[name].result().select(expected.column_names), expected)
 
 
 def test_every_meter_hour_lands_once_with_the_values_of_one_delivery(
@@ -139,3 +147,13 @@ def test_dated_factors_reach_the_days_that_a_stream_brings(spark, tmp_path, name
         harness.deliver("energy_readings", [reading(day, "A", 1000.0, 0.0)])
         totals = harness.catch_up()
     assert keyed(totals, "day", "total_tco2e") == {on("2026-03-31"): 0.5, on("2026-04-01"): 0.1}
+
+
+def test_live_hours_are_not_counted_twice_once_history_holds_them(spark, tmp_path, namespace):
+    rows = [reading(f"2026-03-30 0{hour}", "A", 2000.0, 0.0) for hour in range(3)]
+    target = ("facility", "A", 2024, 10.0, 2030, 45.0)
+    for n_stored in (1, 2):
+        history = portfolio_of(spark, energy_readings=rows[:n_stored], targets=[target])
+        harness = Harness("live_progress", tmp_path, history, namespace)
+        harness.deliver("reading_feed", [(n_stored, at("2026-03-30 12:00"), *rows[n_stored])])
+        assert tuples(harness.catch_up(), "current_12mo_tco2e") == [(n_stored + 1,)]

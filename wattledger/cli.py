@@ -27,6 +27,9 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _QUERY_OPTIONS = ("as_of", "start", "end", "facility")
+_SOURCE_HELP = "a catalog namespace, or a folder of <table>.parquet"
+_DATE = dt.date.fromisoformat
+_MOMENT = dt.datetime.fromisoformat
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -178,72 +181,82 @@ def _period_named(spark: SparkSession, text: str, as_of: dt.datetime) -> Period:
 
 
 def _parser() -> argparse.ArgumentParser:
-    date, moment = dt.date.fromisoformat, dt.datetime.fromisoformat
-    source_help = "a catalog namespace, or a folder of <table>.parquet"
     parser = argparse.ArgumentParser(prog="wattledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parser.set_defaults(dated_factors=False)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, **extra: object) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **extra)
+    def command(name: str, run: Command) -> argparse.ArgumentParser:
+        sub = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(command=run)
         sub.add_argument("--output", help="a new folder to write the result to, instead of showing")
         sub.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
         sub.add_argument("--show", type=int, default=20, metavar="ROWS")
         return sub
 
-    def job(name: str, run: Command) -> argparse.ArgumentParser:
-        sub = command(name, run)
-        sub.add_argument("--namespace", required=True, help="where the job's tables are stored")
-        sub.add_argument("--location", help="the namespace's folder; default: in the warehouse")
-        sub.add_argument("--source", help=f"{source_help}; default: the namespace itself")
-        sub.add_argument("--dated-factors", action="store_true", help="use factor_history")
-        return sub
-
-    load = job("load", _load)
-    load.add_argument("--mode", required=True, choices=loads.LOAD_MODES)
-    load.add_argument("--history-start", type=date, default=loads.HISTORY_START)
-
-    targets = job("targets", _targets)
-    targets.add_argument("--baseline-year", type=int, default=Goal.baseline_year)
-    targets.add_argument("--target-year", type=int, default=Goal.target_year)
-    targets.add_argument("--reduction-pct", type=float, default=Goal.reduction_pct)
-
-    report = job("report", _report)
-    report.add_argument("--facility", help="a site's id, or words that fit only one site")
-    report.add_argument("--period", help='such as "Q1 2025"; default: the last calendar year')
-    report.add_argument("--narrative", action="store_true", help="write prose instead of figures")
-
-    for timed in (load, report, job("review", _review)):
-        now = dt.datetime.now(dt.timezone.utc)
-        timed.add_argument("--as-of", type=moment, default=now, help="in UTC; default: now")
-
-    stream = job("stream", _stream)
-    stream.add_argument("name", choices=STREAMS, help="the table to keep current")
-    stream.add_argument("--every", help='an interval such as "5 minutes"')
-
-    fed = {"validate": _validate, "merge-late": _merge_late, "refresh-totals": _refresh_totals}
-    for sub in (stream, *(job(name, run) for name, run in fed.items())):
-        sub.add_argument("--feeds", help="the folder in which deliveries arrive; default: --source")
+    jobs = {
+        "load": _load,
+        "targets": _targets,
+        "validate": _validate,
+        "merge-late": _merge_late,
+        "repair-weather": _repair_weather,
+        "compact": _compact,
+        "refresh-totals": _refresh_totals,
+        "report": _report,
+        "review": _review,
+        "esg": _esg,
+        "reconcile": _reconcile,
+        "stream": _stream,
+    }
+    _add_job_arguments({name: command(name, run) for name, run in jobs.items()})
+    _add_query_arguments(command("query", _query))
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--source", required=True, help=_SOURCE_HELP)
+    return parser
 
-    job("compact", _compact).add_argument("month", type=date, help="any day of the month")
-    job("repair-weather", _repair_weather)
-    job("esg", _esg)
-    reconcile = job("reconcile", _reconcile)
-    reconcile.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
-    queries = ready_made_queries()
-    listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
-    query = command(
-        "query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+def _add_job_arguments(jobs: dict[str, argparse.ArgumentParser]) -> None:
+    def add(names: str, flag: str, **details: object) -> None:
+        for name in names.split():
+            jobs[name].add_argument(flag, **details)
+
+    every_job, now = " ".join(jobs), dt.datetime.now(dt.timezone.utc)
+    add(every_job, "--namespace", required=True, help="where the job's tables are stored")
+    add(every_job, "--location", help="the namespace's folder; default: in the warehouse")
+    add(every_job, "--source", help=f"{_SOURCE_HELP}; default: the namespace itself")
+    add("load report review", "--as-of", type=_MOMENT, default=now, help="in UTC; default: now")
+    add(
+        "validate merge-late refresh-totals stream",
+        "--feeds",
+        help="the folder in which deliveries arrive; default: --source",
     )
+    add(
+        "targets report review esg reconcile stream",
+        "--dated-factors",
+        action="store_true",
+        help="use the source's factor_history",
+    )
+    add("load", "--mode", required=True, choices=loads.LOAD_MODES)
+    add("load", "--history-start", type=_DATE, default=loads.HISTORY_START)
+    add("targets", "--baseline-year", type=int, default=Goal.baseline_year)
+    add("targets", "--target-year", type=int, default=Goal.target_year)
+    add("targets", "--reduction-pct", type=float, default=Goal.reduction_pct)
+    add("compact", "month", type=_DATE, help="any day of the month")
+    add("report", "--facility", help="a site's id, or words that fit only one site")
+    add("report", "--period", help='such as "Q1 2025"; default: the last calendar year')
+    add("report", "--narrative", action="store_true", help="write prose instead of figures")
+    add("reconcile", "--strict", action="store_true", help="exit with 1 if a check fails")
+    add("stream", "name", choices=STREAMS, help="the table to keep current")
+    add("stream", "--every", help='an interval such as "5 minutes"')
+
+
+def _add_query_arguments(query: argparse.ArgumentParser) -> None:
+    queries = ready_made_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
     query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
-    query.add_argument("--source", required=True, help=source_help)
-    query.add_argument("--as-of", type=moment)
-    query.add_argument("--start", type=date)
-    query.add_argument("--end", type=date)
+    query.add_argument("--source", required=True, help=_SOURCE_HELP)
+    query.add_argument("--as-of", type=_MOMENT)
+    query.add_argument("--start", type=_DATE)
+    query.add_argument("--end", type=_DATE)
     query.add_argument("--facility", help="a site's exact id")
-
-    sql = command("sql", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("--source", required=True, help=source_help)
-    return parser

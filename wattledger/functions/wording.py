@@ -11,9 +11,9 @@ _DIAGNOSES = {
     "load_growth": "steady load growth",
 }
 _SHAPES = {
-    "bounded_spike": "and then returned to normal",
-    "open_spike": "and has not been seen to return to normal",
-    "persistent_drift": "in a climb that continues",
+    "bounded_spike": "It then returned to normal.",
+    "open_spike": "It has not been seen to return to normal.",
+    "persistent_drift": "It is still climbing.",
 }
 _CAVEATS = {
     "partial": "Readings cover only part of the period, so only its full months are reported.",
@@ -46,12 +46,11 @@ def takeaway() -> Column:
 def narrative() -> Column:
     """The whole report in Markdown. The section on data quality appears only if there is cause."""
     name = F.regexp_replace(F.coalesce("name", F.lit("Unnamed site")), r"\s+", " ")
-    caveats = F.concat_ws(" ", _phrase("caveat", _CAVEATS), _phrase("feed_status", _FEED_NOTES))
     sections = {
         "Emissions": _emissions_section(),
         "Trend": _trend_section(),
         "Target": _target_section(),
-        "Data quality": F.nullif(caveats, F.lit("")),
+        "Data quality": _data_quality_section(),
         "Takeaway": takeaway(),
     }
     return F.concat_ws(
@@ -78,12 +77,14 @@ def _emissions_section() -> Column:
 
 
 def _trend_section() -> Column:
+    first, last = (F.date_format(month, "MMMM yyyy") for month in ("first_month", "last_month"))
     deviation = _sentence(
-        "Use of %s differed by %+.1f%% from the year before from %s to %s, %s.",
+        "%s, use of %s changed by %+.1f%% against the year before. %s",
+        F.when(first == last, _sentence("In %s", first)).otherwise(
+            _sentence("From %s to %s", first, last)
+        ),
         "fuel",
         F.col("energy_change") * 100,
-        F.date_format("first_month", "MMMM yyyy"),
-        F.date_format("last_month", "MMMM yyyy"),
         _phrase("shape", _SHAPES),
     )
     weather = _sentence(
@@ -116,6 +117,18 @@ def _target_section() -> Column:
     return F.coalesce(figures, F.lit("Not produced: the site lacks a usable target or readings."))
 
 
+def _data_quality_section() -> Column:
+    # The three figures are rounded separately, which alone can part them by 0.001.
+    scopes_differ = F.expr("abs(scope1_tco2e + scope2_tco2e - total_tco2e) > 0.0015")
+    notes = F.concat_ws(
+        " ",
+        _phrase("caveat", _CAVEATS),
+        _phrase("feed_status", _FEED_NOTES),
+        F.when(scopes_differ, "Readings that lack one fuel count in a scope but not in the total."),
+    )
+    return F.nullif(notes, F.lit(""))
+
+
 def _verdict() -> Column:
     return F.when(F.col("on_track"), "on track").otherwise("behind target")
 

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
@@ -61,8 +61,8 @@ def seed_tables(
     for table in ("facilities", "emission_factors"):
         namespace.table(table).overwrite(inputs.table(table))
     for feed in FEEDS:
-        hours = _ended_since(inputs.table(feed.table), feed.ts, history_start, now)
-        feed.stored_in(namespace).overwrite(hours)
+        is_history = (F.col(feed.ts) >= utc.instant(history_start)) & _has_ended(feed, now)
+        feed.stored_in(namespace).overwrite(inputs.table(feed.table).where(is_history))
     stored = Portfolio.load(namespace.spark, namespace.name).replacing(targets=inputs.targets)
     namespace.table("targets").overwrite(baseline_targets(stored, Goal(history_start.year)))
 
@@ -98,15 +98,16 @@ def append_new(
 
     Each table is measured against its own latest hour, so running again, even after a stop between
     two tables, adds nothing twice. With `per_series`, each meter or city is measured against its
-    own latest hour instead, which lets one that lags catch up but reads the whole table.
+    own latest hour instead, which lets one that lags catch up but reads the whole table. Where
+    nothing is stored yet, all hours from `history_start` are new.
     """
     table = feed.stored_in(namespace)
     arrived = inputs.table(feed.name).where(F.col("received_ts") <= utc.instant(now))
-    deliveries = feed.well_keyed(_ended_since(arrived, feed.ts, history_start, now))
-    if table.partitions():
-        deliveries = _newer_than_stored(deliveries, feed, table, per_series)
+    deliveries = feed.well_keyed(arrived).where(_has_ended(feed, now))
+    first_new_hour = F.coalesce(utc.plus_hours("stored_through", 1), utc.instant(history_start))
+    new = _with_mark(deliveries, feed, table, per_series).where(F.col(feed.ts) >= first_new_hour)
     rows_before = table.read().count() if table.exists() else 0
-    added = materialize(feed.latest_rows(deliveries))
+    added = materialize(feed.latest_rows(new))
     if not (table.exists() and added.isEmpty()):
         table.append(added)
 
@@ -146,9 +147,8 @@ def table_counts(
     return reduce(DataFrame.unionByName, map(describe, tables))
 
 
-def _ended_since(rows: DataFrame, ts: str, start: dt.date, now: dt.datetime) -> DataFrame:
-    this_hour = utc.as_utc(now).replace(minute=0, second=0, microsecond=0)
-    return rows.where((F.col(ts) >= utc.instant(start)) & (F.col(ts) < utc.instant(this_hour)))
+def _has_ended(feed: Feed, now: dt.datetime) -> Column:
+    return F.col(feed.ts) < utc.instant(utc.as_utc(now).replace(minute=0, second=0, microsecond=0))
 
 
 def _latest_hour(feed: Feed, table: StoredTable) -> DataFrame:
@@ -156,11 +156,11 @@ def _latest_hour(feed: Feed, table: StoredTable) -> DataFrame:
     return table.read(sorted(table.partitions())[-1:]).agg(F.max(feed.ts))
 
 
-def _newer_than_stored(
-    deliveries: DataFrame, feed: Feed, table: StoredTable, per_series: bool
-) -> DataFrame:
+def _with_mark(rows: DataFrame, feed: Feed, table: StoredTable, per_series: bool) -> DataFrame:
+    """Add `stored_through`: the latest stored hour of the table or of the row's series, if any."""
+    if not table.has_files():
+        return rows.withColumn("stored_through", F.lit(None).cast("timestamp"))
     if not per_series:
-        return deliveries.where(F.col(feed.ts) > _latest_hour(feed, table).scalar())
-    ends = table.read().groupBy(*feed.series).agg(F.max(feed.ts).alias("stored_through"))
-    marked = deliveries.join(materialize(ends), list(feed.series), "left")
-    return marked.where(f"({feed.ts} <= stored_through) IS NOT TRUE").drop("stored_through")
+        return rows.withColumn("stored_through", _latest_hour(feed, table).scalar())
+    marks = table.read().groupBy(*feed.series).agg(F.max(feed.ts).alias("stored_through"))
+    return rows.join(materialize(marks), list(feed.series), "left")

@@ -101,6 +101,8 @@ def refresh_monthly_totals(
     ledger = READINGS.stored_in(namespace, "monthly_energy_additions")
     if not base.exists():
         base.rewrite(_monthly_energy(history, is_added=False))
+    elif base.read().agg(F.zeroifnull(F.sum("n_readings"))).first()[0] != history.count():
+        raise ValueError(f"History has changed since {totals.name} was started from it")
     if not totals.exists():
         totals.rewrite(base.read())
     known, applied = history.select(*READINGS.key), base.read()

@@ -24,9 +24,9 @@ STALE_HOURS = 48
 
 
 def feed_status(
-    spans: DataFrame, facilities: DataFrame, as_of: dt.datetime, stale_hours: int = STALE_HOURS
+    sites: DataFrame, spans: DataFrame, as_of: dt.datetime, stale_hours: int = STALE_HOURS
 ) -> DataFrame:
-    """Every listed site's span, with the status `no_data`, `stale`, `short_history` or `ok`.
+    """Add each site's span, and the `status` `no_data`, `stale`, `short_history` or `ok`.
 
     `spans` is as from `totals.site_spans`. A short history doesn't fill a trailing year.
     """
@@ -38,8 +38,7 @@ def feed_status(
         .when(span_hours < TRAILING_DAYS * utc.HOURS_PER_DAY, "short_history")
         .otherwise("ok")
     )
-    sites = facilities.select("facility_id").join(spans, "facility_id", "left")
-    return sites.withColumns(
+    return sites.join(spans, "facility_id", "left").withColumns(
         {"n_readings": F.zeroifnull("n_readings"), "lag_hours": F.floor(lag), "status": status}
     )
 

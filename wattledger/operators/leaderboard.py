@@ -37,11 +37,11 @@ def standings(portfolio: Portfolio, as_of: dt.datetime) -> DataFrame:
     The gap is the required reduction less the achieved one, so a positive gap means behind.
     `data_gap` is why the site can't be ranked, or null.
     """
-    feeds = feed_status(portfolio.spans, portfolio.facilities, as_of)
+    sites = portfolio.facilities.select("facility_id", "name", "city")
     data_gap = F.expr("coalesce(nullif(status, 'ok'), if(gap_pp IS NULL, 'no_progress', NULL))")
     return (
-        portfolio.facilities.select("facility_id", "name", "city")
-        .join(feeds.select("facility_id", "status", "last_full_month"), "facility_id")
+        feed_status(sites, portfolio.spans, as_of)
+        .select(*sites.columns, "status", "last_full_month")
         .join(target_progress(portfolio), "facility_id", "left")
         .selectExpr("*", "round(required_reduction_by_now_pct - pct_reduction_so_far, 1) AS gap_pp")
         .withColumn("data_gap", data_gap)

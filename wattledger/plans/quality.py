@@ -19,7 +19,7 @@ def feed_status(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF)
     """How far each site's readings reach, which periods are full, and whether it is stale."""
     portfolio = Portfolio.load(spark, source)
     spans = site_spans(site_months(portfolio.readings))
-    return coverage.feed_status(spans, portfolio.facilities, as_of)
+    return coverage.feed_status(portfolio.facilities.select("facility_id"), spans, as_of)
 
 
 def missing_hours(

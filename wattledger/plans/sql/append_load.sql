@@ -11,5 +11,5 @@ SELECT s.table_name, rows_before, count(hour_ts) AS rows_added,
        coalesce(sum(landed_value), 0) AS added_sum
 FROM stored s
 LEFT JOIN loadable_hours l
-  ON l.table_name = s.table_name AND (stored_through IS NULL OR hour_ts > stored_through)
+  ON l.table_name = s.table_name AND coalesce(hour_ts > stored_through, hour_ts >= '2024-01-01')
 GROUP BY s.table_name, rows_before, stored_through

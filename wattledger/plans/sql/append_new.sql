@@ -8,7 +8,7 @@ afterwards AS (
     UNION ALL
     SELECT table_name, hour_ts, true, landed_value
     FROM loadable_hours LEFT JOIN series USING (table_name, place, meter_id)
-    WHERE stored_through IS NULL OR hour_ts > stored_through
+    WHERE coalesce(hour_ts > stored_through, hour_ts >= '2024-01-01')
 )
 SELECT table_name, count(*) FILTER (NOT is_new) AS rows_before,
        count(*) FILTER (is_new) AS rows_added, count(hour_ts) AS rows_after,

@@ -33,8 +33,8 @@ def one_per_key(
 def shared_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys that a large table has in common with a few materialized rows.
 
-    An anti join of the few against the many would shuffle the whole table. This way round, the few
-    can be broadcast and the table is only filtered.
+    An anti join of the few against the many would shuffle the whole table. With the sides swapped,
+    the few can be broadcast and the table is only filtered.
     """
     return materialize(stored.select(*key).join(rows, list(key), "left_semi")).distinct()
 

@@ -1,5 +1,7 @@
 """Keeping emissions and target progress current as readings arrive."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,36 +38,37 @@ def stream_target_progress(
 ) -> StreamingQuery:
     """Keep `live_progress` current, moving a site's trailing year on as its new hours arrive.
 
-    The last delivery of each hour after the site's `history` extends that history, which must be
-    the same in every run. A batch sums only the months that it touches, and judges only its sites.
+    The last delivery of each hour after the end of the site's `history` extends that history. A
+    run's first batch judges all sites, because history may have grown since the last run. A later
+    one sums only the months that it touches, and judges only its own sites.
     """
     readings = READINGS.stored_in(namespace, "live_progress_readings")
     months = namespace.table("live_progress_months", F.col("month"))
     progress = namespace.table(LIVE_PROGRESS)
     history_ends = history.spans.select("facility_id", "last_ts")
-    if not progress.exists():
-        progress.rewrite(_progress(history))
+    batches_done = itertools.count()
 
-    def fold(batch: DataFrame, _: int) -> None:
-        extending = materialize(
-            batch.join(history_ends, "facility_id", "left")
-            .where("last_ts IS NULL OR reading_ts > last_ts")
-            .select(*batch.columns)
-        )
-        upsert(readings, extending, READINGS.key, ARRIVAL_ORDER)
-        months.overwrite_partitions(history.monthly_totals(readings.neighbours_of(extending)))
-        ends = materialize(
-            months.read()
-            .join(extending, "facility_id", "left_semi")
-            .groupBy("facility_id")
-            .agg(F.max("last_ts").alias("as_of_ts"))
-        )
-        current = history.extended(readings.read(), months.read())
-        replace_keys(progress, ends.select("facility_id"), _progress(current, ends))
+    def after_history(rows: DataFrame) -> DataFrame:
+        marked = rows.join(history_ends, "facility_id", "left")
+        return marked.where("last_ts IS NULL OR reading_ts > last_ts").select(*rows.columns)
 
-    return start_stream(READINGS.usable(deliveries), namespace, LIVE_PROGRESS, fold, every)
+    def fold(batch: DataFrame, _: int) -> None:
+        is_first = next(batches_done) == 0
+        new = materialize(after_history(batch))
+        upsert(readings, new, READINGS.key, ARRIVAL_ORDER)
+        live = after_history(readings.read())
+        if is_first:
+            months.overwrite(history.monthly_totals(live))
+        else:
+            touched = after_history(readings.neighbours_of(new))
+            months.overwrite_partitions(history.monthly_totals(touched))
+        current = history.extended(live, months.read())
 
+        ends = current.spans.selectExpr("facility_id", "last_ts AS as_of_ts")
+        if not is_first:
+            ends = materialize(ends.join(new.select("facility_id").distinct(), "facility_id"))
+        judged = site_progress(current, ends).withColumnRenamed("as_of_ts", "latest_ts")
+        verdicts = judged.select("facility_id", "latest_ts", *VERDICT_COLUMNS)
+        replace_keys(progress, ends.select("facility_id"), verdicts)
 
-def _progress(portfolio: Portfolio, ends: DataFrame | None = None) -> DataFrame:
-    judged = site_progress(portfolio, ends)
-    return judged.selectExpr("facility_id", "as_of_ts AS latest_ts", *VERDICT_COLUMNS)
+    return start_stream(READINGS.usable(deliveries), namespace, LIVE_PROGRESS, fold, every)
