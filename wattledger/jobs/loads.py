@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from wattledger.functions import utc
 from wattledger.operators.deliveries import FEEDS, Feed
 from wattledger.operators.targets import Goal, baseline_targets
 from wattledger.portfolio import Portfolio
+from wattledger.session import concurrently
 from wattledger.sources.namespace import Namespace, StoredTable
 from wattledger.sources.readers import has_table, read_table
 from wattledger.sources.workspace import materialize
@@ -52,19 +53,36 @@ def seed_tables(
 ) -> None:
     """Replace all five stored tables, keeping the hours from `history_start` that ended by `now`.
 
-    Targets are rebuilt from the stored readings, with the first year of history as the baseline.
+    Targets are rebuilt from those readings, with the first year of history as the baseline.
     """
     for table in CONTROL_COLUMNS:
         own_files = f"{namespace.folder(table).uri_path()}/"
         if any(own_files in file for file in inputs.table(table).inputFiles()):
             raise ValueError(f"{namespace.name}.{table} can't be seeded from itself")
-    for table in ("facilities", "emission_factors"):
-        namespace.table(table).overwrite(inputs.table(table))
-    for feed in FEEDS:
-        is_history = (F.col(feed.ts) >= utc.instant(history_start)) & _has_ended(feed, now)
-        feed.stored_in(namespace).overwrite(inputs.table(feed.table).where(is_history))
-    stored = Portfolio.load(namespace.spark, namespace.name).replacing(targets=inputs.targets)
-    namespace.table("targets").overwrite(baseline_targets(stored, Goal(history_start.year)))
+
+    def history(feed: Feed) -> DataFrame:
+        has_begun = F.col(feed.ts) >= utc.instant(history_start)
+        return inputs.table(feed.table).where(has_begun & _has_ended(feed, now))
+
+    seeded = inputs.replacing(**{feed.table: history(feed) for feed in FEEDS})
+    copied = [table for table in CONTROL_COLUMNS if table != "targets"]
+    goal = Goal(history_start.year)
+    concurrently(
+        namespace.spark,
+        lambda: store_tables(seeded, namespace, copied),
+        lambda: namespace.table("targets").overwrite(baseline_targets(seeded, goal)),
+    )
+
+
+def store_tables(inputs: Portfolio, namespace: Namespace, tables: Iterable[str]) -> None:
+    """Replace some stored tables by the inputs of the same names."""
+    feeds = {feed.table: feed for feed in FEEDS}
+
+    def store(name: str) -> None:
+        table = feeds[name].stored_in(namespace) if name in feeds else namespace.table(name)
+        table.overwrite(inputs.table(name))
+
+    concurrently(namespace.spark, *(partial(store, name) for name in tables))
 
 
 def rebuild_targets(portfolio: Portfolio, namespace: Namespace, goal: Goal = Goal()) -> DataFrame:
@@ -81,9 +99,10 @@ def append_feeds(
     history_start: dt.date = HISTORY_START,
     per_series: bool = False,
 ) -> DataFrame:
-    """`append_new` for the weather and then the readings, with a row of report for each."""
-    reports = [append_new(f, inputs, namespace, now, history_start, per_series) for f in FEEDS]
-    return reduce(DataFrame.unionByName, reports)
+    """`append_new` for the weather and the readings, with a row of report for each."""
+    arguments = inputs, namespace, now, history_start, per_series
+    appends = (partial(append_new, feed, *arguments) for feed in FEEDS)
+    return reduce(DataFrame.unionByName, concurrently(namespace.spark, *appends))
 
 
 def append_new(

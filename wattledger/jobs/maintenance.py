@@ -79,11 +79,11 @@ def repair_repeated_weather(namespace: Namespace) -> DataFrame:
 def compact_month(namespace: Namespace, month: dt.date) -> None:
     """Merge the many small files that hourly loads leave in a month of readings and weather.
 
-    The rows also end up in order of meter or city, in which tasks can sum them far better.
+    Each new file holds one range of meters or cities. A lookup then skips the other files, and a
+    task can sum a meter's whole month before anything is shuffled.
     """
     for feed in FEEDS:
-        table = feed.stored_in(namespace)
-        table.rewrite(table.read([month.replace(day=1)]))
+        feed.stored_in(namespace).compact(month.replace(day=1), feed.key)
 
 
 def refresh_monthly_totals(
@@ -97,7 +97,7 @@ def refresh_monthly_totals(
     days so far, never from the table itself, so applying a day twice can't count it twice.
     """
     base = namespace.table("monthly_energy_history")
-    totals = namespace.table("monthly_energy", F.col("month"), ["facility_id"])
+    totals = namespace.table("monthly_energy", F.col("month"))
     ledger = READINGS.stored_in(namespace, "monthly_energy_additions")
     if not base.exists():
         base.rewrite(_monthly_energy(history, is_added=False))

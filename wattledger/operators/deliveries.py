@@ -52,8 +52,8 @@ class Feed:
         return latest.select(*SCHEMAS[self.table])
 
     def stored_in(self, namespace: Namespace, name: str | None = None) -> StoredTable:
-        """The stored table, or another one laid out like it: by month, and by key within."""
-        return namespace.table(name or self.table, utc.month_of(self.ts), self.key)
+        """The stored table, or another one that is partitioned by month like it."""
+        return namespace.table(name or self.table, utc.month_of(self.ts))
 
 
 READINGS = Feed("reading_feed", "energy_readings", ("facility_id", "meter_id"), "reading_ts")

@@ -5,7 +5,7 @@ are zeros and progress is `{}`; `coverage` tells such answers from real ones.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY
 from wattledger.operators.weather import daily_weather
 from wattledger.portfolio import Portfolio
+from wattledger.session import concurrently
+from wattledger.sources.workspace import materialize
 
 CALL = ("tool_name", *WINDOW)
 PROGRESS_FIELDS = (*targets.TARGET_COLUMNS, *targets.VERDICT_COLUMNS)
@@ -51,26 +53,10 @@ def answer_function_calls(requests: DataFrame, portfolio: Portfolio) -> DataFram
 
     All three are null if `tool_name` isn't one of the four lookups that take a site.
     """
-    energy = PeriodTotals(portfolio.daily_totals(portfolio.readings), "facility_id")
-    weather = PeriodTotals(daily_weather(portfolio.weather), "city")
-    cities = portfolio.facilities.select("facility_id", "city")
-    progress = targets.target_progress(portfolio.with_months(energy.months))
 
     def answer(calls: DataFrame) -> DataFrame:
-        def to(*tools: str) -> Column:
-            return F.col("tool_name").isin(*tools)
-
-        site_pieces = energy.pieces(calls.where(to("query_energy", "compute_emissions")))
-        city_pieces = weather.pieces(calls.where(to("query_weather")).join(cities, "facility_id"))
-        emissions = _added_up(site_pieces.where(to("compute_emissions")), CALL, EMISSIONS_FIELDS)
-        verdicts = calls.where(to("target_progress")).join(progress, "facility_id")
-        answers = [
-            _series_answer(site_pieces.where(to("query_energy")), ENERGY_FIELDS, "electricity_kwh"),
-            _series_answer(city_pieces, WEATHER_FIELDS, "heating_degree_hours"),
-            _object_answer(emissions, list(EMISSIONS_FIELDS), "total_tco2e"),
-            _object_answer(verdicts, PROGRESS_FIELDS, "current_12mo_tco2e"),
-        ]
-        return reduce(DataFrame.unionByName, answers)
+        steps = (partial(step, calls, portfolio) for step in (_from_readings, _from_weather))
+        return reduce(DataFrame.unionByName, concurrently(calls.sparkSession, *steps))
 
     # Progress ignores dates, so calls that differ only in them are the same call.
     takes_dates = F.col("tool_name") != "target_progress"
@@ -86,6 +72,31 @@ def answer_function_calls(requests: DataFrame, portfolio: Portfolio) -> DataFram
     )
 
 
+def _from_readings(calls: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """The answers about energy, emissions and progress, which share one set of totals."""
+    totals = PeriodTotals(portfolio.daily_totals(portfolio.readings), "facility_id")
+    progress = targets.target_progress(portfolio.with_months(totals.months))
+    energy = totals.pieces(_to(calls, "query_energy"))
+    emissions = _added_up(totals.pieces(_to(calls, "compute_emissions")), CALL, EMISSIONS_FIELDS)
+    verdicts = _to(calls, "target_progress").join(progress, "facility_id")
+    return (
+        _series_answer(energy, ENERGY_FIELDS, "electricity_kwh")
+        .unionByName(_object_answer(emissions, list(EMISSIONS_FIELDS), "total_tco2e"))
+        .unionByName(_object_answer(verdicts, PROGRESS_FIELDS, "current_12mo_tco2e"))
+    )
+
+
+def _from_weather(calls: DataFrame, portfolio: Portfolio) -> DataFrame:
+    totals = PeriodTotals(daily_weather(portfolio.weather), "city")
+    cities = portfolio.facilities.select("facility_id", "city")
+    located = materialize(_to(calls, "query_weather").join(cities, "facility_id"))
+    return _series_answer(totals.pieces(located), WEATHER_FIELDS, "heating_degree_hours")
+
+
+def _to(calls: DataFrame, tool: str) -> DataFrame:
+    return calls.where(F.col("tool_name") == tool)
+
+
 def _series(fields: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 

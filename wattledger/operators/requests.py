@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import utc
 from wattledger.operators.totals import merge_totals
 from wattledger.sources.workspace import materialize
 
@@ -24,7 +23,7 @@ def answer_once(
 
     `answer` gets the distinct arguments, nulls included, and returns at most one row for each.
     """
-    answers = answer(requests.select(*arguments).distinct())
+    answers = answer(materialize(requests.select(*arguments).distinct()))
     results = [column for column in answers.columns if column not in arguments]
     # Structs compare nulls as equal. The key is also new to both sides, so both are shuffled for
     # it, which Spark requires before it splits the requests of a very popular key.
@@ -43,27 +42,20 @@ class PeriodTotals:
         self._place = place
         self._days = materialize(days).withColumn("month", F.trunc("day", "month"))
         self.months = materialize(merge_totals(self._days, place, "month"))
-        reach = F.min("month").alias("first_month"), F.max("month").alias("last_month")
-        self._reach = self.months.groupBy(place).agg(*reach)
 
     def pieces(self, windows: DataFrame) -> DataFrame:
         """Pair each window, `start_date` through `end_date`, with the totals that make it up.
 
         A window with null or reversed dates, or without data, gets no row.
         """
-        months = utc.months_through(
-            F.greatest("start_date", "first_month"), F.least("end_date", "last_month")
-        )
-        wanted = materialize(
-            windows.where("start_date <= end_date")
-            .join(materialize(self._reach), self._place)
-            .select(*windows.columns, F.explode(months).alias("month"))
-        )
+        valid = windows.where("start_date <= end_date")
         is_whole = F.expr("start_date <= month AND last_day(month) <= end_date")
-        key = [self._place, "month"]
-        edges = wanted.where(~is_whole).join(self._days, key)
+        opening = valid.withColumn("month", F.trunc("start_date", "month"))
+        closing = valid.withColumn("month", F.trunc("end_date", "month"))
+        edges = opening.unionByName(closing.where("month > start_date")).where(~is_whole)
         return (
-            edges.where("day BETWEEN start_date AND end_date")
+            edges.join(self._days, [self._place, "month"])
+            .where("day BETWEEN start_date AND end_date")
             .drop("day")
-            .unionByName(wanted.where(is_whole).join(self.months, key))
+            .unionByName(valid.join(self.months, self._place).where(is_whole))
         )

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import loads, maintenance
-from wattledger.operators.deliveries import FEEDS, READINGS, WEATHER, Feed
+from wattledger.operators.deliveries import READINGS, WEATHER
 from wattledger.plans.defaults import APPEND_TIME, AS_OF
 from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
@@ -27,7 +27,7 @@ def append_load(spark: SparkSession, source: str, *, as_of: dt.datetime = APPEND
     """Append the feeds' new hours to copies of the readings and weather, and count them."""
 
     def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
-        _store_copies(inputs, namespace, *FEEDS)
+        loads.store_tables(inputs, namespace, [READINGS.table, WEATHER.table])
         return loads.run_load("append", inputs, namespace, as_of)
 
     return trial_run(spark, source, job)
@@ -37,7 +37,7 @@ def append_new(spark: SparkSession, source: str, *, as_of: dt.datetime = APPEND_
     """Like `append_load`, but each meter and city catches up from its own latest hour."""
 
     def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
-        _store_copies(inputs, namespace, *FEEDS)
+        loads.store_tables(inputs, namespace, [READINGS.table, WEATHER.table])
         return loads.append_feeds(inputs, namespace, as_of, per_series=True)
 
     return trial_run(spark, source, job)
@@ -63,7 +63,7 @@ def merge_late_readings(spark: SparkSession, source: str) -> DataFrame:
     """Upsert the meter feed into a copy of the readings, and total each site-month."""
 
     def job(inputs: Portfolio, namespace: Namespace) -> DataFrame:
-        _store_copies(inputs, namespace, READINGS)
+        loads.store_tables(inputs, namespace, [READINGS.table])
         return maintenance.merge_late_readings(inputs.table("reading_feed"), namespace)
 
     return trial_run(spark, source, job)
@@ -82,10 +82,5 @@ def refresh_monthly_totals(spark: SparkSession, source: str) -> DataFrame:
 def repair_repeated_weather(spark: SparkSession, source: str) -> DataFrame:
     """Reduce a copy of the weather to one row per city and hour."""
     with scratch_namespace(spark) as namespace:
-        _store_copies(Portfolio.load(spark, source), namespace, WEATHER)
+        loads.store_tables(Portfolio.load(spark, source), namespace, [WEATHER.table])
         return maintenance.repair_repeated_weather(namespace)
-
-
-def _store_copies(inputs: Portfolio, namespace: Namespace, *feeds: Feed) -> None:
-    for feed in feeds:
-        feed.stored_in(namespace).overwrite(inputs.table(feed.table))

@@ -1,9 +1,15 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with the settings that the jobs are designed for, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Results don't depend on the zone; this only makes timestamps print in UTC.
@@ -31,3 +37,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time, so that a small one leaves no executors idle.
+
+    Their jobs stay in the caller's job group and pool. An error is raised only once every step has
+    ended, so nothing is still being written when the caller tries again.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+    return [step.result() for step in running]

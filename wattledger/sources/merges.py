@@ -58,7 +58,7 @@ def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     In a table with partitions, `rows` must have a row in each partition that `keys` fall in.
     """
     if table.has_files():
-        table.rewrite(without_keys(table.neighbours_of(rows), keys).unionByName(rows))
+        table.rewrite(rows, kept=without_keys(table.neighbours_of(rows), keys))
     else:
         table.append(rows)
 

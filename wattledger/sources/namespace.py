@@ -41,12 +41,10 @@ class Namespace:
         if wanted and wanted != str(self.location):
             raise ValueError(f"Namespace {name} already exists at {self.location}")
 
-    def table(
-        self, name: str, partition: Column | None = None, sort_by: Sequence[str] = ()
-    ) -> StoredTable:
+    def table(self, name: str, partition: Column | None = None) -> StoredTable:
         """Open a table for writing, first finishing a rewrite that an earlier run left undone."""
         folders = self.folder(name), self.location / f"_staging/{name}"
-        table = StoredTable(self.spark, f"{self.name}.{name}", *folders, partition, sort_by)
+        table = StoredTable(self.spark, f"{self.name}.{name}", *folders, partition)
         table.recover()
         return table
 
@@ -76,18 +74,13 @@ def scratch_namespace(spark: SparkSession) -> Iterator[Namespace]:
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """One table of a namespace.
-
-    `partition` computes a row's partition, a date, from its columns. `sort_by` orders the rows in
-    each file, which lets scans skip row groups and lets aggregates combine before the shuffle.
-    """
+    """One table of a namespace. `partition` computes a row's partition, a date, from the row."""
 
     spark: SparkSession
     name: str
     folder: ClusterPath
     staging: ClusterPath
     partition: Column | None
-    sort_by: Sequence[str]
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -121,58 +114,69 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table, schema included, by rows that don't come from it."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall in, or all of a table without partitions."""
-        mode = "static" if self.partition is None else "dynamic"
-        self._write(rows, "overwrite", partitionOverwriteMode=mode)
+        self._replace(self._balanced(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self._write(rows, "append")
+        self._write(self._balanced(rows), "append")
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Like `overwrite_partitions`, for rows that are computed from this very table.
 
-        They are staged in full before any stored file is touched, so a stop at any point leaves
-        either the old rows or all that `recover` needs to finish.
+        `kept` are stored rows that stay beside them. These lie by partition already, so however
+        many they are, they are copied without a shuffle.
         """
-        staged = self.staging / uuid.uuid4().hex
-        rows.write.parquet(str(staged))
-        (staged / _READY).touch()
-        self.overwrite_partitions(self.spark.read.schema(rows.schema).parquet(str(staged)))
-        # The marker goes first, so that a half-removed folder is never taken for a whole one.
-        (staged / _READY).remove()
-        staged.remove()
+        new = self._balanced(rows)
+        self._stage_and_replace(new if kept is None else self._placed(kept).unionByName(new))
+
+    def compact(self, partition: dt.date, order: Sequence[str]) -> None:
+        """Rewrite a partition as files of even size, each with its own range of `order`."""
+        self._stage_and_replace(self._placed(self.read([partition]).orderBy(*order)))
 
     def recover(self) -> None:
         """Finish a stopped rewrite, and register files that the catalog doesn't know of."""
         for entry in self.staging.entries():
             staged = self.staging / entry
             if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
-                self.overwrite_partitions(self.spark.read.parquet(str(staged)))
+                self._replace(self.spark.read.parquet(str(staged)))
                 (staged / _PUBLISHED).touch()
         if self.has_files():
             stored = self.read() if self.exists() else self.spark.read.parquet(str(self.folder))
-            self._register(stored.drop(PARTITION_COLUMN))
+            self._register(stored)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if not self.folder.exists() and not self.staging.exists() and self.exists():
-            raise ValueError(f"{self.name} is not stored in {self.folder}; overwrite it first")
-        self._writer(rows).mode(mode).options(**options).parquet(str(self.folder))
-        self._register(rows)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.partition is None else rows.withColumn(PARTITION_COLUMN, self.partition)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Split large partitions and merge small ones, so that files get an even size."""
         if self.partition is None:
-            return rows.write
-        # Rebalancing splits large partitions and merges small ones, so files get an even size.
-        return (
-            rows.withColumn(PARTITION_COLUMN, self.partition)
-            .hint("rebalance", PARTITION_COLUMN)
-            .sortWithinPartitions(PARTITION_COLUMN, *self.sort_by)
-            .write.partitionBy(PARTITION_COLUMN)
-        )
+            return rows
+        return self._placed(rows).hint("rebalance", PARTITION_COLUMN)
+
+    def _stage_and_replace(self, placed: DataFrame) -> None:
+        """A stop at any point leaves either the old rows or all that `recover` needs to finish."""
+        staged = self.staging / uuid.uuid4().hex
+        placed.write.parquet(str(staged))
+        (staged / _READY).touch()
+        self._replace(self.spark.read.schema(placed.schema).parquet(str(staged)))
+        # The marker goes first, so that a half-removed folder is never taken for a whole one.
+        (staged / _READY).remove()
+        staged.remove()
+
+    def _replace(self, placed: DataFrame) -> None:
+        mode = "static" if self.partition is None else "dynamic"
+        self._write(placed, "overwrite", partitionOverwriteMode=mode)
+
+    def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
+        if not self.folder.exists() and not self.staging.exists() and self.exists():
+            raise ValueError(f"{self.name} is not stored in {self.folder}; overwrite it first")
+        layout = None if self.partition is None else PARTITION_COLUMN
+        placed.write.options(**options).parquet(str(self.folder), mode, layout)
+        self._register(placed)
 
     def _register(self, like: DataFrame) -> None:
         """Bring the catalog in line with the files."""

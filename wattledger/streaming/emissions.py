@@ -24,7 +24,7 @@ def stream_emissions(
     readings: DataFrame, portfolio: Portfolio, namespace: Namespace, every: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_emissions` at each site's unrounded totals per day of a stream of readings."""
-    table = namespace.table(DAILY_EMISSIONS, F.trunc("day", "month"), ["facility_id", "day"])
+    table = namespace.table(DAILY_EMISSIONS, F.trunc("day", "month"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         accumulate(table, daily_emissions(portfolio, batch), ["facility_id", "day"], batch_id)
