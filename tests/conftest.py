@@ -63,7 +63,7 @@ def stopping():
     doomed, write = set(), StoredTable._write
 
     def failing(table, *args, **kwargs):
-        if table.name.rpartition(".")[2] in doomed:
+        if {table.name, table.name.rpartition(".")[2]} & doomed:
             raise RuntimeError("stopped for the test")
         write(table, *args, **kwargs)
 

@@ -25,3 +25,13 @@ def test_facility_report_has_the_figures_that_its_sql_states(spark, folder):
     expected = stated_result(folder, "facility_report_figures")
     report = QUERIES["facility_report"](spark, folder)
     assert_same_rows(report.drop("takeaway").toArrow(), expected)
+
+
+def test_a_requested_report_has_the_figures_that_its_sql_states_and_quotes_them(spark, folder):
+    answers = QUERIES["answer_report_questions"](spark, folder).toArrow()
+    expected = stated_result(folder, "report_answer_figures")
+    assert_same_rows(answers.drop_columns("narrative"), expected)
+    for answer in answers.to_pylist():
+        assert (answer["narrative"] is None) == answer["outcome"].startswith("ask_")
+        if answer["total_tco2e"] is not None:
+            assert f"emitted {answer['total_tco2e']:.3f} tCO2e" in answer["narrative"]

@@ -45,6 +45,10 @@ def test_a_report_takes_a_site_and_a_period_as_people_name_them(run, stored):
     written = tuples(stored.read("facility_reports"), "facility_id", "period_start", "period_end")
     assert written == [("FAULTY", on("2025-04-01"), on("2025-06-30"))]
 
+    run("sign-off", "facility_reports", "--approver", "ana", "--facility", "north depot")
+    final = tuples(stored.read("final_facility_reports"), "facility_id", "status", "approver")
+    assert final == [("FAULTY", "FINAL", "ana")]
+
 
 @pytest.mark.parametrize(
     "arguments, complaint",

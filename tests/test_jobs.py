@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, stated_result
 from tests.tables import at, frame, keyed, on, portfolio_of, reading, tuples, weather_row
 from wattledger import Portfolio
-from wattledger.jobs import loads, maintenance
-from wattledger.operators.deliveries import FEEDS, READINGS, WEATHER
+from wattledger.jobs import loads, maintenance, reporting
+from wattledger.operators.deliveries import FEEDS, READINGS, WEATHER, late_reading_impact
+from wattledger.operators.emissions import period_emissions
+from wattledger.sources.namespace import scratch_namespace
 
 SEEDED, NOW = at("2025-01-01 02:00"), at("2025-01-01 05:07")
 
@@ -198,3 +200,44 @@ def test_compacting_a_month_leaves_the_same_rows_in_fewer_files(inputs, seeded):
     maintenance.compact_month(seeded, on("2025-01-15"))
     after = seeded.read("energy_readings")
     assert (tuples(after), len(after.inputFiles())) == (rows, n_files - 1)
+
+
+def test_a_daily_namespace_is_seeded_appended_to_merged_and_compacted(spark, inputs):
+    with scratch_namespace(spark, daily=True) as daily:
+        loads.seed_tables(inputs, daily, SEEDED, history_start=on("2023-12-01"))
+        assert tuples(loads.append_new(READINGS, inputs, daily, NOW), "rows_added") == [(1,)]
+        maintenance.merge_late_readings(inputs.table("reading_feed"), daily)
+        maintenance.compact_month(daily, on("2023-12-01"))
+        table = READINGS.stored_in(daily)
+        values = [value for (value,) in tuples(table.read(), "electricity_kwh")]
+        assert values == [1.0, 4.0, 8.0, 16.0, 32.0, 64.0, 1000.0]
+        assert table.partitions(months=[on("2023-12-01")]) == {on("2023-12-31")}
+
+
+def test_the_impact_of_late_hours_is_what_merging_them_then_does(spark, inputs, seeded):
+    def stored():
+        return Portfolio.load(spark, str(seeded.location))
+
+    deliveries, year = inputs.table("reading_feed"), (on("2024-01-01"), on("2024-12-31"))
+    impact = tuples(late_reading_impact(deliveries, stored(), year[1]))
+    maintenance.merge_late_readings(deliveries, seeded)
+    [(revised,)] = tuples(period_emissions(stored(), *year), "total_tco2e")
+    assert impact == [("A", 2024, 1, 1.0, revised)]
+
+
+def test_signing_keeps_every_approved_version_and_adds_none_twice(spark, namespace):
+    def sign(approver, tonnes_of_b, facility=None):
+        drafts = [("A", "DRAFT", None), ("B", "DRAFT", tonnes_of_b)]
+        schema = "facility_id string, status string, total_tco2e double"
+        namespace.table("facility_reports").overwrite(spark.createDataFrame(drafts, schema))
+        return reporting.sign_off(namespace, "facility_reports", approver, NOW, facility).count()
+
+    # The approvers' names are made up for the test.
+    n_signed = [sign("ana", 1.0, "A"), sign("bo", 1.0), sign("bo", 1.0), sign("cy", 2.0)]
+    assert n_signed == [1, 1, 0, 1]
+    assert tuples(namespace.read("final_facility_reports")) == [
+        ("A", "FINAL", None, "ana", NOW),
+        ("B", "FINAL", 1.0, "bo", NOW),
+        ("B", "FINAL", 2.0, "cy", NOW),
+    ]
+    assert tuples(namespace.read("facility_reports"), "status") == [("DRAFT",)] * 2

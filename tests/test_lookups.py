@@ -155,3 +155,9 @@ def test_functions_and_their_arguments_are_described(spark, steady):
     register_sql_functions(steady)
     description = str(spark.sql("DESCRIBE FUNCTION EXTENDED compute_emissions").collect())
     assert "Tonnes of CO2e" in description and "The last UTC day" in description
+
+
+def test_the_list_of_sites_is_refused_rather_than_cut_short(spark, steady):
+    register_sql_functions(steady, max_listed=steady.facilities.count() - 1)
+    with pytest.raises(Exception, match="Too many sites"):
+        spark.sql("SELECT list_facilities()").collect()

@@ -111,3 +111,19 @@ def test_logged_series_are_typed_and_unreadable_ones_are_skipped(spark):
         (0, 1, on("2025-01-01"), None, 2.0),
         (0, 2, None, None, None),
     ]
+
+
+def test_logged_emissions_can_be_quoted_only_if_they_are_whole_and_add_up(spark):
+    fields = "scope1_tco2e", "scope2_tco2e", "total_tco2e", "electricity_kwh", "gas_kwh"
+    verdicts = {
+        (1.1, 2.2, 3.302, 9, 9): "ok",
+        (1.1, 2.2, 3.303, 9, 9): "scopes_differ",
+        (-1, 2, 1, 9, 9): "negative",
+        (0, 0, 0, 0, 0): "no_data",
+        (0, 0, 0, 0.4, 0): "ok",
+        (1, 2, "3", 9, 9): "unreadable",
+    }
+    responses = [*(envelope(dict(zip(fields, figures))) for figures in verdicts), "error", None]
+    checked = call_log.check_logged_emissions(logged(spark, "compute_emissions", responses))
+    expected = [*verdicts.values(), "unreadable", "unreadable"]
+    assert tuples(checked, "call_id", "verdict") == list(enumerate(expected))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, facility, frame, on, reading, tuples
 from wattledger import Namespace, Portfolio
+from wattledger.session import concurrently
 from wattledger.sources import merges
 from wattledger.sources.namespace import scratch_namespace
 from wattledger.sources.readers import read_stream, read_table
@@ -103,6 +104,25 @@ def test_an_upsert_keeps_the_last_version_and_leaves_other_partitions_alone(name
     assert not files_of(table.staging)
 
 
+def test_an_upsert_of_new_repeated_and_outdated_rows_rewrites_no_file(namespace, rows):
+    table = monthly(namespace)
+    table.append(rows((JANUARY, "A", 5), (JANUARY, "B", 5)))
+    before = files_of(table.folder)
+    batch = rows((JANUARY, "A", 4), (JANUARY, "B", 5), (JANUARY, "C", 1))
+    merges.upsert(table, batch, ["month", "site"], ["n"])
+    assert tuples(table.read(), "site", "n") == [("A", 5), ("B", 5), ("C", 1)]
+    assert before < files_of(table.folder)
+
+
+def test_a_namespace_keeps_the_partitioning_that_it_was_created_with(spark, namespace, rows):
+    with scratch_namespace(spark, daily=True) as daily:
+        period = Namespace(spark, daily.name).period_of(F.lit(on("2025-01-31")))
+        assert tuples(spark.range(1).select(period)) == [(on("2025-01-31"),)]
+    monthly(namespace).append(rows((JANUARY, "A", 1)))
+    with pytest.raises(ValueError, match="partitioned by month"):
+        Namespace(spark, namespace.name, daily=True)
+
+
 def test_a_rewrite_that_stopped_with_its_old_files_gone_is_finished_once(namespace, rows, stopping):
     table = monthly(namespace)
     table.append(rows((JANUARY, "A", 1)))
@@ -139,6 +159,28 @@ def test_intermediate_results_go_to_the_shared_folder_and_can_be_short_lived(spa
     assert lasting.count() == 3
 
 
+def test_concurrent_steps_share_the_callers_job_group_and_scope(spark):
+    context = spark.sparkContext
+
+    def step():
+        return context.getLocalProperty("group"), materialize(spark.range(3)).inputFiles()
+
+    context.setLocalProperty("group", "reports")
+    with short_lived():
+        results = concurrently(spark, step, step)
+    context.setLocalProperty("group", None)
+    for group, files in results:
+        assert group == "reports"
+        assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
+def test_a_failed_step_is_reported_only_once_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -72,7 +72,7 @@ def run_roughly(harness, tables, stopping):
     deliver(0)
     harness.catch_up()
     deliver(1)
-    with stopping(harness.table):
+    with stopping(f"{harness.namespace.name}.{harness.table}"):
         harness.catch_up()
     harness.catch_up()
     harness.forget_commit(1)
@@ -83,18 +83,19 @@ def run_roughly(harness, tables, stopping):
 
 @pytest.fixture(scope="module")
 def final_tables(spark, odd_tables, odd_folder, tmp_path_factory, stopping, side_by_side):
-    def run(table):
+    def run(name):
+        table, _, layout = name.partition(" ")
         portfolio, inbox = Portfolio.load(spark, odd_folder), tmp_path_factory.mktemp(table)
-        with scratch_namespace(spark) as namespace:
+        with scratch_namespace(spark, daily=layout == "daily") as namespace:
             harness = Harness(table, inbox, portfolio, namespace)
             return run_roughly(harness, odd_tables, stopping).toArrow()
 
     return side_by_side(run)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", ["live_progress daily", "spike_alerts daily", *STATEMENTS])
 def test_a_roughly_treated_stream_ends_as_its_sql_states(final_tables, odd_folder, name):
-    expected = stated_result(odd_folder, STATEMENTS[name])
+    expected = stated_result(odd_folder, STATEMENTS[name.split()[0]])
     assert_same_rows(final_tables[name].result().select(expected.column_names), expected)
 
 

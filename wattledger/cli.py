@@ -111,6 +111,13 @@ def _esg(spark: SparkSession, options: Options) -> DataFrame:
     return reporting.write_esg_summary(*_open(spark, options)).orderBy("quarter_start")
 
 
+def _sign_off(spark: SparkSession, options: Options) -> DataFrame:
+    """Record that a person has approved the stored drafts of a report."""
+    portfolio, namespace = _open(spark, options)
+    facility = options.facility and _site_named(options.facility, portfolio.facilities)
+    return reporting.sign_off(namespace, options.report, options.approver, options.as_of, facility)
+
+
 def _reconcile(spark: SparkSession, options: Options) -> DataFrame:
     """Check every site's baseline-year emissions."""
     portfolio, namespace = _open(spark, options)
@@ -145,7 +152,7 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _open(spark: SparkSession, options: Options) -> tuple[Portfolio, Namespace]:
-    namespace = Namespace(spark, options.namespace, options.location)
+    namespace = Namespace(spark, options.namespace, options.location, options.daily)
     source = options.source or str(namespace.location)
     return Portfolio.load(spark, source, options.dated_factors), namespace
 
@@ -204,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         "report": _report,
         "review": _review,
         "esg": _esg,
+        "sign-off": _sign_off,
         "reconcile": _reconcile,
         "stream": _stream,
     }
@@ -223,8 +231,10 @@ def _add_job_arguments(jobs: dict[str, argparse.ArgumentParser]) -> None:
     every_job, now = " ".join(jobs), dt.datetime.now(dt.timezone.utc)
     add(every_job, "--namespace", required=True, help="where the job's tables are stored")
     add(every_job, "--location", help="the namespace's folder; default: in the warehouse")
+    add(every_job, "--daily", action="store_true", help="partition a new namespace by day")
     add(every_job, "--source", help=f"{_SOURCE_HELP}; default: the namespace itself")
-    add("load report review", "--as-of", type=_MOMENT, default=now, help="in UTC; default: now")
+    timed = "load report review sign-off"
+    add(timed, "--as-of", type=_MOMENT, default=now, help="in UTC; default: now")
     add(
         "validate merge-late refresh-totals stream",
         "--feeds",
@@ -242,9 +252,11 @@ def _add_job_arguments(jobs: dict[str, argparse.ArgumentParser]) -> None:
     add("targets", "--target-year", type=int, default=Goal.target_year)
     add("targets", "--reduction-pct", type=float, default=Goal.reduction_pct)
     add("compact", "month", type=_DATE, help="any day of the month")
-    add("report", "--facility", help="a site's id, or words that fit only one site")
+    add("report sign-off", "--facility", help="a site's id, or words that fit only one site")
     add("report", "--period", help='such as "Q1 2025"; default: the last calendar year')
     add("report", "--narrative", action="store_true", help="write prose instead of figures")
+    add("sign-off", "report", choices=reporting.DRAFT_TABLES)
+    add("sign-off", "--approver", required=True, help="who has read and approved the drafts")
     add("reconcile", "--strict", action="store_true", help="exit with 1 if a check fails")
     add("stream", "name", choices=STREAMS, help="the table to keep current")
     add("stream", "--every", help='an interval such as "5 minutes"')

@@ -11,6 +11,9 @@ KG_PER_TONNE = 1000
 HEATING_BASE_C = 18.0
 COOLING_BASE_C = 22.0
 
+# The total and the two scopes are rounded separately, so they may differ by this many tonnes.
+SCOPE_TOLERANCE = 0.002
+
 _GUARD_PLACES = 6
 
 
@@ -48,6 +51,12 @@ def rounded_sql(expression: str, places: int) -> str:
     return f"round(round({expression}, {places + _GUARD_PLACES}), {places})"
 
 
+def scopes_add_up(tolerance: float = SCOPE_TOLERANCE) -> Column:
+    """Whether a row's reported Scope 1 and Scope 2 tonnes add up to its total."""
+    # The difference is rounded, so that one lying exactly on the tolerance passes.
+    return F.expr("round(abs(total_tco2e - scope1_tco2e - scope2_tco2e), 3)") <= tolerance
+
+
 def source_kind() -> Column:
     """A reading's `source`, without regard to case and surrounding spaces."""
     return F.lower(F.trim("source"))

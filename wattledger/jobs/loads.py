@@ -171,7 +171,7 @@ def _has_ended(feed: Feed, now: dt.datetime) -> Column:
 
 
 def _latest_hour(feed: Feed, table: StoredTable) -> DataFrame:
-    """Where a table ends. Only its newest month is read."""
+    """Where a table ends. Only its newest partition is read."""
     return table.read(sorted(table.partitions())[-1:]).agg(F.max(feed.ts))
 
 

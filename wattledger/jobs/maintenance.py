@@ -15,6 +15,7 @@ from wattledger.operators.deliveries import (
 )
 from wattledger.operators.totals import ENERGY, energy_totals
 from wattledger.operators.weather import collapse_repeated_hours
+from wattledger.session import concurrently
 from wattledger.sources.merges import one_per_key, replace_keys, shared_keys, without_keys
 from wattledger.sources.namespace import Namespace
 from wattledger.sources.schemas import SCHEMAS
@@ -33,16 +34,19 @@ def validate_reading_feed(
     judged = materialize(judge_deliveries(deliveries, facilities))
     accepted = namespace.table("accepted_deliveries")
     quarantined = namespace.table("quarantined_deliveries")
-    accepted.overwrite(judged.where("verdict = 'ok'"))
-    quarantined.overwrite(judged.where("verdict != 'ok'"))
+    concurrently(
+        namespace.spark,
+        lambda: accepted.overwrite(judged.where("verdict = 'ok'")),
+        lambda: quarantined.overwrite(judged.where("verdict != 'ok'")),
+    )
     return accepted.read().unionByName(quarantined.read())
 
 
 def merge_late_readings(deliveries: DataFrame, namespace: Namespace) -> DataFrame:
     """Upsert late and corrected deliveries into the stored readings, which appends never revisit.
 
-    The last delivery of a meter-hour replaces all of its stored rows. Only the months that
-    deliveries fall in are rewritten. Returns each site-month's totals, with what changed in it.
+    The last delivery of a meter-hour replaces all of its stored rows. Only the partitions in which
+    that happens are rewritten. Returns each site-month's totals, with what changed in it.
     """
     table = READINGS.stored_in(namespace)
     winners = materialize(READINGS.latest_rows(READINGS.usable(deliveries)))
@@ -56,7 +60,7 @@ def merge_late_readings(deliveries: DataFrame, namespace: Namespace) -> DataFram
             F.expr("count(is_stored) AS n_replaced"),
         )
     )
-    replace_keys(table, winners.select(*READINGS.key), winners)
+    replace_keys(table, replaced, winners)
     return (
         energy_totals(table.read(), month=month)
         .join(changes, _SITE_MONTH, "left")
@@ -80,10 +84,11 @@ def compact_month(namespace: Namespace, month: dt.date) -> None:
     """Merge the many small files that hourly loads leave in a month of readings and weather.
 
     Each new file holds one range of meters or cities. A lookup then skips the other files, and a
-    task can sum a meter's whole month before anything is shuffled.
+    task can sum all of a meter's hours there before anything is shuffled.
     """
     for feed in FEEDS:
-        feed.stored_in(namespace).compact(month.replace(day=1), feed.key)
+        table = feed.stored_in(namespace)
+        table.compact(table.partitions(months=[month]), feed.key)
 
 
 def refresh_monthly_totals(

@@ -1,18 +1,23 @@
-"""Writing reports as stored tables. Each run replaces the last, and returns what it wrote."""
+"""Writing reports as stored tables, and signing them off. A new draft replaces the last."""
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import utc
 from wattledger.operators import emissions, leaderboard, quality, reports
 from wattledger.portfolio import Portfolio
+from wattledger.session import concurrently
 from wattledger.sources.namespace import Namespace
 from wattledger.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+DRAFT_TABLES = ("facility_reports", "narrative_reports", "quarterly_esg_summary")
+
 
 def write_facility_reports(
     portfolio: Portfolio,
@@ -48,11 +53,14 @@ def write_portfolio_review(
     """
     sites = materialize(leaderboard.standings(portfolio, as_of))
     review = materialize(reports.portfolio_review(portfolio, sites, as_of))
-    ranked = review.where("data_gap IS NULL").orderBy("gap_rank")
-    _write(namespace, "review_summary", leaderboard.portfolio_summary(sites))
-    return _write(namespace, "review_leaderboard", ranked).unionByName(
-        _write(namespace, "review_data_gaps", review.where("data_gap IS NOT NULL"))
-    )
+    tables = {
+        "review_leaderboard": review.where("data_gap IS NULL").orderBy("gap_rank"),
+        "review_data_gaps": review.where("data_gap IS NOT NULL"),
+        "review_summary": leaderboard.portfolio_summary(sites),
+    }
+    writes = (partial(_write, namespace, name, rows) for name, rows in tables.items())
+    ranked, unranked, _ = concurrently(namespace.spark, *writes)
+    return ranked.unionByName(unranked)
 
 
 def write_esg_summary(portfolio: Portfolio, namespace: Namespace) -> DataFrame:
@@ -75,6 +83,26 @@ def write_reconciliation(portfolio: Portfolio, namespace: Namespace) -> DataFram
     return sites
 
 
+def sign_off(
+    namespace: Namespace, report: str, approver: str, now: dt.datetime, facility: str | None = None
+) -> DataFrame:
+    """Record a person's approval of the stored drafts, or of one site's, and return those rows.
+
+    They are added to `final_<report>`, which is never overwritten: a draft that has changed since
+    it was signed is added beside its earlier version, and an unchanged one isn't added again.
+    """
+    drafts = namespace.table(report).read().withColumn("status", F.lit(reports.FINAL))
+    if facility is not None:
+        drafts = drafts.where(F.col("facility_id") == facility)
+    final = namespace.table(f"final_{report}")
+    if final.has_files():
+        drafts = drafts.subtract(final.read().select(*drafts.columns))
+    signature = {"approver": F.lit(approver), "signed_at": utc.instant(now)}
+    signed = materialize(drafts.withColumns(signature))
+    final.append(signed)
+    return signed
+
+
 def _write(namespace: Namespace, name: str, rows: DataFrame) -> DataFrame:
     table = namespace.table(name)
     table.overwrite(rows)

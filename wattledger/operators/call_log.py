@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import responses, utc
+from wattledger.functions.energy import scopes_add_up
 from wattledger.functions.responses import json_number, json_string, whole_json
 from wattledger.functions.text import iso_date
-from wattledger.operators.totals import ENERGY
+from wattledger.operators.totals import ENERGY, TONNES
 
 # The lookups whose answer to "no data" could pass for a real result.
 GUARDED_TOOLS = ("compute_emissions", "query_energy", "target_progress")
@@ -44,17 +45,12 @@ def flag_silent_results(calls: DataFrame) -> DataFrame:
 def unwrap_logged_series(calls: DataFrame) -> DataFrame:
     """The monthly rows in the logged responses of `query_energy`, numbered within their call.
 
-    A response is an envelope whose first cell holds the series as JSON text, possibly wrapped once
-    more in a list of text parts. One that can't be read gives no rows.
+    A response that can't be read gives no rows.
     """
-    logged = calls.where("tool_name = 'query_energy'").select("call_id", "tool_response").distinct()
-    envelope = F.coalesce(whole_json(json_string("response", "$[0].text")), "response")
-    series = whole_json(json_string("envelope", "$.rows[0][0]")).try_cast("array<variant>")
     entries = F.when(F.forall("series", responses.is_json_object), F.col("series"))
     return (
-        logged.withColumn("response", whole_json("tool_response"))
-        .withColumn("envelope", envelope)
-        .withColumn("series", series)
+        _logged_results(calls, "query_energy")
+        .withColumn("series", F.col("result").try_cast("array<variant>"))
         .select("call_id", F.posexplode(entries).alias("position", "entry"))
         .select(
             "call_id",
@@ -65,6 +61,28 @@ def unwrap_logged_series(calls: DataFrame) -> DataFrame:
     )
 
 
+def check_logged_emissions(calls: DataFrame) -> DataFrame:
+    """The figures in each logged response of `compute_emissions`, and whether they can be quoted.
+
+    The `verdict` is the first of `unreadable` (a figure is missing), `no_data` (all are zero),
+    `negative`, `scopes_differ` (the two don't add up to the total) and `ok`.
+    """
+    figures = (*TONNES, *ENERGY)
+    least, greatest = F.least(*figures), F.greatest(*figures)
+    verdict = (
+        F.when(F.greatest(*map(F.isnull, figures)), "unreadable")
+        .when((least == 0) & (greatest == 0), "no_data")
+        .when(least < 0, "negative")
+        .when(scopes_add_up(), "ok")
+        .otherwise("scopes_differ")
+    )
+    return (
+        _logged_results(calls, "compute_emissions")
+        .select("call_id", *(json_number("result", f"$.{name}").alias(name) for name in figures))
+        .withColumn("verdict", verdict)
+    )
+
+
 def tool_call_audit(calls: DataFrame, facilities: DataFrame) -> DataFrame:
     """Per month, caller and function: calls, sites, calls for unknown sites, and repeated calls."""
     group = "month", "caller", "tool_name"
@@ -96,3 +114,20 @@ def tool_call_audit(calls: DataFrame, facilities: DataFrame) -> DataFrame:
         F.expr("min(first_at) AS first_at"),
         F.expr("max(last_at) AS last_at"),
     )
+
+
+def _logged_results(calls: DataFrame, tool: str) -> DataFrame:
+    """Each call of a lookup with its `result` as a variant, null if that can't be read.
+
+    A response is an envelope whose first cell holds the result as JSON text, possibly wrapped once
+    more in a list of text parts.
+    """
+    envelope = F.coalesce(whole_json(json_string("response", "$[0].text")), "response")
+    return (
+        calls.where(F.col("tool_name") == tool)
+        .select("call_id", "tool_response")
+        .distinct()
+        .withColumn("response", whole_json("tool_response"))
+        .withColumn("envelope", envelope)
+        .select("call_id", whole_json(json_string("envelope", "$.rows[0][0]")).alias("result"))
+    )

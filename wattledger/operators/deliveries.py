@@ -4,17 +4,21 @@ Rows with one `delivery_id` are copies. An hour may also be delivered again unde
 correction.
 """
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import READING_SOURCES, has_negative_value, source_kind
+from wattledger.functions.energy import READING_SOURCES, has_negative_value, rounded, source_kind
 from wattledger.operators.weather import with_degree_hours
+from wattledger.portfolio import Portfolio
 from wattledger.sources.merges import one_per_key
 from wattledger.sources.namespace import Namespace, StoredTable
 from wattledger.sources.schemas import SCHEMAS
+from wattledger.sources.workspace import materialize
 
 ARRIVAL_ORDER = ("received_ts", "delivery_id")
 
@@ -52,8 +56,8 @@ class Feed:
         return latest.select(*SCHEMAS[self.table])
 
     def stored_in(self, namespace: Namespace, name: str | None = None) -> StoredTable:
-        """The stored table, or another one that is partitioned by month like it."""
-        return namespace.table(name or self.table, utc.month_of(self.ts))
+        """The stored table, or another one that is partitioned like it."""
+        return namespace.table(name or self.table, namespace.period_of(utc.day_of(self.ts)))
 
 
 READINGS = Feed("reading_feed", "energy_readings", ("facility_id", "meter_id"), "reading_ts")
@@ -94,6 +98,36 @@ def judge_deliveries(deliveries: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
+def late_reading_impact(deliveries: DataFrame, portfolio: Portfolio, through: dt.date) -> DataFrame:
+    """What merging a feed would do to the tonnes already reported for the days up to `through`.
+
+    One row per site and year that a delivery reaches back into, with its `n_late_hours` and its
+    tonnes as `reported` and as `revised`. Nothing is merged, so this can be looked at beforehand.
+    """
+    is_reported = F.col("reading_ts") < utc.instant(through + dt.timedelta(days=1))
+    late = materialize(READINGS.latest_rows(READINGS.usable(deliveries).where(is_reported)))
+    stored = portfolio.readings.where(is_reported).select(*late.columns)
+    parts = {"stored": stored, "late": late, "replaced": stored.join(late, READINGS.key, "semi")}
+    labelled = (part.withColumn("part", F.lit(name)) for name, part in parts.items())
+    rows = reduce(DataFrame.unionByName, labelled)
+    totals = portfolio.emission_totals(rows, year=utc.year_of("reading_ts"), part=F.col("part"))
+
+    def tonnes(part: str) -> Column:
+        return F.expr(f"zeroifnull(sum(total_tco2e) FILTER (WHERE part = '{part}'))")
+
+    change = tonnes("late") - tonnes("replaced")
+    return (
+        totals.where("is_counted")
+        .groupBy("facility_id", "year")
+        .agg(
+            F.expr("sum(n_readings) FILTER (WHERE part = 'late') AS n_late_hours"),
+            rounded(tonnes("stored"), 3).alias("reported_tco2e"),
+            rounded(tonnes("stored") + change, 3).alias("revised_tco2e"),
+        )
+        .where("n_late_hours > 0")
+    )
+
+
 def delivered_degree_hours(deliveries: DataFrame) -> DataFrame:
     """One row per temperature delivery, with its heating and cooling degree-hours."""
     columns = "delivery_id", "city", "weather_ts", "temp_c"

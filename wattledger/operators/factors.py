@@ -7,7 +7,6 @@ electricity is Scope 2.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import utc
 from wattledger.functions.energy import FUELS, KG_PER_TONNE
 
 
@@ -30,32 +29,24 @@ def with_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:
     return rows
 
 
-def factor_calendar(history: DataFrame, readings: DataFrame) -> DataFrame:
-    """Both factors of each region on each `factor_day` between the first and the last reading.
+def factor_calendar(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Both factors of each region on each `factor_day` that occurs in `rows`.
 
     Of overlapping versions the latest `valid_from` wins, then the greatest factor. Settling that
     per day turns a range join into a lookup that can't multiply readings.
     """
-    reach = readings.agg(
-        F.struct(
-            utc.day_of(F.min("reading_ts")).alias("first_day"),
-            utc.day_of(F.max("reading_ts")).alias("last_day"),
-        )
-    )
-    first_day = F.greatest("valid_from", "reach.first_day")
-    last_day = F.least("valid_to", "reach.last_day")
-    days = (
-        history.withColumn("reach", reach.scalar())
-        .where(F.isnotnull("reach.last_day") & (first_day <= last_day))
-        .withColumn("day", F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))))
+    needed = rows.select("factor_day").distinct().agg(F.collect_list("factor_day"))
+    valid = F.expr("filter(days, day -> day BETWEEN valid_from AND coalesce(valid_to, day))")
+    # The calendar bounds the list of days.
+    days = history.withColumn("days", needed.scalar()).select(
+        "grid_region", "fuel", "valid_from", "kgco2e_per_kwh", F.explode(valid).alias("factor_day")
     )
 
     def winner(fuel: str) -> Column:
         version = F.when(F.col("fuel") == fuel, F.struct("valid_from", "kgco2e_per_kwh"))
         return F.max(version)["kgco2e_per_kwh"].alias(f"{fuel}_factor")
 
-    factor_day = F.date_from_unix_date("day").alias("factor_day")
-    return days.groupBy("grid_region", factor_day).agg(*map(winner, FUELS))
+    return days.groupBy("grid_region", "factor_day").agg(*map(winner, FUELS))
 
 
 def with_dated_factors(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def with_hourly_weather(
     blocks = (
         pack_hours(readings, keys, "reading_ts", energy, hours)
         .join(facilities.select("facility_id", "city"), "facility_id", "left")
-        .join(pack_hours(weather, ["city"], "weather_ts", means, hours), ["city", "block"], "left")
+        .join(pack_hours(weather, ["city"], "weather_ts", means, hours), ["block", "city"], "left")
     )
     return (
         blocks.withColumn("slot", F.explode(F.lit(list(range(hours)))))

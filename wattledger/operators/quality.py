@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import has_both_values, has_negative_value, is_estimate
+from wattledger.functions.energy import (
+    SCOPE_TOLERANCE,
+    has_both_values,
+    has_negative_value,
+    is_estimate,
+    scopes_add_up,
+)
 from wattledger.operators.emissions import reported_figures
 from wattledger.operators.hourly import pack_hours, present_hours, resumptions
 from wattledger.operators.targets import Goal, site_targets
@@ -26,7 +32,7 @@ RECONCILIATION_CHECKS = ("non_negative", "scopes_add_up", "baseline_agrees")
 def reconcile_emissions(
     portfolio: Portfolio,
     default_year: int = Goal.baseline_year,
-    scope_tolerance: float = 0.002,
+    scope_tolerance: float = SCOPE_TOLERANCE,
     baseline_tolerance: float = 1.5,
 ) -> DataFrame:
     """Check every listed site's emissions in its baseline year. Tolerances are in tonnes.
@@ -49,8 +55,7 @@ def reconcile_emissions(
         .groupBy("facility_id", "year")
         .agg(*merged_measures(totals), n_negative)
     )
-    # Differences are rounded, so that one lying exactly on a tolerance passes.
-    scope_gap = F.expr("round(abs(total_tco2e - scope1_tco2e - scope2_tco2e), 3)")
+    # The difference is rounded, so that one lying exactly on the tolerance passes.
     baseline_gap = F.expr("round(abs(total_tco2e - declared_tco2e), 8)")
     return (
         sites.join(years, ["facility_id", "year"], "left")
@@ -61,7 +66,7 @@ def reconcile_emissions(
             "declared_tco2e",
             F.zeroifnull("n_negative").alias("n_negative"),
             (F.least(*TONNES) >= 0).alias("non_negative"),
-            (scope_gap <= scope_tolerance).alias("scopes_add_up"),
+            scopes_add_up(scope_tolerance).alias("scopes_add_up"),
             (baseline_gap <= baseline_tolerance).alias("baseline_agrees"),
         )
     )

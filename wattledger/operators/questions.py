@@ -3,17 +3,18 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import rounded
 from wattledger.functions.text import labelled_period, tidy_label
-from wattledger.operators.anomalies import diagnose_anomalies, lead_episodes, yoy_energy
+from wattledger.functions.wording import narrative
 from wattledger.operators.coverage import emissions_with_fallback, window_coverage
 from wattledger.operators.facilities import resolve_facilities
 from wattledger.operators.leaderboard import standings
 from wattledger.operators.ordering import carry_forward
+from wattledger.operators.reports import energy_findings, site_findings
 from wattledger.operators.requests import WINDOW, answer_once
 from wattledger.operators.totals import ENERGY
 from wattledger.portfolio import Portfolio
@@ -114,26 +115,37 @@ def answer_diagnosis_questions(questions: DataFrame, portfolio: Portfolio) -> Da
 
     Without one the `outcome` is `clean`, or `insufficient_history` if no month can be compared.
     """
-    episodes = materialize(
-        diagnose_anomalies(portfolio.months, portfolio.weather, portfolio.facilities)
-    )
-    compared = materialize(
-        yoy_energy(portfolio.months).where("ratio IS NOT NULL").select("facility_id", "month")
-    )
     figures = ["fuel", "first_month", "last_month", "energy_change", "weather_change", "confidence"]
 
     def answer(windows: DataFrame) -> DataFrame:
-        comparable = windows.join(compared, "facility_id").where(_overlaps("month", "month"))
-        within = windows.join(episodes, "facility_id").where(_overlaps("first_month", "last_month"))
         return (
-            comparable.select(*WINDOW)
-            .distinct()
-            .join(lead_episodes(within, WINDOW), list(WINDOW), "left")
-            .select(*WINDOW, F.coalesce("diagnosis", F.lit("clean")).alias("outcome"), *figures)
+            energy_findings(portfolio.months, portfolio.weather, portfolio.facilities, windows)
+            .withColumn("confidence", F.expr("if(n_episodes > 0, confidence, NULL)"))
+            .selectExpr(*WINDOW, "diagnosis AS outcome", *figures)
         )
 
     answered = answer_once(_asked(questions, portfolio, "diagnose"), WINDOW, answer)
-    return _unless_unclear(answered.fillna({"outcome": "insufficient_history"}), figures)
+    return _unless_unclear(answered, figures)
+
+
+def answer_report_questions(
+    questions: DataFrame, portfolio: Portfolio, as_of: dt.datetime
+) -> DataFrame:
+    """Answer "write me a report" with a draft `narrative` for the site and period asked about.
+
+    The `outcome` is the report's caveat, `partial` or `no_data`, or else `ok`.
+    """
+    figures = ["total_tco2e", "diagnosis", "gap_pp", "on_track", "narrative"]
+
+    def answer(windows: DataFrame) -> DataFrame:
+        return (
+            site_findings(portfolio, as_of, windows)
+            .withColumn("narrative", narrative())
+            .selectExpr(*WINDOW, "coalesce(caveat, 'ok') AS outcome", *figures)
+        )
+
+    answered = answer_once(_asked(questions, portfolio, "report"), WINDOW, answer)
+    return _unless_unclear(answered, figures)
 
 
 def _asked(questions: DataFrame, portfolio: Portfolio, intent: str) -> DataFrame:
@@ -141,10 +153,6 @@ def _asked(questions: DataFrame, portfolio: Portfolio, intent: str) -> DataFrame
     return materialize(resolved.where(F.col("intent") == intent).drop("intent"))
 
 
-def _overlaps(first_month: str, last_month: str) -> Column:
-    return F.expr(f"{first_month} <= end_date AND last_day({last_month}) >= start_date")
-
-
 def _unless_unclear(answered: DataFrame, figures: Sequence[str]) -> DataFrame:
     ask = F.when(F.isnull("facility_id"), "ask_facility").when(F.isnull("start_date"), "ask_period")
     return answered.select(

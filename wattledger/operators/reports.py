@@ -25,6 +25,7 @@ from wattledger.operators.leaderboard import (
     target_leaderboard,
 )
 from wattledger.operators.ordering import with_position
+from wattledger.operators.requests import WINDOW
 from wattledger.operators.totals import merged_measures
 from wattledger.periods import last_calendar_year, last_twelve_months
 from wattledger.portfolio import Portfolio
@@ -32,9 +33,13 @@ from wattledger.sources.workspace import materialize
 
 # No report is final until a person has signed it off.
 DRAFT = "DRAFT"
+FINAL = "FINAL"
 
 Period = tuple[dt.date, dt.date]
 
+# One period for all sites, or distinct rows of `facility_id`, `start_date` and `end_date`.
+Periods = Period | DataFrame
+
 _VERDICT = ("pct_reduction_so_far", "required_reduction_by_now_pct", "gap_pp", "on_track")
 _EPISODE = ("fuel", "shape", "first_month", "last_month", "energy_change", "weather_change")
 
@@ -64,26 +69,25 @@ def emissions_findings(portfolio: Portfolio, as_of: dt.datetime) -> DataFrame:
 
 
 def energy_findings(
-    months: DataFrame, weather: DataFrame, facilities: DataFrame, period: Period
+    months: DataFrame, weather: DataFrame, facilities: DataFrame, periods: Periods
 ) -> DataFrame:
-    """Each listed site's leading anomaly in a period, with its weather check and diagnosis.
+    """Per listed site and period, the leading anomaly with its weather check and diagnosis.
 
     A site without one is `clean`, or has `insufficient_history` if no month could be compared.
     """
-    start, end = period
     compared = (
-        yoy_energy(months)
-        .where(F.isnotnull("ratio") & F.col("month").between(start.replace(day=1), end))
-        .groupBy("facility_id")
+        _per_period(yoy_energy(months).where("ratio IS NOT NULL"), periods)
+        .where("month <= end_date AND last_day(month) >= start_date")
+        .groupBy(*WINDOW)
         .agg(F.count_distinct("month").alias("months_compared"))
     )
-    leads = _site_leads(diagnose_anomalies(months, weather, facilities), period)
+    leads = _period_leads(diagnose_anomalies(months, weather, facilities), periods)
     return (
-        facilities.select("facility_id")
-        .join(compared, "facility_id", "left")
-        .join(leads, "facility_id", "left")
+        _per_period(facilities.select("facility_id"), periods)
+        .join(compared, list(WINDOW), "left")
+        .join(leads, list(WINDOW), "left")
         .selectExpr(
-            "facility_id",
+            *WINDOW,
             "int(zeroifnull(months_compared)) AS months_compared",
             "int(zeroifnull(n_episodes)) AS n_episodes",
             *_EPISODE,
@@ -101,7 +105,7 @@ def facility_report(
     It covers the site's full months within the period. `caveat` says if those are only part of it
     or if there are none, and `takeaway` sums the row up in a line.
     """
-    return _all_findings(portfolio, as_of, period).select(
+    return site_findings(portfolio, as_of, period or last_calendar_year(as_of)).select(
         "facility_id",
         "name",
         F.lit(DRAFT).alias("status"),
@@ -123,7 +127,7 @@ def narrative_report(
 
     The text is filled in from templates, so it can't hold a figure that the findings lack.
     """
-    return _all_findings(portfolio, as_of, period).select(
+    return site_findings(portfolio, as_of, period or last_calendar_year(as_of)).select(
         "facility_id",
         "name",
         F.lit(DRAFT).alias("status"),
@@ -139,7 +143,7 @@ def portfolio_review(portfolio: Portfolio, sites: DataFrame, as_of: dt.datetime)
     """
     episodes = diagnose_anomalies(portfolio.months, portfolio.weather, portfolio.facilities)
     unexplained = materialize(episodes).where("diagnosis != 'weather_driven'")
-    leads = _site_leads(unexplained, last_twelve_months(as_of))
+    leads = _period_leads(unexplained, last_twelve_months(as_of))
     on_track = sites.selectExpr("count_if(data_gap IS NULL AND on_track)")
     return (
         target_leaderboard(sites)
@@ -194,19 +198,17 @@ def maintenance_proposals(portfolio: Portfolio) -> DataFrame:
     return with_position(proposals, order, "priority")
 
 
-def _site_leads(episodes: DataFrame, period: Period) -> DataFrame:
-    start, end = period
-    overlaps = (F.col("first_month") <= end) & (F.last_day("last_month") >= start)
-    return lead_episodes(episodes.where(overlaps), ["facility_id"])
+def site_findings(portfolio: Portfolio, as_of: dt.datetime, periods: Periods) -> DataFrame:
+    """All that a report says, per listed site and period.
 
-
-def _all_findings(portfolio: Portfolio, as_of: dt.datetime, period: Period | None) -> DataFrame:
-    """Per listed site: its standing, the emissions of its full months, and its energy findings."""
-    start, end = period = period or last_calendar_year(as_of)
+    That is the site's standing, the emissions of its full months in the period, its energy
+    findings and a `caveat`.
+    """
     months = portfolio.months
     emissions = (
-        months.where(F.col("is_full") & (F.col("month") >= start) & (F.last_day("month") <= end))
-        .groupBy("facility_id")
+        _per_period(months, periods)
+        .where("is_full AND month >= start_date AND last_day(month) <= end_date")
+        .groupBy(*WINDOW)
         .agg(
             F.min("month").alias("period_start"),
             F.last_day(F.max("month")).alias("period_end"),
@@ -215,13 +217,25 @@ def _all_findings(portfolio: Portfolio, as_of: dt.datetime, period: Period | Non
     )
     is_counted = F.col("is_counted")
     figures = {name: F.when(is_counted, figure) for name, figure in reported_figures().items()}
-    is_partial = (F.col("period_start") != start) | (F.col("period_end") != end)
+    is_partial = F.expr("period_start != start_date OR period_end != end_date")
     caveat = F.when(F.isnull("total_tco2e"), "no_data").when(is_partial, "partial")
-    analysis = energy_findings(months, portfolio.weather, portfolio.facilities, period)
+    sites = standings(portfolio, as_of).withColumnRenamed("status", "feed_status")
     return (
-        standings(portfolio, as_of)
-        .withColumnRenamed("status", "feed_status")
-        .join(emissions.withColumns(figures), "facility_id", "left")
-        .join(analysis, "facility_id")
+        energy_findings(months, portfolio.weather, portfolio.facilities, periods)
+        .join(emissions.withColumns(figures), list(WINDOW), "left")
+        .join(sites, "facility_id")
         .withColumn("caveat", caveat)
     )
+
+
+def _per_period(rows: DataFrame, periods: Periods) -> DataFrame:
+    """Each site's rows, once for each of its periods and with that period's dates."""
+    if isinstance(periods, DataFrame):
+        return rows.join(periods, "facility_id")
+    start, end = periods
+    return rows.withColumns({"start_date": F.lit(start), "end_date": F.lit(end)})
+
+
+def _period_leads(episodes: DataFrame, periods: Periods) -> DataFrame:
+    overlaps = "first_month <= end_date AND last_day(last_month) >= start_date"
+    return lead_episodes(_per_period(episodes, periods).where(overlaps), WINDOW)

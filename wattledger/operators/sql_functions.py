@@ -17,12 +17,15 @@ _SITE_AND_DATES = (
 )
 
 
-def register_sql_functions(portfolio: Portfolio) -> None:
+def register_sql_functions(portfolio: Portfolio, max_listed: int = 1_000_000) -> None:
     """Define the lookups over a portfolio for the rest of its session, replacing earlier ones.
 
     They are `list_facilities()`, `target_progress(facility)`, and `query_energy`, `query_weather`
     and `compute_emissions`, each of `(facility, start_date, end_date)`. A call for one site reads
     only that site's readings. Define them again after a load, for them to see its files.
+
+    `list_facilities()` is a single value, so it first counts the sites and refuses to gather more
+    than `max_listed`. The query of the same name lists any number of them.
     """
     spark = portfolio.facilities.sparkSession
     cities = portfolio.facilities.select("facility_id", "city")
@@ -41,10 +44,12 @@ def register_sql_functions(portfolio: Portfolio) -> None:
             f"COMMENT '{comment}' RETURN ({body})"
         )
 
+    fits = f"assert_true(count(*) <= {max_listed}, 'Too many sites for one value') IS NULL"
     define(
         "list_facilities()",
         "All sites in id order, as one JSON array. For a large portfolio, query the table instead.",
-        _array_query(LISTED_COLUMNS, "wattledger_sites"),
+        f"{_array_query(LISTED_COLUMNS, 'wattledger_sites')} "
+        f"WHERE (SELECT {fits} FROM wattledger_sites)",
     )
     define(
         f"query_energy({_SITE_AND_DATES})",

@@ -52,12 +52,13 @@ def facility_weather(weather: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every weather row, once for each site in its city.
 
     A city's hours are joined month by month, so that a city with many sites is spread over tasks.
+    The join is always shuffled: Spark can then split such a city's sites further.
     """
     hours = weather.withColumn("month", utc.month_of("weather_ts"))
     city_months = materialize(hours.select("city", "month").distinct())
     site_months = materialize(facilities.select("facility_id", "city").join(city_months, "city"))
     return (
-        hours.repartition("city", "month")
+        hours.hint("merge")
         .join(site_months, ["city", "month"])
         .select("facility_id", "city", "weather_ts", "temp_c", *DEGREE_HOURS)
     )

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import loads, maintenance
+from wattledger.operators import deliveries
 from wattledger.operators.deliveries import READINGS, WEATHER
-from wattledger.plans.defaults import APPEND_TIME, AS_OF
+from wattledger.plans.defaults import APPEND_TIME, AS_OF, YEAR_END
 from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
 from wattledger.sources.namespace import Namespace, scratch_namespace
@@ -59,6 +60,12 @@ def validate_reading_feed(spark: SparkSession, source: str) -> DataFrame:
     return trial_run(spark, source, job)
 
 
+def late_reading_impact(spark: SparkSession, source: str, *, end: dt.date = YEAR_END) -> DataFrame:
+    """How the meter feed's late and corrected hours would change the years already reported."""
+    portfolio = Portfolio.load(spark, source)
+    return deliveries.late_reading_impact(portfolio.table("reading_feed"), portfolio, end)
+
+
 def merge_late_readings(spark: SparkSession, source: str) -> DataFrame:
     """Upsert the meter feed into a copy of the readings, and total each site-month."""
 

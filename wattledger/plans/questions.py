@@ -8,6 +8,7 @@ from wattledger.operators import call_log, coverage, facilities, lookups, questi
 from wattledger.operators.sql_functions import register_sql_functions
 from wattledger.plans.defaults import AS_OF, PRIOR_YEAR_START, YEAR_END, YEAR_START
 from wattledger.portfolio import Portfolio
+from wattledger.session import concurrently
 from wattledger.sources.readers import read_table
 
 
@@ -52,6 +53,14 @@ def answer_diagnosis_questions(spark: SparkSession, source: str) -> DataFrame:
     return questions.answer_diagnosis_questions(portfolio.table("questions"), portfolio)
 
 
+def answer_report_questions(
+    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Typed requests for a report answered with a draft for the site and period asked about."""
+    portfolio = Portfolio.load(spark, source)
+    return questions.answer_report_questions(portfolio.table("questions"), portfolio, as_of)
+
+
 def window_coverage(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Whether readings cover each requested window, and why not."""
     portfolio = Portfolio.load(spark, source)
@@ -70,8 +79,11 @@ def emissions_with_fallback(spark: SparkSession, source: str) -> DataFrame:
 def answer_function_calls(spark: SparkSession, source: str) -> DataFrame:
     """Define the five lookups as SQL functions, and answer every requested call in JSON."""
     portfolio = Portfolio.load(spark, source)
-    register_sql_functions(portfolio)
-    answered = lookups.answer_function_calls(portfolio.table("window_requests"), portfolio)
+    answered, _ = concurrently(
+        spark,
+        lambda: lookups.answer_function_calls(portfolio.table("window_requests"), portfolio),
+        lambda: register_sql_functions(portfolio),
+    )
     return answered.select("request_id", "payload", "n_entries", "headline")
 
 
@@ -109,6 +121,11 @@ def unwrap_logged_series(spark: SparkSession, source: str) -> DataFrame:
     return call_log.unwrap_logged_series(read_table(spark, source, "tool_calls"))
 
 
+def check_logged_emissions(spark: SparkSession, source: str) -> DataFrame:
+    """Logged emissions as typed figures, and whether each set of them can be quoted."""
+    return call_log.check_logged_emissions(read_table(spark, source, "tool_calls"))
+
+
 def tool_call_audit(spark: SparkSession, source: str) -> DataFrame:
     """Who called which function each month, and how often for unknown sites or repeatedly."""
     portfolio = Portfolio.load(spark, source)

@@ -26,7 +26,8 @@ def energy_findings(spark: SparkSession, source: str, *, as_of: dt.datetime = AS
     """Each site's leading anomaly of the last calendar year, with its diagnosis."""
     portfolio = Portfolio.load(spark, source)
     months, year = materialize(site_months(portfolio.readings)), last_calendar_year(as_of)
-    return reports.energy_findings(months, portfolio.weather, portfolio.facilities, year)
+    findings = reports.energy_findings(months, portfolio.weather, portfolio.facilities, year)
+    return findings.drop("start_date", "end_date")
 
 
 def facility_report(

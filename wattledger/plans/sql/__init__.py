@@ -1,8 +1,8 @@
 """What each query returns, stated in plain DuckDB SQL over the input tables.
 
 These statements favour being obviously right over being fast, and share no logic with the Spark
-code, which the tests compare with them. A file can build on others by naming them in a
-`-- uses:` line.
+code, which the tests compare with them. A file can build on others by naming them in
+`-- uses:` lines.
 """
 
 import re
@@ -25,6 +25,6 @@ def _text(name: str) -> str:
 
 
 def _dependencies(name: str) -> list[str]:
-    declared = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
-    direct = declared.group(1).split(", ") if declared else []
+    declared = re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
+    direct = [used for line in declared for used in line.split(", ")]
     return list(dict.fromkeys(part for used in direct for part in (*_dependencies(used), used)))

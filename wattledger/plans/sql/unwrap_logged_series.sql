@@ -1,17 +1,9 @@
--- uses: logged_calls
-WITH envelopes AS (
-    SELECT call_id, try_cast(tool_response AS JSON) AS response,
-           if(json_type(response, '$[0].text') = 'VARCHAR',
-              try_cast(response ->> '$[0].text' AS JSON), response) AS envelope,
-           if(json_type(envelope, '$.rows[0][0]') = 'VARCHAR',
-              try_cast(envelope ->> '$.rows[0][0]' AS JSON), NULL) AS series
-    FROM logged_calls WHERE tool_name = 'query_energy'
-),
-entries AS (
-    SELECT call_id, unnest(series -> '$[*]') AS entry,
-           generate_subscripts(series -> '$[*]', 1)::INT AS entry_no
-    FROM envelopes
-    WHERE list_distinct(json_type(series, '$[*]')) = ['OBJECT']
+-- uses: logged_results
+WITH entries AS (
+    SELECT call_id, unnest(result -> '$[*]') AS entry,
+           generate_subscripts(result -> '$[*]', 1)::INT AS entry_no
+    FROM logged_results
+    WHERE tool_name = 'query_energy' AND list_distinct(json_type(result, '$[*]')) = ['OBJECT']
 )
 SELECT call_id, entry_no,
        if(regexp_full_match(entry ->> 'month', '\d{4}-\d\d-\d\d'),

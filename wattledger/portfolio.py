@@ -74,12 +74,9 @@ class Portfolio:
         located = factors.with_region(rows, self.facilities)
         return factors.with_factors(located, self.table("emission_factors"))
 
-    def with_dated_factors(self, rows: DataFrame, readings: DataFrame) -> DataFrame:
-        """Add the region of each row's site and the two factors valid there on its `factor_day`.
-
-        `readings` are those that the rows were made from; they tell which days are needed.
-        """
-        calendar = materialize(factors.factor_calendar(self.table("factor_history"), readings))
+    def with_dated_factors(self, rows: DataFrame) -> DataFrame:
+        """Add the region of each row's site and the two factors valid there on its `factor_day`."""
+        calendar = materialize(factors.factor_calendar(self.table("factor_history"), rows))
         return factors.with_dated_factors(factors.with_region(rows, self.facilities), calendar)
 
     def emission_totals(self, readings: DataFrame, **keys: Column) -> DataFrame:
@@ -90,7 +87,7 @@ class Portfolio:
         if not self.dated_factors:
             return factors.with_tonnes(self.with_factors(totals.energy_totals(readings, **keys)))
         days = totals.energy_totals(readings, factor_day=utc.day_of("reading_ts"), **keys)
-        priced = factors.with_tonnes(self.with_dated_factors(days, readings))
+        priced = factors.with_tonnes(self.with_dated_factors(days))
         return totals.merge_totals(priced, "facility_id", *keys)
 
     def daily_totals(self, readings: DataFrame) -> DataFrame:

@@ -55,23 +55,36 @@ def insert_missing(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> N
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Drop the stored rows that have one of `keys`, and add `rows`.
 
-    In a table with partitions, `rows` must have a row in each partition that `keys` fall in.
+    Only the partitions that `keys` fall in are rewritten, and `rows` must have a row in each of
+    them. Elsewhere the rows are just appended.
     """
-    if table.has_files():
-        table.rewrite(rows, kept=without_keys(table.neighbours_of(rows), keys))
-    else:
+    if not table.has_files():
         table.append(rows)
+    elif table.partition is None:
+        table.rewrite(rows, kept=without_keys(table.read(), keys))
+    else:
+        shrinking = table.partitions_of(keys)
+        is_rewritten = table.partition.isin(*shrinking)
+        if shrinking:
+            table.rewrite(rows.where(is_rewritten), kept=without_keys(table.read(shrinking), keys))
+        table.append(rows.where(~is_rewritten))
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Keep, of each key's stored and new rows, the last in `order`."""
+    """Keep, of each key's stored and new rows, the last in `order`.
+
+    New keys, copies and outdated rows rewrite nothing; only a true correction does.
+    """
     latest = one_per_key(rows, key, order)
-    if table.has_files():
-        # Only the stored rows that have a rival are shuffled; the others are copied as they are.
-        new = materialize(latest)
-        rivals = table.neighbours_of(new).join(new, list(key), "left_semi")
-        latest = materialize(one_per_key(new.unionByName(rivals), key, order))
-    replace_keys(table, latest.select(*key), latest)
+    if not table.has_files():
+        table.append(latest)
+        return
+    latest, version = materialize(latest), F.struct(*order)
+    rivals = table.neighbours_of(latest).join(latest, list(key), "left_semi")
+    contest = latest.join(rivals.select(*key, version.alias("rival")), list(key), "left")
+    winners = materialize(contest.where(F.isnull("rival") | (version > F.col("rival"))))
+    corrected = winners.where(F.isnotnull("rival")).select(*key)
+    replace_keys(table, corrected, winners.select(*rows.columns))
 
 
 def admit(table: StoredTable, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:

@@ -12,13 +12,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.files import ClusterPath
 from wattledger.sources.schemas import PARTITION_COLUMN
 from wattledger.sources.workspace import fresh_folder
 
+_DAILY = "_DAILY"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -27,9 +28,14 @@ class Namespace:
     """A catalog namespace, created if absent: at `location`, or else in the session's warehouse.
 
     Both its name and its location can be used as a source.
+
+    Its hourly and daily tables are partitioned by month or, if it was created `daily`, by day.
+    A merge reads and rewrites whole partitions, so days suit a portfolio whose day fills a file.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(
+        self, spark: SparkSession, name: str, location: str | None = None, daily: bool = False
+    ):
         if not all(part.isidentifier() for part in name.split(".")):
             raise ValueError(f"Not a valid namespace: {name!r}")
         self.spark = spark
@@ -40,6 +46,16 @@ class Namespace:
         self.location = ClusterPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))
         if wanted and wanted != str(self.location):
             raise ValueError(f"Namespace {name} already exists at {self.location}")
+        marker = self.location / _DAILY
+        if daily and not marker.exists():
+            if self.location.has_data():
+                raise ValueError(f"Namespace {name} already holds tables partitioned by month")
+            marker.touch()
+        self._is_daily = marker.exists()
+
+    def period_of(self, day: Column) -> Column:
+        """The partition of an hourly or daily table that holds a day."""
+        return day if self._is_daily else F.trunc(day, "month")
 
     def table(self, name: str, partition: Column | None = None) -> StoredTable:
         """Open a table for writing, first finishing a rewrite that an earlier run left undone."""
@@ -63,9 +79,9 @@ class Namespace:
 
 
 @contextmanager
-def scratch_namespace(spark: SparkSession) -> Iterator[Namespace]:
+def scratch_namespace(spark: SparkSession, daily: bool = False) -> Iterator[Namespace]:
     """A new, empty namespace in the shared folder, dropped with its tables after the block."""
-    namespace = Namespace(spark, f"wattledger_{uuid.uuid4().hex}", str(fresh_folder(spark)))
+    namespace = Namespace(spark, f"wattledger_{uuid.uuid4().hex}", str(fresh_folder(spark)), daily)
     try:
         yield namespace
     finally:
@@ -98,10 +114,12 @@ class StoredTable:
             rows = rows.where(F.col(PARTITION_COLUMN).isin(*partitions))
         return rows.drop(PARTITION_COLUMN)
 
-    def partitions(self) -> set[dt.date]:
-        """The partitions that hold rows."""
-        names = (entry.partition("=") for entry in self.folder.entries())
-        return {dt.date.fromisoformat(day) for name, _, day in names if name == PARTITION_COLUMN}
+    def partitions(self, months: Collection[dt.date] | None = None) -> set[dt.date]:
+        """The partitions that hold rows; with `months`, only those in the month of such a date."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        days = {dt.date.fromisoformat(spec.partition("=")[2]) for (spec,) in listed}
+        wanted = {day.replace(day=1) for day in (days if months is None else months)}
+        return {day for day in days if day.replace(day=1) in wanted}
 
     def partitions_of(self, rows: DataFrame) -> set[dt.date]:
         """The partitions that some rows fall in. The calendar bounds their number."""
@@ -133,9 +151,10 @@ class StoredTable:
         new = self._balanced(rows)
         self._stage_and_replace(new if kept is None else self._placed(kept).unionByName(new))
 
-    def compact(self, partition: dt.date, order: Sequence[str]) -> None:
-        """Rewrite a partition as files of even size, each with its own range of `order`."""
-        self._stage_and_replace(self._placed(self.read([partition]).orderBy(*order)))
+    def compact(self, partitions: Collection[dt.date], order: Sequence[str]) -> None:
+        """Rewrite some partitions as files of even size, each with its own range of `order`."""
+        placed = self._placed(self.read(partitions))
+        self._stage_and_replace(placed.orderBy(PARTITION_COLUMN, *order))
 
     def recover(self) -> None:
         """Finish a stopped rewrite, and register files that the catalog doesn't know of."""
@@ -145,7 +164,8 @@ class StoredTable:
                 self._replace(self.spark.read.parquet(str(staged)))
                 (staged / _PUBLISHED).touch()
         if self.has_files():
-            stored = self.read() if self.exists() else self.spark.read.parquet(str(self.folder))
+            read = self.spark.read
+            stored = read.table(self.name) if self.exists() else read.parquet(str(self.folder))
             self._register(stored)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -180,14 +200,13 @@ class StoredTable:
 
     def _register(self, like: DataFrame) -> None:
         """Bring the catalog in line with the files."""
+        is_partitioned = PARTITION_COLUMN in like.columns
         columns = like.drop(PARTITION_COLUMN).schema.toNullable().toDDL()
-        layout = "" if self.partition is None else f"PARTITIONED BY ({PARTITION_COLUMN} date)"
+        layout = f"PARTITIONED BY ({PARTITION_COLUMN} date)" if is_partitioned else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
             f"LOCATION {str(self.folder)!r}"
         )
-        days = [] if self.partition is None else self.partitions()
-        if days:
-            specs = " ".join(f"PARTITION ({PARTITION_COLUMN} = '{day}')" for day in days)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        if is_partitioned:
+            self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)

@@ -24,7 +24,7 @@ def stream_emissions(
     readings: DataFrame, portfolio: Portfolio, namespace: Namespace, every: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_emissions` at each site's unrounded totals per day of a stream of readings."""
-    table = namespace.table(DAILY_EMISSIONS, F.trunc("day", "month"))
+    table = namespace.table(DAILY_EMISSIONS, namespace.period_of(F.col("day")))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         accumulate(table, daily_emissions(portfolio, batch), ["facility_id", "day"], batch_id)
@@ -60,8 +60,8 @@ def stream_target_progress(
         if is_first:
             months.overwrite(history.monthly_totals(live))
         else:
-            touched = after_history(readings.neighbours_of(new))
-            months.overwrite_partitions(history.monthly_totals(touched))
+            touched = readings.read(readings.partitions(months=readings.partitions_of(new)))
+            months.overwrite_partitions(history.monthly_totals(after_history(touched)))
         current = history.extended(live, months.read())
 
         ends = current.spans.selectExpr("facility_id", "last_ts AS as_of_ts")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions import utc
 from wattledger.operators.deliveries import ARRIVAL_ORDER, READINGS, Feed
 from wattledger.operators.totals import ENERGY
+from wattledger.session import concurrently
 from wattledger.sources.merges import BATCH_COLUMN, admit, insert_missing, upsert
 from wattledger.sources.namespace import Namespace
 from wattledger.streaming.runner import start_stream
@@ -70,7 +71,7 @@ def stream_energy_weather(
     """
     readings = namespace.table("paired_readings", utc.day_of("reading_received_ts"))
     weather = namespace.table("paired_weather", utc.day_of("weather_received_ts"))
-    pairs = namespace.table(ENERGY_WEATHER_PAIRS, utc.month_of("reading_ts"))
+    pairs = namespace.table(ENERGY_WEATHER_PAIRS, namespace.period_of(utc.day_of("reading_ts")))
     cities = facilities.select("facility_id", "city")
     reach = math.ceil(max_hours_apart / utc.HOURS_PER_DAY)
 
@@ -89,8 +90,11 @@ def stream_energy_weather(
     def fold(batch: DataFrame, batch_id: int) -> None:
         meters = batch.select("reading.*").dropna(subset="reading_ts")
         temperatures = batch.select("weather.*").dropna(subset="reading_ts")
-        new_readings = admit(readings, meters, ["reading_delivery_id"], batch_id)
-        new_weather = admit(weather, temperatures, ["weather_delivery_id"], batch_id)
+        new_readings, new_weather = concurrently(
+            batch.sparkSession,
+            lambda: admit(readings, meters, ["reading_delivery_id"], batch_id),
+            lambda: admit(weather, temperatures, ["weather_delivery_id"], batch_id),
+        )
         nearby_weather = weather.read(around(readings.partitions_of(new_readings)))
         nearby_readings = readings.read(around(weather.partitions_of(new_weather)))
         found = paired(new_readings, nearby_weather).unionByName(

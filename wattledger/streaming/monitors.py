@@ -72,7 +72,7 @@ def stream_guard_counts(
     calls: DataFrame, namespace: Namespace, every: str | None = None
 ) -> StreamingQuery:
     """Keep `guard_counts` at the results that silently meant no data, per day and function."""
-    seen = namespace.table("guarded_calls", F.trunc("day", "month"))
+    seen = namespace.table("guarded_calls", namespace.period_of(F.col("day")))
     counts = namespace.table(GUARD_COUNTS)
     key = ["day", "tool_name"]
 
