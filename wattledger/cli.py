@@ -147,7 +147,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run a SQL statement that can call the five lookup functions."""
-    register_sql_functions(Portfolio.load(spark, options.source))
+    register_sql_functions(Portfolio.load(spark, options.source), options.precompute)
     return spark.sql(options.statement)
 
 
@@ -220,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--source", required=True, help=_SOURCE_HELP)
+    sql.add_argument("--precompute", action="store_true", help="for calls on many sites")
     return parser
 
 

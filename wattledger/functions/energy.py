@@ -64,7 +64,8 @@ def source_kind() -> Column:
 
 def is_estimate() -> Column:
     """Whether a reading was estimated rather than metered. Never null."""
-    return source_kind().eqNullSafe("estimate")
+    # Nearly all readings say exactly "meter", which spares them the tidying.
+    return ~F.col("source").eqNullSafe("meter") & source_kind().eqNullSafe("estimate")
 
 
 def has_negative_value() -> Column:

@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.operators import lookups, targets
 from wattledger.operators.facilities import LISTED_COLUMNS
+from wattledger.operators.totals import merge_totals
 from wattledger.operators.weather import daily_weather
 from wattledger.portfolio import Portfolio
+from wattledger.sources.workspace import materialize
 
 _SITE = "facility STRING COMMENT 'The exact id of a site, as list_facilities gives it.'"
 _SITE_AND_DATES = (
@@ -17,23 +20,30 @@ _SITE_AND_DATES = (
 )
 
 
-def register_sql_functions(portfolio: Portfolio, max_listed: int = 1_000_000) -> None:
+def register_sql_functions(
+    portfolio: Portfolio, precompute: bool = False, max_listed: int = 1_000_000
+) -> None:
     """Define the lookups over a portfolio for the rest of its session, replacing earlier ones.
 
     They are `list_facilities()`, `target_progress(facility)`, and `query_energy`, `query_weather`
-    and `compute_emissions`, each of `(facility, start_date, end_date)`. A call for one site reads
-    only that site's readings. Define them again after a load, for them to see its files.
+    and `compute_emissions`, each of `(facility, start_date, end_date)`. Define them again after a
+    load, for them to see its files.
+
+    A call for one site reads only that site's readings. For many calls, or calls on a column of
+    sites, `precompute` sums all sites once, now, so that no call reads any readings.
 
     `list_facilities()` is a single value, so it first counts the sites and refuses to gather more
     than `max_listed`. The query of the same name lists any number of them.
     """
     spark = portfolio.facilities.sparkSession
+    site_days, city_days, progress = (_precomputed if precompute else _on_demand)(portfolio)
     cities = portfolio.facilities.select("facility_id", "city")
+    payloads = lookups.json_payloads(progress, ["facility_id"], lookups.PROGRESS_FIELDS)
     views = {
         "wattledger_sites": portfolio.facilities,
-        "wattledger_site_days": portfolio.daily_totals(portfolio.readings),
-        "wattledger_site_weather": cities.join(daily_weather(portfolio.weather), "city"),
-        "wattledger_site_progress": _progress_payloads(portfolio),
+        "wattledger_site_days": site_days,
+        "wattledger_site_weather": cities.join(city_days, "city"),
+        "wattledger_site_progress": payloads,
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -75,13 +85,21 @@ def register_sql_functions(portfolio: Portfolio, max_listed: int = 1_000_000) ->
     )
 
 
-def _progress_payloads(portfolio: Portfolio) -> DataFrame:
-    """Progress straight from the readings, so that a filter on the site reaches their scan."""
+def _on_demand(portfolio: Portfolio) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Site-days, city-days and progress as lazy plans, so that a call's site reaches the scans."""
     readings = portfolio.readings
     months, ends = portfolio.monthly_totals(readings), targets.latest_readings(readings)
     trailing = targets.sum_trailing_years(portfolio, readings, months, ends).where("is_counted")
     progress = targets.judge_progress(targets.attach_targets(trailing, portfolio.targets))
-    return lookups.json_payloads(progress, ["facility_id"], lookups.PROGRESS_FIELDS)
+    return portfolio.daily_totals(readings), daily_weather(portfolio.weather), progress
+
+
+def _precomputed(portfolio: Portfolio) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same three as from `_on_demand`, written down."""
+    days = materialize(portfolio.daily_totals(portfolio.readings))
+    months = merge_totals(days, "facility_id", F.trunc("day", "month").alias("month"))
+    progress = targets.target_progress(portfolio.with_months(months))
+    return days, materialize(daily_weather(portfolio.weather)), materialize(progress)
 
 
 def _requested(days: str) -> str:

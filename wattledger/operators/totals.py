@@ -44,12 +44,12 @@ def filter_period(
     return rows if facility is None else rows.where(F.col("facility_id") == facility)
 
 
-def hour_mask() -> Column:
-    """An aggregate whose bit `h` tells whether a reading was taken at hour `h` of the day.
+def hour_mask(ts: str = "reading_ts") -> Column:
+    """An aggregate whose bit `h` tells whether there is a row for hour `h` of the day.
 
     Per day it stands in for a distinct count of timestamps, without shuffling them.
     """
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), utc.hour_of_day("reading_ts")))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), utc.hour_of_day(ts)))
 
 
 def energy_totals(readings: DataFrame, **keys: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import COOLING_BASE_C, HEATING_BASE_C, degrees_beyond, rounded
-from wattledger.operators.totals import DEGREE_HOURS, filter_period
+from wattledger.operators.totals import DEGREE_HOURS, filter_period, hour_mask
 from wattledger.sources.workspace import materialize
 
 
@@ -84,8 +84,17 @@ def collapse_repeated_hours(weather: DataFrame) -> DataFrame:
     The temperature is the mean of the distinct ones stored, so a repeated row carries no extra
     weight, and the degree-hours are derived from it anew.
     """
-    hours = weather.groupBy("city", "weather_ts").agg(
-        F.expr("avg(DISTINCT temp_c) AS temp_c"), F.count("*").alias("n_rows")
+    dated = weather.select("city", "weather_ts", "temp_c", utc.day_of("weather_ts").alias("day"))
+    # Few days have more rows than hours, and only their rows need to be brought together.
+    has_repeats = F.count("*") > F.bit_count(hour_mask("weather_ts"))
+    days = dated.groupBy("city", "day").agg(has_repeats.alias("has_repeats"))
+    suspects = materialize(days.where("has_repeats").select("city", "day"))
+    single = dated.join(suspects, suspects.columns, "left_anti").withColumn("n_rows", F.lit(1))
+    hours = (
+        dated.join(suspects, suspects.columns, "left_semi")
+        .groupBy("city", "weather_ts")
+        .agg(F.expr("avg(DISTINCT temp_c) AS temp_c"), F.count("*").alias("n_rows"))
+        .unionByName(single.drop("day"))
     )
     return with_degree_hours(hours, places=None).select(
         "city", "weather_ts", "temp_c", *DEGREE_HOURS, "n_rows"

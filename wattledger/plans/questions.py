@@ -92,7 +92,7 @@ def sql_functions(
 ) -> DataFrame:
     """Every site's four JSON answers for a period, obtained by calling the SQL functions."""
     portfolio = Portfolio.load(spark, source)
-    register_sql_functions(portfolio)
+    register_sql_functions(portfolio, precompute=True)
     arguments = f"facility_id, DATE '{start}', DATE '{end}'"
     return portfolio.facilities.selectExpr(
         "facility_id",

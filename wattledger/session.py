@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so period filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A balanced write gives a task few partitions, which it can then write without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Readings compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Reports reuse the same steps many times over, so their compiled code is worth keeping.
