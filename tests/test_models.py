@@ -264,6 +264,51 @@ def test_unusual_hours_score_high_and_cold_or_busy_ones_do_not(spark):
     assert flagged[left_on][0] > 4 and flagged[boiler_off][1] < -4
 
 
+def test_a_glitch_and_a_long_fault_do_not_hide_themselves_or_each_other(spark):
+    rng = random.Random(4)
+    fault, glitch = set(hours("2025-03-01", "2025-03-19")), at("2025-07-01 12:00")
+    stray_gas = at("2025-09-02 01:00")
+
+    def metered(ts):
+        scale = 100 if ts == glitch else 1.6 if ts in fault else 1
+        return reading(ts, "A", 50 * scale * rng.uniform(0.93, 1.07), 3.0 * (ts == stray_gas))
+
+    rows = [metered(ts) for ts in hours("2025-01-01", "2025-10-01")]
+    inputs = hourly_inputs(portfolio_of(spark, energy_readings=rows))
+    flagged = hourly_profile.hourly_anomaly_scores(*inputs, refits=2).where("is_anomaly")
+    assert {ts for (ts,) in tuples(flagged, "reading_ts")} == {*fault, glitch, stray_gas}
+
+
+def test_faults_are_dated_without_an_earlier_year_and_a_cold_spell_is_none(spark):
+    rng = random.Random(5)
+    times, cold_spell = hours("2025-01-01", "2025-09-01"), set(hours("2025-02-01", "2025-02-12"))
+    temps = {ts: rng.uniform(5, 17) - 15 * (ts in cold_spell) for ts in times}
+    stuck_fan = {*hours("2025-03-03", "2025-03-13"), *hours("2025-06-01", "2025-06-05")}
+    stuck_valve = set(hours("2025-04-28", "2025-05-04"))
+
+    def metered(ts):
+        gas = (5 + 2 * (18 - temps[ts])) * (2 if ts in stuck_valve else 1)
+        return reading(ts, "A", (80 if ts in stuck_fan else 50) * rng.uniform(0.95, 1.05), gas)
+
+    odd_rows = [
+        reading("2025-03-05", "A", None, None),
+        reading("2025-07-07", "A", 9000.0, -400.0),
+        reading("2025-07-07", "UNLISTED", 1.0, None),
+    ]
+    portfolio = portfolio_of(
+        spark,
+        energy_readings=[*map(metered, times), *odd_rows],
+        weather=[weather_row(ts, "Town", temp) for ts, temp in temps.items()],
+    )
+    windows = hourly_profile.learned_fault_windows(*hourly_inputs(portfolio))
+    found = keyed(windows, "fuel", "first_day", "last_day", "excess_kwh")
+    wasted_gas = sum(5 + 2 * (18 - temps[ts]) for ts in stuck_valve)
+    assert found == {
+        "electricity": (on("2025-03-03"), on("2025-03-12"), pytest.approx(240 * 30, rel=0.02)),
+        "gas": (on("2025-04-28"), on("2025-05-03"), pytest.approx(wasted_gas, rel=0.02)),
+    }
+
+
 def test_every_hour_with_a_value_gets_a_finite_score(spark, folder):
     rows = read_pandas(folder, "energy_readings")
     valued = rows.dropna(subset=["electricity_kwh", "gas_kwh"], how="all")

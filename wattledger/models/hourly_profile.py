@@ -1,31 +1,46 @@
 """What is normal for an hour: forecasting from it, and scoring departures from it.
 
 The week is divided into 48 slots: the hours of a weekday and those of a weekend day. The energy
-expected in an hour is its slot's mean, plus a slope, common to all slots, times the amount by which
-the degree-hours differ from the slot's mean. One pass of partial aggregates fits it.
+expected in an hour is its slot's mean, plus the slot's slope times the amount by which the
+degree-hours differ from the slot's mean. One pass of partial aggregates fits it.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import FUELS, ratio
+from wattledger.functions.energy import FUELS, by_fuel, ratio, rounded
 from wattledger.models.weather_response import WEATHER_BEHIND, hourly_points
 from wattledger.operators.hourly import with_hourly_weather
 from wattledger.operators.quality import METER
 from wattledger.operators.totals import ENERGY
 from wattledger.sources.workspace import materialize
 
-# Shrinks the slope towards zero where the degree-hours have hardly ever varied.
-_SLOPE_PENALTY = 10.0
+# Where the degree-hours have hardly varied, these shrink the slope that is common to all slots
+# towards zero, and a slot's own slope towards the common one.
+_COMMON_SLOPE_PENALTY = 10.0
+_SLOT_SLOPE_PENALTY = 500.0
 
 # Noise grows with the load, but is never taken to be less than at this share of the mean load.
 _NOISE_FLOOR = 0.25
 
-# Even a perfectly regular series is allowed this much relative noise.
+# Even a perfectly regular series is allowed this much noise, relative to its load and in kWh.
 _LEAST_NOISE = 0.01
+_LEAST_NOISE_KWH = 0.05
+
+# Buildings don't all start heating or cooling at the base temperatures. The degree-hours that a
+# site responds to can differ from its city's by about this many.
+_DEGREE_HOURS_DOUBT = 1.0
+
+# A refit learns only from the hours within this score. Normal noise that is cut off there keeps
+# this share of its spread.
+_USUAL_SCORE = 2.0
+_USUAL_SPREAD = 0.88
+
+_FUEL_COLUMNS = dict(zip(FUELS, WEATHER_BEHIND.items()))
 
 
 def hourly_energy_forecast(
@@ -74,36 +89,112 @@ def hourly_energy_forecast(
 
 
 def hourly_anomaly_scores(
-    readings: DataFrame, weather: DataFrame, facilities: DataFrame, threshold: float = 4.0
+    readings: DataFrame,
+    weather: DataFrame,
+    facilities: DataFrame,
+    threshold: float = 4.0,
+    refits: int = 0,
 ) -> DataFrame:
     """Score how unusual each site-hour is, given the calendar and the weather.
 
     A fuel's score is its distance from the expected energy, in units of the site's usual noise at
     that load, and is negative for too little. `anomaly_score` is the length of the two together,
     and from `threshold` on the hour `is_anomaly`.
+
+    One fit finds single odd hours, but learns a fault of some weeks as noise. To find those too,
+    the profiles are fitted again `refits` times, each time without the values that stood out.
     """
-    points = hourly_points(readings, weather, facilities).withColumn("slot", _slot("reading_ts"))
-    fuels = dict(zip(FUELS, WEATHER_BEHIND.items()))
-    slots = points.groupBy("facility_id", "slot").agg(
-        *(_slot_moments(*columns).alias(fuel) for fuel, columns in fuels.items())
+    points = materialize(hourly_points(readings, weather, facilities))
+    points = points.withColumn("slot", _slot("reading_ts"))
+    scored = _scored(points, _site_profiles(points))
+    for _ in range(refits):
+        usual = {
+            kwh: F.when(F.abs(f"{fuel}_score") <= _USUAL_SCORE, F.col(kwh))
+            for fuel, (kwh, _) in _FUEL_COLUMNS.items()
+        }
+        scored = _scored(points, _site_profiles(scored.withColumns(usual)), _USUAL_SPREAD)
+
+    scores = [f"{fuel}_score" for fuel in FUELS]
+    length = F.sqrt(sum(F.zeroifnull(score) * F.zeroifnull(score) for score in scores))
+    return scored.select(
+        "facility_id",
+        "reading_ts",
+        *ENERGY,
+        *(f"expected_{kwh}" for kwh in ENERGY),
+        *scores,
+        length.alias("anomaly_score"),
+        (length >= threshold).alias("is_anomaly"),
+    )
+
+
+def learned_fault_windows(
+    readings: DataFrame,
+    weather: DataFrame,
+    facilities: DataFrame,
+    threshold: float = 3.0,
+    min_days: int = 5,
+    refits: int = 2,
+) -> DataFrame:
+    """Runs of days on which a site's fuel stayed well above its learned normal, with the excess.
+
+    A day is high if most of its hours score `threshold` or more; a day without values ends a run.
+    Unlike `daily_fault_windows`, this allows for the weather and needs no year-earlier readings.
+    """
+    per_fuel = by_fuel(
+        kwh=ENERGY,
+        expected_kwh=("expected_electricity_kwh", "expected_gas_kwh"),
+        score=("electricity_score", "gas_score"),
+    )
+    days = (
+        hourly_anomaly_scores(readings, weather, facilities, refits=refits)
+        .select("facility_id", utc.day_of("reading_ts").alias("day"), per_fuel)
+        .groupBy("facility_id", "fuel", "day")
+        .agg(
+            F.avg((F.col("score") >= threshold).cast("int")).alias("high_share"),
+            F.expr("sum(kwh - expected_kwh) AS excess_kwh"),
+        )
     )
-    site = Window.partitionBy("facility_id")
-    profiles = materialize(slots.withColumns({fuel: _profile(fuel, site) for fuel in fuels}))
-
-    expectations, scores = [], []
-    for fuel, (kwh, degree_hours) in fuels.items():
-        expected = _expected(fuel, degree_hours)
-        noise = F.col(f"{fuel}.noise") * F.sqrt(expected * expected + F.col(f"{fuel}.floor"))
-        # The noise is zero only for a fuel that has never been anything but zero.
-        score = F.when(F.isnotnull(kwh), F.zeroifnull(ratio(F.col(kwh) - expected, noise)))
-        expectations.append(expected.alias(f"expected_{kwh}"))
-        scores.append(score.alias(f"{fuel}_score"))
-    length = F.expr(f"sqrt({' + '.join(f'pow(zeroifnull({f}_score), 2)' for f in FUELS)})")
+    by_day = Window.partitionBy("facility_id", "fuel").orderBy("day")
     return (
-        points.join(profiles, ["facility_id", "slot"])
-        .select("facility_id", "reading_ts", *ENERGY, *expectations, *scores)
-        .withColumns({"anomaly_score": length, "is_anomaly": length >= threshold})
+        days.where("high_share > 0.5")
+        .withColumn("run", F.unix_date("day") - F.row_number().over(by_day))
+        .groupBy("facility_id", "fuel", "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").cast("int").alias("n_days"),
+            rounded(F.sum("excess_kwh"), 1).alias("excess_kwh"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("run")
+    )
+
+
+def _site_profiles(points: DataFrame) -> DataFrame:
+    """Per site and slot, the profile of each fuel.
+
+    If the points have been scored before, a slot without values keeps what was expected of it.
+    """
+
+    def moments(kwh: str, degree_hours: str) -> Column:
+        known = (F.avg(name) for name in (kwh, f"expected_{kwh}") if name in points.columns)
+        return _slot_moments(kwh, degree_hours).withField("mean_y", F.coalesce(*known))
+
+    slots = points.groupBy("facility_id", "slot").agg(
+        *(moments(*columns).alias(fuel) for fuel, columns in _FUEL_COLUMNS.items())
     )
+    return materialize(_as_profiles(slots, ["facility_id"], FUELS))
+
+
+def _scored(points: DataFrame, profiles: DataFrame, spread: float = 1.0) -> DataFrame:
+    """Add each fuel's expected kWh and score. The profiles have seen `spread` of the noise."""
+    expectations, scores = {}, {}
+    for fuel, (kwh, degree_hours) in _FUEL_COLUMNS.items():
+        expectations[f"expected_{kwh}"] = _expected(fuel, degree_hours)
+        noise = _noise(fuel, f"expected_{kwh}", degree_hours) / spread
+        scores[f"{fuel}_score"] = F.expr(f"{kwh} - expected_{kwh}") / noise
+    joined = points.join(profiles, ["facility_id", "slot"])
+    return joined.withColumns(expectations).withColumns(scores)
 
 
 def _meter_profiles(points: DataFrame, half_life_days: float) -> DataFrame:
@@ -113,13 +204,13 @@ def _meter_profiles(points: DataFrame, half_life_days: float) -> DataFrame:
         points.withColumn("weight", weight)
         .groupBy(*METER, _slot("reading_ts").alias("slot"))
         .agg(
-            _slot_moments("kwh", "cooling_degree_hours").alias("moments"),
+            _slot_moments("kwh", "cooling_degree_hours").alias("profile"),
             F.sum("weight").alias("weight"),
             _weighted_mean("kwh").alias("recent_kwh"),
             _weighted_mean("cooling_degree_hours").alias("recent_weather"),
             F.min("age_hours").alias("idle_hours"),
         )
-        .withColumn("profile", _profile("moments", Window.partitionBy(*METER)))
+        .transform(_as_profiles, METER, ["profile"])
         .withColumn("expected_kwh", _expected("profile", "recent_weather"))
     )
     return slots.groupBy(*METER).agg(
@@ -148,27 +239,43 @@ def _slot_moments(y: str, x: str) -> Column:
     )
 
 
-def _profile(moments: str, series: WindowSpec) -> Column:
-    """A slot's means, with the slope and the relative noise of the `series` that it is part of."""
-    slot = F.col(moments)
+def _as_profiles(slots: DataFrame, series: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Turn columns of slot moments into profiles: means, slope and the `series`' relative noise."""
 
     def total(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value).over(series))
-
-    n, sxx, sxy, syy = (total(slot[name]) for name in ("n", "sxx", "sxy", "syy"))
-    slope = sxy / (sxx + _SLOPE_PENALTY)
-    residual = syy - 2 * slope * sxy + slope * slope * sxx
-    squares = syy + total(slot["n"] * slot["mean_y"] * slot["mean_y"])
-    variance = ratio(residual, squares * (1 + _NOISE_FLOOR**2))
-    return F.struct(
-        slot["mean_y"].alias("mean_y"),
-        slot["mean_x"].alias("mean_x"),
-        slope.alias("slope"),
-        F.sqrt(F.greatest(variance, F.lit(_LEAST_NOISE**2))).alias("noise"),
-        (ratio(squares, n) * _NOISE_FLOOR**2).alias("floor"),
-    )
+        return F.zeroifnull(F.sum(value).over(Window.partitionBy(*series)))
+
+    def sloped(slot: Column) -> Column:
+        sxx, sxy = F.zeroifnull(slot["sxx"]), F.zeroifnull(slot["sxy"])
+        common = total(sxy) / (total(sxx) + _COMMON_SLOPE_PENALTY)
+        slope = (sxy + _SLOT_SLOPE_PENALTY * common) / (sxx + _SLOT_SLOPE_PENALTY)
+        residual = slot["syy"] - 2 * slope * sxy + slope * slope * sxx
+        return slot.withField("slope", slope).withField("residual", residual)
+
+    def profile(slot: Column) -> Column:
+        squares = total(slot["syy"] + slot["n"] * slot["mean_y"] * slot["mean_y"])
+        variance = ratio(total(slot["residual"]), squares * (1 + _NOISE_FLOOR**2))
+        return F.struct(
+            *(slot[name].alias(name) for name in ("mean_y", "mean_x", "slope")),
+            F.sqrt(F.greatest(variance, F.lit(_LEAST_NOISE**2))).alias("noise"),
+            (ratio(squares, total(slot["n"])) * _NOISE_FLOOR**2).alias("floor"),
+            F.zeroifnull(ratio(slot["sxx"], slot["n"])).alias("variance_x"),
+        )
+
+    for step in (sloped, profile):
+        slots = slots.withColumns({column: step(F.col(column)) for column in columns})
+    return slots
 
 
 def _expected(profile: str, degree_hours: str) -> Column:
     unusual_weather = f"zeroifnull({degree_hours} - {profile}.mean_x)"
     return F.expr(f"{profile}.mean_y + {profile}.slope * {unusual_weather}")
+
+
+def _noise(profile: str, expected: str, degree_hours: str) -> Column:
+    """The usual departure in kWh: partly of the load, partly of weather that isn't known well."""
+    slot, load = F.col(profile), F.col(expected)
+    unknown = F.when(F.isnull(degree_hours), slot["variance_x"]).otherwise(0.0)
+    of_load = slot["noise"] * slot["noise"] * (load * load + slot["floor"])
+    of_weather = slot["slope"] * slot["slope"] * (unknown + _DEGREE_HOURS_DOUBT**2)
+    return F.greatest(F.sqrt(of_load + of_weather), F.lit(_LEAST_NOISE_KWH))

@@ -129,7 +129,7 @@ def peak_demand(readings: DataFrame) -> DataFrame:
     days = _daily_loads(readings).withColumns(
         {
             "month": F.trunc("day", "month"),
-            "loads": F.transform("loads", lambda load: F.round(load, 3)),
+            "loads": F.transform("loads", _to_three_places),
         }
     )
     peak = F.array_max("loads")
@@ -187,5 +187,10 @@ def _daily_loads(readings: DataFrame) -> DataFrame:
     return days.select("facility_id", F.date_from_unix_date("block").alias("day"), "loads")
 
 
+def _to_three_places(load: Column) -> Column:
+    # Rounding is slow, and most loads have no more places to begin with.
+    return F.when(F.rint(load * 1000) / 1000 == load, load).otherwise(F.round(load, 3))
+
+
 def _array_sum(values: str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.zeroifnull(value))

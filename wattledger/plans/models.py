@@ -77,6 +77,11 @@ def hourly_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     return hourly_profile.hourly_anomaly_scores(*_hourly_inputs(spark, source))
 
 
+def learned_fault_windows(spark: SparkSession, source: str) -> DataFrame:
+    """The days on which either fuel stayed well above a site's normal, also in its first year."""
+    return hourly_profile.learned_fault_windows(*_hourly_inputs(spark, source))
+
+
 def _hourly_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     portfolio = Portfolio.load(spark, source)
     return portfolio.readings, portfolio.weather, portfolio.facilities
