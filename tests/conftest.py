@@ -10,10 +10,9 @@ from tests.tables import write_folder
 from wattledger import Portfolio, build_session
 from wattledger.sources.namespace import StoredTable, scratch_namespace
 
-# Settings for many small jobs, which end long before the optimising compiler would pay off.
+# Settings for many small jobs, each of which generates code of its own.
 QUICK_JVM = (
     "-XX:+IgnoreUnrecognizedVMOptions",
-    "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",

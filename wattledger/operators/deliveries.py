@@ -5,8 +5,8 @@ correction.
 """
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,16 @@ LATE_HOURS = 2
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed, the table that it is loaded into, and the columns that identify a row there."""
+    """A feed, the table that it is loaded into, and the columns that identify a row there.
+
+    `complete` adds the stored columns that deliveries don't bring.
+    """
 
     name: str
     table: str
     series: tuple[str, ...]
     ts: str
+    complete: Callable[[DataFrame], DataFrame] = lambda deliveries: deliveries
 
     @property
     def key(self) -> list[str]:
@@ -51,9 +55,7 @@ class Feed:
     def latest_rows(self, deliveries: DataFrame) -> DataFrame:
         """The last delivery of each key, as a row of the stored table."""
         latest = one_per_key(deliveries, self.key, ARRIVAL_ORDER)
-        if "temp_c" in latest.columns:
-            latest = with_degree_hours(latest)
-        return latest.select(*SCHEMAS[self.table])
+        return self.complete(latest).select(*SCHEMAS[self.table])
 
     def stored_in(self, namespace: Namespace, name: str | None = None) -> StoredTable:
         """The stored table, or another one that is partitioned like it."""
@@ -61,7 +63,7 @@ class Feed:
 
 
 READINGS = Feed("reading_feed", "energy_readings", ("facility_id", "meter_id"), "reading_ts")
-WEATHER = Feed("weather_feed", "weather", ("city",), "weather_ts")
+WEATHER = Feed("weather_feed", "weather", ("city",), "weather_ts", with_degree_hours)
 FEEDS = (WEATHER, READINGS)
 
 
@@ -106,23 +108,25 @@ def late_reading_impact(deliveries: DataFrame, portfolio: Portfolio, through: dt
     """
     is_reported = F.col("reading_ts") < utc.instant(through + dt.timedelta(days=1))
     late = materialize(READINGS.latest_rows(READINGS.usable(deliveries).where(is_reported)))
-    stored = portfolio.readings.where(is_reported).select(*late.columns)
-    parts = {"stored": stored, "late": late, "replaced": stored.join(late, READINGS.key, "semi")}
-    labelled = (part.withColumn("part", F.lit(name)) for name, part in parts.items())
-    rows = reduce(DataFrame.unionByName, labelled)
-    totals = portfolio.emission_totals(rows, year=utc.year_of("reading_ts"), part=F.col("part"))
+    fates = late.selectExpr(*READINGS.key, "'replaced' AS fate")
+    rows = (
+        portfolio.readings.where(is_reported)
+        .join(fates, READINGS.key, "left")
+        .selectExpr(*late.columns, "coalesce(fate, 'kept') AS fate")
+        .unionByName(late.withColumn("fate", F.lit("added")))
+    )
+    totals = portfolio.emission_totals(rows, year=utc.year_of("reading_ts"), fate=F.col("fate"))
 
-    def tonnes(part: str) -> Column:
-        return F.expr(f"zeroifnull(sum(total_tco2e) FILTER (WHERE part = '{part}'))")
+    def tonnes_without(fate: str) -> Column:
+        return rounded(F.expr(f"zeroifnull(sum(total_tco2e) FILTER (WHERE fate != '{fate}'))"), 3)
 
-    change = tonnes("late") - tonnes("replaced")
     return (
         totals.where("is_counted")
         .groupBy("facility_id", "year")
         .agg(
-            F.expr("sum(n_readings) FILTER (WHERE part = 'late') AS n_late_hours"),
-            rounded(tonnes("stored"), 3).alias("reported_tco2e"),
-            rounded(tonnes("stored") + change, 3).alias("revised_tco2e"),
+            F.expr("sum(n_readings) FILTER (WHERE fate = 'added') AS n_late_hours"),
+            tonnes_without("added").alias("reported_tco2e"),
+            tonnes_without("replaced").alias("revised_tco2e"),
         )
         .where("n_late_hours > 0")
     )

@@ -119,13 +119,8 @@ def sum_trailing_years(
     """
     cutoff = _cutoff()
     first_month = utc.month_of(cutoff)
-    # Spark estimates exploded rows at their size before, so it must not be left to broadcast them.
-    whole_months = (
-        ends.withColumn("month", F.explode(utc.months_through(first_month, utc.day_of("as_of_ts"))))
-        .where(F.col("month") > first_month)
-        .hint("merge")
-        .join(months, ["facility_id", "month"])
-    )
+    is_whole = (F.col("month") > first_month) & (F.col("month") <= utc.day_of("as_of_ts"))
+    whole_months = months.join(ends, "facility_id").where(is_whole)
     opening_hours = (
         readings.withColumn("month", utc.month_of("reading_ts"))
         .join(ends.withColumn("month", first_month), ["facility_id", "month"])

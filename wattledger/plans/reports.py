@@ -31,18 +31,28 @@ def energy_findings(spark: SparkSession, source: str, *, as_of: dt.datetime = AS
 
 
 def facility_report(
-    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF, facility: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: dt.datetime = AS_OF,
+    facility: str | None = None,
+    period: reports.Period | None = None,
 ) -> DataFrame:
-    """Each site's draft report for the last calendar year."""
-    job = partial(reporting.write_facility_reports, as_of=as_of, facility=facility)
+    """Each site's draft report, by default for the last calendar year."""
+    job = partial(reporting.write_facility_reports, as_of=as_of, facility=facility, period=period)
     return trial_run(spark, source, job)
 
 
 def narrative_report(
-    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF, facility: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: dt.datetime = AS_OF,
+    facility: str | None = None,
+    period: reports.Period | None = None,
 ) -> DataFrame:
-    """Each site's findings for the last calendar year, written up for sign-off."""
-    job = partial(reporting.write_narratives, as_of=as_of, facility=facility)
+    """Each site's findings, by default for the last calendar year, written up for sign-off."""
+    job = partial(reporting.write_narratives, as_of=as_of, facility=facility, period=period)
     return trial_run(spark, source, job)
 
 
