@@ -1,6 +1,7 @@
 """Reading inputs, and writing stored tables safely."""
 
 import uuid
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -94,6 +95,23 @@ def test_overwriting_replaces_schema_and_all_partitions(namespace, rows, configu
     assert tuples(monthly(namespace).read()) == [(FEBRUARY, "B")]
 
 
+def test_rows_of_a_partitioned_input_can_be_stored_without_partitions(namespace, rows):
+    partitioned = rows((JANUARY, "A", 1)).withColumn("partition_date", F.col("month"))
+    namespace.table("flat").overwrite(partitioned)
+    assert tuples(namespace.read("flat")) == [(JANUARY, "A", 1)]
+
+
+def test_compacted_files_hold_separate_ranges_of_keys(spark, namespace, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    table = monthly(namespace)
+    table.append(spark.range(800).selectExpr(f"DATE '{JANUARY}' AS month", "hash(id) AS key"))
+    table.compact([JANUARY], ["key"])
+    keys = table.read().select(F.input_file_name().alias("file"), "key")
+    files = tuples(keys.groupBy("file").agg(F.min("key"), F.max("key"), F.count("*")).drop("file"))
+    assert len(files) > 1 and sum(n_rows for _, _, n_rows in files) == 800
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(files))
+
+
 def test_an_upsert_keeps_the_last_version_and_leaves_other_partitions_alone(namespace, rows):
     table = monthly(namespace)
     table.append(rows((JANUARY, "A", 1), (FEBRUARY, "A", 5), (FEBRUARY, "B", 5)))

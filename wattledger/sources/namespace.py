@@ -153,8 +153,7 @@ class StoredTable:
 
     def compact(self, partitions: Collection[dt.date], order: Sequence[str]) -> None:
         """Rewrite some partitions as files of even size, each with its own range of `order`."""
-        placed = self._placed(self.read(partitions))
-        self._stage_and_replace(placed.orderBy(PARTITION_COLUMN, *order))
+        self._stage_and_replace(self._placed(self.read(partitions)), [PARTITION_COLUMN, *order])
 
     def recover(self) -> None:
         """Finish a stopped rewrite, and register files that the catalog doesn't know of."""
@@ -177,12 +176,13 @@ class StoredTable:
             return rows
         return self._placed(rows).hint("rebalance", PARTITION_COLUMN)
 
-    def _stage_and_replace(self, placed: DataFrame) -> None:
+    def _stage_and_replace(self, placed: DataFrame, order: Sequence[str] = ()) -> None:
         """A stop at any point leaves either the old rows or all that `recover` needs to finish."""
         staged = self.staging / uuid.uuid4().hex
         placed.write.parquet(str(staged))
         (staged / _READY).touch()
-        self._replace(self.spark.read.schema(placed.schema).parquet(str(staged)))
+        copy = self.spark.read.schema(placed.schema).parquet(str(staged))
+        self._replace(copy.orderBy(*order) if order else copy)
         # The marker goes first, so that a half-removed folder is never taken for a whole one.
         (staged / _READY).remove()
         staged.remove()
@@ -200,7 +200,7 @@ class StoredTable:
 
     def _register(self, like: DataFrame) -> None:
         """Bring the catalog in line with the files."""
-        is_partitioned = PARTITION_COLUMN in like.columns
+        is_partitioned = self.partition is not None and PARTITION_COLUMN in like.columns
         columns = like.drop(PARTITION_COLUMN).schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({PARTITION_COLUMN} date)" if is_partitioned else ""
         self.spark.sql(
