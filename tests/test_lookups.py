@@ -130,7 +130,8 @@ def test_monthly_energy_as_one_payload_per_site(spark, odd_folder):
     payloads = keyed(questions.json_payloads(spark, odd_folder), "facility_id", "payload")
     assert set(payloads) == set(brute.readings)
     for site, payload in payloads.items():
-        assert_rounds_to(payload, brute.query_energy(site, on("2024-01-01"), on("2025-12-31")))
+        assert_rounds_to(payload, brute.query_energy(site, on("1800-01-01"), on("2200-12-31")))
+    assert '"month":"2026-03-01"' in payloads["CAMPUS"]
 
 
 def test_single_calls_after_defining_the_functions_again(spark, odd_folder, steady):
@@ -157,7 +158,10 @@ def test_functions_and_their_arguments_are_described(spark, steady):
     assert "Tonnes of CO2e" in description and "The last UTC day" in description
 
 
-def test_the_list_of_sites_is_refused_rather_than_cut_short(spark, steady):
-    register_sql_functions(steady, max_listed=steady.facilities.count() - 1)
-    with pytest.raises(Exception, match="Too many sites"):
-        spark.sql("SELECT list_facilities()").collect()
+def test_the_table_of_sites_has_the_listed_ones_without_gathering_them(spark, steady, capsys):
+    register_sql_functions(steady)
+    sites = spark.sql("SELECT * FROM facility_table()")
+    sites.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    listed = json.loads(spark.sql("SELECT list_facilities()").first()[0])
+    assert records(sites.orderBy("facility_id")) == listed

@@ -11,11 +11,8 @@ import pytest
 from tests.comparison import assert_same_rows, stated_result
 from tests.tables import arrow_table, at, factor, keyed, on, portfolio_of, reading, tuples
 from wattledger import Namespace, Portfolio
-from wattledger.operators.deliveries import READINGS
 from wattledger.sources.namespace import scratch_namespace
-from wattledger.sources.readers import read_stream
 from wattledger.streaming.catalog import STREAMS, start_named_stream
-from wattledger.streaming.loads import stream_append
 
 # Each stream's table, and the SQL statement of what it must hold in the end.
 STATEMENTS = {
@@ -130,14 +127,11 @@ def test_a_correction_withdraws_an_alert_from_a_running_stream(spark, tmp_path,
         query.stop()
 
 
-def test_with_a_lateness_old_hours_are_passed_over(spark, tmp_path, namespace):
+def test_an_hour_that_comes_years_late_still_lands(spark, tmp_path, namespace):
     harness = Harness("energy_readings", tmp_path, portfolio_of(spark), namespace)
-    for batch in ([9], [6, 8, 9]):
-        rows = [(hour, at("2026-03-30 12:00"), *reading(f"2026-03-30 0{hour}")) for hour in batch]
-        harness.deliver("reading_feed", rows)
-        deliveries = read_stream(spark, str(tmp_path), "reading_feed")
-        stream_append(deliveries, READINGS, namespace, lateness="2 hours").awaitTermination()
-    assert [ts.hour for (ts,) in tuples(namespace.read("energy_readings"), "reading_ts")] == [8, 9]
+    for n, hour in enumerate(["2026-03-30 09:00", "2021-01-01 06:00"]):
+        harness.deliver("reading_feed", [(n, at("2026-03-30 12:00"), *reading(hour))])
+        assert harness.catch_up().count() == n + 1
 
 
 def test_dated_factors_reach_the_days_that_a_stream_brings(spark, tmp_path, namespace):

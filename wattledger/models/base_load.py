@@ -31,13 +31,14 @@ def robust_base_load(readings: DataFrame, values_per_task: int = 100_000) -> Dat
     them arbitrarily many, so a meter-year with over `values_per_task` values is trimmed by the
     whole cluster instead, to the same result.
     """
-    nights = readings.where(
-        F.isnotnull("electricity_kwh") & (utc.hour_of_day("reading_ts") <= LAST_NIGHT_HOUR)
-    ).select(
-        "facility_id",
-        "meter_id",
-        utc.year_of("reading_ts").alias("year"),
-        F.col("electricity_kwh").alias("kwh"),
+    is_night = utc.hour_of_day("reading_ts") <= LAST_NIGHT_HOUR
+    nights = materialize(
+        readings.where(F.isnotnull("electricity_kwh") & is_night).select(
+            "facility_id",
+            "meter_id",
+            utc.year_of("reading_ts").alias("year"),
+            F.col("electricity_kwh").alias("kwh"),
+        )
     )
     sizes = nights.groupBy(*_METER_YEAR).agg(F.count("*").alias("n_values"))
     crowded = materialize(sizes.where(F.col("n_values") > values_per_task))

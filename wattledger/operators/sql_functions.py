@@ -20,9 +20,7 @@ _SITE_AND_DATES = (
 )
 
 
-def register_sql_functions(
-    portfolio: Portfolio, precompute: bool = False, max_listed: int = 1_000_000
-) -> None:
+def register_sql_functions(portfolio: Portfolio, precompute: bool = False) -> None:
     """Define the lookups over a portfolio for the rest of its session, replacing earlier ones.
 
     They are `list_facilities()`, `target_progress(facility)`, and `query_energy`, `query_weather`
@@ -32,8 +30,8 @@ def register_sql_functions(
     A call for one site reads only that site's readings. For many calls, or calls on a column of
     sites, `precompute` sums all sites once, now, so that no call reads any readings.
 
-    `list_facilities()` is a single value, so it first counts the sites and refuses to gather more
-    than `max_listed`. The query of the same name lists any number of them.
+    `list_facilities()` is a single value, which one task has to build. For a large portfolio,
+    `SELECT * FROM facility_table()` gives the same sites as rows.
     """
     spark = portfolio.facilities.sparkSession
     site_days, city_days, progress = (_precomputed if precompute else _on_demand)(portfolio)
@@ -48,18 +46,22 @@ def register_sql_functions(
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
-    def define(signature: str, comment: str, body: str) -> None:
+    def define(signature: str, comment: str, body: str, returns: str = "STRING") -> None:
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS STRING "
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} "
             f"COMMENT '{comment}' RETURN ({body})"
         )
 
-    fits = f"assert_true(count(*) <= {max_listed}, 'Too many sites for one value') IS NULL"
     define(
         "list_facilities()",
-        "All sites in id order, as one JSON array. For a large portfolio, query the table instead.",
-        f"{_array_query(LISTED_COLUMNS, 'wattledger_sites')} "
-        f"WHERE (SELECT {fits} FROM wattledger_sites)",
+        "All sites in id order, as one JSON array. For a large portfolio, use facility_table.",
+        _array_query(LISTED_COLUMNS, "wattledger_sites"),
+    )
+    define(
+        "facility_table()",
+        "All sites, as a row each.",
+        f"SELECT {', '.join(LISTED_COLUMNS)} FROM wattledger_sites",
+        returns="TABLE",
     )
     define(
         f"query_energy({_SITE_AND_DATES})",

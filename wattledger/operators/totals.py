@@ -6,6 +6,8 @@ per period. Windows over a site's periods are therefore bounded by the calendar.
 """
 
 import datetime as dt
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,20 +32,34 @@ _MERGE = {
 
 
 def filter_period(
-    rows: DataFrame, ts: str, start: dt.date, end: dt.date, facility: str | None = None
+    rows: DataFrame,
+    ts: str,
+    start: dt.date | None,
+    end: dt.date | None,
+    facility: str | None = None,
 ) -> DataFrame:
     """The rows timed on the days from `start` through `end`, of one site if `facility` is given.
 
-    The timestamp is compared as it is, so the bounds reach the scan. In a stored table, the
-    months outside the period aren't even listed.
+    None leaves that side open. The timestamp is compared as it is, so the bounds reach the scan.
+    In a stored table, the months outside the period aren't even listed.
     """
-    last_moment = dt.datetime.combine(end, dt.time.max)
-    rows = rows.where(F.col(ts).between(utc.instant(start), utc.instant(last_moment)))
-    if PARTITION_COLUMN in rows.columns:
-        rows = rows.where(F.col(PARTITION_COLUMN).between(start.replace(day=1), end))
+    rows = rows.where(_is_within(rows, ts, start, end))
     return rows if facility is None else rows.where(F.col("facility_id") == facility)
 
 
+def filter_months(rows: DataFrame, ts: str, wanted: DataFrame) -> DataFrame:
+    """Like `filter_period`, for the months that occur in the `month` column of `wanted`."""
+    periods: list[list[dt.date]] = []
+    # The calendar bounds the number of months.
+    for first, last in sorted(wanted.select("month", F.last_day("month")).distinct().collect()):
+        if periods and (first - periods[-1][1]).days == 1:
+            periods[-1][1] = last
+        else:
+            periods.append([first, last])
+    conditions = (_is_within(rows, ts, *period) for period in periods)
+    return rows.where(reduce(operator.or_, conditions, F.lit(False)))
+
+
 def hour_mask(ts: str = "reading_ts") -> Column:
     """An aggregate whose bit `h` tells whether there is a row for hour `h` of the day.
 
@@ -114,10 +130,22 @@ def site_spans(months: DataFrame) -> DataFrame:
 
 
 def monthly_energy(
-    readings: DataFrame, start: dt.date, end: dt.date, facility: str | None = None
+    readings: DataFrame, start: dt.date | None, end: dt.date | None, facility: str | None = None
 ) -> DataFrame:
     """Each site's electricity and gas per month. Edge months hold only the days asked for."""
     within = filter_period(readings, "reading_ts", start, end, facility)
     return energy_totals(within, month=utc.month_of("reading_ts")).select(
         "facility_id", "month", *(rounded(column, 1).alias(column) for column in ENERGY)
     )
+
+
+def _is_within(rows: DataFrame, ts: str, start: dt.date | None, end: dt.date | None) -> Column:
+    bounds = []
+    if start is not None:
+        bounds.append(F.col(ts) >= utc.instant(start))
+    if end is not None:
+        bounds.append(F.col(ts) <= utc.instant(dt.datetime.combine(end, dt.time.max)))
+    if PARTITION_COLUMN in rows.columns:
+        first_partition = (start or dt.date.min).replace(day=1)
+        bounds.append(F.col(PARTITION_COLUMN).between(first_partition, end or dt.date.max))
+    return reduce(operator.and_, bounds, F.lit(True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import call_log, coverage, facilities, lookups, questions, totals
 from wattledger.operators.sql_functions import register_sql_functions
-from wattledger.plans.defaults import AS_OF, PRIOR_YEAR_START, YEAR_END, YEAR_START
+from wattledger.plans.defaults import AS_OF, YEAR_END, YEAR_START
 from wattledger.portfolio import Portfolio
 from wattledger.session import concurrently
 from wattledger.sources.readers import read_table
@@ -104,9 +104,9 @@ def sql_functions(
 
 
 def json_payloads(
-    spark: SparkSession, source: str, *, start: dt.date = PRIOR_YEAR_START, end: dt.date = YEAR_END
+    spark: SparkSession, source: str, *, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """Each site's monthly energy as one JSON array, ready to be served."""
+    """Each site's monthly energy as one JSON array, by default over its whole history."""
     months = totals.monthly_energy(read_table(spark, source, "energy_readings"), start, end)
     return lookups.json_payloads(months, ["facility_id"], ["month", *totals.ENERGY], many=True)
 
