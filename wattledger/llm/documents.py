@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.llm.skew import shuffled
+
 KEY = ["doc_order", "doc_hash"]
 KEY_SCHEMA = "doc_order long, doc_hash long"
 SPACE = r"[\x20\x09-\x0D]"
@@ -74,13 +76,13 @@ def without(documents: DataFrame, unwanted: DataFrame, once: bool = False) -> Da
 
     With `once`, a document that is listed several times keeps only one of its rows.
     """
-    kept = _wrapped(documents).join(unwanted.select(KEY), KEY, "anti")
+    kept = _wrapped(documents).join(shuffled(unwanted.select(KEY)), KEY, "anti")
     return (kept.dropDuplicates(KEY) if once else kept).select("row.*")
 
 
 def joined(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document as the struct `row`, where no name can clash, beside its findings if any."""
-    return _wrapped(documents).join(findings, KEY, "left")
+    return _wrapped(documents).join(shuffled(findings), KEY, "left")
 
 
 def _wrapped(documents: DataFrame) -> DataFrame:

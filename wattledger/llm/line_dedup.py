@@ -19,7 +19,7 @@ from wattledger.llm import arrays
 from wattledger.llm import documents as docs
 from wattledger.llm.documents import KEY, KEY_SCHEMA
 from wattledger.llm.kernels import Columns, map_texts, taken
-from wattledger.llm.skew import salted_join
+from wattledger.llm.skew import salted_join, shuffled
 from wattledger.llm.storage import store
 
 _PLACE = [*KEY, "line_no"]
@@ -42,7 +42,7 @@ def remove_repeated_lines(
     """
     firsts = store(_first_occurrences(documents, max_edits, min_words))
     suspects = _suspects(documents, firsts)
-    survivors = firsts.join(_near_repeats(suspects, max_edits), _PLACE, "anti")
+    survivors = firsts.join(shuffled(_near_repeats(suspects, max_edits)), _PLACE, "anti")
     kept = store(survivors.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")))
 
     def rebuilt(lines: Column) -> Column:
@@ -115,8 +115,10 @@ def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
             "numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("text"))
         )
 
-    texts = documents.select(*docs.key(), docs.text_or_empty().alias("whole")).join(wanted, KEY)
-    lines = texts.select(*KEY, F.inline(F.transform(F.array(F.split("whole", "\n")), picked)[0]))
+    texts = documents.select(*docs.key(), docs.text_or_empty().alias("whole"))
+    lines = texts.join(shuffled(wanted), KEY).select(
+        *KEY, F.inline(F.transform(F.array(F.split("whole", "\n")), picked)[0])
+    )
     # Sorted without ties, the rows get the same rising numbers if a task is run again.
     ranked = lines.distinct().orderBy(_PLACE).withColumn("rank", F.monotonically_increasing_id())
     return store(ranked.withColumn("text", docs.utf8_text()))

@@ -10,19 +10,30 @@ SHARES = 2000
 SMALLEST_SHARE = 200
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join as growing with the corpus, so that it is never broadcast.
+
+    Spark would go by the size of its compressed files, which can be a tenth of that in memory.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """Join `rows` to a table that has few rows per key, splitting the hot keys of `rows`.
 
     One pass without a shuffle finds the keys that exceed one of `SHARES` equal shares of the rows;
     there can be no more than `SHARES` of them. Their rows are dealt out by a hash of `spread_by`,
     and only their rows of `lookup` are repeated. `how` is "inner", "left", "semi" or "anti".
+    `lookup` is `shuffled`, unless Spark `may_broadcast` it where it finds it small enough.
     """
+    lookup = lookup if may_broadcast else shuffled(lookup)
     code = F.xxhash64(*keys)
     census = rows.select(code.alias("code"))
     total, frequent = census.selectExpr("count(*)", f"approx_top_k(code, {SHARES})").first()

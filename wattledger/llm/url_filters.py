@@ -56,7 +56,8 @@ def filter_urls(
     suffixes = store(_suffix_statistics(urls, examples))
 
     def featured(rows: DataFrame, *spread_by: str) -> DataFrame:
-        return salted_join(rows, suffixes, ["suffix"], spread_by).withColumns(_lexical_features())
+        with_suffix = salted_join(rows, suffixes, ["suffix"], spread_by, may_broadcast=True)
+        return with_suffix.withColumns(_lexical_features())
 
     sample = store(examples.orderBy(F.xxhash64("url"), "url").limit(max_examples))
     names = [*_lexical_features(), "suffix_pages", "suffix_block_rate"]
