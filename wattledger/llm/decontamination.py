@@ -25,8 +25,9 @@ from wattledger.llm import arrays
 from wattledger.llm import documents as docs
 from wattledger.llm.documents import KEY, KEY_SCHEMA
 from wattledger.llm.kernels import Columns, map_texts, taken
-from wattledger.llm.skew import salted_join
+from wattledger.llm.skew import salted_join, shuffled
 from wattledger.llm.storage import store
+from wattledger.operators.prefilter import likely_matches
 
 _WORD = re.compile(r"[^\W_]+")
 # A candidate has at least this many values of a sketch, so one common phrase doesn't make one.
@@ -79,7 +80,8 @@ def find_benchmark_items(
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("item", "text")).alias("items"))
     )
-    matches = store(_verified(texts.join(by_document, KEY), criteria))
+    suspects = likely_matches(texts, by_document.select(KEY)).join(shuffled(by_document), KEY)
+    matches = store(_verified(suspects, criteria))
     return (
         salted_join(matches, listed.drop("text"), ["item"], KEY)
         .select(*KEY, "doc_id", "item_id", "containment")
