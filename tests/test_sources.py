@@ -205,3 +205,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_cluster_is_refused_the_default_warehouse_on_its_driver():
+    cluster = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": f"file:{Path.cwd()}/spark-warehouse"},
+        sparkContext=SimpleNamespace(master="yarn"),
+        catalog=SimpleNamespace(databaseExists=lambda _: False),
+    )
+    with pytest.raises(ValueError, match="shared location"):
+        Namespace(cluster, "energy")

@@ -128,19 +128,16 @@ def append_new(
     rows_before = table.read().count() if table.exists() else 0
     added = materialize(feed.latest_rows(new))
     if not (table.exists() and added.isEmpty()):
-        table.append(added)
-
-    added_sum = added.agg(F.zeroifnull(F.sum(CONTROL_COLUMNS[feed.table])))
-    report = table.read().agg(
+        table.append_whole(added)
+    report = added.agg(
         F.lit(feed.table).alias("table_name"),
         F.lit(rows_before).cast("bigint").alias("rows_before"),
-        (F.count("*") - rows_before).alias("rows_added"),
-        F.count("*").alias("rows_after"),
-    )
-    last_ts = _latest_hour(feed, table)
-    return materialize(
-        report.withColumns({"last_ts": last_ts.scalar(), "added_sum": added_sum.scalar()})
+        F.count("*").alias("rows_added"),
+        (F.count("*") + rows_before).alias("rows_after"),
+        _latest_hour(feed, table).scalar().alias("last_ts"),
+        F.zeroifnull(F.sum(CONTROL_COLUMNS[feed.table])).alias("added_sum"),
     )
+    return materialize(report)
 
 
 def table_counts(

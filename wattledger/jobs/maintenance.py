@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
+from wattledger.functions.energy import rounded
 from wattledger.operators.deliveries import (
     ARRIVAL_ORDER,
     FEEDS,
@@ -13,6 +14,7 @@ from wattledger.operators.deliveries import (
     WEATHER,
     judge_deliveries,
 )
+from wattledger.operators.prefilter import mark_likely
 from wattledger.operators.totals import ENERGY, energy_totals
 from wattledger.operators.weather import collapse_repeated_hours
 from wattledger.session import concurrently
@@ -96,39 +98,61 @@ def refresh_monthly_totals(
 ) -> DataFrame:
     """Keep the table `monthly_energy` current, one day of arrivals after another, and return it.
 
-    It starts as the totals of `history`, which must be the same in every run. A meter-hour that
-    history lacks is added by its first usable delivery, and noted in a ledger when the run ends.
-    Each day replaces only the months that it touches. It does so from history, the ledger and the
-    days so far, never from the table itself, so applying a day twice can't count it twice.
+    It starts as the totals of `history`. A meter-hour that history lacks is added by its first
+    usable delivery, and noted in a ledger when the run ends. Each day replaces only the months that
+    it touches. It does so from history, the ledger and the days so far, never from the table
+    itself, so applying a day twice can't count it twice.
+
+    History may change between runs, as it does with the hourly append. The months concerned are
+    then replaced too, leaving out the stored hours that the ledger has counted already.
     """
     base = namespace.table("monthly_energy_history")
     totals = namespace.table("monthly_energy", F.col("month"))
     ledger = READINGS.stored_in(namespace, "monthly_energy_additions")
-    if not base.exists():
-        base.rewrite(_monthly_energy(history, is_added=False))
-    elif base.read().agg(F.zeroifnull(F.sum("n_readings"))).first()[0] != history.count():
-        raise ValueError(f"History has changed since {totals.name} was started from it")
-    if not totals.exists():
-        totals.rewrite(base.read())
-    known, applied = history.select(*READINGS.key), base.read()
+    known = history.select(*READINGS.key)
+    if ledger.has_files():
+        counted = ledger.read().select(*READINGS.key)
+        known, history = known.unionByName(counted), _except_keys(history, counted)
+    applied = stored = materialize(_monthly_energy(history, is_added=False))
     if ledger.has_files():
-        known = known.unionByName(ledger.read().select(*READINGS.key))
-        applied = materialize(applied.unionByName(_monthly_energy(ledger.read())))
+        applied = materialize(stored.unionByName(_monthly_energy(ledger.read())))
+
+    def summed(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in (*ENERGY, "n_readings", "n_added"))
+        return parts.groupBy(*_SITE_MONTH).agg(*sums)
+
+    if not (base.exists() and totals.exists()):
+        totals.overwrite(summed(applied))
+        base.rewrite(stored)
+    elif not (changed := materialize(_changed_months(base.read(), stored))).isEmpty():
+        replace_keys(totals, changed, materialize(summed(applied.join(changed, "month"))))
+        base.rewrite(stored)
 
     usable = READINGS.usable(deliveries)
     firsts = materialize(one_per_key(usable, READINGS.key, ARRIVAL_ORDER, F.min_by))
     pending = materialize(without_keys(firsts, shared_keys(known, firsts, READINGS.key)))
     arrivals = materialize(_monthly_energy(pending, arrival=utc.day_of("received_ts")))
-    sums = [F.sum(column).alias(column) for column in (*ENERGY, "n_readings", "n_added")]
     # One row per day of arrivals is collected.
     for day, months in sorted(arrivals.groupBy("arrival").agg(F.collect_set("month")).collect()):
         so_far = arrivals.where(F.col("arrival") <= day).drop("arrival")
         touched = applied.unionByName(so_far).where(F.col("month").isin(months))
-        totals.overwrite_partitions(touched.groupBy(*_SITE_MONTH).agg(*sums))
+        totals.overwrite_partitions(summed(touched))
     ledger.append(pending)
     return totals.read()
 
 
+def _except_keys(readings: DataFrame, keys: DataFrame) -> DataFrame:
+    """`without_keys`, shuffling only the readings that may have one."""
+    marked = mark_likely(readings, keys, "is_likely")
+    return marked.where("NOT is_likely").union(without_keys(marked.where("is_likely"), keys))
+
+
+def _changed_months(before: DataFrame, now: DataFrame) -> DataFrame:
+    figures = (*(rounded(column, 3) for column in ENERGY), "n_readings")
+    versions = before.unionByName(now).groupBy(*_SITE_MONTH, *figures).count()
+    return versions.where("count = 1").select("month").distinct()
+
+
 def _monthly_energy(readings: DataFrame, is_added: bool = True, **keys: Column) -> DataFrame:
     totals = energy_totals(readings, month=utc.month_of("reading_ts"), **keys)
     n_added = F.col("n_readings") * int(is_added)

@@ -55,19 +55,22 @@ def insert_missing(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> N
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Drop the stored rows that have one of `keys`, and add `rows`.
 
-    Only the partitions that `keys` fall in are rewritten, and `rows` must have a row in each of
-    them. Elsewhere the rows are just appended.
+    Only the partitions that `keys` fall in are rewritten. Elsewhere the rows are just appended.
     """
     if not table.has_files():
         table.append(rows)
     elif table.partition is None:
         table.rewrite(rows, kept=without_keys(table.read(), keys))
     else:
-        shrinking = table.partitions_of(keys)
+        shrinking, growing = table.partitions_of(keys), table.partitions_of(rows)
         is_rewritten = table.partition.isin(*shrinking)
+        # A rewrite replaces only the partitions that are left with a row.
+        if unfilled := (shrinking - growing) & table.partitions():
+            table.clear(unfilled - table.partitions_of(without_keys(table.read(unfilled), keys)))
         if shrinking:
             table.rewrite(rows.where(is_rewritten), kept=without_keys(table.read(shrinking), keys))
-        table.append(rows.where(~is_rewritten))
+        if growing - shrinking:
+            table.append(rows.where(~is_rewritten))
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:

@@ -7,27 +7,42 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.files import ClusterPath
-from wattledger.sources.schemas import PARTITION_COLUMN
-from wattledger.sources.workspace import fresh_folder
+from wattledger.sources.schemas import BUCKET_COLUMN, PARTITION_COLUMN
+from wattledger.sources.workspace import fresh_folder, is_cluster
+
+SITE_BUCKETS = 32
+
+Partition = dt.date | int
 
 _DAILY = "_DAILY"
 _READY = "_READY"
+_APPENDING = "_APPENDING"
 _PUBLISHED = "_PUBLISHED"
 
+# Each partition column's type, and how to read its values from folder names.
+_LAYOUTS = {PARTITION_COLUMN: ("date", dt.date.fromisoformat), BUCKET_COLUMN: ("int", int)}
+
+
+def site_bucket() -> Column:
+    """The bucket of a row's site."""
+    return F.pmod(F.xxhash64("facility_id"), F.lit(SITE_BUCKETS)).cast("int")
+
 
 class Namespace:
     """A catalog namespace, created if absent: at `location`, or else in the session's warehouse.
 
-    Both its name and its location can be used as a source.
+    Both its name and its location can be used as a source. A cluster can't use Spark's default
+    warehouse, which is a folder on the driver.
 
     Its hourly and daily tables are partitioned by month or, if it was created `daily`, by day.
     A merge reads and rewrites whole partitions, so days suit a portfolio whose day fills a file.
@@ -41,6 +56,8 @@ class Namespace:
         self.spark = spark
         self.name = name
         wanted = location and str(ClusterPath(spark, location))
+        if not wanted and _lacks_shared_warehouse(spark) and not spark.catalog.databaseExists(name):
+            raise ValueError(f"Give {name} a shared location, or set spark.sql.warehouse.dir")
         clause = f"LOCATION {wanted!r}" if wanted else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {clause}")
         self.location = ClusterPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))
@@ -57,13 +74,19 @@ class Namespace:
         """The partition of an hourly or daily table that holds a day."""
         return day if self._is_daily else F.trunc(day, "month")
 
-    def table(self, name: str, partition: Column | None = None) -> StoredTable:
-        """Open a table for writing, first finishing a rewrite that an earlier run left undone."""
+    def table(
+        self, name: str, partition: Column | None = None, column: str = PARTITION_COLUMN
+    ) -> StoredTable:
+        """Open a table for writing, first finishing a write that an earlier run left undone."""
         folders = self.folder(name), self.location / f"_staging/{name}"
-        table = StoredTable(self.spark, f"{self.name}.{name}", *folders, partition)
+        table = StoredTable(self.spark, f"{self.name}.{name}", *folders, partition, column)
         table.recover()
         return table
 
+    def site_table(self, name: str) -> StoredTable:
+        """Like `table`, for one that is partitioned by `site_bucket`."""
+        return self.table(name, site_bucket(), BUCKET_COLUMN)
+
     def folder(self, table: str) -> ClusterPath:
         """Where a table's files are."""
         return self.location / f"{table}.parquet"
@@ -71,13 +94,18 @@ class Namespace:
     def read(self, name: str) -> DataFrame:
         """The rows that a table holds now, without its partition column."""
         self.spark.catalog.refreshTable(f"{self.name}.{name}")
-        return self.spark.table(f"{self.name}.{name}").drop(PARTITION_COLUMN)
+        return self.spark.table(f"{self.name}.{name}").drop(*_LAYOUTS)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, so that they stay in step."""
         return f"{self.location}/_checkpoints/{stream}"
 
 
+def _lacks_shared_warehouse(spark: SparkSession) -> bool:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return is_cluster(spark) and unquote(warehouse) == f"file:{Path('spark-warehouse').absolute()}"
+
+
 @contextmanager
 def scratch_namespace(spark: SparkSession, daily: bool = False) -> Iterator[Namespace]:
     """A new, empty namespace in the shared folder, dropped with its tables after the block."""
@@ -90,13 +118,14 @@ def scratch_namespace(spark: SparkSession, daily: bool = False) -> Iterator[Name
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """One table of a namespace. `partition` computes a row's partition, a date, from the row."""
+    """One table of a namespace. `partition` computes a row's value of the partition `column`."""
 
     spark: SparkSession
     name: str
     folder: ClusterPath
     staging: ClusterPath
     partition: Column | None
+    column: str
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -106,23 +135,25 @@ class StoredTable:
         """Whether there may be any rows. Unlike a count, this runs no job."""
         return self.folder.has_data()
 
-    def read(self, partitions: Collection[dt.date] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows stored now, without the partition column; only some partitions, if given."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION_COLUMN).isin(*partitions))
-        return rows.drop(PARTITION_COLUMN)
+            rows = rows.where(F.col(self.column).isin(*partitions))
+        return rows.drop(self.column)
 
-    def partitions(self, months: Collection[dt.date] | None = None) -> set[dt.date]:
-        """The partitions that hold rows; with `months`, only those in the month of such a date."""
+    def partitions(self, months: Collection[dt.date] | None = None) -> set[Partition]:
+        """The partitions written so far; with `months`, only those in the month of such a date."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        days = {dt.date.fromisoformat(spec.partition("=")[2]) for (spec,) in listed}
-        wanted = {day.replace(day=1) for day in (days if months is None else months)}
-        return {day for day in days if day.replace(day=1) in wanted}
-
-    def partitions_of(self, rows: DataFrame) -> set[dt.date]:
-        """The partitions that some rows fall in. The calendar bounds their number."""
+        values = self._values(spec for (spec,) in listed)
+        if months is None:
+            return values
+        wanted = {day.replace(day=1) for day in months}
+        return {day for day in values if day.replace(day=1) in wanted}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that some rows fall in. The calendar or the buckets bound their number."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
     def neighbours_of(self, rows: DataFrame) -> DataFrame:
@@ -142,6 +173,21 @@ class StoredTable:
         """Add rows, creating the table if it is absent."""
         self._write(self._balanced(rows), "append")
 
+    def append_whole(self, rows: DataFrame) -> None:
+        """Append rows of which none is stored yet, such that a stop can't leave only some of them.
+
+        Spark moves an append's files into place one by one. The rows are therefore staged first,
+        and if only some of them arrived, `recover` adds the others.
+        """
+        with self._staged(rows, _APPENDING) as copy:
+            self.append(copy)
+
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Overwrite some partitions with no rows."""
+        nothing = self.read().limit(0)
+        for value in partitions:
+            nothing.write.parquet(str(self.folder / f"{self.column}={value}"), "overwrite")
+
     def rewrite(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Like `overwrite_partitions`, for rows that are computed from this very table.
 
@@ -153,38 +199,52 @@ class StoredTable:
 
     def compact(self, partitions: Collection[dt.date], order: Sequence[str]) -> None:
         """Rewrite some partitions as files of even size, each with its own range of `order`."""
-        self._stage_and_replace(self._placed(self.read(partitions)), [PARTITION_COLUMN, *order])
+        self._stage_and_replace(self._placed(self.read(partitions)), [self.column, *order])
 
     def recover(self) -> None:
-        """Finish a stopped rewrite, and register files that the catalog doesn't know of."""
+        """Finish a stopped write, and register files that the catalog doesn't know of."""
         for entry in self.staging.entries():
             staged = self.staging / entry
-            if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
-                self._replace(self.spark.read.parquet(str(staged)))
-                (staged / _PUBLISHED).touch()
+            for marker, finish in ((_READY, self._replace), (_APPENDING, self._append_missing)):
+                if (staged / marker).exists() and not (staged / _PUBLISHED).exists():
+                    finish(self.spark.read.parquet(str(staged)))
+                    (staged / _PUBLISHED).touch()
+        self._register_files()
+
+    def _append_missing(self, rows: DataFrame) -> None:
+        self._register_files()
+        if self.has_files() and not rows.intersect(stored := self.neighbours_of(rows)).isEmpty():
+            self.append(rows.exceptAll(stored))
+
+    def _register_files(self) -> None:
         if self.has_files():
             read = self.spark.read
             stored = read.table(self.name) if self.exists() else read.parquet(str(self.folder))
             self._register(stored)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows if self.partition is None else rows.withColumn(PARTITION_COLUMN, self.partition)
+        return rows if self.partition is None else rows.withColumn(self.column, self.partition)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Split large partitions and merge small ones, so that files get an even size."""
         if self.partition is None:
             return rows
-        return self._placed(rows).hint("rebalance", PARTITION_COLUMN)
+        return self._placed(rows).hint("rebalance", self.column)
 
     def _stage_and_replace(self, placed: DataFrame, order: Sequence[str] = ()) -> None:
         """A stop at any point leaves either the old rows or all that `recover` needs to finish."""
+        with self._staged(placed, _READY) as copy:
+            self._replace(copy.orderBy(*order) if order else copy)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, marker: str) -> Iterator[DataFrame]:
+        """A marked copy of the rows, which stays behind if the block fails."""
         staged = self.staging / uuid.uuid4().hex
-        placed.write.parquet(str(staged))
-        (staged / _READY).touch()
-        copy = self.spark.read.schema(placed.schema).parquet(str(staged))
-        self._replace(copy.orderBy(*order) if order else copy)
+        rows.write.parquet(str(staged))
+        (staged / marker).touch()
+        yield self.spark.read.schema(rows.schema).parquet(str(staged))
         # The marker goes first, so that a half-removed folder is never taken for a whole one.
-        (staged / _READY).remove()
+        (staged / marker).remove()
         staged.remove()
 
     def _replace(self, placed: DataFrame) -> None:
@@ -194,19 +254,25 @@ class StoredTable:
     def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
         if not self.folder.exists() and not self.staging.exists() and self.exists():
             raise ValueError(f"{self.name} is not stored in {self.folder}; overwrite it first")
-        layout = None if self.partition is None else PARTITION_COLUMN
+        layout = None if self.partition is None else self.column
         placed.write.options(**options).parquet(str(self.folder), mode, layout)
         self._register(placed)
 
     def _register(self, like: DataFrame) -> None:
         """Bring the catalog in line with the files."""
-        is_partitioned = self.partition is not None and PARTITION_COLUMN in like.columns
-        columns = like.drop(PARTITION_COLUMN).schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({PARTITION_COLUMN} date)" if is_partitioned else ""
+        is_partitioned = self.partition is not None and self.column in like.columns
+        columns = like.drop(self.column).schema.toNullable().toDDL()
+        kind, _ = _LAYOUTS[self.column]
+        layout = f"PARTITIONED BY ({self.column} {kind})" if is_partitioned else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} "
             f"LOCATION {str(self.folder)!r}"
         )
-        if is_partitioned:
-            self.spark.catalog.recoverPartitions(self.name)
+        if is_partitioned and (new := self._values(self.folder.entries()) - self.partitions()):
+            specs = " ".join(f"PARTITION ({self.column} = '{value}')" for value in new)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
         self.spark.catalog.refreshTable(self.name)
+
+    def _values(self, folder_names: Iterable[str]) -> set[Partition]:
+        _, parse = _LAYOUTS[self.column]
+        return {parse(name.partition("=")[2]) for name in folder_names}

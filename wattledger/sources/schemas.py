@@ -5,6 +5,8 @@ from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 # Stored tables that grow with time carry this extra column: the first day of a row's partition.
 PARTITION_COLUMN = "partition_date"
+# Those that are updated site by site carry this one instead: a hash of the row's site.
+BUCKET_COLUMN = "site_bucket"
 
 _READING = {
     "reading_ts": "timestamp",
@@ -72,6 +74,15 @@ SCHEMAS = {
         "tool_input": "struct<facility:string,start_date:string,end_date:string>",
         "tool_response": "string",
     },
+    "report_signoffs": {
+        "signoff_id": "bigint",
+        "decided_at": "timestamp",
+        "facility_id": "string",
+        "period_start": "date",
+        "period_end": "date",
+        "decision": "string",
+        "approver": "string",
+    },
 }
 
 

@@ -17,13 +17,18 @@ _application_folders: dict[str, ClusterPath] = {}
 _scoped_folders: ContextVar[list[ClusterPath] | None] = ContextVar("scoped_folders", default=None)
 
 
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether executors may be on other machines than the driver."""
+    return spark.sparkContext.master.partition("[")[0] != "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if is_cluster(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
     return context.getCheckpointDir()
@@ -43,15 +48,16 @@ def fresh_folder(spark: SparkSession) -> ClusterPath:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute rows now, write them to the shared folder, and read them from there.
 
     The result survives the loss of any executor and can be read many times for one computation.
     Spark also learns its true size, so a join broadcasts it only if it is really small enough.
+    A filter on the column `by` will read only the files of the values that it asks for.
     """
     spark = rows.sparkSession
     folder = str(fresh_folder(spark))
-    rows.write.parquet(folder)
+    (rows if by is None else rows.hint("rebalance", by)).write.parquet(folder, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
