@@ -1,3 +1,3 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.comparison", "tests.physical_plans")

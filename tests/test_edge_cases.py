@@ -78,7 +78,28 @@ def test_dated_factors_change_on_the_day_and_the_latest_version_wins(spark):
     )
     ledger = keyed(emissions.reading_emissions_dated(portfolio), "reading_ts", "electricity_factor")
     assert [ledger[at(ts)] for ts in times] == [0.5, 0.3, 0.3, 0.5, None]
-    assert tuples(emissions.period_emissions(portfolio, *YEAR), "total_tco2e") == [(1.6,)]
+    assert tuples(emissions.period_emissions(portfolio, *YEAR), "total_tco2e") == [(1.6 + 0.5,)]
+
+
+def test_half_a_year_without_a_dated_factor_is_no_saving(spark):
+    def progress(**tables):
+        days = hours("2025-01-01", "2026-01-01", 24)
+        portfolio = portfolio_of(
+            spark,
+            dated_factors=True,
+            energy_readings=[reading(ts, "A", 2000.0, 0.0) for ts in days],
+            factor_history=[
+                factor("R", "electricity", 0.5, valid_to="2025-06-30"),
+                factor("R", "gas", 0.2),
+            ],
+            targets=[("facility", "A", 2024, 365.0, 2030, 45.0)],
+            **tables,
+        )
+        figures = "current_12mo_tco2e", "pct_reduction_so_far", "on_track", "n_uncovered"
+        return tuples(targets.site_progress(portfolio), *figures)
+
+    assert progress() == [(365.0, 0.0, False, 184)]
+    assert progress(emission_factors=[]) == []
 
 
 @pytest.mark.parametrize("latest", ["2026-03-15 07:00", "2025-02-28 23:00", "2024-12-31 00:00"])
@@ -89,6 +110,8 @@ def test_the_trailing_year_excludes_the_hour_exactly_365_days_back(spark, latest
     ]
     portfolio = portfolio_of(spark, energy_readings=rows)
     assert tuples(targets.trailing_emissions(portfolio), "trailing_tco2e") == [(11.0,)]
+    from_days = targets.trailing_from_days(portfolio, targets.hourly_days(portfolio.readings))
+    assert tuples(from_days, "trailing_tco2e") == [(11.0,)]
 
 
 def test_verdicts_use_unrounded_figures_and_survive_impossible_targets(spark):

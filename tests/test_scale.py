@@ -1,18 +1,19 @@
 """Properties of the physical plans that must hold for the jobs to work on a large cluster."""
 
 import re
-from itertools import takewhile
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, stated_result
+from tests.physical_plans import assert_no_bottleneck, measured, plan_of, written_plans
 from tests.tables import on
 from wattledger import Portfolio
-from wattledger.operators import emissions, totals
+from wattledger.functions import utc
+from wattledger.operators import emissions, reports, targets, totals, weather
 from wattledger.operators.deliveries import READINGS
-from wattledger.operators.requests import answer_once
+from wattledger.operators.requests import PeriodTotals, answer_once
 from wattledger.operators.sql_functions import register_sql_functions
 from wattledger.plans import sql
 from wattledger.plans.catalog import ready_made_queries
@@ -20,36 +21,17 @@ from wattledger.sources.workspace import materialize
 
 QUERIES = ready_made_queries()
 QUERIES_WITH_PANDAS = {"robust_base_load", "load_change_points"}
-SOURCES = {"Exchange", "FileScan", "Scan"}
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def broadcast_operators(plan):
-    """The operators between each broadcast and the scans or shuffles that feed it."""
-    names = re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)
-    for position, name in enumerate(names):
-        if name == "BroadcastExchange":
-            yield from takewhile(lambda below: below not in SOURCES, names[position:])
 
 
 @pytest.fixture(scope="module")
 def empty_runs(spark, empty_folder, side_by_side):
     """Each query's plan and rows on empty tables, and the plans of all that was written."""
-    written, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *args, **kwargs):
-        written.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
 
     def run(name):
         result = QUERIES[name](spark, empty_folder)
         return plan_of(result), result.toArrow()
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", recording)
+    with written_plans() as written:
         return SimpleNamespace(results=side_by_side(run), written=written)
 
 
@@ -67,12 +49,6 @@ def as_on_a_cluster(configure):
     )
 
 
-def assert_no_bottleneck(plan):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
-    assert "Generate" not in broadcast_operators(plan)
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_query_copes_with_empty_tables_and_plans_no_bottleneck(empty_runs, empty_folder, name):
     plan, rows = empty_runs.results[name].result()
@@ -123,16 +99,66 @@ def assert_hot_key_is_split(rows):
     assert "skew=true" in plan_of(rows)
 
 
-def test_a_hot_site_is_split_when_the_sites_cannot_be_broadcast(spark, steady, as_on_a_cluster):
-    readings = spark.range(60_000, numPartitions=8).selectExpr(
+@pytest.fixture
+def lopsided(spark):
+    """Rows that can stand for readings, sites or requests; one site and one city have a third."""
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
         "timestamp_seconds(id * 3600) AS reading_ts",
         "if(id % 3 = 0, 'FLAT', string(id)) AS facility_id",
+        "if(id % 3 = 0, 'Town', string(id)) AS city",
         "string(id) AS meter_id",
         "rand(1) AS electricity_kwh",
         "rand(2) AS gas_kwh",
+        "DATE '2026-05-31' AS start_date",
+        "date_add(DATE '2026-06-01', int(id)) AS end_date",
     )
-    portfolio = steady.replacing(energy_readings=materialize(readings))
-    assert_hot_key_is_split(emissions.reading_emissions(portfolio))
+    return materialize(rows)
+
+
+def test_a_hot_site_is_split_when_the_sites_cannot_be_broadcast(lopsided, steady, as_on_a_cluster):
+    assert_hot_key_is_split(emissions.reading_emissions(steady.replacing(energy_readings=lopsided)))
+    ends = materialize(targets.latest_readings(lopsided))
+    assert_hot_key_is_split(targets.trailing_readings(lopsided, ends))
+
+
+def test_a_site_with_many_distinct_requests_is_split(lopsided, steady, as_on_a_cluster, configure):
+    windows = lopsided.select("facility_id", "start_date", "end_date")
+    totalled = PeriodTotals(steady.daily_totals(steady.readings), "facility_id")
+    assert_hot_key_is_split(totalled.pieces(windows))
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": True})
+    findings = reports.energy_findings(steady.months, steady.weather, steady.facilities, windows)
+    assert_hot_key_is_split(findings)
+
+
+def test_a_city_with_many_sites_is_split(lopsided, steady, as_on_a_cluster):
+    one_hour = steady.weather.where(F.col("weather_ts") == utc.instant(on("2025-01-01")))
+    assert_hot_key_is_split(weather.for_each_site(one_hour, lopsided))
+    assert_hot_key_is_split(weather.facility_weather(one_hour, lopsided))
+
+
+@pytest.mark.parametrize("query", ["facility_weather", "monthly_weather", "facility_report"])
+def test_a_query_about_one_site_reads_only_its_city(spark, steady_folder, configure, query):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    with written_plans() as plans:
+        plans.append(plan_of(QUERIES[query](spark, steady_folder, facility="COLD")))
+    scans = re.findall(r"FileScan parquet \[weather_ts.*", "\n".join(plans))
+    assert scans and all("EqualTo(city,Frostby)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("query", "most_rows"),
+    [
+        ("target_progress", 100_000),
+        ("progress_history", 400_000),
+        ("late_reading_impact", 50_000),
+        ("fill_short_gaps", 600_000),
+    ],
+)
+def test_few_of_three_million_readings_are_shuffled(spark, data_dir, configure, query, most_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with measured(spark) as work:
+        QUERIES[query](spark, str(data_dir / "sf0.1")).toArrow()
+    assert 0 < work.rows_shuffled < most_rows
 
 
 def test_a_much_repeated_request_is_split(spark, as_on_a_cluster):

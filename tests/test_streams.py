@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, stated_result
+from tests.physical_plans import measured
 from tests.tables import arrow_table, at, factor, keyed, on, portfolio_of, reading, tuples
 from wattledger import Namespace, Portfolio
+from wattledger.operators.deliveries import READINGS
 from wattledger.sources.namespace import scratch_namespace
 from wattledger.streaming.catalog import STREAMS, start_named_stream
 
@@ -152,3 +154,24 @@ def test_live_hours_are_not_counted_twice_once_history_holds_them(spark, tmp_pat
         harness = Harness("live_progress", tmp_path, history, namespace)
         harness.deliver("reading_feed", [(n_stored, at("2026-03-30 12:00"), *rows[n_stored])])
         assert tuples(harness.catch_up(), "current_12mo_tco2e") == [(n_stored + 1,)]
+
+
+@pytest.mark.parametrize("table", ["live_progress", "spike_alerts"])
+def test_later_batches_of_a_running_stream_read_little_and_end_as_its_sql_states(
+    spark, sample_folder, tmp_path, namespace, table
+):
+    harness = Harness(table, tmp_path, Portfolio.load(spark, sample_folder), namespace)
+    feed = harness.portfolio.table("reading_feed")
+    [last] = tuples(READINGS.usable(feed).orderBy("reading_ts", ascending=False).limit(1))
+    others = [row for row in tuples(feed) if row != last]
+    query = harness.start(every="100 milliseconds")
+    try:
+        for batch in (others[::2], others[1::2], [last]):
+            with measured(spark) as work:
+                harness.deliver("reading_feed", batch)
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < work.rows_read < 0.05 * harness.portfolio.readings.count()
+    expected = stated_result(sample_folder, STATEMENTS[table])
+    assert_same_rows(namespace.read(table).toArrow().select(expected.column_names), expected)

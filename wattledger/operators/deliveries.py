@@ -7,12 +7,15 @@ correction.
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import READING_SOURCES, has_negative_value, rounded, source_kind
+from wattledger.operators.prefilter import likely_matches
+from wattledger.operators.totals import filter_months, filter_period
 from wattledger.operators.weather import with_degree_hours
 from wattledger.portfolio import Portfolio
 from wattledger.sources.merges import one_per_key
@@ -106,27 +109,27 @@ def late_reading_impact(deliveries: DataFrame, portfolio: Portfolio, through: dt
     One row per site and year that a delivery reaches back into, with its `n_late_hours` and its
     tonnes as `reported` and as `revised`. Nothing is merged, so this can be looked at beforehand.
     """
-    is_reported = F.col("reading_ts") < utc.instant(through + dt.timedelta(days=1))
-    late = materialize(READINGS.latest_rows(READINGS.usable(deliveries).where(is_reported)))
-    fates = late.selectExpr(*READINGS.key, "'replaced' AS fate")
-    rows = (
-        portfolio.readings.where(is_reported)
-        .join(fates, READINGS.key, "left")
-        .selectExpr(*late.columns, "coalesce(fate, 'kept') AS fate")
-        .unionByName(late.withColumn("fate", F.lit("added")))
-    )
-    totals = portfolio.emission_totals(rows, year=utc.year_of("reading_ts"), fate=F.col("fate"))
-
-    def tonnes_without(fate: str) -> Column:
-        return rounded(F.expr(f"zeroifnull(sum(total_tco2e) FILTER (WHERE fate != '{fate}'))"), 3)
-
+    reaching_back = filter_period(READINGS.usable(deliveries), "reading_ts", None, through)
+    late = materialize(READINGS.latest_rows(reaching_back))
+    stored = filter_period(portfolio.readings, "reading_ts", None, through)
+    months = late.select(utc.month_of("reading_ts").alias("month"))
+    nearby = likely_matches(filter_months(stored, "reading_ts", months), late.select(READINGS.key))
+    roles = {"stored": stored, "replaced": nearby.join(late, READINGS.key, "semi"), "late": late}
+    parts = (part.select(*late.columns, F.lit(role).alias("role")) for role, part in roles.items())
+    rows = reduce(DataFrame.union, parts)
+    totals = portfolio.emission_totals(rows, year=utc.year_of("reading_ts"), role=F.col("role"))
+
+    def tonnes(role: str) -> Column:
+        return F.expr(f"zeroifnull(sum(total_tco2e) FILTER (WHERE role = '{role}'))")
+
+    revised = tonnes("stored") - tonnes("replaced") + tonnes("late")
     return (
         totals.where("is_counted")
         .groupBy("facility_id", "year")
         .agg(
-            F.expr("sum(n_readings) FILTER (WHERE fate = 'added') AS n_late_hours"),
-            tonnes_without("added").alias("reported_tco2e"),
-            tonnes_without("replaced").alias("revised_tco2e"),
+            F.expr("sum(n_readings) FILTER (WHERE role = 'late') AS n_late_hours"),
+            rounded(tonnes("stored"), 3).alias("reported_tco2e"),
+            rounded(revised, 3).alias("revised_tco2e"),
         )
         .where("n_late_hours > 0")
     )

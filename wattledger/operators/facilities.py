@@ -50,11 +50,12 @@ def _candidates(phrases: DataFrame, facilities: DataFrame) -> DataFrame:
     A phrase is compared only with the sites that have its rarest word, so a common word costs
     nothing unless the phrase consists of common words, and there are few such phrases.
     """
-    postings = facilities.select(
+    sites = facilities.select(
         "facility_id",
         words(F.concat_ws(" ", "facility_id", "name", "city", "type")).alias("site_words"),
         F.pmod(F.xxhash64("facility_id"), F.lit(_WORD_SHARDS)).alias("shard"),
-    ).withColumn("word", F.explode("site_words"))
+    )
+    postings = materialize(sites.withColumn("word", F.explode("site_words")))
     vocabulary = postings.groupBy("word").agg(
         F.count("*").alias("n_sites"), F.collect_set("shard").alias("shards")
     )

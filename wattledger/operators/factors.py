@@ -54,6 +54,15 @@ def with_dated_factors(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(calendar, ["grid_region", "factor_day"], "left")
 
 
+def fill_gaps(totals: DataFrame, factors: DataFrame) -> DataFrame:
+    """Give totals that lack a dated factor the one in use, and their readings as `n_uncovered`."""
+    names = [f"{fuel}_factor" for fuel in FUELS]
+    both = with_factors(totals.withColumn("dated", F.struct(*names)).drop(*names), factors)
+    uncovered = "if(dated.electricity_factor + dated.gas_factor IS NULL, n_readings, 0)"
+    filled = {name: F.coalesce(f"dated.{name}", name) for name in names}
+    return both.withColumns({**filled, "n_uncovered": F.expr(uncovered)}).drop("dated")
+
+
 def with_tonnes(totals: DataFrame) -> DataFrame:
     """Add tonnes by scope to energy totals that carry their factors.
 

@@ -8,7 +8,7 @@ The blocks are unpacked last.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
@@ -24,11 +24,12 @@ def pack_hours(
     ts: str,
     measures: Mapping[str, str],
     hours: int = utc.HOURS_PER_DAY,
+    per_block: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key and `block` of hours, with an array of hourly values for each measure.
 
     `measures` maps a name to the SQL aggregate of one hour's rows. Blocks count from the epoch, so
-    a block of 24 hours is the number of a day.
+    a block of 24 hours is the number of a day. `per_block` are aggregates of whole blocks.
     """
     hour = utc.hour_number(ts)
     slotted = rows.withColumns({"block": F.floor(hour / hours), "slot": F.pmod(hour, F.lit(hours))})
@@ -37,7 +38,7 @@ def pack_hours(
         return ", ".join(f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(hours))
 
     arrays = (F.expr(f"array({slots(how)}) AS {name}") for name, how in measures.items())
-    return slotted.groupBy(*keys, "block").agg(*arrays)
+    return slotted.groupBy(*keys, "block").agg(*arrays, *per_block)
 
 
 def with_hourly_weather(

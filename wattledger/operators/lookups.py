@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.energy import rounded_sql
 from wattledger.operators import targets
 from wattledger.operators.emissions import REPORTED_PLACES
+from wattledger.operators.prefilter import likely_matches
 from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY
 from wattledger.operators.weather import daily_weather
@@ -74,7 +75,8 @@ def answer_function_calls(requests: DataFrame, portfolio: Portfolio) -> DataFram
 
 def _from_readings(calls: DataFrame, portfolio: Portfolio) -> DataFrame:
     """The answers about energy, emissions and progress, which share one set of totals."""
-    totals = PeriodTotals(portfolio.daily_totals(portfolio.readings), "facility_id")
+    readings = likely_matches(portfolio.readings, calls.select("facility_id"))
+    totals = PeriodTotals(portfolio.daily_totals(readings), "facility_id")
     progress = targets.target_progress(portfolio.with_months(totals.months))
     energy = totals.pieces(_to(calls, "query_energy"))
     emissions = _added_up(totals.pieces(_to(calls, "compute_emissions")), CALL, EMISSIONS_FIELDS)
@@ -87,9 +89,10 @@ def _from_readings(calls: DataFrame, portfolio: Portfolio) -> DataFrame:
 
 
 def _from_weather(calls: DataFrame, portfolio: Portfolio) -> DataFrame:
-    totals = PeriodTotals(daily_weather(portfolio.weather), "city")
     cities = portfolio.facilities.select("facility_id", "city")
     located = materialize(_to(calls, "query_weather").join(cities, "facility_id"))
+    weather = likely_matches(portfolio.weather, located.select("city"))
+    totals = PeriodTotals(daily_weather(weather), "city")
     return _series_answer(totals.pieces(located), WEATHER_FIELDS, "heating_degree_hours")
 
 

@@ -13,6 +13,7 @@ from wattledger.functions.energy import (
 )
 from wattledger.operators.emissions import reported_figures
 from wattledger.operators.hourly import pack_hours, present_hours, resumptions
+from wattledger.operators.prefilter import likely_matches
 from wattledger.operators.targets import Goal, site_targets
 from wattledger.operators.totals import (
     ENERGY,
@@ -180,7 +181,8 @@ def fill_short_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
         .withColumn("reading_ts", utc.hour_start(F.expr("previous_hour + edge")))
     )
     bounded = (
-        readings.join(edges, [*METER, "reading_ts"])
+        likely_matches(readings, edges.select(*METER, "reading_ts"))
+        .join(edges, [*METER, "reading_ts"])
         .groupBy(*gaps.columns)
         .agg(
             *(F.expr(f"avg({c}) FILTER (WHERE edge = 0) AS from_{c}") for c in ENERGY),

@@ -91,8 +91,8 @@ def _on_demand(portfolio: Portfolio) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Site-days, city-days and progress as lazy plans, so that a call's site reaches the scans."""
     readings = portfolio.readings
     months, ends = portfolio.monthly_totals(readings), targets.latest_readings(readings)
-    trailing = targets.sum_trailing_years(portfolio, readings, months, ends).where("is_counted")
-    progress = targets.judge_progress(targets.attach_targets(trailing, portfolio.targets))
+    hours = portfolio.emission_totals(readings, start=F.col("reading_ts"))
+    progress = targets.site_progress(portfolio, targets.sum_trailing_years(months, hours, ends))
     return portfolio.daily_totals(readings), daily_weather(portfolio.weather), progress
 
 

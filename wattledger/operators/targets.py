@@ -8,13 +8,15 @@ from the baseline year to the target year and on beyond it.
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import rounded
+from wattledger.operators.hourly import pack_hours
 from wattledger.operators.ordering import with_position, with_running_totals
-from wattledger.operators.totals import filter_period
+from wattledger.operators.prefilter import likely_matches, mark_likely
+from wattledger.operators.totals import ENERGY, filter_months, filter_period, merge_totals
 from wattledger.portfolio import Portfolio
 from wattledger.sources.schemas import SCHEMAS
 from wattledger.sources.workspace import materialize
@@ -96,44 +98,71 @@ def trailing_readings(readings: DataFrame, ends: DataFrame, days: int = TRAILING
 def trailing_emissions(portfolio: Portfolio, ends: DataFrame | None = None) -> DataFrame:
     """Unrounded `trailing_tco2e` for each site and `as_of_ts` in the materialized `ends`.
 
-    An end is the last reading of one of a site's months; by default, of its latest. Readings are
-    scanned only for the months in which some trailing year begins.
+    An end is the last reading of one of a site's months; by default, of its latest. Only the month
+    in which a trailing year begins needs the readings again. They are filtered to those site-months
+    and summed per site-day before any shuffle; just the day of a cutoff is summed per hour.
     """
     if ends is None:
         ends = portfolio.spans.selectExpr("facility_id", "last_ts AS as_of_ts")
-    first_month = utc.month_of(_cutoff())
-    start, end = ends.agg(F.min(first_month), F.last_day(F.max(first_month))).first()
-    readings = portfolio.readings
-    if start is not None:
-        readings = filter_period(readings, "reading_ts", start, end)
-    return sum_trailing_years(portfolio, readings, portfolio.months, ends)
+    openings = ends.select("facility_id", utc.month_of(_cutoff()).alias("month"))
+    cut_days = ends.where(utc.hour_of_day("as_of_ts") < utc.HOURS_PER_DAY - 1).select(
+        "facility_id", utc.day_of(_cutoff()).alias("day")
+    )
+    readings = (
+        filter_months(portfolio.readings, "reading_ts", openings)
+        .withColumns({"day": utc.day_of("reading_ts"), "month": utc.month_of("reading_ts")})
+        .transform(likely_matches, openings)
+        .transform(mark_likely, cut_days, "is_cut")
+    )
+    start = F.when(F.col("is_cut"), F.col("reading_ts")).otherwise(utc.midnight("day"))
+    pieces = portfolio.emission_totals(readings, start=start)
+    return sum_trailing_years(portfolio.months, pieces, ends)
 
 
-def sum_trailing_years(
-    portfolio: Portfolio, readings: DataFrame, months: DataFrame, ends: DataFrame
-) -> DataFrame:
+def sum_trailing_years(months: DataFrame, pieces: DataFrame, ends: DataFrame) -> DataFrame:
     """The lazy core of `trailing_emissions`.
 
-    A trailing year is whole months, taken from the totals in `months`, plus the rest of the month
-    in which it begins. Only that rest is summed from `readings`.
+    A trailing year is whole `months`, plus the rest of the month in which it begins. That rest is
+    taken from `pieces`: emission totals of days or hours, none of which straddles a cutoff.
     """
-    cutoff = _cutoff()
-    first_month = utc.month_of(cutoff)
+    first_month = utc.month_of(_cutoff())
     is_whole = (F.col("month") > first_month) & (F.col("month") <= utc.day_of("as_of_ts"))
     whole_months = months.join(ends, "facility_id").where(is_whole)
-    opening_hours = (
-        readings.withColumn("month", utc.month_of("reading_ts"))
+    openings = (
+        pieces.withColumn("month", utc.month_of("first_ts"))
         .join(ends.withColumn("month", first_month), ["facility_id", "month"])
-        .where(F.col("reading_ts") > cutoff)
+        .where(F.col("first_ts") > _cutoff())
     )
-    openings = portfolio.emission_totals(opening_hours, as_of_ts=F.col("as_of_ts"))
-    columns = "facility_id", "as_of_ts", "total_tco2e", "is_counted"
-    return (
-        whole_months.select(*columns)
-        .unionByName(openings.select(*columns))
-        .groupBy("facility_id", "as_of_ts")
-        .agg(F.sum("total_tco2e").alias("trailing_tco2e"), F.max("is_counted").alias("is_counted"))
+    columns = "facility_id", "as_of_ts", "total_tco2e", "is_counted", "n_uncovered"
+    parts = whole_months.select(*columns).unionByName(openings.select(*columns))
+    return _as_trailing(merge_totals(parts, "facility_id", "as_of_ts"))
+
+
+def hourly_days(readings: DataFrame) -> DataFrame:
+    """Per site and day, all that a trailing year can need of it, wherever its cutoff falls.
+
+    That is the day's number as `block`, its `last_ts`, and for each fuel an array of the hours'
+    kWh in readings that have both.
+    """
+    sums = {column: f"sum(nvl2(electricity_kwh + gas_kwh, {column}, NULL))" for column in ENERGY}
+    last_ts = F.max("reading_ts").alias("last_ts")
+    return pack_hours(readings, ["facility_id"], "reading_ts", sums, per_block=[last_ts])
+
+
+def trailing_from_days(portfolio: Portfolio, days: DataFrame) -> DataFrame:
+    """`trailing_emissions` up to each site's latest hour, from `hourly_days` alone."""
+    first_slot = utc.hour_number(_cutoff()) + 1 - F.col("block") * utc.HOURS_PER_DAY
+
+    def after_cutoff(column: str) -> Column:
+        hours = F.filter(column, lambda kwh, slot: kwh.isNotNull() & (slot >= first_slot))
+        return F.when(F.size(hours) > 0, F.aggregate(hours, F.lit(0.0), lambda a, b: a + b))
+
+    readings = (
+        days.withColumn("as_of_ts", F.max("last_ts").over(Window.partitionBy("facility_id")))
+        .where(F.col("last_ts") > _cutoff())
+        .withColumns({"reading_ts": F.col("last_ts"), **{c: after_cutoff(c) for c in ENERGY}})
     )
+    return _as_trailing(portfolio.emission_totals(readings, as_of_ts=F.col("as_of_ts")))
 
 
 def judge_progress(trailing: DataFrame) -> DataFrame:
@@ -159,10 +188,11 @@ def judge_progress(trailing: DataFrame) -> DataFrame:
     )
 
 
-def site_progress(portfolio: Portfolio, ends: DataFrame | None = None) -> DataFrame:
-    """`judge_progress` for every site that has counted readings and a target."""
-    trailing = trailing_emissions(portfolio, ends).where("is_counted")
-    return judge_progress(attach_targets(trailing, portfolio.targets))
+def site_progress(portfolio: Portfolio, trailing: DataFrame | None = None) -> DataFrame:
+    """`judge_progress` for every site that has a counted `trailing` year and a target."""
+    if trailing is None:
+        trailing = trailing_emissions(portfolio)
+    return judge_progress(attach_targets(trailing.where("is_counted"), portfolio.targets))
 
 
 def target_progress(portfolio: Portfolio) -> DataFrame:
@@ -242,6 +272,11 @@ def org_gap_contributors(portfolio: Portfolio) -> DataFrame:
     )
 
 
+def _as_trailing(totals: DataFrame) -> DataFrame:
+    tonnes = "if(is_counted, total_tco2e, NULL) AS trailing_tco2e"
+    return totals.selectExpr("facility_id", "as_of_ts", tonnes, "is_counted", "n_uncovered")
+
+
 def _cutoff() -> Column:
     """The latest time that lies before the trailing year up to `as_of_ts`."""
     return utc.plus_hours("as_of_ts", -TRAILING_DAYS * utc.HOURS_PER_DAY)

@@ -22,12 +22,12 @@ DEGREE_HOURS = ("heating_degree_hours", "cooling_degree_hours")
 
 # The aggregate that turns totals of short periods into totals of longer ones.
 _MERGE = {
-    **dict.fromkeys((*TONNES, *ENERGY, "n_readings", "n_hours"), "sum"),
+    **dict.fromkeys((*TONNES, *ENERGY, "n_readings", "n_uncovered", "n_hours"), "sum"),
     **dict.fromkeys((*DEGREE_HOURS, "temp_sum", "n_temps"), "sum"),
     "first_ts": "min",
     "last_ts": "max",
     "hour_mask": "bit_or",
-    "is_counted": "bool_or",
+    "is_counted": "bool_and",
 }
 
 
@@ -140,12 +140,12 @@ def monthly_energy(
 
 
 def _is_within(rows: DataFrame, ts: str, start: dt.date | None, end: dt.date | None) -> Column:
-    bounds = []
+    times, partitions, partition = [], [], F.col(PARTITION_COLUMN)
     if start is not None:
-        bounds.append(F.col(ts) >= utc.instant(start))
+        times.append(F.col(ts) >= utc.instant(start))
+        partitions.append(partition >= start.replace(day=1))
     if end is not None:
-        bounds.append(F.col(ts) <= utc.instant(dt.datetime.combine(end, dt.time.max)))
-    if PARTITION_COLUMN in rows.columns:
-        first_partition = (start or dt.date.min).replace(day=1)
-        bounds.append(F.col(PARTITION_COLUMN).between(first_partition, end or dt.date.max))
+        times.append(F.col(ts) <= utc.instant(dt.datetime.combine(end, dt.time.max)))
+        partitions.append(partition <= end)
+    bounds = times + partitions if PARTITION_COLUMN in rows.columns else times
     return reduce(operator.and_, bounds, F.lit(True))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import COOLING_BASE_C, HEATING_BASE_C, degrees_beyond, rounded
+from wattledger.operators.prefilter import likely_matches
 from wattledger.operators.totals import DEGREE_HOURS, filter_period, hour_mask
 from wattledger.sources.workspace import materialize
 
@@ -51,17 +52,15 @@ def for_each_site(by_city: DataFrame, facilities: DataFrame) -> DataFrame:
 def facility_weather(weather: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every weather row, once for each site in its city.
 
-    A city's hours are joined month by month, so that a city with many sites is spread over tasks.
-    The join is always shuffled: Spark can then split such a city's sites further.
+    Cities without a site are filtered out first. The others' hours are joined month by month, so
+    that a city with many sites is spread over tasks.
     """
-    hours = weather.withColumn("month", utc.month_of("weather_ts"))
+    sites = facilities.select("facility_id", "city")
+    wanted = likely_matches(weather, sites.select("city"))
+    hours = wanted.withColumn("month", utc.month_of("weather_ts"))
     city_months = materialize(hours.select("city", "month").distinct())
-    site_months = materialize(facilities.select("facility_id", "city").join(city_months, "city"))
-    return (
-        hours.hint("merge")
-        .join(site_months, ["city", "month"])
-        .select("facility_id", "city", "weather_ts", "temp_c", *DEGREE_HOURS)
-    )
+    located = hours.join(materialize(sites.join(city_months, "city")), ["city", "month"])
+    return located.select("facility_id", "city", "weather_ts", "temp_c", *DEGREE_HOURS)
 
 
 def monthly_weather(

@@ -55,10 +55,18 @@ def monthly_weather(
     return weather.monthly_weather(portfolio.weather, portfolio.facilities, start, end)
 
 
-def facility_weather(spark: SparkSession, source: str, *, facility: str | None = None) -> DataFrame:
-    """The hourly weather of each site's city."""
+def facility_weather(
+    spark: SparkSession,
+    source: str,
+    *,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    facility: str | None = None,
+) -> DataFrame:
+    """The hourly weather of each site's city, by default over all time."""
     portfolio = Portfolio.load(spark, source).only(facility)
-    return weather.facility_weather(portfolio.weather, portfolio.facilities)
+    hours = totals.filter_period(portfolio.weather, "weather_ts", start, end)
+    return weather.facility_weather(hours, portfolio.facilities)
 
 
 def degree_hours(spark: SparkSession, source: str) -> DataFrame:

@@ -33,8 +33,10 @@ def target_progress(spark: SparkSession, source: str, *, facility: str | None =
 
 
 def target_progress_dated(spark: SparkSession, source: str) -> DataFrame:
-    """`target_progress` with the factor versions that were valid on each reading's date."""
-    return targets.target_progress(Portfolio.load(spark, source, dated_factors=True))
+    """`target_progress` by dated factors; `n_uncovered` readings had none and use today's."""
+    progress = targets.site_progress(Portfolio.load(spark, source, dated_factors=True))
+    figures = *targets.TARGET_COLUMNS, *targets.VERDICT_COLUMNS, "n_uncovered"
+    return progress.select("facility_id", *figures)
 
 
 def org_target_progress(spark: SparkSession, source: str) -> DataFrame:

@@ -14,15 +14,17 @@ from wattledger.sources.readers import read_table
 from wattledger.sources.schemas import PARTITION_COLUMN, conform
 from wattledger.sources.workspace import materialize
 
-_MEASURES = (*totals.TONNES, *totals.ENERGY, "n_readings", "first_ts", "last_ts", "is_counted")
+_COUNTS = ("n_readings", "n_uncovered")
+_MEASURES = (*totals.TONNES, *totals.ENERGY, *_COUNTS, "first_ts", "last_ts", "is_counted")
 
 
 class Portfolio:
     """A snapshot of a portfolio's tables. Each is opened when it is first used.
 
     With `dated_factors`, every figure in tonnes uses the version in `factor_history` that was valid
-    on the day of each reading, in place of the single factor in `emission_factors`. Days without
-    both versions then add energy but no tonnes.
+    on the day of each reading, in place of the single factor in `emission_factors`. On a day
+    without a version that single factor applies after all, so a gap is never taken for a saving;
+    totals count such readings in `n_uncovered`. A total that neither can price isn't counted.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], dated_factors: bool = False):
@@ -85,10 +87,11 @@ class Portfolio:
         Tonnes are linear in energy, so factors are joined to the sums, never to the readings.
         """
         if not self.dated_factors:
-            return factors.with_tonnes(self.with_factors(totals.energy_totals(readings, **keys)))
+            sums = totals.energy_totals(readings, **keys).withColumn("n_uncovered", F.lit(0))
+            return factors.with_tonnes(self.with_factors(sums))
         days = totals.energy_totals(readings, factor_day=utc.day_of("reading_ts"), **keys)
-        priced = factors.with_tonnes(self.with_dated_factors(days))
-        return totals.merge_totals(priced, "facility_id", *keys)
+        priced = factors.fill_gaps(self.with_dated_factors(days), self.table("emission_factors"))
+        return totals.merge_totals(factors.with_tonnes(priced), "facility_id", *keys)
 
     def daily_totals(self, readings: DataFrame) -> DataFrame:
         """`emission_totals` per site and day."""
@@ -101,22 +104,17 @@ class Portfolio:
         return months.select("facility_id", "month", *_MEASURES)
 
     def only(self, facility: str | None) -> Portfolio:
-        """The same portfolio narrowed to one site, or all of it for None."""
-        if facility is None:
-            return self
-        is_site = F.col("facility_id") == facility
-        return self.replacing(
-            energy_readings=self.readings.where(is_site), facilities=self.facilities.where(is_site)
-        )
+        """The same portfolio narrowed to one site and its city, or all of it for None."""
 
-    def extended(self, readings: DataFrame, months: DataFrame) -> Portfolio:
-        """The same portfolio with more readings, whose `monthly_totals` are already known."""
-        added = readings.withColumn(PARTITION_COLUMN, utc.month_of("reading_ts"))
-        longer = self.replacing(
-            energy_readings=self.readings.unionByName(added.select(*self.readings.columns))
-        )
-        parts = months.unionByName(self.months.select(*months.columns))
-        return longer.with_months(totals.merge_totals(parts, "facility_id", "month"))
+        def read(name: str) -> DataFrame:
+            if name == "weather":
+                site = read("facilities").first()
+                return self.weather.where(F.col("city") == (site and site.city))
+            if name in ("energy_readings", "facilities"):
+                return self.table(name).where(F.col("facility_id") == facility)
+            return self.table(name)
+
+        return self if facility is None else Portfolio(read, self.dated_factors)
 
     def with_months(self, months: DataFrame) -> Portfolio:
         """The same portfolio, spared a scan because its `monthly_totals` are already known."""

@@ -1,18 +1,25 @@
 """Keeping emissions and target progress current as readings arrive."""
 
 import itertools
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.functions import utc
 from wattledger.operators.deliveries import ARRIVAL_ORDER, READINGS
 from wattledger.operators.emissions import daily_emissions
-from wattledger.operators.targets import VERDICT_COLUMNS, site_progress
+from wattledger.operators.targets import (
+    VERDICT_COLUMNS,
+    hourly_days,
+    site_progress,
+    trailing_from_days,
+)
 from wattledger.operators.totals import ENERGY
 from wattledger.portfolio import Portfolio
 from wattledger.sources.merges import accumulate, replace_keys, upsert
-from wattledger.sources.namespace import Namespace
+from wattledger.sources.namespace import SITE_BUCKETS, Namespace, site_bucket
 from wattledger.sources.workspace import materialize
 from wattledger.streaming.runner import start_stream
 
@@ -38,37 +45,50 @@ def stream_target_progress(
 ) -> StreamingQuery:
     """Keep `live_progress` current, moving a site's trailing year on as its new hours arrive.
 
-    The last delivery of each hour after the end of the site's `history` extends that history. A
-    run's first batch judges all sites, because history may have grown since the last run. A later
-    one sums only the months that it touches, and judges only its own sites.
+    The last delivery of each hour after the end of the site's `history` extends that history. A run
+    sums history into site-days once, and its first batch judges all sites, because history may have
+    grown since the last run. A later batch reads no history again: it sums the site-days that it
+    touches, and reads and rewrites only the buckets of its own sites.
     """
     readings = READINGS.stored_in(namespace, "live_progress_readings")
-    months = namespace.table("live_progress_months", F.col("month"))
-    progress = namespace.table(LIVE_PROGRESS)
-    history_ends = history.spans.select("facility_id", "last_ts")
+    live_days = namespace.site_table("live_progress_days")
+    progress = namespace.site_table(LIVE_PROGRESS)
+    bucketed = hourly_days(history.readings).withColumn("bucket", site_bucket())
+    past_days = materialize(bucketed, by="bucket")
+    ends = past_days.groupBy("facility_id", "bucket").agg(F.max("last_ts").alias("last_ts"))
+    history_ends = materialize(ends, by="bucket")
     batches_done = itertools.count()
 
-    def after_history(rows: DataFrame) -> DataFrame:
-        marked = rows.join(history_ends, "facility_id", "left")
+    def in_buckets(rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        return rows.where(F.col("bucket").isin(*buckets)).drop("bucket")
+
+    def after_history(rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        marked = rows.join(in_buckets(history_ends, buckets), "facility_id", "left")
         return marked.where("last_ts IS NULL OR reading_ts > last_ts").select(*rows.columns)
 
+    def all_days(buckets: Collection[int]) -> DataFrame:
+        return in_buckets(past_days, buckets).unionByName(live_days.read(buckets))
+
+    def verdicts(days: DataFrame) -> DataFrame:
+        judged = site_progress(history, trailing_from_days(history, days))
+        return judged.selectExpr("facility_id", "as_of_ts AS latest_ts", *VERDICT_COLUMNS)
+
     def fold(batch: DataFrame, _: int) -> None:
         is_first = next(batches_done) == 0
-        new = materialize(after_history(batch))
+        buckets = range(SITE_BUCKETS) if is_first else progress.partitions_of(batch)
+        new = materialize(after_history(batch, buckets))
         upsert(readings, new, READINGS.key, ARRIVAL_ORDER)
-        live = after_history(readings.read())
         if is_first:
-            months.overwrite(history.monthly_totals(live))
-        else:
-            touched = readings.read(readings.partitions(months=readings.partitions_of(new)))
-            months.overwrite_partitions(history.monthly_totals(after_history(touched)))
-        current = history.extended(live, months.read())
-
-        ends = current.spans.selectExpr("facility_id", "last_ts AS as_of_ts")
-        if not is_first:
-            ends = materialize(ends.join(new.select("facility_id").distinct(), "facility_id"))
-        judged = site_progress(current, ends).withColumnRenamed("as_of_ts", "latest_ts")
-        verdicts = judged.select("facility_id", "latest_ts", *VERDICT_COLUMNS)
-        replace_keys(progress, ends.select("facility_id"), verdicts)
+            live_days.overwrite(hourly_days(after_history(readings.read(), buckets)))
+            progress.overwrite(verdicts(all_days(buckets)))
+            return
+        day = utc.day_of("reading_ts").alias("day")
+        touched = materialize(new.select("facility_id", day).distinct())
+        hours = readings.neighbours_of(new).select("*", day).join(touched, touched.columns, "semi")
+        days = materialize(hourly_days(after_history(hours, buckets)))
+        replace_keys(live_days, days.select("facility_id", "block"), days)
+        sites = touched.select("facility_id")
+        judged = materialize(verdicts(all_days(buckets).join(sites, "facility_id", "semi")))
+        replace_keys(progress, sites, judged)
 
     return start_stream(READINGS.usable(deliveries), namespace, LIVE_PROGRESS, fold, every)

@@ -46,23 +46,26 @@ def stream_spike_alerts(
     """Keep `spike_alerts` at the site-days whose live electricity is well above a year earlier's.
 
     A day is judged again whenever a delivery touches it, so a correction can withdraw an alert.
+    A batch reads only its own months of last year's loads, and rewrites only those of the alerts.
     """
     latest = READINGS.stored_in(namespace, "spike_alert_readings")
-    alerts = namespace.table(SPIKE_ALERTS)
+    alerts = namespace.table(SPIKE_ALERTS, namespace.period_of(F.col("day")))
     site_day = ["facility_id", "day"]
-    last_year = materialize(
-        daily_loads(history).select(
-            "facility_id",
-            F.date_add("day", SAME_WEEKDAY_LAST_YEAR).alias("day"),
-            F.col("mean_kwh").alias("prior_mean_kwh"),
-        )
+    moved = daily_loads(history).select(
+        "facility_id",
+        F.date_add("day", SAME_WEEKDAY_LAST_YEAR).alias("day"),
+        F.col("mean_kwh").alias("prior_mean_kwh"),
     )
+    last_year = materialize(moved.withColumn("period", alerts.partition), by="period")
 
     def fold(batch: DataFrame, _: int) -> None:
         upsert(latest, batch, READINGS.key, ARRIVAL_ORDER)
-        touched = batch.select("facility_id", utc.day_of("reading_ts").alias("day")).distinct()
-        live = daily_loads(latest.neighbours_of(batch)).join(touched, site_day)
-        replace_keys(alerts, touched, high_days(materialize(live).join(last_year, site_day)))
+        days = batch.select("facility_id", utc.day_of("reading_ts").alias("day"))
+        touched = materialize(days.distinct())
+        periods = alerts.partitions_of(touched)
+        live = materialize(daily_loads(latest.read(periods)).join(touched, site_day))
+        prior = last_year.where(F.col("period").isin(*periods)).drop("period")
+        replace_keys(alerts, touched, materialize(high_days(live.join(prior, site_day))))
 
     needed = READINGS.usable(deliveries).select(*READINGS.key, *ARRIVAL_ORDER, "electricity_kwh")
     return start_stream(needed, namespace, SPIKE_ALERTS, fold, every)
