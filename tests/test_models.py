@@ -28,7 +28,7 @@ from wattledger.models.base_load import robust_base_load
 from wattledger.models.change_points import load_change_points
 from wattledger.models.facility_type import infer_facility_type
 from wattledger.models.load_shapes import load_shape_clusters
-from wattledger.plans import energy, models, quality
+from wattledger.plans import anomalies, energy, models, quality
 
 CUT = at("2026-02-28")
 METER = ["facility_id", "meter_id"]
@@ -275,7 +275,7 @@ def test_a_glitch_and_a_long_fault_do_not_hide_themselves_or_each_other(spark):
 
     rows = [metered(ts) for ts in hours("2025-01-01", "2025-10-01")]
     inputs = hourly_inputs(portfolio_of(spark, energy_readings=rows))
-    flagged = hourly_profile.hourly_anomaly_scores(*inputs, refits=2).where("is_anomaly")
+    flagged = hourly_profile.hourly_anomaly_scores(*inputs).where("is_anomaly")
     assert {ts for (ts,) in tuples(flagged, "reading_ts")} == {*fault, glitch, stray_gas}
 
 
@@ -309,13 +309,71 @@ def test_faults_are_dated_without_an_earlier_year_and_a_cold_spell_is_none(spark
     }
 
 
-def test_every_hour_with_a_value_gets_a_finite_score(spark, folder):
+def test_every_hour_is_scored_and_faults_are_flagged_but_few_ordinary_hours(spark, folder):
     rows = read_pandas(folder, "energy_readings")
     valued = rows.dropna(subset=["electricity_kwh", "gas_kwh"], how="all")
     scores = models.hourly_anomaly_scores(spark, folder).toArrow().to_pandas()
     assert len(scores) == len(valued.drop_duplicates(["facility_id", "reading_ts"]))
     assert np.isfinite(scores.anomaly_score).all()
-    assert 0 < scores.is_anomaly.mean() < 0.03
+
+    days, in_fault = scores.reading_ts.dt.tz_convert("UTC").dt.date, np.zeros(len(scores), bool)
+    for site, first, last, *_ in tuples(anomalies.daily_fault_windows(spark, folder)):
+        in_fault |= (scores.facility_id == site) & days.between(first, last)
+    assert scores.is_anomaly[in_fault].mean() > 0.5
+
+    # An hour with estimates, or with more or fewer readings than its site usually has, is unusual.
+    by_hour = rows.assign(is_metered=rows.source == "meter").groupby(["facility_id", "reading_ts"])
+    n_rows = by_hour.size()
+    is_plain = by_hour.is_metered.all() & (n_rows == n_rows.groupby(level=0).transform("median"))
+    times = scores.reading_ts.dt.tz_convert(None)
+    ordinary = is_plain[pd.MultiIndex.from_arrays([scores.facility_id, times])].to_numpy()
+    assert scores.is_anomaly[ordinary & ~in_fault].mean() < 0.01
+
+
+@pytest.fixture(scope="module")
+def faulty_sites(spark):
+    """A year of offices with 6% of noise: two have a fault of 1.8 times, one a retrofit."""
+    rng = random.Random(6)
+    changes = {
+        "SHORT": (at("2025-03-05"), at("2025-04-21"), 1.8),
+        "LONG": (at("2025-06-01"), at("2025-08-30"), 1.8),
+        "RETROFIT": (at("2025-05-01"), at("2026-01-01"), 0.7),
+    }
+    temps = {
+        ts: 14 - 11 * np.cos(n / 1394) + rng.gauss(0, 3)
+        for n, ts in enumerate(hours("2025-01-01", "2026-01-01"))
+    }
+
+    def metered(site, ts):
+        start, stop, scale = changes[site]
+        usual = (90 if ts.weekday() < 5 and 8 <= ts.hour < 18 else 30) + 3 * max(0, temps[ts] - 22)
+        electricity = usual * (scale if start <= ts < stop else 1) * rng.gauss(1, 0.06)
+        return reading(ts, site, electricity, (2 + 4 * max(0, 18 - temps[ts])) * rng.gauss(1, 0.06))
+
+    portfolio = portfolio_of(
+        spark,
+        facilities=[facility(site) for site in changes],
+        energy_readings=[metered(site, ts) for site in changes for ts in temps],
+        weather=[weather_row(ts, "Town", temp) for ts, temp in temps.items()],
+    )
+    return hourly_inputs(portfolio), changes
+
+
+def test_the_hours_of_a_fault_of_many_weeks_are_flagged_and_hardly_any_others(faulty_sites):
+    inputs, changes = faulty_sites
+    scores = as_pandas(hourly_profile.hourly_anomaly_scores(*inputs))
+    for site in ("SHORT", "LONG"):
+        own = scores[scores.facility_id == site]
+        in_fault = own.reading_ts.between(*changes[site][:2], inclusive="left")
+        assert own.is_anomaly[in_fault].mean() >= 0.9 and own.is_anomaly[~in_fault].mean() < 0.01
+
+
+def test_a_fault_of_ninety_days_is_dated_and_the_time_before_a_retrofit_is_none(faulty_sites):
+    windows = hourly_profile.learned_fault_windows(*faulty_sites[0])
+    assert keyed(windows, "facility_id", "fuel", "first_day", "n_days") == {
+        "SHORT": ("electricity", on("2025-03-05"), 47),
+        "LONG": ("electricity", on("2025-06-01"), 90),
+    }
 
 
 def test_the_balance_point_of_an_exact_heating_curve_is_recovered(spark):

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import FUELS, by_fuel, ratio, rounded
-from wattledger.models.weather_response import WEATHER_BEHIND, hourly_points
+from wattledger.models.weather_response import WEATHER_BEHIND
 from wattledger.operators.hourly import with_hourly_weather
 from wattledger.operators.quality import METER
-from wattledger.operators.totals import ENERGY
+from wattledger.operators.totals import DEGREE_HOURS, ENERGY
 from wattledger.sources.workspace import materialize
 
 # Where the degree-hours have hardly varied, these shrink the slope that is common to all slots
@@ -40,6 +40,14 @@ _DEGREE_HOURS_DOUBT = 1.0
 _USUAL_SCORE = 2.0
 _USUAL_SPREAD = 0.88
 
+# The first refit also leaves out whole days whose median score is this many robust standard
+# deviations from that of the median day.
+_USUAL_DAY = 4.0
+_DEVIATIONS_PER_MAD = 1.4826
+
+# A fault is a rise, so it needs this many normal days before it.
+_DAYS_BEFORE_FAULT = 3
+
 _FUEL_COLUMNS = dict(zip(FUELS, WEATHER_BEHIND.items()))
 
 
@@ -93,27 +101,34 @@ def hourly_anomaly_scores(
     weather: DataFrame,
     facilities: DataFrame,
     threshold: float = 4.0,
-    refits: int = 0,
+    refits: int = 2,
 ) -> DataFrame:
     """Score how unusual each site-hour is, given the calendar and the weather.
 
     A fuel's score is its distance from the expected energy, in units of the site's usual noise at
     that load, and is negative for too little. `anomaly_score` is the length of the two together,
-    and from `threshold` on the hour `is_anomaly`.
+    and from `threshold` on the hour `is_anomaly`. Each meter has its own profile, and an hour is
+    held against those of the meters that reported in it.
 
-    One fit finds single odd hours, but learns a fault of some weeks as noise. To find those too,
-    the profiles are fitted again `refits` times, each time without the values that stood out.
+    A plain fit would learn a fault of some weeks as noise, so the profiles are fitted again
+    `refits` times, without the values that stood out. The first refit goes by the median day, which
+    a fault can't move until it fills half of the meter's history.
     """
-    points = materialize(hourly_points(readings, weather, facilities))
-    points = points.withColumn("slot", _slot("reading_ts"))
-    scored = _scored(points, _site_profiles(points))
-    for _ in range(refits):
-        usual = {
-            kwh: F.when(F.abs(f"{fuel}_score") <= _USUAL_SCORE, F.col(kwh))
-            for fuel, (kwh, _) in _FUEL_COLUMNS.items()
-        }
-        scored = _scored(points, _site_profiles(scored.withColumns(usual)), _USUAL_SPREAD)
-
+    sums = {column: f"sum({column})" for column in ENERGY}
+    points = materialize(
+        with_hourly_weather(readings, weather, facilities, sums, DEGREE_HOURS, METER)
+    ).withColumns({"slot": _slot("reading_ts"), "day": utc.day_of("reading_ts")})
+    scored = _scored(points, _fuel_profiles(points))
+    for refit in range(refits):
+        usual = _usual_values(scored if refit else _without_odd_days(scored))
+        scored = _scored(points, _fuel_profiles(usual), _USUAL_SPREAD)
+
+    amounts = (
+        F.sum(F.when(F.isnotnull(kwh), F.col(name))).alias(name)
+        for kwh in ENERGY
+        for name in (kwh, f"expected_{kwh}", f"noise_{kwh}")
+    )
+    scored = _with_scores(scored.groupBy("facility_id", "reading_ts").agg(*amounts))
     scores = [f"{fuel}_score" for fuel in FUELS]
     length = F.sqrt(sum(F.zeroifnull(score) * F.zeroifnull(score) for score in scores))
     return scored.select(
@@ -137,8 +152,10 @@ def learned_fault_windows(
 ) -> DataFrame:
     """Runs of days on which a site's fuel stayed well above its learned normal, with the excess.
 
-    A day is high if most of its hours score `threshold` or more; a day without values ends a run.
-    Unlike `daily_fault_windows`, this allows for the weather and needs no year-earlier readings.
+    A day is high if its median score is `threshold` or more. Any other day with values ends a run.
+    A run is a fault only if it rose from earlier, normal days by half the threshold or more, so the
+    time before a retrofit is none. Unlike `daily_fault_windows`, this allows for the weather and
+    needs no year-earlier readings.
     """
     per_fuel = by_fuel(
         kwh=ENERGY,
@@ -148,30 +165,56 @@ def learned_fault_windows(
     days = (
         hourly_anomaly_scores(readings, weather, facilities, refits=refits)
         .select("facility_id", utc.day_of("reading_ts").alias("day"), per_fuel)
+        .where("score IS NOT NULL")
         .groupBy("facility_id", "fuel", "day")
-        .agg(
-            F.avg((F.col("score") >= threshold).cast("int")).alias("high_share"),
-            F.expr("sum(kwh - expected_kwh) AS excess_kwh"),
-        )
+        .agg(F.median("score").alias("score"), F.expr("sum(kwh - expected_kwh) AS excess_kwh"))
     )
-    by_day = Window.partitionBy("facility_id", "fuel").orderBy("day")
+    by_day, score = Window.partitionBy("facility_id", "fuel").orderBy("day"), F.col("score")
+    normal = F.when(F.abs(score) < threshold, score)
+    before = F.when(F.count(normal).over(by_day) >= _DAYS_BEFORE_FAULT, F.avg(normal).over(by_day))
     return (
-        days.where("high_share > 0.5")
-        .withColumn("run", F.unix_date("day") - F.row_number().over(by_day))
+        days.withColumns({"run": F.count_if(score < threshold).over(by_day), "before": before})
+        .where(score >= threshold)
         .groupBy("facility_id", "fuel", "run")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").cast("int").alias("n_days"),
             rounded(F.sum("excess_kwh"), 1).alias("excess_kwh"),
+            F.avg(score - F.col("before")).alias("rise"),
         )
-        .where(F.col("n_days") >= min_days)
-        .drop("run")
+        .where((F.col("n_days") >= min_days) & (F.col("rise") >= threshold / 2))
+        .drop("run", "rise")
+    )
+
+
+def _usual_values(scored: DataFrame) -> DataFrame:
+    """Take away the values that stand out. Without weather, high gas use may be just the winter."""
+    is_usual = {fuel: F.abs(f"{fuel}_score") <= _USUAL_SCORE for fuel in FUELS}
+    is_usual["gas"] |= F.isnull("heating_degree_hours")
+    return scored.withColumns(
+        {kwh: F.when(is_usual[fuel], F.col(kwh)) for fuel, (kwh, _) in _FUEL_COLUMNS.items()}
+    )
+
+
+def _without_odd_days(scored: DataFrame) -> DataFrame:
+    """Take away a fuel's scores on the days that lie far from the meter's median day."""
+    scores = [f"{fuel}_score" for fuel in FUELS]
+    meter = Window.partitionBy(*METER)
+    distances = (
+        scored.groupBy(*METER, "day")
+        .agg(*(F.median(score).alias(score) for score in scores))
+        .withColumns({score: F.abs(F.col(score) - F.median(score).over(meter)) for score in scores})
     )
+    reach = _USUAL_DAY * _DEVIATIONS_PER_MAD
+    usual = F.struct(*((F.col(s) <= reach * F.median(s).over(meter)).alias(s) for s in scores))
+    days = materialize(distances.select(*METER, "day", usual.alias("is_usual")))
+    kept = {score: F.when(F.col("is_usual")[score], F.col(score)) for score in scores}
+    return scored.join(days, [*METER, "day"]).withColumns(kept)
 
 
-def _site_profiles(points: DataFrame) -> DataFrame:
-    """Per site and slot, the profile of each fuel.
+def _fuel_profiles(points: DataFrame) -> DataFrame:
+    """Per meter and slot, the profile of each fuel.
 
     If the points have been scored before, a slot without values keeps what was expected of it.
     """
@@ -180,21 +223,25 @@ def _site_profiles(points: DataFrame) -> DataFrame:
         known = (F.avg(name) for name in (kwh, f"expected_{kwh}") if name in points.columns)
         return _slot_moments(kwh, degree_hours).withField("mean_y", F.coalesce(*known))
 
-    slots = points.groupBy("facility_id", "slot").agg(
+    slots = points.groupBy(*METER, "slot").agg(
         *(moments(*columns).alias(fuel) for fuel, columns in _FUEL_COLUMNS.items())
     )
-    return materialize(_as_profiles(slots, ["facility_id"], FUELS))
+    return materialize(_as_profiles(slots, METER, FUELS))
 
 
 def _scored(points: DataFrame, profiles: DataFrame, spread: float = 1.0) -> DataFrame:
-    """Add each fuel's expected kWh and score. The profiles have seen `spread` of the noise."""
-    expectations, scores = {}, {}
+    """Add each fuel's expected kWh, noise and score. Profiles have seen `spread` of the noise."""
+    expectations, noises = {}, {}
     for fuel, (kwh, degree_hours) in _FUEL_COLUMNS.items():
         expectations[f"expected_{kwh}"] = _expected(fuel, degree_hours)
-        noise = _noise(fuel, f"expected_{kwh}", degree_hours) / spread
-        scores[f"{fuel}_score"] = F.expr(f"{kwh} - expected_{kwh}") / noise
-    joined = points.join(profiles, ["facility_id", "slot"])
-    return joined.withColumns(expectations).withColumns(scores)
+        noises[f"noise_{kwh}"] = _noise(fuel, f"expected_{kwh}", degree_hours) / spread
+    joined = points.join(profiles, [*METER, "slot"])
+    return _with_scores(joined.withColumns(expectations).withColumns(noises))
+
+
+def _with_scores(hours: DataFrame) -> DataFrame:
+    scores = (F.expr(f"({kwh} - expected_{kwh}) / noise_{kwh}") for kwh in ENERGY)
+    return hours.withColumns({f"{fuel}_score": score for fuel, score in zip(FUELS, scores)})
 
 
 def _meter_profiles(points: DataFrame, half_life_days: float) -> DataFrame:
