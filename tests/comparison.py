@@ -17,6 +17,7 @@ ROUNDING_STEP = {
     "scope2_tco2e": 0.001,
     "total_tco2e": 0.001,
     "fallback_tco2e": 0.001,
+    "signed_tco2e": 0.001,
 }
 
 

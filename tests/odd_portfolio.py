@@ -86,6 +86,7 @@ def tables():
         "window_requests": _requests(rng),
         "questions": _questions(rng),
         "tool_calls": _calls(rng),
+        "report_signoffs": _signoffs(rng),
     }
 
 
@@ -233,6 +234,8 @@ def _questions(rng):
     periods = [None, None, "", " \t", "2025", "0999", "9999", "March  2025", "\nq1 2026 "]
     periods += ["LAST month", "this month", "last year", "this year", "mar 2025", "２０２５", "2025."]
     periods += ["february 2024", "may 2025", "september\x0b2024", "Q5 2025"]
+    periods += ["Spring 2025", "and winter 2024?", "fall 2025", "winter 9999", "autumn 9999", "?"]
+    periods += ["and April?", "june", "and and may", "may ?", "this month so far", "and 2024"]
     times = [at("2025-12-31 23:59:59"), at("2026-01-01"), at("2026-03-31 12:00")]
     intents = ["emissions", "emissions", "report", "Report", "energy", "target", "diagnose", None]
     return [
@@ -242,6 +245,21 @@ def _questions(rng):
     ]
 
 
+def _signoffs(rng):
+    periods = [("2025-01-01", "2025-03-31"), ("2025-01-01", "2025-12-31"), ("2025-03-31",) * 2]
+    periods += [("2024-01-01", "2024-02-29"), ("2024-02-10", "2024-04-02")]
+    periods += [("2025-06-20", "2025-06-10"), ("2026-03-20", "9999-12-31")]
+    periods += [("1800-01-01", "2024-01-15"), ("2031-01-01", "2031-03-31")]
+    times = [at("2025-01-01"), at("2026-01-01"), at("2026-04-01 10:00:01")]
+    decisions = [*["approved"] * 6, "Approved", "changes_requested", None]
+    rows = [
+        (n, rng.choice(times), site, *map(on, rng.choice(periods)), rng.choice(decisions), None)
+        for n in rng.sample(range(10**5), 200)
+        for site in [rng.choice(ASKED_SITES[:-1])]
+    ]
+    return rows + rows[:30]
+
+
 def _calls(rng):
     month = {"month": "2025-03-01", "electricity_kwh": 1234.5, "gas_kwh": 0}
     results = [

@@ -1,8 +1,12 @@
 """Every query that SQL can state is compared with its statement, on sample and on odd tables."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.comparison import assert_same_rows, stated_result
+from tests.physical_plans import assert_no_bottleneck, plan_of, written_plans
+from tests.tables import on
 from wattledger.plans import sql
 from wattledger.plans.catalog import ready_made_queries
 
@@ -10,15 +14,28 @@ QUERIES = ready_made_queries()
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder, side_by_side):
-    return side_by_side(lambda name: QUERIES[name](spark, folder).toArrow())
+def runs(spark, folder, side_by_side):
+    """Each query's rows, and the plans of all results and of all that was written on the way."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        plans.append(plan_of(result))
+        return result.toArrow()
+
+    with written_plans() as plans:
+        return SimpleNamespace(results=side_by_side(run), plans=plans)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_query_returns_what_its_sql_states(results, folder, name):
+def test_query_returns_what_its_sql_states(runs, folder, name):
     expected = stated_result(folder, name)
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(runs.results[name].result(), expected)
+
+
+def test_no_query_plans_a_bottleneck_on_tables_with_rows(runs):
+    for plan in runs.plans:
+        assert_no_bottleneck(plan)
 
 
 def test_facility_report_has_the_figures_that_its_sql_states(spark, folder):
@@ -35,3 +52,22 @@ def test_a_requested_report_has_the_figures_that_its_sql_states_and_quotes_them(
         assert (answer["narrative"] is None) == answer["outcome"].startswith("ask_")
         if answer["total_tco2e"] is not None:
             assert f"emitted {answer['total_tco2e']:.3f} tCO2e" in answer["narrative"]
+
+
+def test_an_answer_has_the_figures_that_its_sql_states_and_quotes_them(spark, folder):
+    answers = QUERIES["answer_conversations"](spark, folder).toArrow()
+    assert_same_rows(answers.drop_columns("answer"), stated_result(folder, "conversation_figures"))
+    for row in answers.to_pylist():
+        assert row["answer"] and "null" not in row["answer"]
+        assert (row["facility_id"] or "no site") in row["answer"] or "ask_" in row["outcome"]
+        if row["total_tco2e"] is not None:
+            assert f"{row['total_tco2e']:.3f} tCO2e" in row["answer"]
+
+
+def test_a_trend_section_has_the_figures_that_its_sql_states_and_names_each_month(spark, folder):
+    sections = QUERIES["report_trend_sections"](spark, folder).toArrow()
+    assert_same_rows(sections.drop_columns("section"), stated_result(folder, "trend_figures"))
+    for row in sections.to_pylist():
+        assert "baseline" in row["section"] and "null" not in row["section"]
+        for month in filter(None, (row["flagged_months"] or "").split(",")):
+            assert f"{on(f'{month}-01'):%B %Y} (" in row["section"]

@@ -9,7 +9,7 @@ from wattledger import Portfolio
 from wattledger.jobs import loads, maintenance, reporting
 from wattledger.operators.deliveries import FEEDS, READINGS, WEATHER, late_reading_impact
 from wattledger.operators.emissions import period_emissions
-from wattledger.sources.namespace import scratch_namespace
+from wattledger.sources.namespace import StoredTable, scratch_namespace
 
 SEEDED, NOW = at("2025-01-01 02:00"), at("2025-01-01 05:07")
 
@@ -104,6 +104,22 @@ def test_an_append_that_stopped_between_its_tables_doubles_nothing(inputs, seede
     assert files == [sorted(seeded.read(feed.table).inputFiles()) for feed in FEEDS]
 
 
+def test_an_append_that_stopped_among_its_files_is_completed(inputs, seeded, monkeypatch):
+    write, later = StoredTable._write, at("2025-01-01 06:30")
+
+    def only_the_last_hour(table, rows, *arguments):
+        write(table, rows.where("electricity_kwh = 16"), *arguments)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StoredTable, "_write", only_the_last_hour)
+        loads.append_new(READINGS, inputs, seeded, later)
+    for _ in range(2):
+        loads.append_new(READINGS, inputs, seeded, later)
+        added = seeded.read("energy_readings").where("electricity_kwh < 1000")
+        assert tuples(added, "electricity_kwh") == [(4.0,), (8.0,), (16.0,)]
+
+
 def test_an_empty_table_takes_all_history(inputs, namespace):
     report = loads.append_new(READINGS, inputs, namespace, NOW)
     assert tuples(report, "rows_before", "rows_added", "added_sum") == [(0, 4, 101.0)]
@@ -182,15 +198,17 @@ def test_a_day_of_arrivals_leaves_other_months_files_alone(inputs, namespace):
     assert {month for month, _ in before - refresh("delivery_id = 3")} == {on("2025-01-01")}
 
 
-def test_monthly_totals_refuse_a_history_that_has_grown(inputs, seeded):
-    def refresh():
-        history = seeded.read("energy_readings")
-        maintenance.refresh_monthly_totals(history, inputs.table("reading_feed"), seeded)
+def test_monthly_totals_follow_a_history_that_grows_and_count_no_hour_twice(inputs, seeded):
+    def refresh(condition):
+        history, feed = seeded.read("energy_readings"), inputs.table("reading_feed")
+        totals = maintenance.refresh_monthly_totals(history, feed.where(condition), seeded)
+        january = totals.where("month = '2025-01-01'")
+        return tuples(january, "electricity_kwh", "n_readings", "n_added")
 
-    refresh()
-    loads.append_new(READINGS, inputs, seeded, NOW)
-    with pytest.raises(ValueError, match="History has changed"):
-        refresh()
+    assert refresh("delivery_id = 2") == [(1004.0, 2, 1)]
+    loads.append_new(READINGS, inputs, seeded, at("2025-01-01 05:10"))
+    assert refresh("false") == [(1012.0, 3, 1)]
+    assert refresh("true") == [(1028.0, 4, 2)]
 
 
 def test_compacting_a_month_leaves_the_same_rows_in_fewer_files(inputs, seeded):
@@ -241,3 +259,20 @@ def test_signing_keeps_every_approved_version_and_adds_none_twice(spark, namespa
         ("B", "FINAL", 2.0, "cy", NOW),
     ]
     assert tuples(namespace.read("facility_reports"), "status") == [("DRAFT",)] * 2
+
+
+def test_a_quarter_is_official_only_while_all_its_days_are_approved(spark, namespace):
+    def decision(n, start, end, verdict="approved"):
+        return n, NOW, "A", on(start), on(end), verdict, None
+
+    def close(*signoffs):
+        rows = [reading(day, "A", 2000.0, 0.0) for day in ("2024-01-31", "2024-03-31 23:00")]
+        portfolio = portfolio_of(spark, energy_readings=rows, report_signoffs=signoffs * 2)
+        reporting.write_closed_quarters(portfolio, namespace)
+        tables = map(namespace.read, ("official_quarters", "quarters_awaiting_signoff"))
+        return [tuples(table, "signed_days", "signed_tco2e") for table in tables]
+
+    first, second = decision(1, "2023-01-01", "2024-02-20"), decision(2, "2024-01-31", "2024-03-31")
+    assert close(first) == [[], [(51, 1.0)]]
+    assert close(first, second) == [[(91, 2.0)], []]
+    assert close(first, second, decision(3, "2023-01-01", "2024-02-20", None)) == [[], [(61, 2.0)]]

@@ -2,8 +2,10 @@
 
 import json
 
+from tests.steady_portfolio import AS_OF
 from tests.tables import HOUR, at, facility, frame, keyed, on, tuples
 from wattledger.operators import call_log, questions
+from wattledger.operators.answers import answer_conversations
 from wattledger.operators.facilities import resolve_facilities
 
 ASKED = at("2026-01-15 10:00")
@@ -79,6 +81,57 @@ def test_a_follow_up_keeps_the_site_and_period_but_a_doubtful_name_is_not_guesse
     ]
 
 
+def test_a_conversation_understands_seasons_and_months_without_a_year(spark):
+    session = [
+        (None, None, "default", "2025-12-01", "2025-12-31"),
+        ("harbour", "and April?", "stated", "2026-04-01", "2026-04-30"),
+        (None, "Winter 2023", "stated", "2023-12-01", "2024-02-29"),
+        (None, "may ?", "unknown", None, None),
+        (None, "june", "stated", "2023-06-01", "2023-06-30"),
+        ("oslo", " ", "carried", "2023-06-01", "2023-06-30"),
+        ("depot", "this month so far?", "stated", "2026-01-01", "2026-01-31"),
+        (None, "?", "unknown", None, None),
+    ]
+    typed = asked(spark, [("energy", *turn[:2]) for turn in session])
+    found = questions.conversation_focus(typed, frame(spark, "facilities", SITES))
+    columns = "question_id", "site_carried", "period_source", "start_date", "end_date"
+    assert tuples(found, *columns) == [
+        (n, n > 0 and site is None, source, start and on(start), end and on(end))
+        for n, (site, _, source, start, end) in enumerate(session)
+    ]
+
+
+def test_a_month_alone_keeps_its_year_across_new_year(spark):
+    turns = [("2025-12-31 23:59", "may"), ("2026-01-01", "june")]
+    rows = [(n, 1, at(time), "energy", None, text) for n, (time, text) in enumerate(turns)]
+    typed, sites = frame(spark, "questions", rows), frame(spark, "facilities", SITES)
+    found = questions.conversation_focus(typed, sites)
+    assert tuples(found, "start_date") == [(on("2025-05-01"),), (on("2025-06-01"),)]
+
+
+def test_a_conversation_of_all_intents_is_answered_in_one_run(spark, steady):
+    session = [
+        ("emissions", "depot", None, "ask_facility", "Which site"),
+        ("emissions", "north depot", "March 2025", "ok", "31.944 tCO2e, of which 6.696 from gas"),
+        ("energy", None, "and April?", "ok", "assumed the site named earlier. SPIKE, 2025-04-01"),
+        ("energy", "head office", None, "ok", "assumed the period named earlier"),
+        ("energy", None, "August 2026", "future", "May 2026, had 74400.0 kWh of electricity"),
+        ("diagnose", "north depot", "spring 2025", "likely_equipment_fault", "by +61.6%"),
+        ("target", "retrofit", "whenever", "on_track", "20.9% where 15.0% is required"),
+        ("target", "old annex", None, "stale", "No verdict"),
+        ("emissions", None, "Q1 2026", "partial", "partial: readings cover only some"),
+        ("emissions", None, None, "partial", "January 2026, had 21.576 tCO2e."),
+        ("emissions", None, "May 2026", "fallback", "January 2026, had 21.576 tCO2e, of which"),
+        ("report", None, None, "no_data", "January 2026, the site emitted 21.576 tCO2e"),
+        ("report", None, "lately", "ask_period", "Which period"),
+        ("Energy", None, None, "ask_intent", "Do you want"),
+    ]
+    typed = asked(spark, [turn[:3] for turn in session])
+    found = tuples(answer_conversations(typed, steady, AS_OF), "question_id", "outcome", "answer")
+    for (_, outcome, answer), (*_, expected, words) in zip(found, session, strict=True):
+        assert outcome == expected and words in answer
+
+
 def test_only_exact_zeros_and_empty_cells_are_silent(spark):
     zeros = envelope({"total_tco2e": 0.0, "electricity_kwh": 0})
     responses = [

@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import stated_result
 from tests.steady_portfolio import AS_OF, BASELINE_TCO2E
-from tests.tables import at, keyed, on, records, tuples
+from tests.tables import at, hours, keyed, on, portfolio_of, reading, records, tuples
 from wattledger import Portfolio
 from wattledger.jobs import reporting
 from wattledger.operators import anomalies, coverage, emissions, leaderboard, reports, targets
@@ -110,6 +110,33 @@ def test_a_takeaway_is_one_line_that_quotes_only_its_own_row(steady, namespace):
         assert {float(n) for n in re.findall(NUMBER, row["takeaway"])} <= set(row.values())
     assert "no anomalies" in takeaways["FLAT"]
     assert takeaways["EMPTY"].count("section missing") == 3
+    assert "feed is stale" in takeaways["STALE"] and "stale" not in takeaways["FLAT"]
+
+
+def test_a_report_on_one_site_leaves_the_other_drafts(steady, namespace):
+    before = keyed(reporting.write_facility_reports(steady, namespace, AS_OF), "name", "takeaway")
+    no_whole_month = on("2025-03-05"), on("2025-04-20")
+    new = reporting.write_facility_reports(steady, namespace, AS_OF, "FLAT", no_whole_month)
+    [(takeaway,)] = tuples(new, "takeaway")
+    assert "no full month" in takeaway
+    stored = keyed(namespace.read("facility_reports"), "name", "takeaway")
+    assert stored == before | {"Head Office": takeaway}
+
+
+def test_a_fault_before_a_lost_month_has_ended_once_use_is_normal_again(spark):
+    def metered(site, faulty_month):
+        for ts in hours("2024-01-01", "2026-01-02", 24):
+            if (ts.year, ts.month) != (2025, 3):
+                yield reading(ts, site, 900.0 if (ts.year, ts.month) == faulty_month else 100.0)
+
+    rows = [*metered("A", (2025, 2)), *metered("B", (2025, 12))]
+    portfolio = portfolio_of(spark, energy_readings=rows)
+    proposals = reports.maintenance_proposals(portfolio)
+    assert tuples(proposals, "priority", "facility_id", "is_open") == [
+        (1, "B", True),
+        (2, "A", False),
+    ]
+    assert "normal again later" in reports.narrative_report(portfolio, AS_OF).first().narrative
 
 
 def test_a_report_covers_the_full_months_of_the_period_asked_for(steady):
@@ -124,24 +151,29 @@ def test_a_narrative_states_the_findings_and_no_other_figure(steady):
     texts = keyed(reports.narrative_report(steady, AS_OF), "facility_id", "narrative")
     assert all(text.startswith("# DRAFT") and "null" not in text for text in texts.values())
     figures = {float(number) for number in re.findall(r"-?\d+\.\d+", texts["SPIKE"])}
-    assert figures == {272.088, 78.84, 193.248, 438000, 966240, 61.6, 0.3, 15, 14.7}
+    findings = {272.088, 78.84, 193.248, 438000, 966240, 61.6, 0.3, 15, 14.7}
+    assert figures == findings | {126240, 67200, 37200, 33600, 69.7, 53.3, BASELINE_TCO2E, 45}
+    assert "March 2025 (+69.7%), April 2025 (+53.3%)" in texts["SPIKE"]
     assert "March 2025 to April 2025" in texts["SPIKE"] and "equipment fault" in texts["SPIKE"]
     assert "changed by +50.0%" in texts["COLD"]
     assert "no anomalies" in texts["FLAT"] and "Data quality" not in texts["FLAT"]
     assert "feed is stale" in texts["STALE"]
-    assert texts["EMPTY"].count("Not produced") == 3
+    assert texts["EMPTY"].count("Not produced") == 3 and "no anomalies" not in texts["EMPTY"]
 
 
 def test_narratives_of_odd_sites_quote_only_their_findings(spark, odd_folder):
     narratives = reports.narrative_report(Portfolio.load(spark, odd_folder), at("2026-03-28"))
     texts = keyed(narratives, "facility_id", "narrative")
-    report, findings = (
+    report, findings, trends, months = (
         stated_result(odd_folder, name).to_pandas().set_index("facility_id").select_dtypes(float)
-        for name in ("facility_report_figures", "energy_findings")
+        for name in ("facility_report_figures", "energy_findings", "trend_figures", "yoy_energy")
     )
+    latest = stated_result(odd_folder, "emissions_findings").to_pandas().set_index("facility_id")
     assert set(texts) == set(report.index)
     for site, text in texts.items():
-        known = {*report.loc[site], *(100 * findings.loc[site]).round(1)}
+        known = {*report.loc[site], *(100 * findings.loc[site]).round(1), latest.total_tco2e[site]}
+        known |= {*trends.loc[site].stack(), *(100 * trends.loc[site].stack()).round(1)}
+        known |= {*months["pct_change"][months.index == site].round(1)}
         assert {float(number) for number in re.findall(r"-?\d+\.\d+", text)} <= known
         assert "null" not in text
     assert "not in the total" in texts["CAMPUS"]

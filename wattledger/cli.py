@@ -118,6 +118,18 @@ def _sign_off(spark: SparkSession, options: Options) -> DataFrame:
     return reporting.sign_off(namespace, options.report, options.approver, options.as_of, facility)
 
 
+def _close_quarters(spark: SparkSession, options: Options) -> DataFrame:
+    """Record the site-quarters whose days are all approved, and list those that await sign-off."""
+    portfolio, namespace = _open(spark, options)
+    reporting.write_closed_quarters(portfolio, namespace)
+    return namespace.read("quarters_awaiting_signoff")
+
+
+def _answer(spark: SparkSession, options: Options) -> DataFrame:
+    """Answer the source's table of typed questions, whatever their intents."""
+    return reporting.write_answers(*_open(spark, options), options.as_of)
+
+
 def _reconcile(spark: SparkSession, options: Options) -> DataFrame:
     """Check every site's baseline-year emissions."""
     portfolio, namespace = _open(spark, options)
@@ -212,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
         "review": _review,
         "esg": _esg,
         "sign-off": _sign_off,
+        "close-quarters": _close_quarters,
+        "answer": _answer,
         "reconcile": _reconcile,
         "stream": _stream,
     }
@@ -234,7 +248,7 @@ def _add_job_arguments(jobs: dict[str, argparse.ArgumentParser]) -> None:
     add(every_job, "--location", help="the namespace's folder; default: in the warehouse")
     add(every_job, "--daily", action="store_true", help="partition a new namespace by day")
     add(every_job, "--source", help=f"{_SOURCE_HELP}; default: the namespace itself")
-    timed = "load report review sign-off"
+    timed = "load report review sign-off answer"
     add(timed, "--as-of", type=_MOMENT, default=now, help="in UTC; default: now")
     add(
         "validate merge-late refresh-totals stream",
@@ -242,7 +256,7 @@ def _add_job_arguments(jobs: dict[str, argparse.ArgumentParser]) -> None:
         help="the folder in which deliveries arrive; default: --source",
     )
     add(
-        "targets report review esg reconcile stream",
+        "targets report review esg close-quarters answer reconcile stream",
         "--dated-factors",
         action="store_true",
         help="use the source's factor_history",

@@ -7,9 +7,13 @@ MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
 
+# The month in which each meteorological season of the northern hemisphere begins.
+SEASONS = {"spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12}
+
 _WORD = r"[\p{L}\p{Nd}]+"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATED_LABEL = rf"\A(?:(?:({'|'.join(MONTH_NAMES)})|q([1-4])) )?([1-9][0-9]{{3}})\z"
+_SEASON_LABEL = rf"\A(?!winter 9999)({'|'.join(SEASONS)}) ([1-9][0-9]{{3}})\z"
 
 
 def words(text: Column | str) -> Column:
@@ -52,6 +56,30 @@ def labelled_period(label: Column, today: Column) -> Column:
     )
 
 
+def spoken_period(label: Column, today: Column) -> Column:
+    """The `year` and `month` in which a tidy label's period starts, and its number of `months`.
+
+    Beyond `labelled_period` this knows "spring 2025", "this month so far" and a month's name alone,
+    whose year is null. Any other text gives null, as does a winter that ends after 9999.
+    """
+
+    def period(year: Column, month: Column, months: Column | int) -> Column:
+        parts = {"year": year, "month": month, "months": F.lit(months)}
+        return F.struct(*(part.try_cast("int").alias(name) for name, part in parts.items()))
+
+    shortened = F.when(label == "this month so far", "this month").otherwise(label)
+    plain = labelled_period(shortened, today)
+    season, year = (F.regexp_extract(label, _SEASON_LABEL, n) for n in (1, 2))
+    first_months = F.map_from_arrays(F.lit(list(SEASONS)), F.lit(list(SEASONS.values())))
+    month = F.array_position(F.lit(MONTH_NAMES), label)
+    start = plain["start_date"]
+    return (
+        F.when(month > 0, period(F.lit(None), month, 1))
+        .when(season != "", period(year, first_months[season], 3))
+        .when(plain.isNotNull(), period(F.year(start), F.month(start), plain["months"]))
+    )
+
+
 def _period(grain: str, start_date: Column) -> Column:
     months = {"month": 1, "quarter": 3, "year": 12}[grain]
     return F.struct(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIAGNOSES = {
+DIAGNOSES = {
     "clean": "no anomalies",
     "insufficient_history": "trend section missing, as no month has one a year earlier to compare",
     "weather_driven": "a rise that the weather explains",
@@ -17,29 +17,34 @@ _SHAPES = {
 }
 _CAVEATS = {
     "partial": "Readings cover only part of the period, so only its full months are reported.",
-    "no_data": "There is no usable data for the period, which does not mean zero emissions.",
+    "no_data": "The period has no full month of usable readings, which does not mean zero.",
 }
-_FEED_NOTES = {
+FEED_NOTES = {
     "stale": "The meter feed is stale, so the trailing year is not up to date.",
     "short_history": "There is less than a year of readings, which overstates any reduction.",
 }
+_FEED_CAVEATS = {
+    "stale": " (but the meter feed is stale)",
+    "short_history": " (but from less than a year of readings)",
+}
 
 
 def takeaway() -> Column:
     """One line on emissions, target and trend, which names any section that is missing."""
     coverage = F.when(F.col("caveat") == "partial", "part of the period").otherwise("the period")
-    emissions = _sentence("Emitted %.3f tonnes in %s", "total_tco2e", coverage)
-    target = _sentence(
-        "%s, with a reduction of %.1f%% against %.1f%% required",
+    emissions = sentence("Emitted %.3f tonnes in %s", "total_tco2e", coverage)
+    target = sentence(
+        "%s, with a reduction of %.1f%% against %.1f%% required%s",
         _verdict(),
         "pct_reduction_so_far",
         "required_reduction_by_now_pct",
+        F.coalesce(phrase("feed_status", _FEED_CAVEATS), F.lit("")),
     )
     return F.format_string(
         "%s; %s; %s.",
-        F.coalesce(emissions, F.lit("Emissions section missing, as the period has no usable data")),
+        F.coalesce(emissions, F.lit("Emissions section missing, as no full month is usable")),
         F.coalesce(target, F.lit("target section missing, as progress cannot be judged")),
-        _phrase("diagnosis", _DIAGNOSES),
+        phrase("diagnosis", DIAGNOSES),
     )
 
 
@@ -48,7 +53,7 @@ def narrative() -> Column:
     name = F.regexp_replace(F.coalesce("name", F.lit("Unnamed site")), r"\s+", " ")
     sections = {
         "Emissions": _emissions_section(),
-        "Trend": _trend_section(),
+        "Trend": F.concat_ws("\n\n", _trend_section(), "sections"),
         "Target": _target_section(),
         "Data quality": _data_quality_section(),
         "Takeaway": takeaway(),
@@ -61,8 +66,81 @@ def narrative() -> Column:
     )
 
 
+def fuel_section() -> Column:
+    """A paragraph on one fuel: its monthly shape, every flagged month, the baseline and goal."""
+    shape = sentence(
+        "over %d full %s, use peaked at %.1f kWh in %s and was lowest at %.1f kWh in %s.",
+        "n_months",
+        F.when(F.col("n_months") == 1, "month").otherwise("months"),
+        "peak_kwh",
+        month_name("peak_month"),
+        "low_kwh",
+        month_name("low_month"),
+    )
+    return F.concat_ws(
+        " ",
+        sentence("%s:", F.initcap("fuel")),
+        F.coalesce(shape, F.lit("no full month has values.")),
+        _flagged_months(),
+        _baseline_and_goal(),
+    )
+
+
+def phrase(code: str, phrases: dict[str, str]) -> Column:
+    """The phrase for the code in a column, or null."""
+    by_code = F.map_from_arrays(F.lit(list(phrases)), F.lit(list(phrases.values())))
+    return F.try_element_at(by_code, code)
+
+
+def sentence(template: str, *values: Column | str) -> Column:
+    """A filled-in template, or null if any value is missing."""
+    is_complete = F.least(F.lit(True), *map(F.isnotnull, values))
+    return F.when(is_complete, F.format_string(template, *values))
+
+
+def month_name(month: Column | str) -> Column:
+    """Such as "March 2025"."""
+    return F.date_format(month, "MMMM yyyy")
+
+
+def _flagged_months() -> Column:
+    def named(flagged: Column) -> Column:
+        return sentence("%s (%+.1f%%)", month_name(flagged["month"]), flagged["pct_change"])
+
+    weather = sentence("their degree-hours by %+.1f%%", F.col("weather_change") * 100)
+    listed = sentence(
+        "Flagged against the year before: %s. Together their use changed by %+.1f%%, and %s.",
+        F.array_join(F.transform("flagged", named), ", "),
+        F.col("energy_change") * 100,
+        F.coalesce(weather, F.lit("the change in weather cannot be stated")),
+    )
+    clean = F.when(F.col("is_compared"), "It shows no anomalies against the year before.")
+    return F.coalesce(listed, clean, F.lit("No month can be compared with the year before."))
+
+
+def _baseline_and_goal() -> Column:
+    def or_else(known: Column, unknown: str) -> Column:
+        return F.coalesce(known, F.lit(unknown))
+
+    baseline = sentence(
+        "a baseline of %.3f tCO2e%s",
+        "baseline_tco2e",
+        or_else(sentence(" in %d", "baseline_year"), ""),
+    )
+    goal = sentence(
+        "the goal of a %.1f%% cut%s",
+        "target_reduction_pct",
+        or_else(sentence(" by %d", "target_year"), ""),
+    )
+    return sentence(
+        "For both fuels together the site has %s and %s.",
+        or_else(baseline, "no baseline"),
+        or_else(goal, "no reduction goal"),
+    )
+
+
 def _emissions_section() -> Column:
-    figures = _sentence(
+    figures = sentence(
         "From %s to %s the site emitted %.3f tCO2e. Burning %.1f kWh of gas caused %.3f tCO2e "
         "(Scope 1), and buying %.1f kWh of electricity caused %.3f tCO2e (Scope 2).",
         F.col("period_start").cast("string"),
@@ -73,31 +151,39 @@ def _emissions_section() -> Column:
         "electricity_kwh",
         "scope2_tco2e",
     )
-    return F.coalesce(figures, F.lit("Not produced: no full month has readings that count."))
+    fallback = sentence(
+        "In its latest full month, %s, the site emitted %.3f tCO2e.",
+        month_name("fallback_month"),
+        "fallback_tco2e",
+    )
+    missing = F.lit("Not produced: no full month of the period has readings that count.")
+    return F.coalesce(figures, F.concat_ws(" ", missing, fallback))
 
 
 def _trend_section() -> Column:
-    first, last = (F.date_format(month, "MMMM yyyy") for month in ("first_month", "last_month"))
-    deviation = _sentence(
+    first, last = month_name("first_month"), month_name("last_month")
+    ended_unseen = F.expr("shape = 'open_spike' AND has_ended")
+    ending = F.when(ended_unseen, "The next month is missing, but use was normal again later.")
+    deviation = sentence(
         "%s, use of %s changed by %+.1f%% against the year before. %s",
-        F.when(first == last, _sentence("In %s", first)).otherwise(
-            _sentence("From %s to %s", first, last)
+        F.when(first == last, sentence("In %s", first)).otherwise(
+            sentence("From %s to %s", first, last)
         ),
         "fuel",
         F.col("energy_change") * 100,
-        _phrase("shape", _SHAPES),
+        ending.otherwise(phrase("shape", _SHAPES)),
     )
-    weather = _sentence(
+    weather = sentence(
         "The degree-hours behind that fuel changed by %+.1f%%.", F.col("weather_change") * 100
     )
-    episode = _sentence(
+    episode = sentence(
         "%s %s This points to %s, with %s confidence.",
         deviation,
         F.coalesce(weather, F.lit("The change in weather cannot be stated.")),
-        _phrase("diagnosis", _DIAGNOSES),
+        phrase("diagnosis", DIAGNOSES),
         "confidence",
     )
-    clean = _sentence("There are no anomalies in the %d months compared.", "months_compared")
+    clean = sentence("There are no anomalies in the %d months compared.", "months_compared")
     return F.coalesce(
         episode,
         F.when(F.col("diagnosis") == "clean", clean),
@@ -106,7 +192,7 @@ def _trend_section() -> Column:
 
 
 def _target_section() -> Column:
-    figures = _sentence(
+    figures = sentence(
         "The site is %s. Its trailing year, which is not the period above, shows a reduction of "
         "%.1f%% where %.1f%% is required by now: a gap of %.1f points.",
         _verdict(),
@@ -122,8 +208,8 @@ def _data_quality_section() -> Column:
     scopes_differ = F.expr("abs(scope1_tco2e + scope2_tco2e - total_tco2e) > 0.0015")
     notes = F.concat_ws(
         " ",
-        _phrase("caveat", _CAVEATS),
-        _phrase("feed_status", _FEED_NOTES),
+        phrase("caveat", _CAVEATS),
+        phrase("feed_status", FEED_NOTES),
         F.when(scopes_differ, "Readings that lack one fuel count in a scope but not in the total."),
     )
     return F.nullif(notes, F.lit(""))
@@ -131,14 +217,3 @@ def _data_quality_section() -> Column:
 
 def _verdict() -> Column:
     return F.when(F.col("on_track"), "on track").otherwise("behind target")
-
-
-def _phrase(code: str, phrases: dict[str, str]) -> Column:
-    by_code = F.map_from_arrays(F.lit(list(phrases)), F.lit(list(phrases.values())))
-    return F.try_element_at(by_code, code)
-
-
-def _sentence(template: str, *values: Column | str) -> Column:
-    """A filled-in template, or null if any value is missing."""
-    is_complete = F.least(F.lit(True), *map(F.isnotnull, values))
-    return F.when(is_complete, F.format_string(template, *values))

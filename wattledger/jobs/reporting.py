@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.operators import emissions, leaderboard, quality, reports
+from wattledger.operators import answers, closing, emissions, leaderboard, quality, reports
 from wattledger.portfolio import Portfolio
 from wattledger.session import concurrently
 from wattledger.sources.namespace import Namespace
@@ -26,9 +26,12 @@ def write_facility_reports(
     facility: str | None = None,
     period: reports.Period | None = None,
 ) -> DataFrame:
-    """Write `facility_reports`: a draft per site, or for one, by default for the last year."""
+    """Write `facility_reports`: a draft per site, by default for the last year.
+
+    With `facility`, only that site's draft is replaced and returned.
+    """
     drafts = reports.facility_report(portfolio.only(facility), as_of, period)
-    return _write(namespace, "facility_reports", drafts)
+    return _write_drafts(namespace, "facility_reports", drafts, facility)
 
 
 def write_narratives(
@@ -40,7 +43,7 @@ def write_narratives(
 ) -> DataFrame:
     """Write `narrative_reports`: the same drafts as `write_facility_reports`, in prose."""
     drafts = reports.narrative_report(portfolio.only(facility), as_of, period)
-    return _write(namespace, "narrative_reports", drafts)
+    return _write_drafts(namespace, "narrative_reports", drafts, facility)
 
 
 def write_portfolio_review(
@@ -69,6 +72,28 @@ def write_esg_summary(portfolio: Portfolio, namespace: Namespace) -> DataFrame:
     return _write(namespace, "quarterly_esg_summary", summary)
 
 
+def write_closed_quarters(portfolio: Portfolio, namespace: Namespace) -> DataFrame:
+    """Close the books by the log `report_signoffs`, and return every site's quarters.
+
+    The final ones become `official_quarters`, and the drafts `quarters_awaiting_signoff`. Each run
+    replaces both, so a quarter whose approval was withdrawn leaves the record.
+    """
+    quarters = materialize(closing.close_quarters(portfolio, portfolio.table("report_signoffs")))
+    is_final = F.col("status") == reports.FINAL
+    official, awaiting = concurrently(
+        namespace.spark,
+        partial(_write, namespace, "official_quarters", quarters.where(is_final)),
+        partial(_write, namespace, "quarters_awaiting_signoff", quarters.where(~is_final)),
+    )
+    return official.unionByName(awaiting)
+
+
+def write_answers(portfolio: Portfolio, namespace: Namespace, as_of: dt.datetime) -> DataFrame:
+    """Write `conversation_answers`, with a record for each row of the table `questions`."""
+    answered = answers.answer_conversations(portfolio.table("questions"), portfolio, as_of)
+    return _write(namespace, "conversation_answers", answered)
+
+
 def write_reconciliation(portfolio: Portfolio, namespace: Namespace) -> DataFrame:
     """Write `reconciliation`, with every site's checks, and return it.
 
@@ -103,6 +128,18 @@ def sign_off(
     return signed
 
 
+def _write_drafts(
+    namespace: Namespace, name: str, drafts: DataFrame, facility: str | None
+) -> DataFrame:
+    table = namespace.table(name)
+    if facility is None or not table.has_files():
+        table.overwrite(drafts)
+        return table.read()
+    is_site = F.col("facility_id") == facility
+    table.rewrite(drafts, kept=table.read().where(~is_site))
+    return table.read().where(is_site)
+
+
 def _write(namespace: Namespace, name: str, rows: DataFrame) -> DataFrame:
     table = namespace.table(name)
     table.overwrite(rows)

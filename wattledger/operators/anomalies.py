@@ -101,6 +101,25 @@ def flag_months(months: DataFrame, limits: Thresholds = Thresholds()) -> DataFra
     return _flagged(months, limits).drop("prior_kwh", "pct_change", "daily_ratio")
 
 
+def marked_months(months: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+    """`yoy_energy`, with whether a month `is_spike`, is `in_drift`, and has a normal one ahead."""
+    by_month = _by_month("facility_id")
+    onwards = by_month.rowsBetween(0, Window.unboundedFollowing)
+    series = Window.partitionBy("facility_id", "fuel")
+    number = utc.month_number("month")
+    rising_ahead = F.count_if(F.col("daily_ratio") > limits.drift_ratio).over(onwards)
+    marked = _flagged(months, limits).withColumns(
+        {
+            "spike_run": number - F.count_if("is_spike").over(by_month),
+            "is_followed": F.lead("month").over(by_month).eqNullSafe(F.add_months("month", 1)),
+            "normal_ahead": ~F.bool_and("is_spike").over(onwards),
+            "rises_to_end": rising_ahead == F.max(number).over(onwards) - number + 1,
+        }
+    )
+    is_long = F.count_if("rises_to_end").over(series) >= limits.drift_months
+    return marked.withColumn("in_drift", F.col("rises_to_end") & is_long)
+
+
 def anomaly_episodes(months: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """Group unusual months into episodes, with the energy in excess of last year's.
 
@@ -117,6 +136,7 @@ def diagnose_anomalies(
 
     Weather explains an episode if its degree-hours rose by at least half as much as its energy.
     Otherwise the shape decides. Missing weather or a spike without an end leaves confidence low.
+    A spike `has_ended` once any later month is normal, even if a lost month leaves its shape open.
     """
     with_weather = (
         _episode_months(months, limits)
@@ -128,6 +148,7 @@ def diagnose_anomalies(
         F.expr("bool_and(degree_hours + prior_degree_hours IS NOT NULL) AS has_weather"),
         F.expr("avg(degree_hours) AS degree_hours"),
         F.expr("avg(prior_degree_hours) AS prior_degree_hours"),
+        F.expr("bool_and(normal_ahead AND NOT as_drift) AS has_ended"),
     )
 
     has_weather, shape = F.col("has_weather"), F.col("shape")
@@ -152,6 +173,7 @@ def diagnose_anomalies(
         climate.alias("weather_change"),
         "verdict.diagnosis",
         F.expr("if(shape = 'open_spike', 'low', verdict.confidence) AS confidence"),
+        "has_ended",
     )
 
 
@@ -224,21 +246,8 @@ def _flagged(months: DataFrame, limits: Thresholds) -> DataFrame:
 
 def _episode_months(months: DataFrame, limits: Thresholds) -> DataFrame:
     """One row per month of each episode. `spike_run` names a run of spikes; null is the drift."""
-    by_month = _by_month("facility_id")
-    onwards = by_month.rowsBetween(0, Window.unboundedFollowing)
-    series = Window.partitionBy("facility_id", "fuel")
-    number = utc.month_number("month")
-    rising_ahead = F.count_if(F.col("daily_ratio") > limits.drift_ratio).over(onwards)
-    marked = _flagged(months, limits).withColumns(
-        {
-            "spike_run": number - F.count_if("is_spike").over(by_month),
-            "is_followed": F.lead("month").over(by_month).eqNullSafe(F.add_months("month", 1)),
-            "rises_to_end": rising_ahead == F.max(number).over(onwards) - number + 1,
-        }
-    )
-    is_long = F.count_if("rises_to_end").over(series) >= limits.drift_months
     return (
-        marked.withColumn("in_drift", F.col("rises_to_end") & is_long)
+        marked_months(months, limits)
         .withColumn("as_drift", F.explode(F.lit([False, True])))
         .where("if(as_drift, in_drift, is_spike)")
         .withColumn("spike_run", F.expr("if(as_drift, NULL, spike_run)"))

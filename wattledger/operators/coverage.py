@@ -15,7 +15,13 @@ from wattledger.operators.emissions import each_grain
 from wattledger.operators.hourly import present_hours, resumptions
 from wattledger.operators.requests import WINDOW, PeriodTotals, answer_once
 from wattledger.operators.targets import TRAILING_DAYS
-from wattledger.operators.totals import energy_totals, filter_period, mark_full_months, merge_totals
+from wattledger.operators.totals import (
+    TONNES,
+    energy_totals,
+    filter_period,
+    mark_full_months,
+    merge_totals,
+)
 from wattledger.portfolio import Portfolio
 from wattledger.sources.workspace import materialize
 
@@ -95,24 +101,28 @@ def window_coverage(
     return answer_once(requests, WINDOW, answer)
 
 
-def emissions_with_fallback(requests: DataFrame, portfolio: Portfolio) -> DataFrame:
+def emissions_with_fallback(
+    requests: DataFrame, portfolio: Portfolio, by_scope: bool = False
+) -> DataFrame:
     """Add to each requested window its tonnes and an `outcome`, never a silent zero.
 
     An `ok` window lies within the site's span. A `partial` one has readings but sticks out, and
     comes with the site's latest full month. An empty one gets only that month, as its `fallback`,
-    or is `no_data`. Readings without tonnes are ignored throughout.
+    or is `no_data`. Readings without tonnes are ignored throughout. With `by_scope`, both totals
+    come with their Scope 1 and Scope 2.
     """
+    tonnes = TONNES if by_scope else ("total_tco2e",)
+    fallbacks = {name: f"fallback_{name.removeprefix('total_')}" for name in ("month", *tonnes)}
     days = (
         portfolio.daily_totals(portfolio.readings.where(has_both_values()))
         .where("is_counted")
-        .select("facility_id", "day", "total_tco2e", "first_ts", "last_ts")
+        .select("facility_id", "day", *tonnes, "first_ts", "last_ts")
     )
     totals = PeriodTotals(days, "facility_id")
     sites = _listed_sites(
         portfolio.facilities,
-        mark_full_months(totals.months).withColumn("total_tco2e", rounded("total_tco2e", 3)),
-        F.expr("max(month) FILTER (WHERE is_full) AS full_month"),
-        F.expr("max_by(total_tco2e, month) FILTER (WHERE is_full) AS full_month_tco2e"),
+        mark_full_months(totals.months).withColumns({name: rounded(name, 3) for name in tonnes}),
+        F.expr(f"max_by(struct({', '.join(fallbacks)}), month) FILTER (WHERE is_full) AS latest"),
     )
 
     has_readings = F.isnotnull("total_tco2e")
@@ -120,24 +130,19 @@ def emissions_with_fallback(requests: DataFrame, portfolio: Portfolio) -> DataFr
         F.when(F.isnull("is_listed"), "unknown_facility")
         .when(has_readings & _is_within_span(), "ok")
         .when(has_readings, "partial")
-        .when(F.isnotnull("full_month"), "fallback")
+        .when(F.isnotnull("latest"), "fallback")
         .otherwise("no_data")
     )
 
     def answer(windows: DataFrame) -> DataFrame:
-        pieces = totals.pieces(windows)
-        inside = pieces.groupBy(*WINDOW).agg(rounded(F.sum("total_tco2e"), 3).alias("total_tco2e"))
+        sums = (rounded(F.sum(name), 3).alias(name) for name in tonnes)
+        offered = F.when(F.col("outcome") != "ok", F.col("latest"))
         return (
-            windows.join(inside, list(WINDOW), "left")
+            windows.join(totals.pieces(windows).groupBy(*WINDOW).agg(*sums), list(WINDOW), "left")
             .join(sites, "facility_id", "left")
             .withColumn("outcome", outcome)
-            .selectExpr(
-                *WINDOW,
-                "outcome",
-                "total_tco2e",
-                "if(outcome = 'ok', NULL, full_month) AS fallback_month",
-                "if(outcome = 'ok', NULL, full_month_tco2e) AS fallback_tco2e",
-            )
+            .withColumns({fallback: offered[name] for name, fallback in fallbacks.items()})
+            .select(*WINDOW, "outcome", *tonnes, *fallbacks.values())
         )
 
     return answer_once(requests, WINDOW, answer)

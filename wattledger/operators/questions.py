@@ -1,25 +1,16 @@
-"""Turning typed questions into sites, dates and answers."""
-
-import datetime as dt
-from collections.abc import Sequence
+"""Turning typed questions into sites and dates."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
-from wattledger.functions.energy import rounded
-from wattledger.functions.text import labelled_period, tidy_label
-from wattledger.functions.wording import narrative
-from wattledger.operators.coverage import emissions_with_fallback, window_coverage
+from wattledger.functions.text import labelled_period, spoken_period, tidy_label
 from wattledger.operators.facilities import resolve_facilities
-from wattledger.operators.leaderboard import standings
 from wattledger.operators.ordering import carry_forward
-from wattledger.operators.reports import energy_findings, site_findings
-from wattledger.operators.requests import WINDOW, answer_once
-from wattledger.operators.totals import ENERGY
-from wattledger.portfolio import Portfolio
 from wattledger.sources.workspace import materialize
 
+_TURN_ORDER = ["asked_at", "question_id"]
+
 
 def resolve_periods(questions: DataFrame) -> DataFrame:
     """Add the `grain` and the inclusive dates that each `period_text` meant when it was asked.
@@ -61,7 +52,7 @@ def resolve_questions(questions: DataFrame, facilities: DataFrame) -> DataFrame:
         "if(defaulted OR start_date IS NULL, NULL, struct(start_date, end_date)) AS dates_in_focus",
     )
     remembered = carry_forward(
-        resolved, "session_id", ["asked_at", "question_id"], ["site_in_focus", "dates_in_focus"]
+        resolved, "session_id", _TURN_ORDER, ["site_in_focus", "dates_in_focus"]
     )
     return remembered.selectExpr(
         "question_id",
@@ -71,93 +62,45 @@ def resolve_questions(questions: DataFrame, facilities: DataFrame) -> DataFrame:
     ).select("question_id", "intent", "facility_id", "dates.*")
 
 
-def answer_emissions_questions(questions: DataFrame, portfolio: Portfolio) -> DataFrame:
-    """Answer "what did it emit?" as `emissions_with_fallback` does.
-
-    Here and in the other answers, the `outcome` is `ask_facility` or `ask_period`, without figures,
-    if the question leaves that open.
-    """
-    answered = emissions_with_fallback(_asked(questions, portfolio, "emissions"), portfolio)
-    return _unless_unclear(answered, ["total_tco2e", "fallback_month", "fallback_tco2e"])
-
-
-def answer_energy_questions(
-    questions: DataFrame, portfolio: Portfolio, as_of: dt.datetime
-) -> DataFrame:
-    """Answer "how much did it use?" in kWh, with the window's coverage as the `outcome`."""
-    asked = _asked(questions, portfolio, "energy")
-    covered = window_coverage(asked, portfolio.readings, portfolio.facilities, as_of, sums=ENERGY)
-    answered = covered.withColumns({column: rounded(column, 1) for column in ENERGY})
-    return _unless_unclear(answered.withColumnRenamed("status", "outcome"), ENERGY)
-
-
-def answer_target_questions(
-    questions: DataFrame, portfolio: Portfolio, as_of: dt.datetime
-) -> DataFrame:
-    """Answer "is it on track?" with `on_track`, `behind`, or the data gap that prevents a verdict.
+def conversation_focus(questions: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Like `resolve_questions`, for periods as people name them in conversation.
 
-    Progress is always that of the trailing year, so a period in the question plays no part.
+    Besides the plain labels these are seasons, "this month so far" and the likes of "and April?",
+    which means that month in the year of the period last stated, or else in the year of asking.
+    `site_carried` tells whether the site is an earlier question's, and `period_source` whether the
+    dates were `stated`, `carried`, a `default`, or are `unknown`.
     """
-    verdicts = standings(portfolio, as_of).selectExpr(
-        "facility_id",
-        "coalesce(data_gap, if(on_track, 'on_track', 'behind')) AS outcome",
-        "pct_reduction_so_far",
-        "required_reduction_by_now_pct",
-        "gap_pp",
+    turns = materialize(
+        resolve_periods(resolve_facilities(questions, facilities))
+        .drop("facility_text")
+        .withColumn("period_text", tidy_label("period_text"))
+        .withColumn("period_text", F.regexp_replace("period_text", r"\Aand |\?\z", ""))
+        .withColumn("stated", spoken_period(F.col("period_text"), utc.day_of("asked_at")))
     )
-    asked = _asked(questions, portfolio, "target")
-    answered = asked.join(materialize(verdicts), "facility_id", "left")
-    return answered.select("question_id", *verdicts.columns).fillna({"outcome": "ask_facility"})
-
-
-def answer_diagnosis_questions(questions: DataFrame, portfolio: Portfolio) -> DataFrame:
-    """Answer "why did it spike?" with the diagnosis of the leading episode in the period.
-
-    Without one the `outcome` is `clean`, or `insufficient_history` if no month can be compared.
-    """
-    figures = ["fuel", "first_month", "last_month", "energy_change", "weather_change", "confidence"]
-
-    def answer(windows: DataFrame) -> DataFrame:
-        return (
-            energy_findings(portfolio.months, portfolio.weather, portfolio.facilities, windows)
-            .withColumn("confidence", F.expr("if(n_episodes > 0, confidence, NULL)"))
-            .selectExpr(*WINDOW, "diagnosis AS outcome", *figures)
-        )
-
-    answered = answer_once(_asked(questions, portfolio, "diagnose"), WINDOW, answer)
-    return _unless_unclear(answered, figures)
-
-
-def answer_report_questions(
-    questions: DataFrame, portfolio: Portfolio, as_of: dt.datetime
-) -> DataFrame:
-    """Answer "write me a report" with a draft `narrative` for the site and period asked about.
-
-    The `outcome` is the report's caveat, `partial` or `no_data`, or else `ok`.
-    """
-    figures = ["total_tco2e", "diagnosis", "gap_pp", "on_track", "narrative"]
-
-    def answer(windows: DataFrame) -> DataFrame:
-        return (
-            site_findings(portfolio, as_of, windows)
-            .withColumn("narrative", narrative())
-            .selectExpr(*WINDOW, "coalesce(caveat, 'ok') AS outcome", *figures)
-        )
-
-    answered = answer_once(_asked(questions, portfolio, "report"), WINDOW, answer)
-    return _unless_unclear(answered, figures)
-
-
-def _asked(questions: DataFrame, portfolio: Portfolio, intent: str) -> DataFrame:
-    resolved = resolve_questions(questions, portfolio.facilities)
-    return materialize(resolved.where(F.col("intent") == intent).drop("intent"))
-
-
-def _unless_unclear(answered: DataFrame, figures: Sequence[str]) -> DataFrame:
-    ask = F.when(F.isnull("facility_id"), "ask_facility").when(F.isnull("start_date"), "ask_period")
-    return answered.select(
+    # A turn before all others gives a session the year in which it first named a month alone.
+    openings = (
+        turns.where("stated IS NOT NULL AND stated.year IS NULL")
+        .groupBy("session_id")
+        .agg(F.min(utc.year_of("asked_at")).alias("year"))
+    )
+    focus = {"site": F.col("facility_id"), "period": F.col("stated"), "year": F.col("stated.year")}
+    with_openings = turns.withColumns(focus).unionByName(openings, allowMissingColumns=True)
+    remembered = carry_forward(with_openings, "session_id", _TURN_ORDER, list(focus))
+
+    source = (
+        F.when(F.isnotnull("stated"), "stated")
+        .when(~F.col("defaulted"), "unknown")
+        .when(F.isnotnull("period"), "carried")
+        .otherwise("default")
+    )
+    start = F.when(source.isin("stated", "carried"), F.make_date("year", "period.month", F.lit(1)))
+    end = F.date_sub(F.add_months(start, "period.months"), 1)
+    return remembered.where("question_id IS NOT NULL").select(
         "question_id",
-        *WINDOW,
-        F.coalesce(ask, "outcome").alias("outcome"),
-        *(F.when(ask.isNull(), F.col(figure)).alias(figure) for figure in figures),
+        "intent",
+        F.expr("if(status IN ('matched', 'none'), site, NULL) AS facility_id"),
+        F.expr("status = 'none' AND site IS NOT NULL AS site_carried"),
+        F.coalesce(start, "start_date").alias("start_date"),
+        F.coalesce(end, "end_date").alias("end_date"),
+        source.alias("period_source"),
     )

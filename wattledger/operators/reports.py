@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import wording
 from wattledger.functions.energy import KG_PER_TONNE, rounded
+from wattledger.operators import trends
 from wattledger.operators.anomalies import (
     daily_fault_windows,
     diagnose_anomalies,
@@ -42,6 +43,7 @@ Periods = Period | DataFrame
 
 _VERDICT = ("pct_reduction_so_far", "required_reduction_by_now_pct", "gap_pp", "on_track")
 _EPISODE = ("fuel", "shape", "first_month", "last_month", "energy_change", "weather_change")
+_OVERLAPS = "month <= end_date AND last_day(month) >= start_date"
 
 
 def emissions_findings(portfolio: Portfolio, as_of: dt.datetime) -> DataFrame:
@@ -77,7 +79,7 @@ def energy_findings(
     """
     compared = (
         _per_period(yoy_energy(months).where("ratio IS NOT NULL"), periods)
-        .where("month <= end_date AND last_day(month) >= start_date")
+        .where(_OVERLAPS)
         .groupBy(*WINDOW)
         .agg(F.count_distinct("month").alias("months_compared"))
     )
@@ -91,6 +93,7 @@ def energy_findings(
             "int(zeroifnull(months_compared)) AS months_compared",
             "int(zeroifnull(n_episodes)) AS n_episodes",
             *_EPISODE,
+            "has_ended",
             "nvl(diagnosis, if(months_compared > 0, 'clean', 'insufficient_history')) AS diagnosis",
             "nvl(confidence, if(months_compared > 0, 'high', 'low')) AS confidence",
         )
@@ -127,15 +130,23 @@ def narrative_report(
 
     The text is filled in from templates, so it can't hold a figure that the findings lack.
     """
-    return site_findings(portfolio, as_of, period or last_calendar_year(as_of)).select(
+    return written_findings(portfolio, as_of, period or last_calendar_year(as_of)).select(
         "facility_id",
         "name",
         F.lit(DRAFT).alias("status"),
         wording.takeaway().alias("takeaway"),
-        wording.narrative().alias("narrative"),
+        "narrative",
     )
 
 
+def report_trend_sections(months: DataFrame, portfolio: Portfolio, periods: Periods) -> DataFrame:
+    """Per listed site, period and fuel: the shape of its `months`, and those that are flagged."""
+    facilities = portfolio.facilities
+    marked = _per_period(trends.fuel_months(months, portfolio.weather, facilities), periods)
+    reports = _per_period(facilities.select("facility_id"), periods)
+    return trends.trend_sections(reports, marked.where(_OVERLAPS), portfolio.targets, WINDOW)
+
+
 def portfolio_review(portfolio: Portfolio, sites: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The leaderboard of the standings `sites`, with worst offenders and anomalies flagged.
 
@@ -188,7 +199,7 @@ def maintenance_proposals(portfolio: Portfolio) -> DataFrame:
         "last_month",
         "first_day",
         "last_day",
-        (F.col("shape") == "open_spike").alias("is_open"),
+        (~F.col("has_ended")).alias("is_open"),
         "confidence",
         rounded("excess_kwh", 1).alias("excess_kwh"),
         rounded(excess_kg / KG_PER_TONNE, 3).alias("excess_tco2e"),
@@ -228,6 +239,25 @@ def site_findings(portfolio: Portfolio, as_of: dt.datetime, periods: Periods) ->
     )
 
 
+def written_findings(portfolio: Portfolio, as_of: dt.datetime, periods: Periods) -> DataFrame:
+    """`site_findings` with their `narrative`, which includes the `report_trend_sections`.
+
+    A period without data gets the site's latest full month as `fallback_month`, with its tonnes.
+    """
+    by_fuel = F.sort_array(F.collect_list(F.struct("fuel", "section")))["section"]
+    sections = report_trend_sections(portfolio.months, portfolio, periods)
+    month = F.struct("month", reported_figures()["total_tco2e"].alias("tco2e"))
+    full_months = portfolio.months.where("is_full AND is_counted").groupBy("facility_id")
+    offered = F.when(F.col("caveat") == "no_data", F.col("latest"))
+    return (
+        site_findings(portfolio, as_of, periods)
+        .join(materialize(sections.groupBy(*WINDOW).agg(by_fuel.alias("sections"))), list(WINDOW))
+        .join(full_months.agg(F.max_by(month, "month").alias("latest")), "facility_id", "left")
+        .withColumns({"fallback_month": offered["month"], "fallback_tco2e": offered["tco2e"]})
+        .withColumn("narrative", wording.narrative())
+    )
+
+
 def _per_period(rows: DataFrame, periods: Periods) -> DataFrame:
     """Each site's rows, once for each of its periods and with that period's dates."""
     if isinstance(periods, DataFrame):

@@ -33,7 +33,8 @@ def diagnose_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Whether weather, an equipment fault or load growth explains each episode, and how surely."""
     portfolio = Portfolio.load(spark, source)
     months = site_months(portfolio.readings)
-    return anomalies.diagnose_anomalies(months, portfolio.weather, portfolio.facilities)
+    episodes = anomalies.diagnose_anomalies(months, portfolio.weather, portfolio.facilities)
+    return episodes.drop("has_ended")
 
 
 def daily_fault_windows(spark: SparkSession, source: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Answering typed questions and requested lookups, and auditing the log of such calls."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import call_log, coverage, facilities, lookups, questions, totals
+from wattledger.jobs import reporting
+from wattledger.operators import answers, call_log, coverage, facilities, lookups, questions, totals
 from wattledger.operators.sql_functions import register_sql_functions
 from wattledger.plans.defaults import AS_OF, YEAR_END, YEAR_START
+from wattledger.plans.scratch import trial_run
 from wattledger.portfolio import Portfolio
 from wattledger.session import concurrently
 from wattledger.sources.readers import read_table
@@ -25,18 +28,33 @@ def resolve_periods(spark: SparkSession, source: str) -> DataFrame:
     return resolved.select("question_id", "grain", "start_date", "end_date", "defaulted")
 
 
+def conversation_focus(spark: SparkSession, source: str) -> DataFrame:
+    """The site and period in focus at each question, also for seasons and "and April?"."""
+    portfolio = Portfolio.load(spark, source)
+    focus = questions.conversation_focus(portfolio.table("questions"), portfolio.facilities)
+    return focus.drop("intent")
+
+
+def answer_conversations(
+    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Every typed question routed by its intent and answered in words; emissions by scope."""
+    return trial_run(spark, source, partial(reporting.write_answers, as_of=as_of))
+
+
 def answer_emissions_questions(spark: SparkSession, source: str) -> DataFrame:
     """Typed emissions questions answered end to end, recovering where data is missing."""
     portfolio = Portfolio.load(spark, source)
-    return questions.answer_emissions_questions(portfolio.table("questions"), portfolio)
+    resolved = questions.resolve_questions(portfolio.table("questions"), portfolio.facilities)
+    return answers.answer_emissions_questions(answers.with_intent(resolved, "emissions"), portfolio)
 
 
 def answer_energy_questions(
     spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF
 ) -> DataFrame:
-    """Typed energy questions answered in kWh, with how well readings cover the period."""
+    """Typed energy questions answered in kWh, with the latest full month if readings fall short."""
     portfolio = Portfolio.load(spark, source)
-    return questions.answer_energy_questions(portfolio.table("questions"), portfolio, as_of)
+    return answers.answer_energy_questions(_asked(portfolio, "energy"), portfolio, as_of)
 
 
 def answer_target_questions(
@@ -44,13 +62,14 @@ def answer_target_questions(
 ) -> DataFrame:
     """Typed target questions answered with a verdict, or the data gap that prevents one."""
     portfolio = Portfolio.load(spark, source)
-    return questions.answer_target_questions(portfolio.table("questions"), portfolio, as_of)
+    answered = answers.answer_target_questions(_asked(portfolio, "target"), portfolio, as_of)
+    return answered.drop("start_date", "end_date")
 
 
 def answer_diagnosis_questions(spark: SparkSession, source: str) -> DataFrame:
     """Typed questions about unusual use answered with the period's leading episode."""
     portfolio = Portfolio.load(spark, source)
-    return questions.answer_diagnosis_questions(portfolio.table("questions"), portfolio)
+    return answers.answer_diagnosis_questions(_asked(portfolio, "diagnose"), portfolio)
 
 
 def answer_report_questions(
@@ -58,7 +77,7 @@ def answer_report_questions(
 ) -> DataFrame:
     """Typed requests for a report answered with a draft for the site and period asked about."""
     portfolio = Portfolio.load(spark, source)
-    return questions.answer_report_questions(portfolio.table("questions"), portfolio, as_of)
+    return answers.answer_report_questions(_asked(portfolio, "report"), portfolio, as_of)
 
 
 def window_coverage(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -130,3 +149,8 @@ def tool_call_audit(spark: SparkSession, source: str) -> DataFrame:
     """Who called which function each month, and how often for unknown sites or repeatedly."""
     portfolio = Portfolio.load(spark, source)
     return call_log.tool_call_audit(portfolio.table("tool_calls"), portfolio.facilities)
+
+
+def _asked(portfolio: Portfolio, intent: str) -> DataFrame:
+    focus = questions.conversation_focus(portfolio.table("questions"), portfolio.facilities)
+    return answers.with_intent(focus, intent)

@@ -27,7 +27,7 @@ def energy_findings(spark: SparkSession, source: str, *, as_of: dt.datetime = AS
     portfolio = Portfolio.load(spark, source)
     months, year = materialize(site_months(portfolio.readings)), last_calendar_year(as_of)
     findings = reports.energy_findings(months, portfolio.weather, portfolio.facilities, year)
-    return findings.drop("start_date", "end_date")
+    return findings.drop("start_date", "end_date", "has_ended")
 
 
 def facility_report(
@@ -56,6 +56,15 @@ def narrative_report(
     return trial_run(spark, source, job)
 
 
+def report_trend_sections(
+    spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF, facility: str | None = None
+) -> DataFrame:
+    """Each site's last calendar year by fuel: peak, low and flagged months, baseline and goal."""
+    portfolio = Portfolio.load(spark, source).only(facility)
+    months, year = site_months(portfolio.readings), last_calendar_year(as_of)
+    return reports.report_trend_sections(months, portfolio, year).drop("start_date", "end_date")
+
+
 def portfolio_review(spark: SparkSession, source: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The whole portfolio: ranking, worst offenders, anomalies and data gaps."""
     return trial_run(spark, source, partial(reporting.write_portfolio_review, as_of=as_of))
@@ -69,3 +78,8 @@ def maintenance_proposals(spark: SparkSession, source: str) -> DataFrame:
 def quarterly_esg_summary(spark: SparkSession, source: str) -> DataFrame:
     """The organisation's quarterly tonnes by scope, last year's figure and the estimated part."""
     return trial_run(spark, source, reporting.write_esg_summary).drop("status")
+
+
+def close_quarters(spark: SparkSession, source: str) -> DataFrame:
+    """Each site's quarters: final if reports are approved for all their days, and else drafts."""
+    return trial_run(spark, source, reporting.write_closed_quarters)

@@ -1,4 +1,4 @@
--- uses: yoy_energy, resolved_questions, diagnose_anomalies
+-- uses: yoy_energy, focused_questions, diagnose_anomalies
 SELECT question_id, q.facility_id, start_date, end_date,
        CASE WHEN q.facility_id IS NULL THEN 'ask_facility'
             WHEN start_date IS NULL THEN 'ask_period'
@@ -10,7 +10,7 @@ SELECT question_id, q.facility_id, start_date, end_date,
             ) THEN 'clean'
             ELSE 'insufficient_history' END AS outcome,
        fuel, first_month, last_month, energy_change, weather_change, confidence
-FROM (FROM resolved_questions WHERE intent = 'diagnose') q
+FROM (FROM focused_questions WHERE intent = 'diagnose') q
 LEFT JOIN diagnose_anomalies d
   ON d.facility_id = q.facility_id AND first_month <= end_date AND last_month >= start_date
 QUALIFY row_number() OVER (

@@ -1,5 +1,5 @@
--- uses: resolved_questions, utc_readings, site_spans
-WITH wanted AS (SELECT * EXCLUDE (intent) FROM resolved_questions WHERE intent = 'energy'),
+-- uses: focused_questions, utc_readings, site_spans, full_months
+WITH wanted AS (SELECT * EXCLUDE (intent) FROM focused_questions WHERE intent = 'energy'),
 days AS (
     SELECT facility_id, reading_ts::DATE AS day, sum(COLUMNS('_kwh$'))
     FROM utc_readings GROUP BY ALL
@@ -9,6 +9,14 @@ inside AS (
     FROM wanted JOIN days USING (facility_id)
     WHERE day BETWEEN start_date AND end_date
     GROUP BY ALL
+),
+latest AS (
+    SELECT facility_id, month,
+           round(sum(electricity_kwh), 1) AS power, round(sum(gas_kwh), 1) AS gas
+    FROM days JOIN (SELECT facility_id, max(month) AS month FROM full_months GROUP BY ALL)
+        USING (facility_id)
+    WHERE day BETWEEN month AND last_day(month)
+    GROUP BY ALL
 )
 SELECT wanted.*,
        CASE WHEN wanted.facility_id IS NULL THEN 'ask_facility'
@@ -19,5 +27,11 @@ SELECT wanted.*,
             WHEN n_days IS NULL THEN 'no_data'
             WHEN start_date < first_ts OR end_date + 1 > end_ts THEN 'partial'
             ELSE 'ok' END AS outcome,
-       electricity_kwh, gas_kwh
-FROM wanted LEFT JOIN site_spans USING (facility_id) LEFT JOIN inside USING (question_id)
+       electricity_kwh, gas_kwh,
+       if(outcome IN ('ok', 'ask_period'), NULL, month) AS fallback_month,
+       if(outcome IN ('ok', 'ask_period'), NULL, power) AS fallback_electricity_kwh,
+       if(outcome IN ('ok', 'ask_period'), NULL, gas) AS fallback_gas_kwh
+FROM wanted
+LEFT JOIN site_spans USING (facility_id)
+LEFT JOIN latest USING (facility_id)
+LEFT JOIN inside USING (question_id)
