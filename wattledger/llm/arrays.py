@@ -77,13 +77,13 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Groups:
-    """The elements of an array grouped by value, with the groups in ascending order."""
+    """Non-negative integers grouped by value, with the groups in ascending order."""
 
     def __init__(self, values: np.ndarray):
-        self._order = np.argsort(values)
-        self._starts = run_starts(values[self._order])
+        self._order, ordered = _sorted(values)
+        self._starts = run_starts(ordered)
         self.examples = self._order[self._starts]
-        self.keys = values[self.examples]
+        self.keys = ordered[self._starts]
 
     def sizes(self) -> np.ndarray:
         """The number of elements in each group."""
@@ -98,3 +98,21 @@ class Groups:
         numbers = np.empty(len(self._order), np.int64)
         numbers[self._order] = owners(self.sizes())
         return numbers
+
+
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the values, and the sorted values.
+
+    NumPy sorts values several times faster than it finds their order, so each value's position
+    rides in its lowest bits. That misplaces a few, which a stable sort then mends in one pass.
+    """
+    position_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + position_bits - 64, 0)
+    tagged = (values >> lost_bits).astype(np.uint64, copy=False)
+    tagged <<= position_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & ((1 << position_bits) - 1)
+    ordered = values[order]
+    mended = np.argsort(ordered, kind="stable")
+    return order[mended], ordered[mended]

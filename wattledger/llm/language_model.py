@@ -10,10 +10,9 @@ its distinct n-grams, and then works out the recursion for each of its tokens.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +87,16 @@ class Smoothing:
         """c - c* for n-grams of one length."""
         return np.append(self.losses[length - 1], 0).take(counts, mode="clip")
 
-    def probability(self, entries: Sequence[Entries], n_tokens: int) -> np.ndarray:
-        """P(w | h) of some tokens. `entries` has, by length, their n-grams and then contexts."""
+    def probability(self, entries: Sequence[Entries], contexts: np.ndarray) -> np.ndarray:
+        """P(w | h) of some tokens, from the `entries` of their n-grams of each length.
+
+        `contexts` says for each token where in the shorter entries those of its context are.
+        """
         *shorter, longest = entries
-        counts = longest.counts[:n_tokens]
+        counts = longest.counts[: len(contexts)]
         if shorter:
-            totals = shorter[-1].totals[n_tokens:]
-            unseen = shorter[-1].backoffs[n_tokens:] * self.probability(shorter, n_tokens)
+            totals = shorter[-1].totals[contexts]
+            unseen = shorter[-1].backoffs[contexts] * self.probability(shorter, contexts)
         else:
             totals, left_over = _weigh(self.train_tokens, self.freed_by_words, covered=0)
             unseen = left_over / max(self.n_words, 1)
@@ -143,7 +145,8 @@ class KatzModel:
 
         def of_share(number: int) -> DataFrame:
             chunks = corpus.where(F.col("source") % passes == number)
-            return store(self._evaluate(chunks, lambda c: _grams(c, codec, order), add_up, _SCORES))
+            grams_of = partial(_grams, codec=codec, length=order)
+            return store(self._evaluate(chunks, grams_of, add_up, _SCORES, consecutive=True))
 
         return reduce(DataFrame.union, map(of_share, range(passes))).withColumns(
             {
@@ -174,18 +177,24 @@ class KatzModel:
         grams_of: Callable[[Cells], np.ndarray],
         use: Callable[[Cells, np.ndarray, np.ndarray], Columns],
         schema: str,
+        consecutive: bool = False,
     ) -> DataFrame:
-        """Give `use` each row, and the probability and count of each of its n-grams' last words."""
+        """Give `use` each row, and the probability and count of each of its n-grams' last words.
+
+        The n-grams of running text are `consecutive`: the context of one is the end of the one
+        before it, and needn't be looked up again.
+        """
         order, smoothing = len(self.tables), self.smoothing
 
         def wanted(row: Cells) -> list[np.ndarray]:
             grams = grams_of(row)
-            ends = [np.vstack([grams[:, -n:], grams[:, -n - 1 : -1]]) for n in range(1, order)]
-            return [*ends, grams]
+            ends = grams if consecutive else np.vstack([grams[:, 1:], grams[:, :-1]])
+            return [*(ends[:, -length:] for length in range(1, order)), grams]
 
         def evaluate(row: Cells, entries: list[Entries]) -> Columns:
             n_tokens = len(entries[-1].counts)
-            return use(row, smoothing.probability(entries, n_tokens), entries[0].counts[:n_tokens])
+            contexts = np.arange(n_tokens) + (-1 if consecutive else n_tokens)
+            return use(row, smoothing.probability(entries, contexts), entries[0].counts[:n_tokens])
 
         return ngram_tables.consult(self.tables, self.layout, rows, wanted, evaluate, schema)
 
@@ -206,10 +215,9 @@ def _weigh(
 def _grams(chunk: Cells, codec: IdCodec, length: int) -> np.ndarray:
     """The n-gram that ends in each token. A document follows an `END`, and that follows nothing."""
     tokens = codec.unpack(chunk, "tokens")
-    padded = np.concatenate([np.full(length - 1, END, tokens.dtype), tokens])
     places = arrays.positions(chunk["documents"][0].values.field("n_tokens").to_numpy())
-    within_reach = places[:, None] + np.arange(1 - length, 1) >= -1
-    return np.where(within_reach, sliding_window_view(padded, length), UNKNOWN)
+    earlier = (np.where(places + 1 >= n, np.roll(tokens, n), UNKNOWN) for n in range(1, length))
+    return np.column_stack([tokens, *earlier][::-1])
 
 
 def _count(corpus: DataFrame, layout: Layout, length: int) -> DataFrame:
@@ -217,7 +225,7 @@ def _count(corpus: DataFrame, layout: Layout, length: int) -> DataFrame:
         listed = chunk["documents"][0].values
         held_out = np.repeat(listed.field("held_out"), listed.field("n_tokens"))
         grams = _grams(chunk, layout.codec, length)
-        return grams[~held_out & (grams != UNKNOWN).all(axis=1)]
+        return grams.compress(reduce(np.logical_and, grams.T != UNKNOWN, ~held_out), axis=0)
 
     return ngram_tables.count_grams(corpus, training_grams, layout, RELIABLE_ABOVE + 1)
 

@@ -48,7 +48,8 @@ class Layout:
         groups = Groups(_hashes(grams))
         targets = (grams.shape[1] - 1) * self.shards + packed.shard_of(groups.keys, self.shards)
         sums = {name: groups.reduce(np.add, values) for name, values in amounts.items()}
-        return packed.cells(source, targets, grams=self.codec.pack(grams[groups.examples]), **sums)
+        distinct = self.codec.pack(grams.take(groups.examples, axis=0))
+        return packed.cells(source, targets, grams=distinct, **sums)
 
     def grams(self, received: Cells) -> np.ndarray:
         """The n-grams in a shard's row, or in cells for that shard."""
@@ -142,8 +143,8 @@ def with_contexts(
 ) -> DataFrame:
     """Fill in a table's totals and backoffs.
 
-    `masses` are cells of its n-grams with amounts `freed` and `covered`. `weigh` gets each n-gram's
-    count and its sums of these two.
+    `masses` are cells of its n-grams with amounts `freed` and `covered`. `weigh` gets their
+    counts and their sums of these two. The other n-grams are never contexts, and get 0 and 1.
     """
     amounts = ("freed", "covered")
 
@@ -154,9 +155,9 @@ def with_contexts(
     def fill(shard: pa.Table, summed: pa.Table) -> Columns:
         counts = packed.records(shard, "counts", np.int64)
         _, places = arrays.find(_hashes(layout.grams(shard)), _hashes(layout.grams(summed)))
-        sums = np.zeros((len(amounts), len(counts)))
-        sums[:, places] = [packed.records(summed, name, np.float64) for name in amounts]
-        totals, backoffs = weigh(counts, *sums)
+        sums = (packed.records(summed, name, np.float64) for name in amounts)
+        totals, backoffs = np.zeros_like(counts), np.ones(len(counts))
+        totals[places], backoffs[places] = weigh(counts[places], *sums)
         grams = packed.records(shard, "grams", np.uint8)
         return packed.shard_row(shard, grams=grams, counts=counts, totals=totals, backoffs=backoffs)
 
