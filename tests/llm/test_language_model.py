@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, odd_rows, stored_rows, words_of
 from wattledger.llm import queries
-from wattledger.llm.language_model import good_turing, score_with_katz
+from wattledger.llm.language_model import (
+    KatzModel,
+    good_turing,
+    load_model,
+    save_model,
+    score_with_katz,
+)
+from wattledger.llm.vocabulary import Vocabulary
 
 END = None
 
@@ -105,6 +112,18 @@ def test_odd_rows_match_a_naive_model_whose_probabilities_sum_to_one(spark, conf
         assert sum(model.probability(context, w) for w in known) + unknown == pytest.approx(1)
 
 
+def test_a_saved_model_scores_another_corpus(spark, tmp_path):
+    training, other = ["a b a b c", "b c c"], "a b d c"
+    documents = frame(spark, list(enumerate(training)))
+    vocabulary = Vocabulary.learn(documents)
+    model = KatzModel.fit(vocabulary.encode(documents, F.lit(False)), vocabulary.codec)
+    save_model(model, vocabulary, str(tmp_path))
+
+    model, vocabulary = load_model(spark, str(tmp_path))
+    scored = model.score(vocabulary.encode(frame(spark, [(9, other)]), F.lit(True)), passes=1)
+    assert scored.first().score == pytest.approx(NaiveKatz(training, 2).figures(other)[-1])
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     result = score_with_katz(frame(spark, [(1, "a b")]), F.lit(True))
     assert result.select("n_tokens", "n_known", "train_tokens", "score").collect() == [(3, 0, 0, 0)]

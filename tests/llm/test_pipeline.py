@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import frame, odd_rows, prose
 from wattledger.llm import queries
+from wattledger.llm.__main__ import main
 from wattledger.llm.storage import store
 
 ITEM = prose("item", 30)
@@ -67,19 +68,13 @@ def test_one_row_stays_of_repeated_rows_and_of_texts_without_words(stages):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = folder_with(tmp_path)
-    everything = [
-        corpus_pipeline.run,
-        queries.quality_verdicts,
-        queries.repeated_passages,
-        queries.personal_data_spans,
-        queries.deduplicated_lines,
-        queries.language_model_scores,
-        queries.url_verdicts,
-        queries.packed_sequences,
-        queries.near_duplicate_groups,
-        queries.benchmark_contamination,
-        queries.quality_scores,
-    ]
+    everything = [corpus_pipeline.run, *queries.QUERIES]
     with ThreadPoolExecutor(4) as pool:
         results = list(pool.map(lambda query: query(spark, folder).collect(), everything))
     assert results == [[]] * len(everything)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    output = str(tmp_path / "verdicts")
+    main(["quality_verdicts", folder_with(tmp_path, documents=[(1, prose(1, 60))]), output])
+    assert spark.read.parquet(output).select("doc_id", "kept").collect() == [(1, True)]

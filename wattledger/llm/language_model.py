@@ -8,20 +8,21 @@ exactly. No n-gram is pruned. The tables stay partitioned: each chunk of the cor
 its distinct n-grams, and then works out the recursion for each of its tokens.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm import arrays, ngram_tables
 from wattledger.llm.documents import parts
 from wattledger.llm.kernels import Columns
 from wattledger.llm.ngram_tables import Entries, Layout
-from wattledger.llm.packed import ADDRESS, Cells
-from wattledger.llm.storage import store
+from wattledger.llm.packed import ADDRESS, Cells, records
+from wattledger.llm.storage import PARQUET_OPTIONS, store
 from wattledger.llm.vocabulary import CHUNK_BYTES, END, UNKNOWN, IdCodec, Vocabulary
 
 RELIABLE_ABOVE = 5
@@ -161,7 +162,7 @@ class KatzModel:
 
         def by_context(shard: Cells, probabilities: np.ndarray, _: np.ndarray) -> Columns:
             grams = layout.grams(shard)
-            counts = np.frombuffer(shard["counts"][0].as_buffer(), np.int64)
+            counts = records(shard, "counts", np.int64)
             freed = smoothing.loss(grams.shape[1], counts)
             return layout.cells(0, grams[:, :-1], freed=freed, covered=probabilities)
 
@@ -199,6 +200,33 @@ class KatzModel:
         return ngram_tables.consult(self.tables, self.layout, rows, wanted, evaluate, schema)
 
 
+def save_model(model: KatzModel, vocabulary: Vocabulary, folder: str) -> None:
+    """Write a model and its vocabulary to a new folder, to score other corpora later."""
+    tables = {f"grams_{length}": table for length, table in enumerate(model.tables, start=1)}
+    for name, table in {"vocabulary": vocabulary.table, **tables}.items():
+        table.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{name}")
+    numbers = {
+        "id_bytes": vocabulary.codec.id_bytes,
+        "word_shards": vocabulary.shards,
+        "gram_shards": model.layout.shards,
+        "smoothing": asdict(model.smoothing),
+    }
+    text = F.lit(json.dumps(numbers, default=np.ndarray.tolist))
+    vocabulary.table.sparkSession.range(1).select(text).write.text(f"{folder}/numbers")
+
+
+def load_model(spark: SparkSession, folder: str) -> tuple[KatzModel, Vocabulary]:
+    """Read what `save_model` wrote."""
+    numbers = json.loads(spark.read.text(f"{folder}/numbers").first().value)
+    codec = IdCodec(numbers["id_bytes"])
+    losses = tuple(map(np.array, numbers["smoothing"].pop("losses")))
+    tables = tuple(spark.read.parquet(f"{folder}/grams_{n + 1}") for n in range(len(losses)))
+    smoothing = Smoothing(**numbers["smoothing"], losses=losses)
+    words = spark.read.parquet(f"{folder}/vocabulary")
+    model = KatzModel(tables, Layout(codec, numbers["gram_shards"]), smoothing)
+    return model, Vocabulary(words, numbers["word_shards"], codec)
+
+
 def _weigh(
     counts: np.ndarray, freed: np.ndarray, covered: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

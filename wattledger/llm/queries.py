@@ -129,3 +129,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return classify_quality(read(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", F.col("kept").cast("int").alias("predicted")
     )
+
+
+QUERIES = (
+    quality_verdicts,
+    repeated_passages,
+    personal_data_spans,
+    deduplicated_lines,
+    language_model_scores,
+    url_verdicts,
+    packed_sequences,
+    near_duplicate_groups,
+    benchmark_contamination,
+    quality_scores,
+)
