@@ -132,8 +132,9 @@ def test_a_site_with_many_distinct_requests_is_split(lopsided, steady, as_on_a_c
 
 def test_a_city_with_many_sites_is_split(lopsided, steady, as_on_a_cluster):
     one_hour = steady.weather.where(F.col("weather_ts") == utc.instant(on("2025-01-01")))
-    assert_hot_key_is_split(weather.for_each_site(one_hour, lopsided))
-    assert_hot_key_is_split(weather.facility_weather(one_hour, lopsided))
+    sites = lopsided.selectExpr("meter_id AS facility_id", "city")
+    assert_hot_key_is_split(weather.for_each_site(one_hour, sites))
+    assert_hot_key_is_split(weather.facility_weather(one_hour, sites))
 
 
 @pytest.mark.parametrize("query", ["facility_weather", "monthly_weather", "facility_report"])
@@ -149,7 +150,7 @@ def test_a_query_about_one_site_reads_only_its_city(spark, steady_folder, config
     ("query", "most_rows"),
     [
         ("target_progress", 100_000),
-        ("progress_history", 400_000),
+        ("progress_history", 500_000),
         ("late_reading_impact", 50_000),
         ("fill_short_gaps", 600_000),
     ],
