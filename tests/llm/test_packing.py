@@ -66,3 +66,4 @@ def test_the_sample_is_packed_with_under_one_percent_of_padding(spark, sample_fo
     plan = queries.packed_sequences(spark, sample_folder)
     bins = plan.groupBy("sequence_id", "capacity").sum("n_tokens").collect()
     assert sum(load for *_, load in bins) > 0.99 * sum(capacity for _, capacity, _ in bins)
+    assert len({capacity for _, capacity, _ in bins}) >= 3

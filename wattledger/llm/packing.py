@@ -20,8 +20,9 @@ from wattledger.llm.kernels import Batches, Columns, map_batches, map_groups, ta
 from wattledger.llm.storage import store
 from wattledger.llm.tokenizer import Tokenizer
 
-# A sequence costs its length, padded or not, and an overhead that favours fewer and longer ones.
-COSTS = {length: length + 64 for length in (512, 1024, 2048, 4096, 8192)}
+# What a sequence costs to train on, padded or not, in tokens: an overhead, its length, and the
+# attention of a model that is 4,096 wide.
+COSTS = {n: 64 + n + n * n / (12 * 4096) for n in (512, 1024, 2048, 4096, 8192)}
 
 _PIECE = [*KEY, "doc_id", "token_start", "n_tokens"]
 
