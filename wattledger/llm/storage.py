@@ -1,8 +1,10 @@
 """Intermediate tables in the cluster's shared folder, which survive the loss of any executor."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from wattledger.sources.workspace import fresh_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from wattledger.sources.workspace import fresh_folder, short_lived
 
 # A row can hold megabytes of packed arrays, so sizes are checked from the first row on.
 PARQUET_OPTIONS = {
@@ -15,14 +17,14 @@ PARQUET_OPTIONS = {
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows under `spark.checkpoint.dir`, and read them from there.
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to a new folder, by default under `spark.checkpoint.dir`, and read them again.
 
     Nothing needs the shuffle files behind them any more, so Spark is told to release those at
     once: a job then takes the disk space of its largest step, not of all its steps together.
     """
     spark = rows.sparkSession
-    folder = str(fresh_folder(spark))
+    folder = folder or str(fresh_folder(spark))
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -30,3 +32,10 @@ def store(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what a step returns, and remove the tables that it stored on the way."""
+    folder = str(fresh_folder(spark))
+    with short_lived():
+        return store(step(), folder)

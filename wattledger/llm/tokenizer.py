@@ -1,4 +1,4 @@
-"""A byte-pair tokenizer, read from a file of ranks on the driver and sent along with tasks."""
+"""A byte-pair tokenizer, read once from a local file of ranks and sent along with tasks."""
 
 import base64
 import os
