@@ -8,6 +8,7 @@ whatever their names. Null ids come after all others, and an empty table stays e
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from wattledger.llm.packing import plan_packing
 from wattledger.llm.quality_classifier import classify_quality
 from wattledger.llm.queries import read
 from wattledger.llm.simhash import simhash_groups
-from wattledger.llm.storage import store
+from wattledger.llm.storage import store, store_result
 from wattledger.llm.tokenizer import Tokenizer
 
 
@@ -77,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written as Parquet and reread."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
