@@ -207,7 +207,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_a_cluster_is_refused_the_default_warehouse_on_its_driver():
+def test_a_cluster_is_refused_the_default_warehouse():
     cluster = SimpleNamespace(
         conf={"spark.sql.warehouse.dir": f"file:{Path.cwd()}/spark-warehouse"},
         sparkContext=SimpleNamespace(master="yarn"),

@@ -42,7 +42,7 @@ class Namespace:
     """A catalog namespace, created if absent: at `location`, or else in the session's warehouse.
 
     Both its name and its location can be used as a source. A cluster can't use Spark's default
-    warehouse, which is a folder on the driver.
+    warehouse, which is a folder on one machine.
 
     Its hourly and daily tables are partitioned by month or, if it was created `daily`, by day.
     A merge reads and rewrites whole partitions, so days suit a portfolio whose day fills a file.

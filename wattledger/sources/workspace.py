@@ -18,7 +18,7 @@ _scoped_folders: ContextVar[list[ClusterPath] | None] = ContextVar("scoped_folde
 
 
 def is_cluster(spark: SparkSession) -> bool:
-    """Whether executors may be on other machines than the driver."""
+    """Whether executors may be on other machines than this one."""
     return spark.sparkContext.master.partition("[")[0] != "local"
 
 
