@@ -63,6 +63,13 @@ def test_odd_rows_disguised_copies_and_an_item_in_most_documents(spark):
     assert_rows(report.where("doc_id IN (1, 2, 3, 1005)"), ["*"], expected)
 
 
+def test_a_document_that_is_a_whole_large_benchmark_has_every_item(spark):
+    items = [(n, prose(n, 8)) for n in range(2500)]
+    documents = frame(spark, [(1, "\n".join(text for _, text in items))])
+    found = find_benchmark_items(documents, benchmark_of(spark, items))
+    assert_rows(found, PAIR, [(1, n, 1) for n, _ in items])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_benchmark_items(frame(spark, odd_rows()), benchmark_of(spark, [])).count() == 0
 

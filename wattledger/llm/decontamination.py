@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
@@ -35,6 +35,8 @@ _VOTES = 3
 # A bitmap of the sketches' values keeps hopeless probes out of the shuffle. It has a fixed size,
 # of 8 MB: a larger benchmark lets more probes through, but changes no result.
 _FILTER_BITS = 1 << 26
+# A document is verified against its candidates in lots of this many.
+_LOT_ITEMS = 1000
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,11 @@ def find_benchmark_items(
         .count()
         .where("count >= votes")
     )
+    lot = F.floor(F.row_number().over(Window.partitionBy(KEY).orderBy("item")) / _LOT_ITEMS)
     by_document = store(
         salted_join(candidates, items, ["item"], KEY)
-        .groupBy(KEY)
+        .withColumn("lot", lot)
+        .groupBy(*KEY, "lot")
         .agg(F.collect_list(F.struct("item", "text")).alias("items"))
     )
     suspects = likely_matches(texts, by_document.select(KEY)).join(shuffled(by_document), KEY)

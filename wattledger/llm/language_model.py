@@ -23,7 +23,7 @@ from wattledger.llm.kernels import Columns
 from wattledger.llm.ngram_tables import Entries, Layout
 from wattledger.llm.packed import ADDRESS, Cells, records
 from wattledger.llm.storage import PARQUET_OPTIONS, store
-from wattledger.llm.vocabulary import CHUNK_BYTES, END, UNKNOWN, IdCodec, Vocabulary
+from wattledger.llm.vocabulary import CHUNK_BYTES, UNKNOWN, IdCodec, Vocabulary
 
 RELIABLE_ABOVE = 5
 
