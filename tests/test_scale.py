@@ -18,6 +18,7 @@ from wattledger.operators.sql_functions import register_sql_functions
 from wattledger.plans import sql
 from wattledger.plans.catalog import ready_made_queries
 from wattledger.sources.workspace import materialize
+from wattledger.streaming.loads import pair_deliveries
 
 QUERIES = ready_made_queries()
 QUERIES_WITH_PANDAS = {"robust_base_load", "load_change_points"}
@@ -130,6 +131,16 @@ def test_a_site_with_many_distinct_requests_is_split(lopsided, steady, as_on_a_c
     assert_hot_key_is_split(findings)
 
 
+def test_a_site_with_many_deliveries_is_split(lopsided, steady, as_on_a_cluster):
+    meters = lopsided.drop("city").withColumns(
+        {"reading_delivery_id": F.col("meter_id"), "reading_received_ts": F.col("reading_ts")}
+    )
+    temperatures = lopsided.where("meter_id = '0'").selectExpr(
+        "city", "reading_ts", "reading_ts weather_received_ts", "1 weather_delivery_id", "8 temp_c"
+    )
+    assert_hot_key_is_split(pair_deliveries(meters, temperatures, steady.facilities, 48))
+
+
 def test_a_city_with_many_sites_is_split(lopsided, steady, as_on_a_cluster):
     one_hour = steady.weather.where(F.col("weather_ts") == utc.instant(on("2025-01-01")))
     sites = lopsided.selectExpr("meter_id AS facility_id", "city")

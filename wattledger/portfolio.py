@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import utc
 from wattledger.operators import factors, totals
 from wattledger.sources.readers import read_table
-from wattledger.sources.schemas import PARTITION_COLUMN, conform
+from wattledger.sources.schemas import conform
 from wattledger.sources.workspace import materialize
 
 _COUNTS = ("n_readings", "n_uncovered")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,21 +62,12 @@ def stream_energy_weather(
     readings = namespace.table("paired_readings", utc.day_of("reading_received_ts"))
     weather = namespace.table("paired_weather", utc.day_of("weather_received_ts"))
     pairs = namespace.table(ENERGY_WEATHER_PAIRS, namespace.period_of(utc.day_of("reading_ts")))
-    cities = facilities.select("facility_id", "city")
+    paired = partial(pair_deliveries, facilities=facilities, max_hours_apart=max_hours_apart)
     reach = math.ceil(max_hours_apart / utc.HOURS_PER_DAY)
 
     def around(days: set[dt.date]) -> set[dt.date]:
         return {day + dt.timedelta(days=n) for day in days for n in range(-reach, reach + 1)}
 
-    def paired(meters: DataFrame, temperatures: DataFrame) -> DataFrame:
-        apart = F.abs(utc.hours_between("reading_received_ts", "weather_received_ts"))
-        return (
-            meters.join(cities, "facility_id")
-            .join(temperatures, ["city", "reading_ts"])
-            .where(apart <= max_hours_apart)
-            .select(*_PAIR, *READINGS.key, *ENERGY, "temp_c")
-        )
-
     def fold(batch: DataFrame, batch_id: int) -> None:
         meters = batch.select("reading.*").dropna(subset="reading_ts")
         temperatures = batch.select("weather.*").dropna(subset="reading_ts")
@@ -103,3 +95,16 @@ def stream_energy_weather(
         allowMissingColumns=True,
     )
     return start_stream(both, namespace, ENERGY_WEATHER_PAIRS, fold, every)
+
+
+def pair_deliveries(
+    meters: DataFrame, temperatures: DataFrame, facilities: DataFrame, max_hours_apart: int
+) -> DataFrame:
+    """The rows of `energy_weather_pairs` that some deliveries of both feeds make."""
+    apart = F.abs(utc.hours_between("reading_received_ts", "weather_received_ts"))
+    return (
+        meters.join(facilities.select("facility_id", "city"), "facility_id")
+        .join(temperatures, ["city", "reading_ts"])
+        .where(apart <= max_hours_apart)
+        .select(*_PAIR, *READINGS.key, *ENERGY, "temp_c")
+    )
