@@ -79,7 +79,23 @@ def map_groups(
         for _, group in groupby(pieces, lambda piece: piece[key][0].as_py()):
             yield from kernel(group)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), run, schema)
+    return map_batches(dealt(rows, key).sortWithinPartitions(key, *order), run, schema)
+
+
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each group's rows together in one partition.
+
+    An `int` key numbers groups of equal size. They are dealt out in turn, because hashing would
+    give some tasks twice their share. Any other key is hashed.
+    """
+    if dict(rows.dtypes)[key] != "int":
+        return rows.repartition(key)
+    return rows.repartitionById(shuffle_partitions(rows), key)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks after a shuffle of these rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def taken(

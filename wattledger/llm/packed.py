@@ -17,9 +17,9 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
 from wattledger.llm.arrays import run_starts
-from wattledger.llm.kernels import Batches, Columns, arrow_schema, map_groups
+from wattledger.llm.kernels import Batches, Columns, arrow_schema, dealt, map_groups
 
-ADDRESS = "source long, target long"
+ADDRESS = "source int, target int"
 
 Cells = pa.RecordBatch | pa.Table
 
@@ -62,7 +62,7 @@ def records(received: Cells, name: str, dtype: DTypeLike) -> np.ndarray:
 def senders(received: Cells, name: str, record_bytes: int) -> np.ndarray:
     """The source of each record in a column."""
     counts = pc.binary_length(received[name]).to_numpy() // record_bytes
-    return np.repeat(received["source"].to_numpy(), counts)
+    return np.repeat(received["source"].to_numpy().astype(np.int64), counts)
 
 
 def source_of(rows: Cells) -> int:
@@ -83,16 +83,21 @@ def aggregate(
 ) -> DataFrame:
     """Build a packed table.
 
-    `merge` reduces cells to a single one of the same form, and is applied a batch at a time, so
-    that a task holds only distinct keys. `finish` turns the last of these into the shard's row.
+    `merge` reduces cells to a single one of the same form. It is applied whenever new cells have
+    piled up to the size of the last result, so a task holds little more than its distinct keys.
+    `finish` turns the final one into the shard's row.
     """
 
+    def merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.record_batch(merge(pa.Table.from_batches(batches)), schema=batches[0].schema)
+
     def fold(batches: Batches) -> Iterator[Columns]:
-        held = []
+        held = [next(batches)]
         for batch in batches:
-            merged = merge(pa.Table.from_batches([*held, batch]))
-            held = [pa.record_batch(merged, schema=batch.schema)]
-        yield finish(held[0])
+            if sum(piled.nbytes for piled in held[1:]) >= held[0].nbytes:
+                held = [merged(held)]
+            held.append(batch)
+        yield finish(merged(held))
 
     return map_groups(sent, "target", fold, schema)
 
@@ -133,4 +138,5 @@ def deliver(
     def run(rows: pa.Table, received: pa.Table) -> pa.Table:
         return pa.table(receive(rows, received.sort_by("source")), fields)
 
-    return askers.groupBy("source").cogroup(answers.groupBy("target")).applyInArrow(run, schema)
+    by_asker = dealt(askers, "source").groupBy("source")
+    return by_asker.cogroup(dealt(answers, "target").groupBy("target")).applyInArrow(run, schema)

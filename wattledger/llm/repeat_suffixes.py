@@ -50,7 +50,6 @@ def repeat_suffixes(documents: DataFrame, width: int, chunk_bytes: int) -> DataF
         return _suffixes(rows, _Windows(rows, width, shards), answers, width)
 
     chunks = documents.select(docs.chunk(shards), *docs.key(), docs.utf8_text())
-    chunks = chunks.repartition("source")
     requests = map_groups(chunks, "source", ask, f"{ADDRESS}, windows binary")
     answers = packed.look_up(
         recurring, requests, _answer, f"{ADDRESS}, windows binary, branching binary"

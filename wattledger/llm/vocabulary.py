@@ -109,11 +109,11 @@ class Vocabulary:
             docs.doc_id(),
             F.coalesce(held_out, F.lit(False)).alias("held_out"),
             docs.utf8_text(),
-        ).repartition("source")
+        )
         requests = map_groups(chunks, "source", ask, f"{ADDRESS}, words binary")
         answers = packed.look_up(self.table, requests, answer, f"{ADDRESS}, ids binary")
         listing = "array<struct<doc_id: long, held_out: boolean, n_tokens: long>>"
-        schema = f"source long, documents {listing}, tokens binary"
+        schema = f"source int, documents {listing}, tokens binary"
         return store(packed.deliver(chunks, answers, translate, schema))
 
 
