@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 
 from wattledger.llm import documents as docs
 from wattledger.llm.documents import KEY
-from wattledger.llm.kernels import Batches, Columns, map_groups, map_texts, taken
+from wattledger.llm.kernels import (
+    Batches,
+    Columns,
+    map_groups,
+    map_texts,
+    shuffle_partitions,
+    taken,
+)
 from wattledger.llm.repeat_suffixes import repeat_suffixes
-from wattledger.llm.skew import salted_join
+from wattledger.llm.skew import salted_join, shuffled
 from wattledger.llm.storage import store
 from wattledger.llm.suffix_tree import longest_earlier_repeats
 
 _SPANS = "array<struct<start: long, end: long>>"
+_NEGLIGIBLE_BYTES = 16 << 10
 
 
 def remove_repeated_passages(
@@ -48,7 +56,7 @@ def remove_repeated_passages(
     spans = store(_repeated_spans(documents, min_words, subtree_bytes, chunk_bytes))
     texts = documents.select(*docs.key(), docs.doc_id(), docs.utf8_text())
     schema = f"doc_id long, text binary, n_words long, n_removed long, removed {_SPANS}"
-    remaining = map_texts(texts.join(spans, KEY, "left"), _cut_spans, schema)
+    remaining = map_texts(texts.join(shuffled(spans), KEY, "left"), _cut_spans, schema)
     return remaining.withColumn("text", F.col("text").cast("string"))
 
 
@@ -79,8 +87,11 @@ def _repeated_spans(
 def _with_prefix(leaves: DataFrame, min_words: int, subtree_bytes: int) -> DataFrame:
     """Add a hash of each suffix's shortest `prefix`, of 1, 2, 4... words, whose group fits.
 
+    A group must also be within one task's even share of all suffixes, so that tasks end together.
     A prefix longer than `min_words` would part the occurrences of a repeat, so it is null instead.
     """
+    total_bytes = leaves.agg(F.sum(F.length("suffix"))).first()[0] or 0
+    limit = min(subtree_bytes, max(total_bytes // shuffle_partitions(leaves), _NEGLIGIBLE_BYTES))
     lengths = sorted({min(2**power, min_words) for power in range(min_words.bit_length() + 1)})
     suffix = F.col("suffix").cast("string")
     hashes = F.array(*(F.xxhash64(F.substring_index(suffix, " ", words)) for words in lengths))
@@ -88,7 +99,7 @@ def _with_prefix(leaves: DataFrame, min_words: int, subtree_bytes: int) -> DataF
         "digest", F.length("suffix").alias("size"), F.posexplode(hashes).alias("level", "prefix")
     )
     sizes = prefixes.groupBy("prefix").agg(F.sum("size").alias("size"))
-    oversized = store(sizes.where(F.col("size") > subtree_bytes).select("prefix"))
+    oversized = store(sizes.where(F.col("size") > limit).select("prefix"))
     shortest = (
         prefixes.join(oversized, "prefix", "anti")
         .groupBy("digest")
