@@ -21,6 +21,7 @@ SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 _AFTER_ALL_IDS = 2**63 - 1
+_LEAST_ROW_BYTES = 64
 
 
 def doc_id() -> Column:
@@ -57,8 +58,9 @@ def fold(folds: int) -> Column:
 
 
 def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts together."""
-    return documents.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
+    """The size of all texts together, in which even an empty one takes some room."""
+    size = F.greatest(F.octet_length(text_or_empty()), F.lit(_LEAST_ROW_BYTES))
+    return documents.agg(F.sum(size)).first()[0] or 0
 
 
 def parts(total: int, part_size: int) -> int:
