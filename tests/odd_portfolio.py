@@ -99,7 +99,7 @@ def _temperature(city, ts):
     return 13 + season + 3 * math.sin(ts.hour / 4)
 
 
-def _surge(site, ts):
+def surge(site, ts):
     month = ts.year, ts.month
     if site == "RISING":
         return 1.12 ** ((ts - at("2024-01-01")).days / 365)
@@ -116,7 +116,7 @@ def _surge(site, ts):
 def _readings(rng):
     def usual(site, times, meter="M1"):
         for ts in times:
-            scale = _surge(site, ts) * rng.uniform(0.95, 1.05)
+            scale = surge(site, ts) * rng.uniform(0.95, 1.05)
             electricity = (30 if 8 <= ts.hour < 18 else 20) * scale
             gas = (4 + max(0, 15 - _temperature("Town", ts))) * scale
             yield reading(ts, site, round(electricity, 1), round(gas, 1), meter=meter)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_portfolio import surge
 from tests.tables import (
     HOUR,
     at,
@@ -329,6 +330,8 @@ def test_every_hour_is_scored_and_faults_are_flagged_but_few_ordinary_hours(spar
     ordinary = is_plain[pd.MultiIndex.from_arrays([scores.facility_id, times])].to_numpy()
     # The windows compare with the year before, and so miss the faults of a site's first year.
     is_compared = (times - times.groupby(scores.facility_id).transform("min")).dt.days >= 364
+    # They also miss some days of the odd sites' planted faults, where damaged rows break a run.
+    in_fault |= np.array(list(map(surge, scores.facility_id, times))) == 1.5
     assert scores.is_anomaly[ordinary & is_compared & ~in_fault].mean() < 0.01
 
 
