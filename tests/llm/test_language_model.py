@@ -112,6 +112,16 @@ def test_odd_rows_match_a_naive_model_whose_probabilities_sum_to_one(spark, conf
         assert sum(model.probability(context, w) for w in known) + unknown == pytest.approx(1)
 
 
+def test_a_much_repeated_row_is_spread_over_chunks_and_counts_every_time(spark):
+    rows = [*[(1, "a b a c")] * 5500, *[(2, "a b d")] * 3, (3, "b c d")]
+    documents, held_out = frame(spark, rows), F.col("doc_id") == 2
+    vocabulary = Vocabulary.learn(documents.where(~held_out))
+    corpus = vocabulary.encode(documents, held_out, chunk_bytes=5000)
+    assert max(sum(listed.copies for listed in row.documents) for row in corpus.collect()) < 2750
+    scored = KatzModel.fit(corpus, vocabulary.codec).score(corpus, passes=1)
+    assert_matches(scored, "add_one_score", rows, lambda doc_id: doc_id == 2, 2)
+
+
 def test_a_saved_model_scores_another_corpus(spark, tmp_path):
     training, other = ["a b a b c", "b c c"], "a b d c"
     documents = frame(spark, list(enumerate(training)))

@@ -62,6 +62,14 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, tokenizer):
     assert sum(map(len, by_document.values())) == sum(len(row.tokens) for row in assembled)
 
 
+def test_a_much_repeated_row_is_packed_every_time_by_many_shards(spark, tokenizer):
+    shards, rows = 10, [(None, None)] * 1000
+    plan = plan_packing(frame(spark, rows), tokenizer, COSTS, len(rows) // shards).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in plan}) == len(plan) == len(rows)
+    by_shard = Counter(piece.sequence_id % shards for piece in plan)
+    assert max(by_shard.values()) <= 2 * len(rows) / shards
+
+
 def test_the_sample_is_packed_with_under_one_percent_of_padding(spark, sample_folder):
     plan = queries.packed_sequences(spark, sample_folder)
     bins = plan.groupBy("sequence_id", "capacity").sum("n_tokens").collect()

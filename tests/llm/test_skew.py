@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from wattledger.llm.skew import salted_join
+from wattledger.llm.skew import in_lots, salted_join
 
 
 @pytest.fixture
@@ -22,3 +24,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(sid
     joined = salted_join(*sides, ["key"], ["id"], "left")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
+def test_a_much_repeated_row_comes_in_lots_with_hashes_of_their_own(spark):
+    # The last two rows have equal hashes, since a null adds nothing to one.
+    rows = [*[(None, None)] * 25, *[(1, 1)] * 10, (2, 2), (3, None), (None, 3)]
+    lots = in_lots(spark.createDataFrame(rows, "a long, b long"), lot_rows=10).collect()
+    assert Counter((lot.a, lot.b, lot.copies) for lot in lots) == {
+        (None, None, 10): 2,
+        (None, None, 5): 1,
+        (1, 1, 10): 1,
+        (2, 2, 1): 1,
+        (3, None, 1): 1,
+        (None, 3, 1): 1,
+    }
+    assert len({lot.lot_hash for lot in lots if lot[:2] == (None, None)}) == 3

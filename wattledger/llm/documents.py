@@ -69,8 +69,8 @@ def parts(total: int, part_size: int) -> int:
 
 
 def chunk(chunks: int) -> Column:
-    """One of `chunks` even groups. It depends on the document alone, so a retried task agrees."""
-    return F.pmod(F.xxhash64(*key()), F.lit(chunks)).cast("int").alias("source")
+    """One of `chunks` even groups, for rows that are `in_lots`."""
+    return F.pmod("lot_hash", F.lit(chunks)).cast("int").alias("source")
 
 
 def without(documents: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:

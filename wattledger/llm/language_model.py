@@ -28,7 +28,8 @@ from wattledger.llm.vocabulary import CHUNK_BYTES, UNKNOWN, IdCodec, Vocabulary
 RELIABLE_ABOVE = 5
 
 _SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, add_one_score double, score double"
+    "doc_id long, held_out boolean, n_tokens long, copies long, "
+    "n_known long, add_one_score double, score double"
 )
 
 
@@ -147,7 +148,9 @@ class KatzModel:
         def of_share(number: int) -> DataFrame:
             chunks = corpus.where(F.col("source") % passes == number)
             grams_of = partial(_grams, codec=codec, length=order)
-            return store(self._evaluate(chunks, grams_of, add_up, _SCORES, consecutive=True))
+            lots = self._evaluate(chunks, grams_of, add_up, _SCORES, consecutive=True)
+            each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+            return store(lots.withColumn("copies", each_copy).drop("copies"))
 
         return reduce(DataFrame.union, map(of_share, range(passes))).withColumns(
             {
@@ -249,11 +252,13 @@ def _grams(chunk: Cells, codec: IdCodec, length: int) -> np.ndarray:
 
 
 def _count(corpus: DataFrame, layout: Layout, length: int) -> DataFrame:
-    def training_grams(chunk: Cells) -> np.ndarray:
+    def training_grams(chunk: Cells) -> tuple[np.ndarray, np.ndarray]:
         listed = chunk["documents"][0].values
         held_out = np.repeat(listed.field("held_out"), listed.field("n_tokens"))
+        copies = np.repeat(listed.field("copies"), listed.field("n_tokens"))
         grams = _grams(chunk, layout.codec, length)
-        return grams.compress(reduce(np.logical_and, grams.T != UNKNOWN, ~held_out), axis=0)
+        is_counted = reduce(np.logical_and, grams.T != UNKNOWN, ~held_out)
+        return grams.compress(is_counted, axis=0), copies[is_counted]
 
     return ngram_tables.count_grams(corpus, training_grams, layout, RELIABLE_ABOVE + 1)
 

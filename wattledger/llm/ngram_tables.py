@@ -58,17 +58,20 @@ class Layout:
 
 
 def count_grams(
-    rows: DataFrame, grams_of: Callable[[Cells], np.ndarray], layout: Layout, rare_up_to: int
+    rows: DataFrame,
+    grams_of: Callable[[Cells], tuple[np.ndarray, np.ndarray]],
+    layout: Layout,
+    rare_up_to: int,
 ) -> DataFrame:
-    """The table of the n-grams of all rows.
+    """The table of the n-grams of all rows. `grams_of` gives a row's, and how much each counts.
 
     For summaries, a shard also states its `n_distinct` and `n_counted` n-grams, and in `n_rare` how
     many have each count from 0 to `rare_up_to`.
     """
 
     def send(row: pa.RecordBatch) -> Iterator[Columns]:
-        grams = grams_of(row)
-        yield layout.cells(0, grams, counts=np.ones(len(grams), np.int64))
+        grams, counts = grams_of(row)
+        yield layout.cells(0, grams, counts=counts)
 
     def merge(received: Cells) -> Columns:
         counts = packed.records(received, "counts", np.int64)

@@ -17,6 +17,7 @@ from wattledger.llm import arrays
 from wattledger.llm import documents as docs
 from wattledger.llm.documents import KEY, KEY_SCHEMA
 from wattledger.llm.kernels import Batches, Columns, map_batches, map_groups, taken
+from wattledger.llm.skew import in_lots
 from wattledger.llm.storage import store
 from wattledger.llm.tokenizer import Tokenizer
 
@@ -25,6 +26,8 @@ from wattledger.llm.tokenizer import Tokenizer
 COSTS = {n: 64 + n + n * n / (12 * 4096) for n in (512, 1024, 2048, 4096, 8192)}
 
 _PIECE = [*KEY, "doc_id", "token_start", "n_tokens"]
+# A repeated piece comes in lots, of which at least this many fit a shard.
+_SHARD_LOTS = 10
 
 
 def plan_packing(
@@ -64,7 +67,8 @@ def plan_packing(
     shards = docs.parts(pieces.count(), shard_pieces)
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        shard = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in _PIECE])
+        lots = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in _PIECE])
+        shard = lots.take(arrays.owners(lots["copies"].to_numpy()))
         sizes = shard["n_tokens"].to_numpy()
         capacities, contents = zip(*best_fit(sizes.tolist(), costs))
         placed, per_bin = arrays.flattened(contents)
@@ -75,7 +79,8 @@ def plan_packing(
             "offset": before - np.repeat(before[np.cumsum(per_bin) - per_bin], per_bin),
         }
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*KEY, "token_start"), F.lit(shards)))
+    lot_pieces = docs.parts(shard_pieces, _SHARD_LOTS)
+    dealt = in_lots(pieces, lot_pieces).withColumn("shard", F.pmod("lot_hash", F.lit(shards)))
     schema = f"{KEY_SCHEMA}, doc_id long, token_start long, n_tokens long"
     return map_groups(dealt, "shard", pack, f"{schema}, sequence_id long, capacity int, offset int")
 

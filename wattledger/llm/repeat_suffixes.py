@@ -21,6 +21,7 @@ from wattledger.llm import documents as docs
 from wattledger.llm.arrays import Groups
 from wattledger.llm.kernels import Batches, Columns, map_groups, map_texts, taken
 from wattledger.llm.packed import ADDRESS, Cells
+from wattledger.llm.skew import in_lots
 from wattledger.llm.storage import store
 
 
@@ -49,7 +50,7 @@ def repeat_suffixes(documents: DataFrame, width: int, chunk_bytes: int) -> DataF
     def cut(rows: pa.Table, answers: pa.Table) -> Columns:
         return _suffixes(rows, _Windows(rows, width, shards), answers, width)
 
-    chunks = documents.select(docs.chunk(shards), *docs.key(), docs.utf8_text())
+    chunks = in_lots(texts).select(docs.chunk(shards), *texts.columns)
     requests = map_groups(chunks, "source", ask, f"{ADDRESS}, windows binary")
     answers = packed.look_up(
         recurring, requests, _answer, f"{ADDRESS}, windows binary, branching binary"

@@ -1,4 +1,4 @@
-"""Joins in which one key can hold a large share of the rows."""
+"""Joins and groups in which one key, or one repeated row, can be a large share of all rows."""
 
 import math
 from collections.abc import Sequence
@@ -6,8 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.llm.storage import store
+from wattledger.operators.prefilter import mark_likely
+
 SHARES = 2000
 SMALLEST_SHARE = 200
+LOT_ROWS = 1000
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -47,3 +51,27 @@ def salted_join(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def in_lots(rows: DataFrame, lot_rows: int = LOT_ROWS) -> DataFrame:
+    """Fold equal rows into lots: one row for up to `lot_rows` of them, with their `copies`.
+
+    No hash of its content can spread a much repeated row over tasks. Each lot has a `lot_hash` of
+    its own, which is the same for any partitioning and for a retried task. Repeats are found from
+    hashes, so the other rows stay where they are.
+    """
+    hashed = rows.withColumn("lot_hash", F.xxhash64(*rows.columns))
+    repeated = store(hashed.groupBy("lot_hash").count().where("count > 1").drop("count"))
+    one = F.lit(1).cast("long").alias("copies")
+    if repeated.isEmpty():
+        return hashed.select("*", one)
+
+    marked = mark_likely(hashed, repeated, "is_likely")
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(lot_rows)))
+    counted = marked.where("is_likely").groupBy(hashed.columns).count()
+    lots = counted.withColumn("first", firsts).select(
+        *rows.columns,
+        F.xxhash64("lot_hash", "first").alias("lot_hash"),
+        F.least(F.col("count") - F.col("first"), F.lit(lot_rows)).alias("copies"),
+    )
+    return marked.where("NOT is_likely").select(*hashed.columns, one).union(store(lots))

@@ -18,6 +18,7 @@ from wattledger.llm import documents as docs
 from wattledger.llm.arrays import Groups
 from wattledger.llm.kernels import Batches, Columns, map_groups, map_texts
 from wattledger.llm.packed import ADDRESS, Cells
+from wattledger.llm.skew import in_lots
 from wattledger.llm.storage import store
 
 UNKNOWN, END, FIRST_WORD = range(3)
@@ -76,7 +77,7 @@ class Vocabulary:
         """Write documents as ids, with `UNKNOWN` for a new word and `END` after each document.
 
         A row is a chunk: its number as `source`, the packed `tokens`, and its `documents` in order,
-        each with `doc_id`, `held_out` and `n_tokens`.
+        each with `doc_id`, `held_out`, `n_tokens` and the number of `copies` that it stands for.
         """
         shards, codec = self.shards, self.codec
 
@@ -97,22 +98,20 @@ class Vocabulary:
             hashes, places, lengths = _words_of(rows)
             ids = codec.unpack(answers, "ids")[Groups(hashes).membership()]
             tokens = np.insert(ids[places], np.cumsum(lengths), END)
-            listed = rows.select(["doc_id", "held_out"]).append_column("n_tokens", [lengths + 1])
+            listed = rows.drop_columns(["source", "text"]).append_column("n_tokens", [lengths + 1])
             return {
                 "source": [packed.source_of(rows)],
                 "documents": [listed.to_pylist()],
                 "tokens": [codec.pack(tokens).tobytes()],
             }
 
-        chunks = documents.select(
-            docs.chunk(docs.parts(docs.text_bytes(documents), chunk_bytes)),
-            docs.doc_id(),
-            F.coalesce(held_out, F.lit(False)).alias("held_out"),
-            docs.utf8_text(),
-        )
+        is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+        texts = documents.select(docs.doc_id(), is_held_out, docs.utf8_text())
+        chunk = docs.chunk(docs.parts(docs.text_bytes(documents), chunk_bytes))
+        chunks = in_lots(texts).select(chunk, *texts.columns, "copies")
         requests = map_groups(chunks, "source", ask, f"{ADDRESS}, words binary")
         answers = packed.look_up(self.table, requests, answer, f"{ADDRESS}, ids binary")
-        listing = "array<struct<doc_id: long, held_out: boolean, n_tokens: long>>"
+        listing = "array<struct<doc_id: long, held_out: boolean, n_tokens: long, copies: long>>"
         schema = f"source int, documents {listing}, tokens binary"
         return store(packed.deliver(chunks, answers, translate, schema))
 
