@@ -2,53 +2,35 @@
 
 The week is divided into 48 slots: the hours of a weekday and those of a weekend day. The energy
 expected in an hour is its slot's mean, plus the slot's slope times the amount by which the
-degree-hours differ from the slot's mean. One pass of partial aggregates fits it.
+degree-hours differ from the slot's mean. One pass of partial aggregates fits it for a forecast.
+Scores need several fits in a row, which a task makes in memory for a few meters at a time.
 """
 
 import datetime as dt
-from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.functions.energy import FUELS, by_fuel, ratio, rounded
+from wattledger.models.robust_profile import (
+    COMMON_SLOPE_PENALTY,
+    SLOT_SLOPE_PENALTY,
+    expected_and_noise,
+)
 from wattledger.models.weather_response import WEATHER_BEHIND
-from wattledger.operators.hourly import with_hourly_weather
+from wattledger.operators.hourly import hourly_lots, pack_rows, with_hourly_weather
 from wattledger.operators.quality import METER
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY
 from wattledger.sources.workspace import materialize
 
-# Where the degree-hours have hardly varied, these shrink the slope that is common to all slots
-# towards zero, and a slot's own slope towards the common one.
-_COMMON_SLOPE_PENALTY = 10.0
-_SLOT_SLOPE_PENALTY = 500.0
-
-# Noise grows with the load, but is never taken to be less than at this share of the mean load.
-_NOISE_FLOOR = 0.25
-
-# Even a perfectly regular series is allowed this much noise, relative to its load and in kWh.
-_LEAST_NOISE = 0.01
-_LEAST_NOISE_KWH = 0.05
-
-# Buildings don't all start heating or cooling at the base temperatures. The degree-hours that a
-# site responds to can differ from its city's by about this many.
-_DEGREE_HOURS_DOUBT = 1.0
-
-# A refit learns only from the hours within this score. Normal noise that is cut off there keeps
-# this share of its spread.
-_USUAL_SCORE = 2.0
-_USUAL_SPREAD = 0.88
-
-# The first refit also leaves out whole days whose median score is this many robust standard
-# deviations from that of the median day.
-_USUAL_DAY = 4.0
-_DEVIATIONS_PER_MAD = 1.4826
-
 # A fault is a rise, so it needs this many normal days before it.
 _DAYS_BEFORE_FAULT = 3
 
 _FUEL_COLUMNS = dict(zip(FUELS, WEATHER_BEHIND.items()))
+_AMOUNTS = [name for kwh in ENERGY for name in (kwh, f"expected_{kwh}", f"noise_{kwh}")]
 
 
 def hourly_energy_forecast(
@@ -115,20 +97,16 @@ def hourly_anomaly_scores(
     a fault can't move until it fills half of the meter's history.
     """
     sums = {column: f"sum({column})" for column in ENERGY}
-    points = materialize(
-        with_hourly_weather(readings, weather, facilities, sums, DEGREE_HOURS, METER)
-    ).withColumns({"slot": _slot("reading_ts"), "day": utc.day_of("reading_ts")})
-    scored = _scored(points, _fuel_profiles(points))
-    for refit in range(refits):
-        usual = _usual_values(scored if refit else _without_odd_days(scored))
-        scored = _scored(points, _fuel_profiles(usual), _USUAL_SPREAD)
-
-    amounts = (
-        F.sum(F.when(F.isnotnull(kwh), F.col(name))).alias(name)
-        for kwh in ENERGY
-        for name in (kwh, f"expected_{kwh}", f"noise_{kwh}")
+    metered = readings.dropna(subset=list(METER))
+    points = hourly_lots(metered, weather, facilities, sums, DEGREE_HOURS, METER, whole_series=True)
+    # Only the hours of sites with several meters have to be brought together again.
+    whole = _with_expectations(points.where("is_whole_site"), refits)
+    summed = (
+        _with_expectations(points.where("NOT is_whole_site"), refits)
+        .groupBy("facility_id", "reading_ts")
+        .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
     )
-    scored = _with_scores(scored.groupBy("facility_id", "reading_ts").agg(*amounts))
+    scored = _with_scores(whole.unionByName(summed))
     scores = [f"{fuel}_score" for fuel in FUELS]
     length = F.sqrt(sum(F.zeroifnull(score) * F.zeroifnull(score) for score in scores))
     return scored.select(
@@ -157,18 +135,7 @@ def learned_fault_windows(
     time before a retrofit is none. Unlike `daily_fault_windows`, this allows for the weather and
     needs no year-earlier readings.
     """
-    per_fuel = by_fuel(
-        kwh=ENERGY,
-        expected_kwh=("expected_electricity_kwh", "expected_gas_kwh"),
-        score=("electricity_score", "gas_score"),
-    )
-    days = (
-        hourly_anomaly_scores(readings, weather, facilities, refits=refits)
-        .select("facility_id", utc.day_of("reading_ts").alias("day"), per_fuel)
-        .where("score IS NOT NULL")
-        .groupBy("facility_id", "fuel", "day")
-        .agg(F.median("score").alias("score"), F.expr("sum(kwh - expected_kwh) AS excess_kwh"))
-    )
+    days = _daily_scores(hourly_anomaly_scores(readings, weather, facilities, refits=refits))
     by_day, score = Window.partitionBy("facility_id", "fuel").orderBy("day"), F.col("score")
     normal = F.when(F.abs(score) < threshold, score)
     before = F.when(F.count(normal).over(by_day) >= _DAYS_BEFORE_FAULT, F.avg(normal).over(by_day))
@@ -188,55 +155,82 @@ def learned_fault_windows(
     )
 
 
-def _usual_values(scored: DataFrame) -> DataFrame:
-    """Take away the values that stand out. Without weather, high gas use may be just the winter."""
-    is_usual = {fuel: F.abs(f"{fuel}_score") <= _USUAL_SCORE for fuel in FUELS}
-    is_usual["gas"] |= F.isnull("heating_degree_hours")
-    return scored.withColumns(
-        {kwh: F.when(is_usual[fuel], F.col(kwh)) for fuel, (kwh, _) in _FUEL_COLUMNS.items()}
-    )
+def _daily_scores(hours: DataFrame) -> DataFrame:
+    """Per site, fuel and day with scores: their median, and the kWh above what was expected.
 
-
-def _without_odd_days(scored: DataFrame) -> DataFrame:
-    """Take away a fuel's scores on the days that lie far from the meter's median day."""
-    scores = [f"{fuel}_score" for fuel in FUELS]
-    meter = Window.partitionBy(*METER)
-    distances = (
-        scored.groupBy(*METER, "day")
-        .agg(*(F.median(score).alias(score) for score in scores))
-        .withColumns({score: F.abs(F.col(score) - F.median(score).over(meter)) for score in scores})
-    )
-    reach = _USUAL_DAY * _DEVIATIONS_PER_MAD
-    usual = F.struct(*((F.col(s) <= reach * F.median(s).over(meter)).alias(s) for s in scores))
-    days = materialize(distances.select(*METER, "day", usual.alias("is_usual")))
-    kept = {score: F.when(F.col("is_usual")[score], F.col(score)) for score in scores}
-    return scored.join(days, [*METER, "day"]).withColumns(kept)
-
-
-def _fuel_profiles(points: DataFrame) -> DataFrame:
-    """Per meter and slot, the profile of each fuel.
-
-    If the points have been scored before, a slot without values keeps what was expected of it.
+    A task that has all hours of a day shuffles only their median, and otherwise their scores.
     """
+    scores, excesses = (tuple(f"{fuel}_{part}" for fuel in FUELS) for part in ("score", "excess"))
+    pieces = hours.select(
+        "facility_id",
+        utc.day_of("reading_ts").alias("day"),
+        *scores,
+        *(F.expr(f"{kwh} - expected_{kwh} AS {name}") for kwh, name in zip(ENERGY, excesses)),
+    ).transform(pack_rows, ["facility_id", "day"])
+
+    def shortened(name: str) -> Column:
+        is_whole = F.size(name) == utc.HOURS_PER_DAY
+        return F.when(is_whole, F.array(_middle(name))).otherwise(F.col(name))
 
-    def moments(kwh: str, degree_hours: str) -> Column:
-        known = (F.avg(name) for name in (kwh, f"expected_{kwh}") if name in points.columns)
-        return _slot_moments(kwh, degree_hours).withField("mean_y", F.coalesce(*known))
+    def total(name: str) -> Column:
+        return F.aggregate(name, F.lit(0.0), lambda kwh, more: kwh + F.coalesce(more, F.lit(0.0)))
 
-    slots = points.groupBy(*METER, "slot").agg(
-        *(moments(*columns).alias(fuel) for fuel, columns in _FUEL_COLUMNS.items())
+    return (
+        pieces.withColumns({name: F.sort_array(F.array_compact(name)) for name in scores})
+        .withColumns({name: shortened(name) for name in scores})
+        .withColumns({name: total(name) for name in excesses})
+        # One shuffle serves the days and the windows over them.
+        .repartition("facility_id")
+        .groupBy("facility_id", "day")
+        .agg(
+            *(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in scores),
+            *(F.sum(name).alias(name) for name in excesses),
+        )
+        .select("facility_id", "day", by_fuel(scores=scores, excess_kwh=excesses))
+        .where(F.size("scores") > 0)
+        .select("facility_id", "fuel", "day", _middle("scores").alias("score"), "excess_kwh")
     )
-    return materialize(_as_profiles(slots, METER, FUELS))
 
 
-def _scored(points: DataFrame, profiles: DataFrame, spread: float = 1.0) -> DataFrame:
-    """Add each fuel's expected kWh, noise and score. Profiles have seen `spread` of the noise."""
-    expectations, noises = {}, {}
-    for fuel, (kwh, degree_hours) in _FUEL_COLUMNS.items():
-        expectations[f"expected_{kwh}"] = _expected(fuel, degree_hours)
-        noises[f"noise_{kwh}"] = _noise(fuel, f"expected_{kwh}", degree_hours) / spread
-    joined = points.join(profiles, [*METER, "slot"])
-    return _with_scores(joined.withColumns(expectations).withColumns(noises))
+def _middle(ordered: str) -> Column:
+    """The median of a sorted array."""
+    size = f"size({ordered})"
+    return F.expr(f"(get({ordered}, int(({size} - 1) / 2)) + get({ordered}, int({size} / 2))) / 2")
+
+
+def _with_expectations(points: DataFrame, refits: int) -> DataFrame:
+    """Each meter-hour's site and time, with the kWh, expected kWh and noise of its fuels."""
+
+    def fit(lot: pa.Table) -> pa.Table:
+        hour, slot, day = (np.asarray(lot[name], np.int64) for name in ("hour", "slot", "day"))
+        numbered = lot.select(list(METER)).append_column("row", pa.array(np.arange(len(lot))))
+        meters = numbered.group_by(list(METER), use_threads=False).aggregate([("row", "list")])
+        series = [rows[np.argsort(hour[rows])] for rows in meters["row_list"].to_numpy()]
+        amounts = []
+        for fuel, columns in _FUEL_COLUMNS.items():
+            kwh, degree_hours = (lot[column].to_numpy() for column in columns)
+            # Without weather, high gas use may be just the winter.
+            is_excused = np.isnan(degree_hours) & (fuel == "gas")
+            given = kwh, degree_hours, slot, day, is_excused
+            fitted = np.empty((2, len(lot)))
+            for rows in series:
+                fitted[:, rows] = expected_and_noise(*(part[rows] for part in given), refits)
+            is_missing = np.isnan(kwh)
+            amounts += [pa.array(amount, mask=is_missing) for amount in (kwh, *fitted)]
+        return pa.table([lot["facility_id"], hour, *amounts], ["facility_id", "hour", *_AMOUNTS])
+
+    hours = points.select(
+        *("lot", *METER, *ENERGY, *DEGREE_HOURS),
+        utc.hour_number("reading_ts").alias("hour"),
+        _slot("reading_ts").alias("slot"),
+        F.unix_date(utc.day_of("reading_ts")).alias("day"),
+    )
+    amounts = (F.lit(0.0).alias(name) for name in _AMOUNTS)
+    return (
+        hours.groupBy("lot")
+        .applyInArrow(fit, hours.select("facility_id", "hour", *amounts).schema.toNullable())
+        .select("facility_id", utc.hour_start(F.col("hour")).alias("reading_ts"), *_AMOUNTS)
+    )
 
 
 def _with_scores(hours: DataFrame) -> DataFrame:
@@ -257,7 +251,7 @@ def _meter_profiles(points: DataFrame, half_life_days: float) -> DataFrame:
             _weighted_mean("cooling_degree_hours").alias("recent_weather"),
             F.min("age_hours").alias("idle_hours"),
         )
-        .transform(_as_profiles, METER, ["profile"])
+        .withColumn("profile", _as_profile(F.col("profile")))
         .withColumn("expected_kwh", _expected("profile", "recent_weather"))
     )
     return slots.groupBy(*METER).agg(
@@ -280,49 +274,22 @@ def _slot(ts: str) -> Column:
 def _slot_moments(y: str, x: str) -> Column:
     return F.expr(
         f"""struct(
-            count({y}) AS n, avg({y}) AS mean_y, count({y}) * var_pop({y}) AS syy,
+            avg({y}) AS mean_y,
             regr_avgx({y}, {x}) AS mean_x, regr_sxx({y}, {x}) AS sxx, regr_sxy({y}, {x}) AS sxy
         )"""
     )
 
 
-def _as_profiles(slots: DataFrame, series: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Turn columns of slot moments into profiles: means, slope and the `series`' relative noise."""
-
-    def total(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value).over(Window.partitionBy(*series)))
-
-    def sloped(slot: Column) -> Column:
-        sxx, sxy = F.zeroifnull(slot["sxx"]), F.zeroifnull(slot["sxy"])
-        common = total(sxy) / (total(sxx) + _COMMON_SLOPE_PENALTY)
-        slope = (sxy + _SLOT_SLOPE_PENALTY * common) / (sxx + _SLOT_SLOPE_PENALTY)
-        residual = slot["syy"] - 2 * slope * sxy + slope * slope * sxx
-        return slot.withField("slope", slope).withField("residual", residual)
-
-    def profile(slot: Column) -> Column:
-        squares = total(slot["syy"] + slot["n"] * slot["mean_y"] * slot["mean_y"])
-        variance = ratio(total(slot["residual"]), squares * (1 + _NOISE_FLOOR**2))
-        return F.struct(
-            *(slot[name].alias(name) for name in ("mean_y", "mean_x", "slope")),
-            F.sqrt(F.greatest(variance, F.lit(_LEAST_NOISE**2))).alias("noise"),
-            (ratio(squares, total(slot["n"])) * _NOISE_FLOOR**2).alias("floor"),
-            F.zeroifnull(ratio(slot["sxx"], slot["n"])).alias("variance_x"),
-        )
-
-    for step in (sloped, profile):
-        slots = slots.withColumns({column: step(F.col(column)) for column in columns})
-    return slots
+def _as_profile(slot: Column) -> Column:
+    """Turn the moments of a meter's slot into its profile: its means and its slope."""
+    sxx, sxy = F.zeroifnull(slot["sxx"]), F.zeroifnull(slot["sxy"])
+    meter = Window.partitionBy(*METER)
+    common = F.sum(sxy).over(meter) / (F.sum(sxx).over(meter) + COMMON_SLOPE_PENALTY)
+    slope = (sxy + SLOT_SLOPE_PENALTY * common) / (sxx + SLOT_SLOPE_PENALTY)
+    means = (slot[name].alias(name) for name in ("mean_y", "mean_x"))
+    return F.struct(*means, slope.alias("slope"))
 
 
 def _expected(profile: str, degree_hours: str) -> Column:
     unusual_weather = f"zeroifnull({degree_hours} - {profile}.mean_x)"
     return F.expr(f"{profile}.mean_y + {profile}.slope * {unusual_weather}")
-
-
-def _noise(profile: str, expected: str, degree_hours: str) -> Column:
-    """The usual departure in kWh: partly of the load, partly of weather that isn't known well."""
-    slot, load = F.col(profile), F.col(expected)
-    unknown = F.when(F.isnull(degree_hours), slot["variance_x"]).otherwise(0.0)
-    of_load = slot["noise"] * slot["noise"] * (load * load + slot["floor"])
-    of_weather = slot["slope"] * slot["slope"] * (unknown + _DEGREE_HOURS_DOUBT**2)
-    return F.greatest(F.sqrt(of_load + of_weather), F.lit(_LEAST_NOISE_KWH))

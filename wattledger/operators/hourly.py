@@ -6,17 +6,62 @@ before the shuffle, keys travel once per block, and joins and windows handle a f
 The blocks are unpacked last.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import utc
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY, hour_mask
+from wattledger.sources.workspace import materialize
 
 # Every row is tested against every slot, so blocks with several measures are kept short.
 _JOINED_BLOCK_HOURS = 8
 
+# Readings travel to their weather as lists that each cover a span of this many hours.
+_SPAN_HOURS = 64 * _JOINED_BLOCK_HOURS
+
+# About this many readings share a copy of their city's weather, and this many a task.
+_LOT_ROWS = 250_000
+_TASK_ROWS = 500_000
+
+# Each series has room for this many lot numbers.
+_MOST_LOTS = 1024
+
+# A task folds this many rows into lists at a time.
+_FOLDED_ROWS = 250_000
+
+
+def pack_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold nearby rows of a task that have equal keys into one, with a list for each other column.
+
+    The lists keep nulls and stay in step. A key may come in several rows: unlike `collect_list`,
+    this never sorts, spills or shuffles.
+    """
+    keys = list(keys)
+    values = [column for column in rows.columns if column not in keys]
+    schema = rows.select(*keys, *(F.array(column).alias(column) for column in values)).schema
+
+    def folded(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
+        lists = groups.aggregate([(column, "list") for column in values])
+        ordered = lists.select([*keys, *(f"{column}_list" for column in values)])
+        return ordered.rename_columns([*keys, *values]).to_batches()
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_rows += batch.num_rows
+            if n_rows >= _FOLDED_ROWS:
+                yield from folded(held)
+                held, n_rows = [], 0
+        if n_rows:
+            yield from folded(held)
+
+    return rows.mapInArrow(fold, schema.toNullable())
+
 
 def pack_hours(
     rows: DataFrame,
@@ -72,6 +117,116 @@ def with_hourly_weather(
     )
 
 
+def hourly_lots(
+    readings: DataFrame,
+    weather: DataFrame,
+    facilities: DataFrame,
+    energy: Mapping[str, str],
+    conditions: Sequence[str],
+    keys: Sequence[str],
+    whole_series: bool = False,
+) -> DataFrame:
+    """The rows of `with_hourly_weather`, partitioned by their `lot`: a few series of one city.
+
+    The readings are shuffled in lists, to as many tasks as their number calls for, and the weather
+    comes to them. A series' hours then lie together, so that aggregates over them shrink before the
+    next shuffle. One that is larger than a lot is divided by time, unless `whole_series` is set.
+    A series `is_whole_site` if its site has no other.
+    """
+    timed = readings.where(F.isnotnull("reading_ts"))
+    series = materialize(_series_in_lots(timed, facilities, keys, whole_series))
+    n_tasks = max(
+        series.agg(F.zeroifnull(F.sum("n_rows"))).first()[0] // _TASK_ROWS,
+        readings.sparkSession.sparkContext.defaultParallelism,
+    )
+
+    aggregates = " ".join(energy.values()).lower()
+    values = [name for name in timed.columns if name.lower() in aggregates and name not in keys]
+    hour = utc.hour_number("reading_ts")
+    spans = timed.select(
+        *keys,
+        F.floor(hour / _SPAN_HOURS).alias("span"),
+        F.pmod(hour, F.lit(_SPAN_HOURS)).cast("short").alias("slot"),
+        *values,
+    ).transform(pack_rows, [*keys, "span"])
+    # As a struct, a key with nulls matches too.
+    dealt = (
+        spans.withColumn("series_key", F.struct(*keys))
+        .join(series.select("series_key", "series", "first_lot", "n_lots"), "series_key")
+        .drop("series_key")
+        .withColumn("lot", F.expr("first_lot + pmod(span, n_lots)"))
+        .repartition(n_tasks, "lot")
+    )
+    lots = series.select(
+        "city",
+        "is_whole_site",
+        F.expr("explode(sequence(first_lot, first_lot + n_lots - 1)) AS lot"),
+    ).distinct()
+    climates = lots.join(_weather_histories(weather, conditions).hint("merge"), "city", "left")
+
+    block = F.try_element_at("blocks", F.expr(f"slot DIV {_JOINED_BLOCK_HOURS}"))
+    in_block = F.col("slot") % _JOINED_BLOCK_HOURS
+    hours = (
+        dealt.join(climates.hint("merge"), "lot")
+        .withColumn("blocks", F.try_element_at("history", "span"))
+        .select(
+            *("lot", "series", "is_whole_site", *keys, "span", "blocks"),
+            F.inline(F.arrays_zip("slot", *values)),
+        )
+        .withColumn("hour", F.expr(f"span * {_SPAN_HOURS} + slot"))
+        .withColumn("block", block)
+        .withColumns({name: F.get(f"block.{name}", in_block) for name in conditions})
+        .groupBy("lot", "series", "is_whole_site", *keys, "hour", *conditions)
+        .agg(*(F.expr(how).alias(name) for name, how in energy.items()))
+    )
+    return hours.select(
+        *keys,
+        utc.hour_start(F.col("hour")).alias("reading_ts"),
+        *(*energy, *conditions, "lot", "is_whole_site"),
+    ).dropna(how="all", subset=list(energy))
+
+
+def _series_in_lots(
+    readings: DataFrame, facilities: DataFrame, keys: Sequence[str], whole_series: bool
+) -> DataFrame:
+    """Each series with its city and its `n_lots` lots, which are numbered from `first_lot`."""
+    span = F.floor(utc.hour_number("reading_ts") / _SPAN_HOURS)
+    n_lots = F.least(F.ceil(F.count("*") / _LOT_ROWS), F.max(span) - F.min(span) + 1)
+    n_lots = F.least(n_lots, F.lit(1 if whole_series else _MOST_LOTS))
+    alike = "city", "is_whole_site"
+    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*alike).orderBy(*keys))
+    # The numbers are stored before they are used, so that a retried task can't change them.
+    numbered = materialize(
+        readings.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), n_lots.alias("n_lots"))
+        .join(facilities.select("facility_id", "city"), "facility_id", "left")
+        .withColumn("is_whole_site", F.count("*").over(Window.partitionBy("facility_id")) == 1)
+        .withColumn("series", F.monotonically_increasing_id())
+    )
+    leader = F.min("series").over(Window.partitionBy(*alike, "turn"))
+    return (
+        numbered.withColumn("turn", F.floor(rows_so_far / _LOT_ROWS))
+        .withColumns({"first_lot": leader * _MOST_LOTS, "series_key": F.struct(*keys)})
+        .drop("turn", *keys)
+    )
+
+
+def _weather_histories(weather: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Each city's `history`: hourly means by span and block, of a size that the calendar bounds."""
+    means = {column: f"avg({column})" for column in conditions}
+    per_span = _SPAN_HOURS // _JOINED_BLOCK_HOURS
+    placed = weather.dropna(subset=["city", "weather_ts"])
+    block = F.struct(F.pmod("block", F.lit(per_span)), F.struct(*conditions))
+    return (
+        pack_hours(placed, ["city"], "weather_ts", means, _JOINED_BLOCK_HOURS)
+        .repartition("city")
+        .groupBy("city", F.floor(F.col("block") / per_span).alias("span"))
+        .agg(F.map_from_entries(F.collect_list(block)).alias("blocks"))
+        .groupBy("city")
+        .agg(F.map_from_entries(F.collect_list(F.struct("span", "blocks"))).alias("history"))
+    )
+
+
 def hourly_energy_weather(
     readings: DataFrame, weather: DataFrame, facilities: DataFrame
 ) -> DataFrame:
