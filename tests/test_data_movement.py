@@ -76,3 +76,19 @@ def test_a_days_median_score_is_exact_wherever_its_hours_lie(readings, spread_by
     )
     found = hourly_profile._daily_scores(hours.repartition(3, spread_by))
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_scores_shuffle_only_the_hours_of_sites_with_several_meters(spark, readings, surroundings):
+    second = readings.where("facility_id = '1'").withColumns(
+        {"facility_id": F.lit("PAIR"), "meter_id": F.explode(F.lit(["M1", "M2"]))}
+    )
+    weather, sites = surroundings
+    sites = sites.union(frame(spark, "facilities", [facility("PAIR")]))
+    with measured(spark) as work:
+        scores = hourly_profile.hourly_anomaly_scores(readings.unionByName(second), weather, sites)
+        hours = scores.toArrow().to_pandas().set_index(["facility_id", "reading_ts"]).sort_index()
+    assert len(hours) == N_READINGS + N_HOURS
+    alone, pair = hours.loc["1"], hours.loc["PAIR"]
+    assert list(pair.expected_gas_kwh) == pytest.approx(list(2 * alone.expected_gas_kwh))
+    assert list(pair.anomaly_score) == pytest.approx(list(alone.anomaly_score))
+    assert work.rows_shuffled < N_READINGS / 10
