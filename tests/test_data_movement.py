@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.physical_plans import measured
-from tests.tables import facility, frame
+from tests.tables import at, facility, frame, reading
+from wattledger.jobs import maintenance
 from wattledger.models import hourly_profile
+from wattledger.operators.deliveries import READINGS
+from wattledger.session import small_splits
+from wattledger.sources import merges
 from wattledger.sources.workspace import materialize
 
 N_SITES, N_HOURS = 20, 3000
@@ -92,3 +96,41 @@ def test_scores_shuffle_only_the_hours_of_sites_with_several_meters(spark, readi
     assert list(pair.expected_gas_kwh) == pytest.approx(list(2 * alone.expected_gas_kwh))
     assert list(pair.anomaly_score) == pytest.approx(list(alone.anomaly_score))
     assert work.rows_shuffled < N_READINGS / 10
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark):
+    """A correction in each of four stored months, and one new hour."""
+    days = "2025-01-05", "2025-02-05", "2025-03-05", "2025-04-05", "2025-06-01"
+    rows = [(n, at("2025-06-02"), *reading(day, "3")) for n, day in enumerate(days)]
+    return frame(spark, "reading_feed", rows)
+
+
+def test_a_merge_shuffles_few_of_the_stored_readings(spark, readings, deliveries, namespace):
+    READINGS.stored_in(namespace).overwrite(readings)
+    with measured(spark) as work:
+        months = maintenance.merge_late_readings(deliveries, namespace)
+        counts = months.groupBy().sum("n_rows", "n_inserted", "n_replaced").first()
+    assert counts == (N_READINGS + 1, 1, 4)
+    assert work.rows_shuffled < N_READINGS / 10
+
+
+def test_an_upsert_shuffles_few_of_the_stored_readings(spark, readings, namespace):
+    table = READINGS.stored_in(namespace)
+    table.overwrite(readings)
+    correction = frame(spark, "energy_readings", [reading("2025-01-05", "3", 99.0)])
+    with measured(spark) as work:
+        merges.upsert(table, correction, READINGS.key, ["electricity_kwh"])
+    assert table.read().agg(F.count("*"), F.max("electricity_kwh")).first() == (N_READINGS, 99.0)
+    assert work.rows_shuffled < N_READINGS / 10
+
+
+@pytest.mark.parametrize(("own", "inside"), [("1GB", 8 << 20), ("64k", 64 << 10), ("500", 500)])
+def test_small_splits_last_until_the_outer_block_ends(spark, configure, own, inside):
+    setting = "spark.sql.files.maxPartitionBytes"
+    configure({setting: own})
+    with small_splits(spark):
+        with pytest.raises(ZeroDivisionError), small_splits(spark):
+            raise ZeroDivisionError
+        assert spark.conf.get(setting) == str(inside)
+    assert spark.conf.get(setting) == own

@@ -52,7 +52,7 @@ def merge_late_readings(deliveries: DataFrame, namespace: Namespace) -> DataFram
     """
     table = READINGS.stored_in(namespace)
     winners = materialize(READINGS.latest_rows(READINGS.usable(deliveries)))
-    replaced = shared_keys(table.neighbours_of(winners), winners, READINGS.key)
+    replaced = READINGS.stored_keys(table.neighbours_of(winners), winners)
     month = utc.month_of("reading_ts")
     changes = materialize(
         winners.join(replaced.withColumn("is_stored", F.lit(True)), READINGS.key, "left")

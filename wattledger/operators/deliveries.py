@@ -18,7 +18,7 @@ from wattledger.operators.prefilter import likely_matches
 from wattledger.operators.totals import filter_months, filter_period
 from wattledger.operators.weather import with_degree_hours
 from wattledger.portfolio import Portfolio
-from wattledger.sources.merges import one_per_key
+from wattledger.sources.merges import one_per_key, shared_keys
 from wattledger.sources.namespace import Namespace, StoredTable
 from wattledger.sources.schemas import SCHEMAS
 from wattledger.sources.workspace import materialize
@@ -60,6 +60,15 @@ class Feed:
         latest = one_per_key(deliveries, self.key, ARRIVAL_ORDER)
         return self.complete(latest).select(*SCHEMAS[self.table])
 
+    def stored_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The distinct keys of some materialized rows that are stored already.
+
+        Rows for hours that no meter or city has yet can't be among them, so they are left out
+        before they would fill the bitmap of `shared_keys`.
+        """
+        suspects = likely_matches(rows.select(*self.key), stored.select(self.ts))
+        return shared_keys(stored, materialize(suspects), self.key)
+
     def stored_in(self, namespace: Namespace, name: str | None = None) -> StoredTable:
         """The stored table, or another one that is partitioned like it."""
         return namespace.table(name or self.table, namespace.period_of(utc.day_of(self.ts)))

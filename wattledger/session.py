@@ -1,8 +1,12 @@
 """A Spark session with the settings that the jobs are designed for, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +34,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
+# So many bytes of Parquet hold about two million readings.
+_SMALL_SPLIT_BYTES = 8 << 20
+
+_splits_lock = Lock()
+_small_split_users: Counter[SparkSession] = Counter()
+_own_split_sizes: dict[SparkSession, str] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,3 +64,30 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, give each task of a scan only as many rows as it can sort in memory.
+
+    A split of Spark's usual size holds tens of millions of readings. Blocks may overlap in several
+    threads; the session gets its own size back when the last one ends. A smaller size stays.
+    """
+    with _splits_lock:
+        if not _small_split_users[spark]:
+            own = _own_split_sizes[spark] = spark.conf.get(_SPLIT_SIZE)
+            spark.conf.set(_SPLIT_SIZE, min(_as_bytes(own), _SMALL_SPLIT_BYTES))
+        _small_split_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _splits_lock:
+            _small_split_users[spark] -= 1
+            if not _small_split_users[spark]:
+                del _small_split_users[spark]
+                spark.conf.set(_SPLIT_SIZE, _own_split_sizes.pop(spark))
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

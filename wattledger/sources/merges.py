@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.prefilter import likely_matches, mark_likely
 from wattledger.sources.namespace import StoredTable
 from wattledger.sources.workspace import materialize
 
@@ -33,10 +34,12 @@ def one_per_key(
 def shared_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys that a large table has in common with a few materialized rows.
 
-    An anti join of the few against the many would shuffle the whole table. With the sides swapped,
-    the few can be broadcast and the table is only filtered.
+    A bitmap of the few keys filters the table first. Even where they are too many to broadcast,
+    only the stored keys that may be among them are shuffled.
     """
-    return materialize(stored.select(*key).join(rows, list(key), "left_semi")).distinct()
+    keys = _typed_like(stored, rows.select(*key))
+    nearby = likely_matches(stored.select(*key), keys)
+    return materialize(nearby.join(keys, list(key), "left_semi")).distinct()
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -44,6 +47,13 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
 
+def split_without_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`without_keys` in two parts: the rows that a bitmap clears in place, and the few others."""
+    marked = mark_likely(rows, _typed_like(rows, keys), "is_likely")
+    cleared, suspects = marked.where("NOT is_likely"), marked.where("is_likely")
+    return cleared.drop("is_likely"), without_keys(suspects.drop("is_likely"), keys)
+
+
 def insert_missing(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, which have distinct keys, whose key isn't stored yet."""
     if table.has_files():
@@ -57,10 +67,15 @@ def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
 
     Only the partitions that `keys` fall in are rewritten. Elsewhere the rows are just appended.
     """
+
+    def rewrite(stored: DataFrame, added: DataFrame) -> None:
+        in_place, moved = split_without_keys(stored, keys)
+        table.rewrite(moved.unionByName(added.drop(table.column)), kept=in_place)
+
     if not table.has_files():
         table.append(rows)
     elif table.partition is None:
-        table.rewrite(rows, kept=without_keys(table.read(), keys))
+        rewrite(table.read(), rows)
     else:
         shrinking, growing = table.partitions_of(keys), table.partitions_of(rows)
         is_rewritten = table.partition.isin(*shrinking)
@@ -68,7 +83,7 @@ def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
         if unfilled := (shrinking - growing) & table.partitions():
             table.clear(unfilled - table.partitions_of(without_keys(table.read(unfilled), keys)))
         if shrinking:
-            table.rewrite(rows.where(is_rewritten), kept=without_keys(table.read(shrinking), keys))
+            rewrite(table.read(shrinking), rows.where(is_rewritten))
         if growing - shrinking:
             table.append(rows.where(~is_rewritten))
 
@@ -83,7 +98,9 @@ def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], order: Seque
         table.append(latest)
         return
     latest, version = materialize(latest), F.struct(*order)
-    rivals = table.neighbours_of(latest).join(latest, list(key), "left_semi")
+    stored = table.neighbours_of(latest)
+    nearby = likely_matches(stored, _typed_like(stored, latest.select(*key)))
+    rivals = nearby.join(latest, list(key), "left_semi")
     contest = latest.join(rivals.select(*key, version.alias("rival")), list(key), "left")
     winners = materialize(contest.where(F.isnull("rival") | (version > F.col("rival"))))
     corrected = winners.where(F.isnotnull("rival")).select(*key)
@@ -125,5 +142,10 @@ def accumulate(
     table.rewrite(parts.groupBy(*key).agg(*merged))
 
 
+def _typed_like(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Equal values hash alike only in equal types."""
+    return keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+
+
 def _batch(batch_id: int) -> Column:
     return F.lit(batch_id).cast("bigint")

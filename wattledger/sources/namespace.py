@@ -16,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.session import small_splits
 from wattledger.sources.files import ClusterPath
 from wattledger.sources.schemas import BUCKET_COLUMN, PARTITION_COLUMN
 from wattledger.sources.workspace import fresh_folder, is_cluster
@@ -29,6 +30,9 @@ _READY = "_READY"
 _APPENDING = "_APPENDING"
 _PUBLISHED = "_PUBLISHED"
 
+# A task that publishes a staged file sorts its rows by partition, which should fit in memory.
+_STAGED_FILE_ROWS = 2_000_000
+
 # Each partition column's type, and how to read its values from folder names.
 _LAYOUTS = {PARTITION_COLUMN: ("date", dt.date.fromisoformat), BUCKET_COLUMN: ("int", int)}
 
@@ -207,7 +211,8 @@ class StoredTable:
             staged = self.staging / entry
             for marker, finish in ((_READY, self._replace), (_APPENDING, self._append_missing)):
                 if (staged / marker).exists() and not (staged / _PUBLISHED).exists():
-                    finish(self.spark.read.parquet(str(staged)))
+                    with small_splits(self.spark):
+                        finish(self.spark.read.parquet(str(staged)))
                     (staged / _PUBLISHED).touch()
         self._register_files()
 
@@ -233,14 +238,14 @@ class StoredTable:
 
     def _stage_and_replace(self, placed: DataFrame, order: Sequence[str] = ()) -> None:
         """A stop at any point leaves either the old rows or all that `recover` needs to finish."""
-        with self._staged(placed, _READY) as copy:
+        with self._staged(placed, _READY) as copy, small_splits(self.spark):
             self._replace(copy.orderBy(*order) if order else copy)
 
     @contextmanager
     def _staged(self, rows: DataFrame, marker: str) -> Iterator[DataFrame]:
         """A marked copy of the rows, which stays behind if the block fails."""
         staged = self.staging / uuid.uuid4().hex
-        rows.write.parquet(str(staged))
+        rows.write.option("maxRecordsPerFile", _STAGED_FILE_ROWS).parquet(str(staged))
         (staged / marker).touch()
         yield self.spark.read.schema(rows.schema).parquet(str(staged))
         # The marker goes first, so that a half-removed folder is never taken for a whole one.
