@@ -134,3 +134,23 @@ def test_small_splits_last_until_the_outer_block_ends(spark, configure, own, ins
             raise ZeroDivisionError
         assert spark.conf.get(setting) == str(inside)
     assert spark.conf.get(setting) == own
+
+
+def test_refreshing_totals_shuffles_little_of_the_history(spark, deliveries, namespace):
+    history, n_readings = made_up_readings(spark, n_sites=100), 100 * N_HOURS
+    for _ in range(2):
+        with measured(spark) as work:
+            months = maintenance.refresh_monthly_totals(history, deliveries, namespace)
+        assert months.groupBy().sum("n_readings", "n_added").first() == (n_readings + 1, 1)
+        assert work.rows_shuffled < n_readings / 10
+
+
+def test_new_hours_do_not_crowd_the_bitmap_of_a_refresh(spark, readings, namespace, monkeypatch):
+    monkeypatch.setattr("wattledger.operators.prefilter.BITS", 256)
+    history = materialize(readings.withColumn("reading_ts", F.timestamp_seconds(F.lit(0))))
+    rows = [(n, at("2025-06-02"), *reading("2025-06-01", meter=str(n))) for n in range(500)]
+    feed = frame(spark, "reading_feed", rows)
+    with measured(spark) as work:
+        months = maintenance.refresh_monthly_totals(history, feed, namespace)
+    assert months.groupBy().sum("n_added").first() == (500,)
+    assert work.rows_shuffled < N_READINGS / 10

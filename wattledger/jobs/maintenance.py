@@ -14,11 +14,10 @@ from wattledger.operators.deliveries import (
     WEATHER,
     judge_deliveries,
 )
-from wattledger.operators.prefilter import mark_likely
 from wattledger.operators.totals import ENERGY, energy_totals
 from wattledger.operators.weather import collapse_repeated_hours
 from wattledger.session import concurrently
-from wattledger.sources.merges import one_per_key, replace_keys, shared_keys, without_keys
+from wattledger.sources.merges import one_per_key, replace_keys, split_without_keys, without_keys
 from wattledger.sources.namespace import Namespace
 from wattledger.sources.schemas import SCHEMAS
 from wattledger.sources.workspace import materialize
@@ -130,7 +129,7 @@ def refresh_monthly_totals(
 
     usable = READINGS.usable(deliveries)
     firsts = materialize(one_per_key(usable, READINGS.key, ARRIVAL_ORDER, F.min_by))
-    pending = materialize(without_keys(firsts, shared_keys(known, firsts, READINGS.key)))
+    pending = materialize(without_keys(firsts, READINGS.stored_keys(known, firsts)))
     arrivals = materialize(_monthly_energy(pending, arrival=utc.day_of("received_ts")))
     # One row per day of arrivals is collected.
     for day, months in sorted(arrivals.groupBy("arrival").agg(F.collect_set("month")).collect()):
@@ -143,8 +142,7 @@ def refresh_monthly_totals(
 
 def _except_keys(readings: DataFrame, keys: DataFrame) -> DataFrame:
     """`without_keys`, shuffling only the readings that may have one."""
-    marked = mark_likely(readings, keys, "is_likely")
-    return marked.where("NOT is_likely").union(without_keys(marked.where("is_likely"), keys))
+    return DataFrame.union(*split_without_keys(readings, keys))
 
 
 def _changed_months(before: DataFrame, now: DataFrame) -> DataFrame:
