@@ -8,6 +8,7 @@ from tests.physical_plans import measured
 from tests.tables import at, facility, frame, reading
 from wattledger.jobs import maintenance
 from wattledger.models import hourly_profile
+from wattledger.operators import hourly
 from wattledger.operators.deliveries import READINGS
 from wattledger.session import small_splits
 from wattledger.sources import merges
@@ -154,3 +155,29 @@ def test_new_hours_do_not_crowd_the_bitmap_of_a_refresh(spark, readings, namespa
         months = maintenance.refresh_monthly_totals(history, feed, namespace)
     assert months.groupBy().sum("n_added").first() == (500,)
     assert work.rows_shuffled < N_READINGS / 10
+
+
+def test_a_forecast_shuffles_its_history_in_long_lists(spark, readings, surroundings):
+    with measured(spark) as work:
+        forecast = hourly_profile.hourly_energy_forecast(
+            readings, *surroundings, at("2025-05-01"), days=1
+        ).collect()
+    assert len(forecast) == N_SITES * 24 and all(50 < row.forecast_kwh < 51 for row in forecast)
+    assert work.rows_shuffled < N_READINGS / 10
+
+
+def test_a_site_that_fills_several_lots_gets_each_hour_once(readings, surroundings, monkeypatch):
+    monkeypatch.setattr(hourly, "_LOT_ROWS", 10_000)
+    weather, sites = surroundings
+    site = F.expr("CASE facility_id WHEN '1' THEN '1' WHEN '2' THEN NULL ELSE '0' END")
+    rows = readings.withColumn("facility_id", site)
+    given = rows, weather, sites, {"kwh": "sum(gas_kwh)"}, ["temp_c"], ["facility_id"]
+    expected = (
+        rows.groupBy("facility_id", "reading_ts")
+        .agg(F.sum("gas_kwh").alias("kwh"))
+        .join(sites, "facility_id", "left")
+        .join(weather.withColumnRenamed("weather_ts", "reading_ts"), ["city", "reading_ts"], "left")
+        .select("facility_id", "reading_ts", "kwh", "temp_c")
+    )
+    assert_same_rows(hourly.with_hourly_weather(*given).toArrow(), expected.toArrow())
+    assert hourly.hourly_lots(*given).where("facility_id = '0'").groupBy("lot").count().count() == 6

@@ -99,22 +99,8 @@ def with_hourly_weather(
     `energy` is as for `pack_hours`. An hour has a row if any of those aggregates isn't null. Its
     conditions are null without weather; repeated weather never multiplies energy.
     """
-    hours = _JOINED_BLOCK_HOURS
-    means = {column: f"avg({column})" for column in conditions}
-    blocks = (
-        pack_hours(readings, keys, "reading_ts", energy, hours)
-        .join(facilities.select("facility_id", "city"), "facility_id", "left")
-        .join(pack_hours(weather, ["city"], "weather_ts", means, hours), ["block", "city"], "left")
-    )
-    return (
-        blocks.withColumn("slot", F.explode(F.lit(list(range(hours)))))
-        .select(
-            *keys,
-            utc.hour_start(F.expr(f"block * {hours} + slot")).alias("reading_ts"),
-            *(F.get(column, "slot").alias(column) for column in (*energy, *conditions)),
-        )
-        .dropna(how="all", subset=list(energy))
-    )
+    hours = hourly_lots(readings, weather, facilities, energy, conditions, keys)
+    return hours.drop("lot", "is_whole_site")
 
 
 def hourly_lots(
