@@ -8,7 +8,7 @@ from tests.physical_plans import measured
 from tests.tables import at, facility, frame, reading
 from wattledger.jobs import maintenance
 from wattledger.models import hourly_profile
-from wattledger.operators import hourly
+from wattledger.operators import hourly, usage
 from wattledger.operators.deliveries import READINGS
 from wattledger.session import small_splits
 from wattledger.sources import merges
@@ -181,3 +181,13 @@ def test_a_site_that_fills_several_lots_gets_each_hour_once(readings, surroundin
     )
     assert_same_rows(hourly.with_hourly_weather(*given).toArrow(), expected.toArrow())
     assert hourly.hourly_lots(*given).where("facility_id = '0'").groupBy("lot").count().count() == 6
+
+
+def test_no_task_sketches_percentiles_of_a_whole_large_split(spark, configure):
+    # With one core to keep busy, Spark would read all these files in a single task.
+    configure({"spark.sql.files.minPartitionNum": 1})
+    readings = made_up_readings(spark, n_sites=400, n_files=8)
+    with measured(spark) as work:
+        years = usage.approx_load_percentiles(readings).collect()
+    assert [row.n_values for row in years] == [N_HOURS] * 800
+    assert work.rows_per_scan_task < 400 * N_HOURS / 2

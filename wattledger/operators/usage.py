@@ -13,6 +13,8 @@ from wattledger.functions import utc
 from wattledger.functions.energy import by_fuel, ratio
 from wattledger.operators.hourly import pack_hours
 from wattledger.operators.totals import ENERGY, hour_mask
+from wattledger.session import small_splits
+from wattledger.sources.workspace import materialize
 
 # The first and last working hour, Monday to Friday, of the building types that close.
 WORKING_HOURS = {"office": (8, 18), "warehouse": (7, 19)}
@@ -160,7 +162,8 @@ def peak_demand(readings: DataFrame) -> DataFrame:
 def approx_load_percentiles(readings: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Base, typical and near-peak meter values per site, fuel and year.
 
-    Each task sketches its own readings and only the sketches are shuffled and merged.
+    Each task sketches its own readings and only the sketches are shuffled and merged. A task with
+    many site-years sorts its readings first, so the scan is split finely enough for that to fit.
     """
     quantiles, accuracy = list(PERCENTILES.values()), round(1 / rank_error)
     years = readings.groupBy("facility_id", utc.year_of("reading_ts").alias("year")).agg(
@@ -172,6 +175,8 @@ def approx_load_percentiles(readings: DataFrame, rank_error: float = 0.002) -> D
             for column in ENERGY
         )
     )
+    with small_splits(readings.sparkSession):
+        years = materialize(years)
     named = (F.get("sketch.quantiles", n).alias(name) for n, name in enumerate(PERCENTILES))
     return (
         years.select("facility_id", "year", by_fuel(sketch=ENERGY))
