@@ -45,7 +45,7 @@ def written_plans():
 
 @contextmanager
 def measured(spark):
-    """After the block, its jobs' `rows_read`, `rows_shuffled` and `rows_per_scan_task`."""
+    """After the block: `rows_read`, `rows_shuffled`, `bytes_shuffled` and `rows_per_scan_task`."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
 
     def next_stage():
@@ -58,6 +58,7 @@ def measured(spark):
     stages = list(map(context.statusStore().lastStageAttempt, known))
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
     work.rows_per_scan_task = max(
         (stage.inputRecords() / stage.numTasks() for stage in stages if stage.numTasks()), default=0
     )

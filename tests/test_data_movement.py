@@ -8,8 +8,9 @@ from tests.physical_plans import measured
 from tests.tables import at, facility, frame, reading
 from wattledger.jobs import maintenance
 from wattledger.models import hourly_profile
-from wattledger.operators import hourly, usage
+from wattledger.operators import hour_sums, hourly, usage
 from wattledger.operators.deliveries import READINGS
+from wattledger.operators.totals import ENERGY
 from wattledger.session import small_splits
 from wattledger.sources import merges
 from wattledger.sources.workspace import materialize
@@ -99,6 +100,68 @@ def test_scores_shuffle_only_the_hours_of_sites_with_several_meters(spark, readi
     assert work.rows_shuffled < N_READINGS / 10
 
 
+@pytest.mark.parametrize(("places", "bytes_per_reading"), [(15, 20), (1, 6)])
+def test_scores_shuffle_each_reading_once_and_compressed(
+    spark, readings, surroundings, places, bytes_per_reading
+):
+    metered = readings.withColumns({name: F.round(name, places) for name in ENERGY})
+    with measured(spark) as work:
+        scores = hourly_profile.hourly_anomaly_scores(metered, *surroundings).toArrow()
+    assert work.bytes_shuffled < bytes_per_reading * N_READINGS
+    order = [("facility_id", "ascending"), ("reading_ts", "ascending")]
+    found, given = (rows.sort_by(order).select(ENERGY) for rows in (scores, metered.toArrow()))
+    assert found.to_pydict() == given.to_pydict()
+
+
+def test_a_sites_few_meters_add_up_without_another_shuffle(
+    spark, readings, surroundings, monkeypatch
+):
+    paired = readings.withColumn("meter_id", F.col("facility_id")).withColumn(
+        "facility_id", F.expr("string(int(facility_id) DIV 2)")
+    )
+    monkeypatch.setattr(hourly, "_LOT_ROWS", 3 * N_HOURS)
+    with measured(spark) as work:
+        together = hourly_profile.hourly_anomaly_scores(paired, *surroundings).toArrow()
+    assert together.num_rows == N_READINGS / 2
+    assert work.rows_shuffled < N_READINGS / 10
+    monkeypatch.setattr(hourly, "_LOT_ROWS", N_HOURS)
+    apart = hourly_profile.hourly_anomaly_scores(paired, *surroundings).toArrow()
+    assert_same_rows(together, apart)
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_compressed_lots_hold_the_hours_of_a_plain_join(
+    readings, surroundings, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(hourly, "_BROADCAST_SERIES", most_broadcast)
+    monkeypatch.setattr(hourly, "_COMPRESSED_ROWS", 10_000)
+    monkeypatch.setattr(hour_sums, "_HELD_HOURS", 5_000)
+    # Damage made up for the test: repeats in no order, nulls, NaN, gaps and an unlisted site.
+    rows = readings.repartition(3).selectExpr(
+        "if(facility_id = '3', 'UNLISTED', string(int(facility_id) DIV 4)) AS facility_id",
+        "reading_ts",
+        "if(gas_kwh > 5.5, electricity_kwh, NULL) AS electricity_kwh",
+        "CASE WHEN gas_kwh < 5.1 THEN double('NaN') WHEN gas_kwh > 5.3 THEN gas_kwh END AS gas_kwh",
+    )
+    weather, sites = surroundings
+    temps = F.expr("explode(array(if(temp_c > 0.4, temp_c, NULL), if(temp_c > 0.7, 9, NULL)))")
+    weather = weather.where("temp_c > 0.2").withColumn("temp_c", temps)
+    means = weather.groupBy("city", F.col("weather_ts").alias("reading_ts")).agg(
+        F.avg("temp_c").alias("temp_c")
+    )
+    expected = (
+        rows.groupBy("facility_id", "reading_ts")
+        .agg(*(F.sum(name).alias(name) for name in ENERGY))
+        .dropna(how="all", subset=list(ENERGY))
+        .join(sites, "facility_id", "left")
+        .join(means, ["city", "reading_ts"], "left")
+        .selectExpr("facility_id", "unix_seconds(reading_ts) DIV 3600 AS hour", *ENERGY, "temp_c")
+    )
+    lots = hourly.WholeSeriesLots.of(rows, weather, sites, ENERGY, ["temp_c"], ["facility_id"])
+    found = lots.apply(lambda lot: lot, expected.schema.toNullable())
+    assert_same_rows(*(hours.replace(float("nan"), None).toArrow() for hours in (found, expected)))
+
+
 @pytest.fixture(scope="module")
 def deliveries(spark):
     """A correction in each of four stored months, and one new hour."""

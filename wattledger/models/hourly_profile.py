@@ -21,7 +21,7 @@ from wattledger.models.robust_profile import (
     expected_and_noise,
 )
 from wattledger.models.weather_response import WEATHER_BEHIND
-from wattledger.operators.hourly import hourly_lots, pack_rows, with_hourly_weather
+from wattledger.operators.hourly import WholeSeriesLots, pack_rows, with_hourly_weather
 from wattledger.operators.quality import METER
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY
 from wattledger.sources.workspace import materialize
@@ -96,10 +96,9 @@ def hourly_anomaly_scores(
     `refits` times, without the values that stood out. The first refit goes by the median day, which
     a fault can't move until it fills half of the meter's history.
     """
-    sums = {column: f"sum({column})" for column in ENERGY}
     metered = readings.dropna(subset=list(METER))
-    points = hourly_lots(metered, weather, facilities, sums, DEGREE_HOURS, METER, whole_series=True)
-    # Only the hours of sites with several meters have to be brought together again.
+    points = WholeSeriesLots.of(metered, weather, facilities, ENERGY, DEGREE_HOURS, METER)
+    # Only the hours of sites that fill several lots have to be brought together again.
     whole = _with_expectations(points.where("is_whole_site"), refits)
     summed = (
         _with_expectations(points.where("NOT is_whole_site"), refits)
@@ -198,11 +197,14 @@ def _middle(ordered: str) -> Column:
     return F.expr(f"(get({ordered}, int(({size} - 1) / 2)) + get({ordered}, int({size} / 2))) / 2")
 
 
-def _with_expectations(points: DataFrame, refits: int) -> DataFrame:
-    """Each meter-hour's site and time, with the kWh, expected kWh and noise of its fuels."""
+def _with_expectations(points: WholeSeriesLots, refits: int) -> DataFrame:
+    """Each lot's site-hours, with each fuel's kWh, expected kWh and noise summed over meters."""
+    day_hours = utc.HOURS_PER_DAY
 
     def fit(lot: pa.Table) -> pa.Table:
-        hour, slot, day = (np.asarray(lot[name], np.int64) for name in ("hour", "slot", "day"))
+        hour = lot["hour"].to_numpy()
+        day, hour_of_day = np.divmod(hour, day_hours)
+        slot = hour_of_day + ~np.is_busday(day.astype("datetime64[D]")) * day_hours
         numbered = lot.select(list(METER)).append_column("row", pa.array(np.arange(len(lot))))
         meters = numbered.group_by(list(METER), use_threads=False).aggregate([("row", "list")])
         series = [rows[np.argsort(hour[rows])] for rows in meters["row_list"].to_numpy()]
@@ -217,19 +219,18 @@ def _with_expectations(points: DataFrame, refits: int) -> DataFrame:
                 fitted[:, rows] = expected_and_noise(*(part[rows] for part in given), refits)
             is_missing = np.isnan(kwh)
             amounts += [pa.array(amount, mask=is_missing) for amount in (kwh, *fitted)]
-        return pa.table([lot["facility_id"], hour, *amounts], ["facility_id", "hour", *_AMOUNTS])
+        keys = ["facility_id", "hour"]
+        hours = pa.table([lot["facility_id"], hour, *amounts], [*keys, *_AMOUNTS])
+        if len(meters["facility_id"].unique()) == len(meters):
+            return hours
+        groups = hours.group_by(keys, use_threads=False)
+        summed = groups.aggregate([(name, "sum") for name in _AMOUNTS])
+        return summed.rename_columns({f"{name}_sum": name for name in _AMOUNTS})
 
-    hours = points.select(
-        *("lot", *METER, *ENERGY, *DEGREE_HOURS),
-        utc.hour_number("reading_ts").alias("hour"),
-        _slot("reading_ts").alias("slot"),
-        F.unix_date(utc.day_of("reading_ts")).alias("day"),
-    )
     amounts = (F.lit(0.0).alias(name) for name in _AMOUNTS)
-    return (
-        hours.groupBy("lot")
-        .applyInArrow(fit, hours.select("facility_id", "hour", *amounts).schema.toNullable())
-        .select("facility_id", utc.hour_start(F.col("hour")).alias("reading_ts"), *_AMOUNTS)
+    schema = points.pieces.select("facility_id", F.expr("0L AS hour"), *amounts).schema
+    return points.apply(fit, schema.toNullable()).select(
+        "facility_id", utc.hour_start(F.col("hour")).alias("reading_ts"), *_AMOUNTS
     )
 
 

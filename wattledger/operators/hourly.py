@@ -6,13 +6,18 @@ before the shuffle, keys travel once per block, and joins and windows handle a f
 The blocks are unpacked last.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattledger.functions import utc
+from wattledger.operators import hour_sums
 from wattledger.operators.totals import DEGREE_HOURS, ENERGY, hour_mask
 from wattledger.sources.workspace import materialize
 
@@ -32,6 +37,12 @@ _MOST_LOTS = 1024
 # A task folds this many rows into lists at a time.
 _FOLDED_ROWS = 250_000
 
+# It compresses this many at a time, so that a series has several even if they come in time order.
+_COMPRESSED_ROWS = 1_000_000
+
+# The lots of up to this many series, some tens of MB, are broadcast to spare readings a shuffle.
+_BROADCAST_SERIES = 500_000
+
 
 def pack_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold nearby rows of a task that have equal keys into one, with a list for each other column.
@@ -43,22 +54,48 @@ def pack_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [column for column in rows.columns if column not in keys]
     schema = rows.select(*keys, *(F.array(column).alias(column) for column in values)).schema
 
-    def folded(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
+    def folded(held: pa.Table) -> pa.Table:
+        groups = held.group_by(keys, use_threads=False)
         lists = groups.aggregate([(column, "list") for column in values])
         ordered = lists.select([*keys, *(f"{column}_list" for column in values)])
-        return ordered.rename_columns([*keys, *values]).to_batches()
+        return ordered.rename_columns([*keys, *values])
+
+    return _fold(rows, folded, schema, _FOLDED_ROWS)
 
+
+def _compress_hours(
+    rows: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str]
+) -> DataFrame:
+    """Like `pack_rows`, but with each `piece` of a key's series as compressed `hour_sums`."""
+    keys = list(keys)
+
+    def compressed(held: pa.Table) -> pa.Table:
+        sums = hour_sums.of_rows(held, values)
+        numbered = held.select(keys).append_column("row", pa.array(np.arange(len(held))))
+        series = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+        parts = (sums.take(own, axis=1) for own in series["row_list"].to_numpy())
+        pieces = [hour_sums.compress(hour_sums.by_hour(part)) for part in parts]
+        return series.select(keys).append_column("piece", pa.array(pieces))
+
+    amounts = (F.col(name).cast("double") for name in values)
+    hours = rows.select(*keys, utc.hour_number(ts).alias("hour"), *amounts)
+    schema = rows.select(*keys, F.lit(b"").alias("piece")).schema
+    return _fold(hours, compressed, schema, _COMPRESSED_ROWS)
+
+
+def _fold(
+    rows: DataFrame, folded: Callable[[pa.Table], pa.Table], schema: StructType, at_a_time: int
+) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_rows = [], 0
         for batch in batches:
             held.append(batch)
             n_rows += batch.num_rows
-            if n_rows >= _FOLDED_ROWS:
-                yield from folded(held)
+            if n_rows >= at_a_time:
+                yield from folded(pa.Table.from_batches(held)).to_batches()
                 held, n_rows = [], 0
         if n_rows:
-            yield from folded(held)
+            yield from folded(pa.Table.from_batches(held)).to_batches()
 
     return rows.mapInArrow(fold, schema.toNullable())
 
@@ -99,8 +136,7 @@ def with_hourly_weather(
     `energy` is as for `pack_hours`. An hour has a row if any of those aggregates isn't null. Its
     conditions are null without weather; repeated weather never multiplies energy.
     """
-    hours = hourly_lots(readings, weather, facilities, energy, conditions, keys)
-    return hours.drop("lot", "is_whole_site")
+    return hourly_lots(readings, weather, facilities, energy, conditions, keys).drop("lot")
 
 
 def hourly_lots(
@@ -110,21 +146,15 @@ def hourly_lots(
     energy: Mapping[str, str],
     conditions: Sequence[str],
     keys: Sequence[str],
-    whole_series: bool = False,
 ) -> DataFrame:
     """The rows of `with_hourly_weather`, partitioned by their `lot`: a few series of one city.
 
     The readings are shuffled in lists, to as many tasks as their number calls for, and the weather
     comes to them. A series' hours then lie together, so that aggregates over them shrink before the
-    next shuffle. One that is larger than a lot is divided by time, unless `whole_series` is set.
-    A series `is_whole_site` if its site has no other.
+    next shuffle. One that is larger than a lot is divided by time.
     """
     timed = readings.where(F.isnotnull("reading_ts"))
-    series = materialize(_series_in_lots(timed, facilities, keys, whole_series))
-    n_tasks = max(
-        series.agg(F.zeroifnull(F.sum("n_rows"))).first()[0] // _TASK_ROWS,
-        readings.sparkSession.sparkContext.defaultParallelism,
-    )
+    series = materialize(_series_in_lots(timed, facilities, keys, whole_series=False))
 
     aggregates = " ".join(energy.values()).lower()
     values = [name for name in timed.columns if name.lower() in aggregates and name not in keys]
@@ -135,19 +165,7 @@ def hourly_lots(
         F.pmod(hour, F.lit(_SPAN_HOURS)).cast("short").alias("slot"),
         *values,
     ).transform(pack_rows, [*keys, "span"])
-    # As a struct, a key with nulls matches too.
-    dealt = (
-        spans.withColumn("series_key", F.struct(*keys))
-        .join(series.select("series_key", "series", "first_lot", "n_lots"), "series_key")
-        .drop("series_key")
-        .withColumn("lot", F.expr("first_lot + pmod(span, n_lots)"))
-        .repartition(n_tasks, "lot")
-    )
-    lots = series.select(
-        "city",
-        "is_whole_site",
-        F.expr("explode(sequence(first_lot, first_lot + n_lots - 1)) AS lot"),
-    ).distinct()
+    dealt, lots, _ = _deal_to_lots(spans, series, keys)
     climates = lots.join(_weather_histories(weather, conditions).hint("merge"), "city", "left")
 
     block = F.try_element_at("blocks", F.expr(f"slot DIV {_JOINED_BLOCK_HOURS}"))
@@ -156,37 +174,144 @@ def hourly_lots(
         dealt.join(climates.hint("merge"), "lot")
         .withColumn("blocks", F.try_element_at("history", "span"))
         .select(
-            *("lot", "series", "is_whole_site", *keys, "span", "blocks"),
+            *("lot", "series", *keys, "span", "blocks"),
             F.inline(F.arrays_zip("slot", *values)),
         )
         .withColumn("hour", F.expr(f"span * {_SPAN_HOURS} + slot"))
         .withColumn("block", block)
         .withColumns({name: F.get(f"block.{name}", in_block) for name in conditions})
-        .groupBy("lot", "series", "is_whole_site", *keys, "hour", *conditions)
+        .groupBy("lot", "series", *keys, "hour", *conditions)
         .agg(*(F.expr(how).alias(name) for name, how in energy.items()))
     )
     return hours.select(
         *keys,
         utc.hour_start(F.col("hour")).alias("reading_ts"),
-        *(*energy, *conditions, "lot", "is_whole_site"),
+        *(*energy, *conditions, "lot"),
     ).dropna(how="all", subset=list(energy))
 
 
+@dataclass(frozen=True)
+class WholeSeriesLots:
+    """Lots as of `hourly_lots`, for work that needs all hours of a series in memory.
+
+    Readings and weather stay compressed until they reach that work, so that Spark never shuffles,
+    sorts or spills a row per hour. A lot `is_whole_site` if its sites have no series elsewhere.
+    """
+
+    pieces: DataFrame
+    climates: DataFrame
+    energy: Sequence[str]
+    conditions: Sequence[str]
+    keys: Sequence[str]
+
+    @classmethod
+    def of(
+        cls,
+        readings: DataFrame,
+        weather: DataFrame,
+        facilities: DataFrame,
+        energy: Sequence[str],
+        conditions: Sequence[str],
+        keys: Sequence[str],
+    ) -> Self:
+        """Hourly sums of the columns `energy`, beside the mean `conditions` of the site's city."""
+
+        def history(city: pa.Table) -> pa.Table:
+            whole = hour_sums.compress(hour_sums.merge(city["piece"].to_pylist()))
+            return pa.table({"city": city["city"][:1], "piece": [whole]}, schema=city.schema)
+
+        timed = readings.where(F.isnotnull("reading_ts"))
+        series = materialize(_series_in_lots(timed, facilities, keys, whole_series=True))
+        pieces = _compress_hours(timed, keys, "reading_ts", energy)
+        dealt, lots, n_tasks = _deal_to_lots(pieces.withColumn("span", F.lit(0)), series, keys)
+
+        placed = weather.dropna(subset=["city", "weather_ts"])
+        cities = _compress_hours(placed, ["city"], "weather_ts", conditions)
+        histories = cities.groupBy("city").applyInArrow(history, cities.schema)
+        climates = lots.join(histories.hint("merge"), "city", "left").repartition(n_tasks, "lot")
+        return cls(dealt.drop("span", "first_lot", "n_lots"), climates, energy, conditions, keys)
+
+    def where(self, condition: str) -> Self:
+        """The lots that meet a condition on their `city` or `is_whole_site`."""
+        return replace(self, climates=self.climates.where(condition))
+
+    def apply(self, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        """Do `work` on each lot's table of keys, numbered `hour`, energy and conditions.
+
+        NaN stands for null in the last two. An hour has a row if it has any energy.
+        """
+        energy, conditions, keys = list(self.energy), list(self.conditions), list(self.keys)
+
+        def unpack(pieces: pa.Table, climate: pa.Table) -> pa.Table:
+            if not len(pieces) or not len(climate):
+                return pa.table({})
+            groups = pieces.group_by(["series", *keys], use_threads=False)
+            series = groups.aggregate([("piece", "list")])
+            parts = [hour_sums.merge(own.as_py()) for own in series["piece_list"]]
+            owner = np.repeat(np.arange(len(parts)), [part.shape[1] for part in parts])
+            sums = np.hstack(parts)
+            totals = hour_sums.totals(sums)
+            kept = np.flatnonzero(~np.isnan(totals).all(axis=0))
+            if not len(kept):
+                return pa.table({})
+            hour = sums[0, kept]
+            means = np.full((len(conditions), len(kept)), np.nan)
+            if history := climate["piece"].drop_null().to_pylist():
+                means = hour_sums.means_at(hour_sums.merge(history), hour)
+            owners = series.select(keys).take(owner[kept]).columns
+            hours = [*owners, hour.astype(np.int64), *totals.take(kept, axis=1), *means]
+            return work(pa.table(hours, [*keys, "hour", *energy, *conditions]))
+
+        lots = self.pieces.groupBy("lot").cogroup(self.climates.groupBy("lot"))
+        return lots.applyInArrow(unpack, schema)
+
+
+def _deal_to_lots(
+    spans: DataFrame, series: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, int]:
+    """The spans of each series partitioned by `lot`, a row per lot, and the number of tasks."""
+    n_series, n_rows = series.agg(F.count("*"), F.zeroifnull(F.sum("n_rows"))).first()
+    n_tasks = max(n_rows // _TASK_ROWS, spans.sparkSession.sparkContext.defaultParallelism)
+    places = series.select("series_key", "series", "first_lot", "n_lots")
+    # As a struct, a key with nulls matches too.
+    dealt = (
+        spans.withColumn("series_key", F.struct(*keys))
+        .join(places.hint("broadcast" if n_series <= _BROADCAST_SERIES else "merge"), "series_key")
+        .drop("series_key")
+        .withColumn("lot", F.expr("first_lot + pmod(span, n_lots)"))
+        .repartition(n_tasks, "lot")
+    )
+    lots = series.select(
+        "city",
+        "is_whole_site",
+        F.expr("explode(sequence(first_lot, first_lot + n_lots - 1)) AS lot"),
+    ).distinct()
+    return dealt, lots, n_tasks
+
+
 def _series_in_lots(
     readings: DataFrame, facilities: DataFrame, keys: Sequence[str], whole_series: bool
 ) -> DataFrame:
-    """Each series with its city and its `n_lots` lots, which are numbered from `first_lot`."""
+    """Each series with its city and its `n_lots` lots, which are numbered from `first_lot`.
+
+    With `whole_series` none is divided, and one that `is_whole_site` has all its site in its lot.
+    """
     span = F.floor(utc.hour_number("reading_ts") / _SPAN_HOURS)
     n_lots = F.least(F.ceil(F.count("*") / _LOT_ROWS), F.max(span) - F.min(span) + 1)
     n_lots = F.least(n_lots, F.lit(1 if whole_series else _MOST_LOTS))
     alike = "city", "is_whole_site"
-    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*alike).orderBy(*keys))
+    site = Window.partitionBy("facility_id")
+    fits = (F.count("*").over(site) == 1) | (F.sum("n_rows").over(site) <= _LOT_ROWS)
+    has_one_city = F.min(F.struct("city")).over(site) == F.max(F.struct("city")).over(site)
+    # The series of a site that fits a lot tie in this order, and so take their turn together.
+    order = "facility_id", F.when(~F.col("is_whole_site"), F.struct(*keys))
+    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*alike).orderBy(*order))
     # The numbers are stored before they are used, so that a retried task can't change them.
     numbered = materialize(
         readings.groupBy(*keys)
         .agg(F.count("*").alias("n_rows"), n_lots.alias("n_lots"))
         .join(facilities.select("facility_id", "city"), "facility_id", "left")
-        .withColumn("is_whole_site", F.count("*").over(Window.partitionBy("facility_id")) == 1)
+        .withColumn("is_whole_site", fits & has_one_city)
         .withColumn("series", F.monotonically_increasing_id())
     )
     leader = F.min("series").over(Window.partitionBy(*alike, "turn"))
